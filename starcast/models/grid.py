@@ -1,0 +1,80 @@
+"""Quantile bins over the six features.
+
+Trees only ever ask on which side of a threshold a value lies, so rows in the same bins are
+interchangeable. Training therefore runs on the occupied *cells* of the grid, whose number is bounded
+however many ratings there are.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.operators.features import FEATURES
+
+# The star averages carry most of the signal. The counts mainly say how far to trust them.
+BINS = {
+    "user_review_count": 8,
+    "user_average_stars": 32,
+    "user_useful": 6,
+    "user_fans": 6,
+    "business_stars": 32,
+    "business_review_count": 8,
+}
+
+_SKETCH_ACCURACY = 500
+
+
+@dataclass(frozen=True)
+class FeatureGrid:
+    """Per feature, the upper ``edges`` of its bins and the median that ``fills`` a missing value."""
+
+    edges: dict[str, list[float]]
+    fills: dict[str, float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> FeatureGrid:
+        """Find the quantiles of all features in one pass."""
+
+        def quantiles(name: str) -> Column:
+            shares = [0.5, *(step / BINS[name] for step in range(1, BINS[name]))]
+            return F.percentile_approx(F.col(name).cast("double"), shares, _SKETCH_ACCURACY).alias(name)
+
+        found = {name: values or [0.0] for name, values in rows.agg(*map(quantiles, FEATURES)).first().asDict().items()}
+        return cls(
+            edges={name: sorted(set(values[1:])) for name, values in found.items()},
+            fills={name: values[0] for name, values in found.items()},
+        )
+
+    def bin_of(self, name: str) -> Column:
+        """The number of the bin that a row's feature falls into."""
+        value = f"coalesce({name}, {self.fills[name]!r}D)"
+        return F.expr(" + ".join(["0", *(f"int({value} > {edge!r}D)" for edge in self.edges[name])]))
+
+    def missing_bin(self, name: str) -> int:
+        """The bin that a missing value falls into."""
+        return sum(self.fills[name] > edge for edge in self.edges[name])
+
+    def binned(self, rows: DataFrame) -> DataFrame:
+        """The rows with each feature replaced by its bin."""
+        return rows.withColumns({name: self.bin_of(name) for name in FEATURES})
+
+    def cells(self, labelled: DataFrame) -> DataFrame:
+        """One row per occupied cell: its mean ``label``, the ``variance`` around it and the row ``weight``."""
+        return (
+            self.binned(labelled)
+            .groupBy(FEATURES)
+            .agg(
+                F.avg("label").alias("label"),
+                F.var_pop("label").alias("variance"),
+                F.count("*").alias("weight"),
+            )
+        )
+
+
+def with_feature_vector(binned: DataFrame) -> DataFrame:
+    """Add ``features``, the six values as an MLlib vector."""
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(binned)
