@@ -73,6 +73,37 @@ def run_hybrid(
     return predictions.select(*PAIR, "cf_score", "model_score", "prediction")
 
 
+def train_model(
+    spark: SparkSession,
+    folder: str,
+    model_path: str,
+    names: FileNames = FileNames(),
+    settings: TreeSettings = TreeSettings(),
+    strict: bool = False,
+) -> RatingModel:
+    """Fit the tree model on a data folder, and save it in a new folder."""
+    delivery = _receive(spark, names.paths(folder), model_path, strict)
+    model = RatingModel.fit(delivery.accepted("ratings"), _profiles(delivery), settings)
+    model.save(model_path)
+    return model
+
+
+def run_saved_model(
+    spark: SparkSession,
+    model_path: str,
+    folder: str,
+    pairs_file: str,
+    output: str,
+    names: FileNames = FileNames(),
+    strict: bool = False,
+) -> DataFrame:
+    """Write a saved model's prediction for each pair line. The folder need only hold the profiles."""
+    paths = {dataset: path for dataset, path in names.paths(folder).items() if dataset != "ratings"}
+    delivery = _receive(spark, {**paths, "pairs": pairs_file}, output, strict)
+    predictions = score_with_saved_model(model_path, delivery.accepted("pairs"), _profiles(delivery))
+    return _publish(materialize(predictions, "predictions"), output)
+
+
 def score_with_saved_model(model_path: str, requests: DataFrame, profiles: Profiles) -> DataFrame:
     """``seq``, the ids, ``raw_score`` and the clamped ``prediction`` from a saved model, without ratings."""
     model = RatingModel.load(requests.sparkSession, model_path)

@@ -13,71 +13,82 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import deviation
 from starcast.operators.ratings import MEAN_KINDS, counted_ratings, distinct_pairs, rating_stats
+from starcast.operators.skew import numbered
 from starcast.schemas import BUSINESS, USER
 from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 
-# Histories are joined in blocks of about this many ratings, each block in its own task.
-HISTORY_BLOCK = 128
 
-# A history above this length is not paired with itself unless every such pair is asked for.
-LONG_HISTORY = 2000
+@dataclass(frozen=True)
+class Limits:
+    """Sizes at which the work on a matrix changes its method. None of them changes a result.
+
+    Attributes:
+        long_history: a longer history is not paired with itself unless all its pairs are asked for.
+        history_block: histories are joined in blocks of about this many ratings.
+        broadcast_cells: a matrix of up to so many ratings, some 40 MB, is broadcast instead.
+        packed_businesses: up to so many businesses, two codes fit in one 64-bit integer.
+    """
+
+    long_history: int = 2000
+    history_block: int = 128
+    broadcast_cells: int = 500_000
+    packed_businesses: int = 3_000_000_000
 
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Three scratch tables that describe a set of ratings. Codes sort like the ids they stand for.
+    """Three scratch tables that describe a set of ratings. Codes count from 0 in the order of the ids.
 
     Attributes:
         users: ``user_id``, its code ``user``, ``history`` (businesses rated) and the distinct
             mean as ``user_mean``.
-        businesses: ``business_id``, its code ``item``, ``raters``, ``distinct_mean`` and
-            ``rater_mean``.
+        businesses: ``business_id``, its code ``item``, ``raters``, ``distinct_mean``, ``rater_mean``.
         cells: one row per counted rating: ``user``, ``item``, ``stars``, ``history``, ``raters``,
             and the business's mean and the rating's deviation from it, of both kinds.
-        longest_history: the most businesses that any one user rated.
-        long_history: the length above which a history counts as long.
     """
 
     users: DataFrame
     businesses: DataFrame
     cells: DataFrame
+    n_users: int
+    n_businesses: int
+    n_cells: int
     longest_history: int
-    long_history: int = LONG_HISTORY
+    limits: Limits
 
     @classmethod
-    def build(cls, ratings: DataFrame, long_history: int = LONG_HISTORY) -> RatingMatrix:
+    def build(cls, ratings: DataFrame, limits: Limits = Limits()) -> RatingMatrix:
         """Clean, summarise and code ``seq, user_id, business_id, stars`` rows."""
         spark = ratings.sparkSession
         counted = materialize(counted_ratings(ratings), "counted")
-        code, size = F.monotonically_increasing_id(), F.col("n_ratings")
-        user_rows = (
-            rating_stats(ratings, USER, counted)
-            .orderBy(USER)
-            .select(USER, code.alias("user"), size.alias("history"), F.col("distinct_mean").alias("user_mean"))
-        )
-        business_rows = (
-            rating_stats(ratings, BUSINESS, counted)
-            .orderBy(BUSINESS)
-            .select(BUSINESS, code.alias("item"), size.alias("raters"), "distinct_mean", "rater_mean")
-        )
-        # Writing the codes down keeps them fixed if a task has to run again.
-        users, businesses = side_by_side(
-            spark, lambda: materialize(user_rows, "users"), lambda: materialize(business_rows, "businesses")
+
+        def coded(key: str, code: str, *columns: str) -> tuple[DataFrame, int]:
+            return numbered(rating_stats(ratings, key, counted, in_order=True).selectExpr(key, *columns), code)
+
+        (users, n_users), (businesses, n_businesses) = side_by_side(
+            spark,
+            lambda: coded(USER, "user", "n_ratings AS history", "distinct_mean AS user_mean"),
+            lambda: coded(BUSINESS, "item", "n_ratings AS raters", "distinct_mean", "rater_mean"),
         )
-        coded = counted.join(businesses, BUSINESS, "left").join(users, USER, "left")
-        coded = coded.select("user", "item", "stars", "history", "raters", "distinct_mean", "rater_mean")
-        cells, longest = side_by_side(
-            spark, lambda: materialize(coded, "cells"), lambda: users.agg(F.max("history")).first()[0]
+        joined = counted.join(businesses, BUSINESS, "left").join(users, USER, "left")
+        cells, (n_cells, longest) = side_by_side(
+            spark,
+            lambda: materialize(joined.drop(USER, BUSINESS, "user_mean"), "cells"),
+            lambda: users.agg(F.sum("history"), F.max("history")).first(),
         )
-        deviations = {
-            f"{kind}_deviation": deviation(F.col("stars"), F.col(f"{kind}_mean")) for kind in MEAN_KINDS
-        }
-        return cls(users, businesses, cells.withColumns(deviations), longest or 0, long_history)
+        stars = F.col("stars")
+        cells = cells.withColumns({f"{k}_deviation": deviation(stars, F.col(f"{k}_mean")) for k in MEAN_KINDS})
+        return cls(users, businesses, cells, n_users, n_businesses, n_cells or 0, longest or 0, limits)
 
     @property
     def has_long_histories(self) -> bool:
-        return self.longest_history > self.long_history
+        return self.longest_history > self.limits.long_history
+
+    def short_and_long(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows divided by whether their ``history`` is long."""
+        is_long = F.col("history") > self.limits.long_history
+        return rows.where(~is_long), rows.where(is_long)
 
     def code(self, requests: DataFrame) -> DataFrame:
         """Each requested pair once, with the columns of its user and its business, null if unknown.
@@ -85,35 +96,56 @@ class RatingMatrix:
         The business's distinct mean also appears as ``item_mean``, the name of that fallback.
         """
         rows = distinct_pairs(requests).join(self.businesses, BUSINESS, "left").join(self.users, USER, "left")
-        return rows.withColumn("item_mean", F.col("distinct_mean"))
+        return rows.selectExpr("*", "distinct_mean AS item_mean")
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         """Add the ids behind whichever of the codes ``user``, ``item`` and ``neighbor`` the rows have."""
-        names = {
-            "user": self.users.select("user", USER),
-            "item": self.businesses.select("item", BUSINESS),
-            "neighbor": self.businesses.select("item", BUSINESS).toDF("neighbor", "neighbor_id"),
-        }
-        for code, ids in names.items():
-            if code in rows.columns:
-                rows = rows.join(ids, code, "left")
+        columns = rows.columns
+        if "user" in columns:
+            rows = rows.join(self.users.select("user", USER), "user", "left")
+        for code, name in (("item", BUSINESS), ("neighbor", "neighbor_id")):
+            if code in columns:
+                rows = rows.join(self.businesses.select("item", BUSINESS).toDF(code, name), code, "left")
         return rows
 
+    def with_pair(self, rows: DataFrame) -> DataFrame:
+        """Add ``pair``, a key for ``item`` and ``neighbor`` in either order.
+
+        It is one integer if the codes allow, which Spark sorts and hashes much faster than two.
+        """
+        low, high = F.least("item", "neighbor"), F.greatest("item", "neighbor")
+        if self.n_businesses > self.limits.packed_businesses:
+            return rows.withColumn("pair", F.struct(low.alias("item"), high.alias("neighbor")))
+        return rows.withColumn("pair", low * self.n_businesses + high)
+
+    def with_ends(self, rows: DataFrame) -> DataFrame:
+        """Add the two codes in ``pair``: the smaller as ``item``, the larger as ``neighbor``."""
+        if self.n_businesses > self.limits.packed_businesses:
+            return rows.select("*", "pair.*")
+        base = max(self.n_businesses, 1)
+        return rows.selectExpr("*", f"pair div {base} AS item", f"pair % {base} AS neighbor")
+
+    def against_history(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
+        """Match each row, which has ``user`` and ``history``, with that user's ``cells`` as neighbours."""
+        if self.n_cells <= self.limits.broadcast_cells and not self.has_long_histories:
+            return rows.join(F.broadcast(as_neighbors(cells)), "user")
+        return against_history_blocks(rows, cells, self.limits.history_block)
+
 
 def as_neighbors(cells: DataFrame) -> DataFrame:
     """Cells renamed for the far side of a join: ``item`` is ``neighbor``, the rest ``neighbor_*``."""
-    values = {name: f"neighbor_{name}" for name in cells.columns if name not in ("user", "item", "history")}
-    return cells.drop("history").withColumnsRenamed({"item": "neighbor", **values})
+    values = [f"{name} AS neighbor_{name}" for name in cells.columns if name not in ("user", "item", "history")]
+    return cells.selectExpr("user", "item AS neighbor", *values)
 
 
-def against_history(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Match each row, which has ``user`` and ``history``, with that user's cells as neighbours.
+def against_history_blocks(rows: DataFrame, cells: DataFrame, block_size: int) -> DataFrame:
+    """``RatingMatrix.against_history`` for cells of any number.
 
     A history is hashed into blocks and the row is sent to each block. No row therefore fans out by
-    much more than ``HISTORY_BLOCK``, and the work for a very active user spreads over the cluster.
+    much more than ``block_size``, and the work for a very active user spreads over the cluster.
     """
-    n_blocks = F.ceil(F.col("history") / HISTORY_BLOCK).cast("int")
-    visits = rows.withColumn("neighbor_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    blocks = as_neighbors(cells.withColumn("block", F.pmod(F.xxhash64("item"), n_blocks).cast("int")))
+    n_blocks = f"ceil(history / {block_size})"
+    visits = rows.selectExpr("*", f"explode(sequence(0L, {n_blocks} - 1)) AS neighbor_block")
+    blocks = as_neighbors(cells.selectExpr("*", f"pmod(xxhash64(item), {n_blocks}) AS block"))
     # The planner's size estimate misses the repeated rows, so it must not choose to broadcast them.
     return visits.join(blocks.hint("merge"), ["user", "neighbor_block"])

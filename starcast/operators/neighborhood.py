@@ -16,19 +16,19 @@ from starcast.functions.numbers import nine_decimals
 from starcast.functions.scores import NEUTRAL_STARS, weighted_rating
 from starcast.functions.weights import MAX_WEIGHT, has_zero_norm, mean_ratio_weight
 from starcast.operators.coldstart import first_available
-from starcast.operators.matrix import RatingMatrix, against_history
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import MEAN_KINDS
 from starcast.operators.similarity import (
-    ITEM_PAIR,
+    INDEX_KEYS,
+    as_probes,
     co_ratings,
-    in_pair_order,
-    item_pair,
     moment_weight,
     norms,
+    own_co_ratings,
     pair_moments,
     top_k_neighbors,
 )
-from starcast.operators.skew import top_k
+from starcast.operators.skew import lookup, top_k
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.sources.scratch import materialize
 
@@ -40,13 +40,13 @@ _HEAD_FACTOR = 8
 
 REQUEST = ["item", "user"]
 
-# Gives the ``pair_moments`` for a matrix, the business pairs to compare and the targets among them.
+# Gives the ``pair_moments`` for a matrix, the probes to compare and the targets among them.
 Moments = Callable[[RatingMatrix, DataFrame, DataFrame], DataFrame]
 
 
-def exact_moments(matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame) -> DataFrame:
+def exact_moments(matrix: RatingMatrix, probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The moments over all common raters."""
-    return pair_moments(co_ratings(matrix, pairs, targets))
+    return pair_moments(co_ratings(matrix, probes, targets))
 
 
 def coded_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def coded_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
 
 def is_warm() -> Column:
     """True for a coded request whose user and business both have ratings."""
-    return F.col("user").isNotNull() & F.col("item").isNotNull()
+    return F.isnotnull("user") & F.isnotnull("item")
 
 
 def targets_of(asked: DataFrame) -> DataFrame:
@@ -64,44 +64,42 @@ def targets_of(asked: DataFrame) -> DataFrame:
     return asked.where(is_warm()).select("item").distinct()
 
 
-def candidate_neighbors(asked: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each warm request against every business its user rated, the target too if it is among them."""
+def candidate_neighbors(matrix: RatingMatrix, asked: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each warm request against its user's ratings in ``cells``, the target too if it is among them."""
     warm = asked.where(is_warm()).select(*REQUEST, "history", "raters", "distinct_mean", "rater_mean")
-    return against_history(warm, cells).withColumns(item_pair())
+    return matrix.with_pair(matrix.against_history(warm, cells))
 
 
-def compared_pairs(candidates: DataFrame) -> DataFrame:
-    """The distinct business pairs among the candidates, ready for probing."""
-    return in_pair_order(candidates, ["raters"]).distinct()
+def _weight_by_means(kind: str) -> Column:
+    return mean_ratio_weight(F.col(f"{kind}_mean"), F.col(f"neighbor_{kind}_mean"))
 
 
-def weigh(candidates: DataFrame, moments: DataFrame) -> DataFrame:
-    """Add ``n_common`` and, for each kind of mean, ``<kind>_weight`` and the ``<kind>_rule`` behind it.
+def weigh(candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
+    """Add the moments of each candidate's ``pair`` and, for each kind in ``means``, ``<kind>_weight``.
 
-    Pairs that are missing from ``moments`` have no common rater and are weighed by their means.
+    A business has weight 1 with itself. Other pairs that are missing from ``moments`` have no
+    common rater and are weighed by their means.
     """
-    evidence, decided = {}, {"n_common": F.zeroifnull("n_common")}
-    for kind in MEAN_KINDS:
-        weight, rule = f"{kind}_weight", f"{kind}_rule"
-        evidence[weight] = moment_weight(kind)
-        evidence[rule] = F.when(has_zero_norm(*norms(kind)), "zero_norm").otherwise("pearson")
-        by_means = mean_ratio_weight(F.col(f"{kind}_mean"), F.col(f"neighbor_{kind}_mean"))
-        decided[weight] = F.coalesce(weight, by_means)
-        decided[rule] = F.coalesce(rule, F.lit("mean_ratio"))
-    weighed = candidates.join(moments.withColumns(evidence), ITEM_PAIR, "left").withColumns(decided)
-    return weighed.withColumns({f"{k}_weight": nine_decimals(F.col(f"{k}_weight")) for k in MEAN_KINDS})
+    if unknown := set(means) - set(MEAN_KINDS):
+        raise ValueError(f"Unknown kind of mean {sorted(unknown)}; choose from {MEAN_KINDS}")
+    names = {kind: f"{kind}_weight" for kind in means}
+    itself = F.when(F.expr("item = neighbor"), MAX_WEIGHT)
+    return (
+        candidates.join(moments.withColumns({names[kind]: moment_weight(kind) for kind in means}), "pair", "left")
+        .withColumns({name: F.coalesce(itself, name, _weight_by_means(kind)) for kind, name in names.items()})
+        .withColumns({name: nine_decimals(F.col(name)) for name in names.values()})
+    )
 
 
-def best_neighbors(weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
+def best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
     """Cut weighed candidates to the ``k`` best of each request, once for each kind in ``means``."""
-    if unknown := set(means) - set(MEAN_KINDS):
-        raise ValueError(f"Unknown kind of mean {sorted(unknown)}; choose from {MEAN_KINDS}")
     columns = [*REQUEST, "neighbor", "neighbor_stars"]
     if len(means) == 1:
-        rows = weighed.select(*columns, F.col(f"{means[0]}_weight").alias("weight"))
-        return top_k_neighbors(rows, REQUEST, k).withColumn("mean_kind", F.lit(means[0]))
+        rows = weighed.selectExpr(*columns, f"{means[0]}_weight AS weight")
+        best = top_k_neighbors(rows, REQUEST, k, small_groups=not matrix.has_long_histories)
+        return best.withColumn("mean_kind", F.lit(means[0]))
     rows = weighed.unpivot(columns, [F.col(f"{m}_weight").alias(m) for m in means], "mean_kind", "weight")
-    return top_k_neighbors(rows, [*REQUEST, "mean_kind"], k)
+    return top_k_neighbors(rows, [*REQUEST, "mean_kind"], k, small_groups=not matrix.has_long_histories)
 
 
 def rank_neighbors(
@@ -115,16 +113,17 @@ def rank_neighbors(
     """
 
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
-        candidates = candidate_neighbors(requests, cells)
-        evidence = moments(matrix, compared_pairs(candidates), targets_of(requests))
-        return best_neighbors(weigh(candidates, evidence), k, means)
+        candidates = candidate_neighbors(matrix, requests, cells)
+        evidence = moments(matrix, as_probes(candidates), targets_of(requests))
+        return best_neighbors(matrix, weigh(candidates, evidence, means), k, means)
 
     if not matrix.has_long_histories:
         return best_among(asked, matrix.cells)
 
-    is_long, head_size = F.col("history") > matrix.long_history, _HEAD_FACTOR * k
-    heads = top_k(matrix.cells.where(is_long), ["user"], ["item"], head_size).drop("rank")
-    shortened = [rows.withColumn("history", F.lit(head_size)) for rows in (asked.where(is_long), heads)]
+    head_size = _HEAD_FACTOR * k
+    (_, long_requests), (_, long_cells) = matrix.short_and_long(asked), matrix.short_and_long(matrix.cells)
+    heads = top_k(long_cells, ["user"], ["item"], head_size).drop("rank")
+    shortened = [rows.withColumn("history", F.lit(head_size)) for rows in (long_requests, heads)]
     first_try = materialize(best_among(*shortened), "neighbors")
     full_marks = first_try.where((F.col("rank") == k) & (F.col("weight") == MAX_WEIGHT))
     settled = full_marks.groupBy(REQUEST).count().where(F.col("count") == len(means))
@@ -171,34 +170,45 @@ def top_neighbors(
 
 
 def _comparisons(matrix: RatingMatrix, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each target and neighbour that the requests bring together, once, and their co-ratings."""
+    """Each ``item`` and ``neighbor`` that the requests bring together, once, and their co-ratings."""
     asked = coded_requests(matrix, requests)
-    candidates = candidate_neighbors(asked, matrix.cells)
-    compared = candidates.select("item", "neighbor").distinct().withColumns(item_pair())
-    return compared, co_ratings(matrix, compared_pairs(candidates), targets_of(asked))
+    candidates = candidate_neighbors(matrix, asked, matrix.cells)
+    # Grouping by the pair alone leaves the rows partitioned for the join with the co-ratings.
+    ways = candidates.groupBy("pair").agg(
+        F.expr("bool_or(item <= neighbor) AS upward"), F.expr("bool_or(item > neighbor) AS downward")
+    )
+    compared = matrix.with_ends(ways).selectExpr(
+        "pair", "stack(2, item, neighbor, upward, neighbor, item, downward) AS (item, neighbor, wanted)"
+    )
+    return compared.where("wanted"), co_ratings(matrix, as_probes(candidates), targets_of(asked))
 
 
 def item_similarity(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """Weight and rule, under both kinds of mean, of all businesses that the requests need compared."""
     compared, co_rated = _comparisons(matrix, requests)
+    moments = pair_moments(co_rated.unionByName(own_co_ratings(matrix)))
     targets = matrix.businesses.select("item", BUSINESS, "distinct_mean", "rater_mean")
     neighbors = targets.toDF("neighbor", "neighbor_id", "neighbor_distinct_mean", "neighbor_rater_mean")
-    described = compared.join(targets, "item", "left").join(neighbors, "neighbor", "left")
-    verdicts = [f"{kind}_{part}" for kind in MEAN_KINDS for part in ("weight", "rule")]
-    return weigh(described, pair_moments(co_rated)).select(BUSINESS, "neighbor_id", "n_common", *verdicts)
+    rows = compared.join(moments, "pair", "left").join(targets, "item", "left").join(neighbors, "neighbor", "left")
+    verdicts = []
+    for kind in MEAN_KINDS:
+        rule = F.when(F.isnull("n_common"), "mean_ratio").when(has_zero_norm(*norms(kind)), "zero_norm")
+        rows = rows.withColumn(kind, F.coalesce(moment_weight(kind), _weight_by_means(kind)))
+        verdicts += [
+            nine_decimals(F.col(kind)).alias(f"{kind}_weight"),
+            rule.otherwise("pearson").alias(f"{kind}_rule"),
+        ]
+    return rows.select(*INDEX_KEYS, F.zeroifnull("n_common").alias("n_common"), *verdicts)
 
 
 def requested_co_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """Both ratings of every common rater, for the different businesses that the requests need compared."""
     compared, co_rated = _comparisons(matrix, requests)
-    rows = compared.where(F.col("low") != F.col("high")).join(co_rated, ITEM_PAIR)
-    in_order, low, high = F.col("item") == F.col("low"), F.col("low_stars"), F.col("high_stars")
-    return matrix.with_ids(rows).select(
-        BUSINESS,
-        "neighbor_id",
+    return matrix.with_ids(lookup(co_rated, compared, "pair", "inner")).selectExpr(
+        *INDEX_KEYS,
         USER,
-        F.when(in_order, low).otherwise(high).alias("stars"),
-        F.when(in_order, high).otherwise(low).alias("neighbor_stars"),
+        "if(item < neighbor, low_stars, high_stars) AS stars",
+        "if(item < neighbor, high_stars, low_stars) AS neighbor_stars",
     )
 
 
@@ -208,14 +218,9 @@ def common_raters(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     A list is as long as the overlap. ``requested_co_ratings`` gives the same users as flat rows.
     """
     compared, co_rated = _comparisons(matrix, requests)
-    different = F.col("low") != F.col("high")
-    named = matrix.with_ids(co_rated.where(different))
-    lists = named.groupBy(ITEM_PAIR).agg(F.collect_list(USER).alias("user_ids"))
-    rows = matrix.with_ids(compared.where(different).join(lists, ITEM_PAIR, "left"))
-    user_ids = F.coalesce("user_ids", F.array().cast("array<string>"))
-    return rows.select(
-        BUSINESS,
-        "neighbor_id",
-        F.sort_array(user_ids).alias("user_ids"),
-        F.size(user_ids).cast("bigint").alias("n_common"),
+    named = matrix.with_ids(co_rated.select("user", "pair"))
+    rows = compared.where("item != neighbor").join(named, "pair", "left")
+    lists = rows.groupBy("pair", "item", "neighbor").agg(
+        F.sort_array(F.collect_list(USER)).alias("user_ids"), F.count(USER).alias("n_common")
     )
+    return matrix.with_ids(lists).select(*INDEX_KEYS, "user_ids", "n_common")

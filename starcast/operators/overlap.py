@@ -8,8 +8,8 @@ the most pairs, suggest the fewest. The filters only rule out what cannot qualif
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.matrix import RatingMatrix, against_history
-from starcast.operators.similarity import ITEM_PAIR, in_pair_order, probed_co_ratings
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.similarity import INDEX_KEYS, as_probes, probed_co_ratings
 from starcast.operators.skew import running_totals
 from starcast.schemas import BUSINESS
 
@@ -20,15 +20,15 @@ _SLACK = 1 - 1e-12
 def overlapping_businesses(matrix: RatingMatrix, min_jaccard: float = 0.3, min_raters: int = 5) -> DataFrame:
     """``business_id, neighbor_id, n_common, jaccard`` for businesses whose raters overlap that much."""
     cells = matrix.cells.where((F.col("raters") >= min_raters) & (F.col("history") > 1))
-    shared = probed_co_ratings(cells, _plausible_pairs(cells, min_jaccard * _SLACK))
-    overlaps = shared.groupBy(*ITEM_PAIR, "low_raters", "high_raters").agg(F.count("*").alias("n_common"))
-    jaccard = F.col("n_common") / (F.col("low_raters") + F.col("high_raters") - F.col("n_common"))
-    found = overlaps.withColumn("jaccard", jaccard).where(F.col("jaccard") >= min_jaccard)
-    named = matrix.with_ids(found.withColumnsRenamed({"low": "item", "high": "neighbor"}))
-    return named.select(BUSINESS, "neighbor_id", "n_common", "jaccard")
+    shared = probed_co_ratings(matrix, cells, as_probes(_plausible_pairs(matrix, cells, min_jaccard * _SLACK)))
+    overlaps = matrix.with_ends(shared.groupBy("pair").agg(F.count("*").alias("n_common")))
+    sizes = matrix.businesses.select("item", BUSINESS, "raters")
+    sized = overlaps.join(sizes, "item").join(sizes.toDF("neighbor", "neighbor_id", "neighbor_raters"), "neighbor")
+    found = sized.selectExpr(*INDEX_KEYS, "n_common", "n_common / (raters + neighbor_raters - n_common) AS jaccard")
+    return found.where(F.col("jaccard") >= min_jaccard)
 
 
-def _plausible_pairs(cells: DataFrame, threshold: float) -> DataFrame:
+def _plausible_pairs(matrix: RatingMatrix, cells: DataFrame, threshold: float) -> DataFrame:
     """Pairs that pass the prefix, size and position filters, ``item`` being the less rated business."""
 
     def needed(size: Column, other_size: Column) -> Column:
@@ -41,7 +41,7 @@ def _plausible_pairs(cells: DataFrame, threshold: float) -> DataFrame:
     as_larger = placed.where(F.col("behind") + 1 >= size * threshold)
 
     is_smaller = (size < other_size) | ((size == other_size) & (F.col("item") < F.col("neighbor")))
-    met = against_history(as_smaller, as_larger).where(is_smaller & (size >= other_size * threshold))
+    met = matrix.against_history(as_smaller, as_larger).where(is_smaller & (size >= other_size * threshold))
     at_most = F.count("*") + F.min(F.least("behind", "neighbor_behind"))
     bounded = met.groupBy("item", "neighbor", size, other_size).agg(at_most.alias("at_most"))
-    return in_pair_order(bounded.where(F.col("at_most") >= needed(size, other_size)), ["raters"])
+    return bounded.where(F.col("at_most") >= needed(size, other_size))

@@ -76,24 +76,28 @@ def distinct_means(ratings: DataFrame, key: str) -> DataFrame:
     return values.groupBy(key).agg(F.avg("stars").alias("distinct_mean"))
 
 
-def rating_stats(ratings: DataFrame, key: str, counted: DataFrame | None = None) -> DataFrame:
+def rating_stats(
+    ratings: DataFrame, key: str, counted: DataFrame | None = None, in_order: bool = False
+) -> DataFrame:
     """``star_values, distinct_mean, n_ratings, star_sum, rater_mean`` for each user or business.
 
     Pass ``counted`` if the counted ratings are at hand already. Everything comes from a histogram
-    of star values per id, which is tiny even for the most rated business.
+    of star values per id, which is tiny even for the most rated business. The result is sorted by id
+    if ``in_order``, at no extra shuffle.
     """
     counted = counted_ratings(ratings) if counted is None else counted
-    seen = usable_ratings(ratings).select(key, "stars", F.lit(0).alias("n"))
-    votes = counted.select(key, "stars", F.lit(1).alias("n"))
-    histogram = seen.unionByName(votes).groupBy(key, "stars").agg(F.sum("n").alias("n"))
-    star_sum = F.sum(F.col("stars") * F.col("n"))
-    return histogram.groupBy(key).agg(
-        F.sort_array(F.collect_list("stars")).alias("star_values"),
-        F.avg("stars").alias("distinct_mean"),
-        F.sum("n").alias("n_ratings"),
-        star_sum.alias("star_sum"),
-        (star_sum / F.sum("n")).alias("rater_mean"),
-    )
+    seen = usable_ratings(ratings).selectExpr(key, "stars", "0 AS n")
+    histogram = seen.union(counted.selectExpr(key, "stars", "1")).groupBy(key, "stars").agg(F.expr("sum(n) AS n"))
+    summaries = [
+        "sort_array(collect_list(stars)) AS star_values",
+        "avg(stars) AS distinct_mean",
+        "sum(n) AS n_ratings",
+        "sum(stars * n) AS star_sum",
+        "sum(stars * n) / sum(n) AS rater_mean",
+    ]
+    if in_order:
+        return histogram.repartitionByRange(key).groupBy(key).agg(*map(F.expr, summaries)).sortWithinPartitions(key)
+    return histogram.groupBy(key).agg(*map(F.expr, summaries))
 
 
 def center_ratings(ratings: DataFrame) -> DataFrame:

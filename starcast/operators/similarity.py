@@ -1,9 +1,12 @@
 """How alike two businesses are, judged by the users who rated both.
 
-A *co-rating* is one user's ratings of two businesses, side by side. There are two ways to find them.
-*Pairing* matches a history with itself, which is cheap for ordinary users but quadratic in its length.
-*Probing* starts from the business pairs that matter and looks up who rated both. Short histories are
-paired and long ones probed, so every user counts exactly and none makes the work explode.
+A *co-rating* is one user's ratings of two businesses: a row of ``user``, the matrix's ``pair`` key, and
+the stars and deviations of the smaller code as ``low_*`` and of the larger as ``high_*``.
+
+There are two ways to find them. *Pairing* matches a history with itself, which is cheap for ordinary
+users but quadratic in its length. *Probing* starts from the business pairs that matter and looks up who
+rated both. Short histories are paired and long ones probed, so that every user counts exactly and none
+makes the work explode.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals
 from starcast.functions.weights import pearson_weight
-from starcast.operators.matrix import RatingMatrix, against_history, as_neighbors
+from starcast.operators.matrix import RatingMatrix, as_neighbors
 from starcast.operators.ratings import MEAN_KINDS
 from starcast.operators.skew import lookup, top_k
 from starcast.schemas import BUSINESS
@@ -23,84 +26,81 @@ from starcast.schemas import BUSINESS
 # The index lists this many neighbours per business, each backed by at least so many common raters.
 INDEX_SIZE = 50
 MIN_COMMON_RATERS = 3
-INDEX_COLUMNS = [BUSINESS, "neighbor_id", "rank", "weight", "n_common"]
+INDEX_KEYS = [BUSINESS, "neighbor_id"]
+INDEX_COLUMNS = [*INDEX_KEYS, "rank", "weight", "n_common"]
 
-# The codes of two businesses, the smaller first.
-ITEM_PAIR = ["low", "high"]
 
-_VALUES = ("stars", "raters", *(f"{kind}_deviation" for kind in MEAN_KINDS))
+def _paired(matrix: RatingMatrix, cells: DataFrame, targets: DataFrame | None) -> DataFrame:
+    if targets is None:
+        return matrix.against_history(cells, cells).where("item < neighbor")
+    marked = lookup(cells, targets.selectExpr("item", "true AS is_target"), "item")
+    matched = matrix.against_history(marked.where("is_target"), marked)
+    return matched.where("item < neighbor OR neighbor_is_target IS NULL")
+
+
+def _as_co_ratings(matrix: RatingMatrix, matched: DataFrame) -> DataFrame:
+    values = ["stars", *(f"{kind}_deviation" for kind in MEAN_KINDS)]
+    return matrix.with_pair(matched).selectExpr(
+        "user",
+        "pair",
+        *(f"if(item < neighbor, {name}, neighbor_{name}) AS low_{name}" for name in values),
+        *(f"if(item < neighbor, neighbor_{name}, {name}) AS high_{name}" for name in values),
+    )
 
 
-def item_pair() -> dict[str, Column]:
-    """``low`` and ``high`` from ``item`` and ``neighbor``."""
-    return {"low": F.least("item", "neighbor"), "high": F.greatest("item", "neighbor")}
+def paired_co_ratings(matrix: RatingMatrix, cells: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """All co-ratings within ``cells``, or those that involve one of the distinct ``item`` codes in ``targets``."""
+    return _as_co_ratings(matrix, _paired(matrix, cells, targets))
 
 
-def in_pair_order(rows: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Restate ``item`` and ``neighbor`` as ``low`` and ``high``, with ``low_*`` and ``high_*`` values."""
-    in_order = F.col("item") <= F.col("neighbor")
-    columns = item_pair()
-    for name in values:
-        own, other = F.col(name), F.col(f"neighbor_{name}")
-        columns[f"low_{name}"] = F.when(in_order, own).otherwise(other)
-        columns[f"high_{name}"] = F.when(in_order, other).otherwise(own)
-    return rows.select(*keep, *(column.alias(name) for name, column in columns.items()))
+def own_co_ratings(matrix: RatingMatrix) -> DataFrame:
+    """Every rating beside itself: the co-ratings of each business with itself, which no other function gives."""
+    twins = [f"{name} AS neighbor_{name}" for name in matrix.cells.columns]
+    return _as_co_ratings(matrix, matrix.cells.selectExpr("*", "item AS neighbor", *twins))
 
 
-def paired_co_ratings(cells: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """The co-ratings within ``cells``, each once, a business with itself included.
+def as_probes(compared: DataFrame) -> DataFrame:
+    """Each two different businesses in ``item, neighbor, raters, neighbor_raters`` rows, once.
 
-    With ``targets``, a table of distinct ``item`` codes, only those that involve a target.
+    The less rated one becomes the ``item`` whose raters are tried, so a very popular partner costs nothing.
     """
-    once = F.col("item") <= F.col("neighbor")
-    if targets is None:
-        matched = against_history(cells, cells).where(once)
-    else:
-        marked = lookup(cells, targets.select("item", F.lit(True).alias("is_target")), "item")
-        matched = against_history(marked.where("is_target"), marked)
-        matched = matched.where(once | F.col("neighbor_is_target").isNull())
-    return in_pair_order(matched, _VALUES, keep=["user"])
-
+    in_order = "raters < neighbor_raters OR (raters = neighbor_raters AND item < neighbor)"
+    probes = compared.where("item != neighbor").selectExpr(
+        f"if({in_order}, item, neighbor) AS item",
+        f"if({in_order}, neighbor, item) AS neighbor",
+        "least(raters, neighbor_raters) AS fewest_raters",
+    )
+    return probes.distinct()
 
-def probed_co_ratings(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The co-ratings within ``cells`` of the distinct ``low, high, low_raters, high_raters`` pairs.
 
-    Only the raters of the less rated business are tried, so a very popular partner costs nothing.
-    """
-    low, high = F.col("low"), F.col("high")
-    low_is_rarer = F.col("low_raters") <= F.col("high_raters")
-    probes = pairs.select(
-        F.when(low_is_rarer, low).otherwise(high).alias("item"),
-        F.when(low_is_rarer, high).otherwise(low).alias("neighbor"),
-    )
-    matched = probes.join(cells, "item").join(as_neighbors(cells), ["user", "neighbor"])
-    return in_pair_order(matched, _VALUES, keep=["user"])
+def probed_co_ratings(matrix: RatingMatrix, cells: DataFrame, probes: DataFrame) -> DataFrame:
+    """The co-ratings within ``cells`` of the pairs from ``as_probes``."""
+    return _as_co_ratings(matrix, probes.join(cells, "item").join(as_neighbors(cells), ["user", "neighbor"]))
 
 
-def co_ratings(matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every co-rating of ``pairs``, each of which involves one of ``targets``, and possibly others."""
+def co_ratings(matrix: RatingMatrix, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every co-rating of the ``probes``, each of which involves one of ``targets``, and possibly others."""
     if not matrix.has_long_histories:
-        return paired_co_ratings(matrix.cells, targets)
-    is_long = F.col("history") > matrix.long_history
-    paired = paired_co_ratings(matrix.cells.where(~is_long), targets)
-    return paired.unionByName(probed_co_ratings(matrix.cells.where(is_long), pairs))
+        return paired_co_ratings(matrix, matrix.cells, targets)
+    short, long = matrix.short_and_long(matrix.cells)
+    return paired_co_ratings(matrix, short, targets).unionByName(probed_co_ratings(matrix, long, probes))
 
 
 def pair_moments(co_rated: DataFrame) -> DataFrame:
-    """Per business pair: ``n_common`` and, for each kind of mean, the dot product and both norms.
+    """Per ``pair``: ``n_common`` and, for each kind of mean, the dot product and both norms.
 
     The columns are ``<kind>_dot``, ``<kind>_low_norm`` and ``<kind>_high_norm``. Spark computes
     only those that the caller goes on to use.
     """
-    moments = [F.count("*").alias("n_common")]
+    moments = ["count(*) AS n_common"]
     for kind in MEAN_KINDS:
-        low, high = F.col(f"low_{kind}_deviation"), F.col(f"high_{kind}_deviation")
+        low, high = f"low_{kind}_deviation", f"high_{kind}_deviation"
         moments += [
-            F.sum(low * high).alias(f"{kind}_dot"),
-            F.sqrt(F.sum(low * low)).alias(f"{kind}_low_norm"),
-            F.sqrt(F.sum(high * high)).alias(f"{kind}_high_norm"),
+            f"sum({low} * {high}) AS {kind}_dot",
+            f"sqrt(sum({low} * {low})) AS {kind}_low_norm",
+            f"sqrt(sum({high} * {high})) AS {kind}_high_norm",
         ]
-    return co_rated.groupBy(ITEM_PAIR).agg(*moments)
+    return co_rated.groupBy("pair").agg(*map(F.expr, moments))
 
 
 def norms(kind: str) -> tuple[Column, Column]:
@@ -114,42 +114,39 @@ def moment_weight(kind: str) -> Column:
 
 
 def overlapping_moments(matrix: RatingMatrix, min_common: int, targets: DataFrame | None = None) -> DataFrame:
-    """``pair_moments`` of all different businesses with at least ``min_common`` common raters.
+    """``item < neighbor`` and their moments, for all businesses with at least ``min_common`` common raters.
 
     With ``targets``, only the pairs that involve one of these ``item`` codes.
     """
-    cells = matrix.cells.where((F.col("raters") >= min_common) & (F.col("history") > 1))
+    cells = matrix.cells.where(f"raters >= {min_common} AND history > 1")
     if matrix.has_long_histories and min_common > 1:
-        is_long = F.col("history") > matrix.long_history
-        co_rated = _sparing_long_histories(cells.where(~is_long), cells.where(is_long), min_common, targets)
+        co_rated = _sparing_long_histories(matrix, cells, min_common, targets)
     else:
-        co_rated = paired_co_ratings(cells, targets)
-    moments = pair_moments(co_rated.where(F.col("low") != F.col("high")))
-    return moments.where(F.col("n_common") >= min_common)
+        co_rated = paired_co_ratings(matrix, cells, targets)
+    return matrix.with_ends(pair_moments(co_rated).where(F.col("n_common") >= min_common))
 
 
 def _sparing_long_histories(
-    short: DataFrame, long: DataFrame, min_common: int, targets: DataFrame | None
+    matrix: RatingMatrix, cells: DataFrame, min_common: int, targets: DataFrame | None
 ) -> DataFrame:
     """All co-ratings of the pairs that can reach ``min_common`` raters.
 
     Such a pair either shows up in a short history, or each of its businesses has ``min_common``
     raters with long histories. So a lone account that rated the whole catalogue is only probed.
     """
-    paired = paired_co_ratings(short, targets)
+    short, long = matrix.short_and_long(cells)
+    among_short = _paired(matrix, short, targets)
     well_covered = long.groupBy("item").count().where(F.col("count") >= min_common)
-    among_long = paired_co_ratings(lookup(long, well_covered, "item", "left_semi"), targets)
-    pairs = paired.unionByName(among_long).select(*ITEM_PAIR, "low_raters", "high_raters").distinct()
-    return paired.unionByName(probed_co_ratings(long, pairs))
+    among_long = _paired(matrix, lookup(long, well_covered, "item", "left_semi"), targets)
+    probed = probed_co_ratings(matrix, long, as_probes(among_short.unionByName(among_long)))
+    return _as_co_ratings(matrix, among_short).unionByName(probed)
 
 
 def co_rating_moments(matrix: RatingMatrix) -> DataFrame:
     """Overlap, dot product and norms, around the rater means, of all businesses that share a rater."""
-    moments = overlapping_moments(matrix, 1).withColumnsRenamed({"low": "item", "high": "neighbor"})
     low_norm, high_norm = norms("rater")
-    return matrix.with_ids(moments).select(
-        BUSINESS,
-        "neighbor_id",
+    return matrix.with_ids(overlapping_moments(matrix, 1)).select(
+        *INDEX_KEYS,
         "n_common",
         nine_decimals(F.col("rater_dot")).alias("dot"),
         nine_decimals(low_norm).alias("norm"),
@@ -162,26 +159,25 @@ def supported_weights(
 ) -> DataFrame:
     """``item, neighbor, weight, n_common`` in both directions, around the rater means."""
     weights = overlapping_moments(matrix, min_common, targets).withColumn("weight", moment_weight("rater"))
-    directions = F.array(
-        F.struct(F.col("low").alias("item"), F.col("high").alias("neighbor")),
-        F.struct(F.col("high").alias("item"), F.col("low").alias("neighbor")),
-    )
-    return weights.select(F.inline(directions), nine_decimals(F.col("weight")).alias("weight"), "n_common")
+    return both_ways(weights.withColumn("weight", nine_decimals(F.col("weight"))), "weight", "n_common")
+
+
+def both_ways(rows: DataFrame, *columns: str) -> DataFrame:
+    """Every ``item, neighbor`` row as it is and with the two swapped, keeping ``columns``."""
+    ways = "inline(array(struct(item, neighbor), struct(neighbor AS item, item AS neighbor)))"
+    return rows.selectExpr(ways, *columns)
 
 
 def positive_neighbors(weighted: DataFrame) -> DataFrame:
     """Only neighbours of strictly positive weight have a say."""
-    return weighted.where(F.col("weight") > 0)
+    return weighted.where("weight > 0")
 
 
-def top_k_neighbors(weighted: DataFrame, keys: Sequence[str], k: int, tie: str = "neighbor") -> DataFrame:
+def top_k_neighbors(
+    weighted: DataFrame, keys: Sequence[str], k: int, tie: str = "neighbor", small_groups: bool = False
+) -> DataFrame:
     """Each group's ``k`` heaviest positive neighbours with their ``rank``, ties by ascending ``tie``."""
-    return top_k(positive_neighbors(weighted), keys, [F.desc("weight"), tie], k)
-
-
-def similar_businesses(matrix: RatingMatrix) -> DataFrame:
-    """``business_id, neighbor_id, rank, weight, n_common`` for every business's most similar ones."""
-    return matrix.with_ids(similarity_index(matrix)).select(INDEX_COLUMNS)
+    return top_k(positive_neighbors(weighted), keys, [F.desc("weight"), tie], k, small_groups)
 
 
 def similarity_index(
@@ -189,3 +185,8 @@ def similarity_index(
 ) -> DataFrame:
     """Every business's most similar businesses, as codes: ``item, neighbor, weight, n_common, rank``."""
     return top_k_neighbors(supported_weights(matrix, min_common), ["item"], size)
+
+
+def similar_businesses(matrix: RatingMatrix) -> DataFrame:
+    """The ``similarity_index`` with ids: ``business_id, neighbor_id, rank, weight, n_common``."""
+    return matrix.with_ids(similarity_index(matrix)).select(INDEX_COLUMNS)

@@ -15,9 +15,12 @@ from starcast.sources.scratch import materialize
 # ``monotonically_increasing_id`` keeps the partition above this many bits and the row below.
 _ROW_BITS = 33
 
+# Cheap one-to-one functions of a key, by its type.
+_KEY_IMAGES = {"string": "binary({})", "int": "~{}", "bigint": "~{}"}
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, whose string or integer keys may be hot, to a table with one row per key.
+    """Join rows, whose keys may be hot, to a table with one row per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's
     rows over many tasks. It can split only when both sides come straight from a shuffle, which an
@@ -26,10 +29,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     aliases = {key: f"_{key}" for key in ([on] if isinstance(on, str) else on)}
     types = dict(table.dtypes)
 
-    def image(name: str, key: str) -> Column:
-        return F.col(name).cast("binary") if types[key] == "string" else F.bitwise_not(name)
+    def image(name: str, key: str) -> str:
+        return _KEY_IMAGES.get(types[key], "array({})").format(name)
 
-    same_key = [image(key, key) == image(alias, key) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{image(key, key)} = {image(alias, key)}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -46,18 +49,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return rows.groupBy(*keys).agg(*(F.max_by(name, "seq").alias(name) for name in values))
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, small_groups: bool = False
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
     For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts every
-    group to ``k`` rows per task before the shuffle, so a hot group never meets in one place.
+    group to ``k`` rows per task before the shuffle, so a hot group never meets in one place. That
+    costs a second sort. A caller who knows of ``small_groups`` saves it: Spark does not recognise
+    the limit when it is written as a subtraction.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn("rank", rank).where(f"rank - {k} <= 0" if small_groups else f"rank <= {k}")
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> tuple[DataFrame, int]:
-    """Number all rows from 0 without gaps, in ``order`` if one is given. Also returns their count.
+    """Number all rows from 0 without gaps, in ``order`` or else as they come. Also returns their count.
 
     Each partition numbers its own rows, and only the partition sizes are gathered.
     """

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.jobs.refresh import ENTRY
 from starcast.operators import coldstart, neighborhood, similarity, validation
 from starcast.operators.overlap import overlapping_businesses
 from starcast.operators.ratings import distinct_pairs
@@ -48,7 +47,7 @@ def candidate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating that could speak for a request, before any is weighed or cut."""
     matrix = rating_matrix(spark, data_dir)
     asked = matrix.code(read_table(spark, data_dir, "requests"))
-    candidates = neighborhood.candidate_neighbors(asked, matrix.cells)
+    candidates = neighborhood.candidate_neighbors(matrix, asked, matrix.cells)
     return matrix.with_ids(candidates).select(*PAIR, "neighbor_id", "neighbor_stars")
 
 
@@ -78,7 +77,7 @@ def co_rating_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the index of each business's 50 most similar businesses."""
     index = StoredTable(spark, scratch_path(spark, "index"))
-    index.overwrite(similarity.similar_businesses(rating_matrix(spark, data_dir)), ENTRY)
+    index.overwrite(similarity.similar_businesses(rating_matrix(spark, data_dir)), similarity.INDEX_KEYS)
     return index.read()
 
 

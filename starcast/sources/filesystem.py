@@ -70,7 +70,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     for name in Location(rows.sparkSession, path).names():
         if not name.startswith(("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "predictor=")):
             raise FileExistsError(f"{path} holds {name!r}, which is not earlier output; not replacing it")
-    return rows.write.mode("overwrite").option("path", path)
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ for readers of older versions.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -21,8 +22,8 @@ from pyspark.sql.types import StructType
 from starcast.sources.filesystem import Location
 from starcast.sources.tables import small_table
 
-# After this many upserts the next one folds all changes into a new base, to keep reads cheap.
-MAX_CHANGE_FOLDERS = 16
+# Beyond this many folders of changes, or of appended rows, they are folded together to keep reads cheap.
+MAX_SMALL_FOLDERS = 16
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -32,17 +33,23 @@ _DELETED = "_deleted"
 class _Commit:
     """What makes up one version of a table."""
 
+    version: int
     schema: dict
     keys: list[str]
     base: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def fields(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class StoredTable:
-    """The table at ``path``.
+    """The table at ``path``. Its versions count from 0 without gaps.
 
-    A write takes the next version number unless it is given one. Writing a version that exists
+    A write may name the ``version`` it means to make. If that is the latest one already, the write
     does nothing, which makes a replayed batch harmless.
     """
 
@@ -50,21 +57,16 @@ class StoredTable:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        names = Location(self.spark, f"{self.path}/commits").names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-
     def exists(self) -> bool:
         return self._commit_file(0).exists()
 
     def notes(self) -> dict:
-        """What the writers recorded with their commits, later values winning."""
-        return self._latest()[1].notes
+        """What the last writer who left notes recorded with their commit."""
+        return self._commit().notes
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those of the last version below ``before``."""
-        return self._rows(self._latest(before)[1])
+        """The current rows, or those of the version just ``before`` the given one."""
+        return self._rows(self._commit(before))
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted``. A few of those cost a scan, but no shuffle."""
@@ -74,49 +76,69 @@ class StoredTable:
         """Start with an empty table, unless there is one already."""
         if not self.exists():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(0, _Commit(fields.jsonValue(), list(keys)))
+            self._publish(_Commit(0, fields.jsonValue(), list(keys)))
 
     def overwrite(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Make ``rows`` the whole table. Their ``keys`` must be unique and not null."""
-        commit = _Commit(rows.schema.jsonValue(), list(keys), base=[self._write(rows)])
-        self._publish(max(self.versions(), default=-1) + 1, commit)
+        self._publish(_Commit(self._n_versions(), rows.schema.jsonValue(), list(keys), base=[self._write(rows)]))
 
     def append(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
-        """Add rows whose keys are not in the table yet."""
-        latest, commit = self._latest()
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        """Add rows whose keys are not in the table, and with them any ``notes``."""
+        if not (commit := self._begin(version)):
             return
-        base = [*commit.base, self._write(rows)]
-        self._publish(version, replace(commit, base=base, notes=commit.notes | (notes or {})))
+        commit = replace(commit, notes=notes or commit.notes)
+        if commit.changes:
+            # An earlier delete of the same key must not hide the new row.
+            return self._publish(self._with_changes(commit, rows))
+        appended = [*commit.appended, self._write(rows)]
+        if len(appended) > MAX_SMALL_FOLDERS:
+            folded = self._write(self._scan(appended, commit.fields))
+            commit, appended = replace(commit, base=[*commit.base, folded]), []
+        self._publish(replace(commit, appended=appended))
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows``, one per key, and remove the keys in ``deletes``."""
-        latest, commit = self._latest()
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        changes = rows.select(*StructType.fromJson(commit.schema).names, F.lit(False).alias(_DELETED))
-        if deletes is not None:
-            tombstones = deletes.select(*commit.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        folder = self._write(changes.withColumn(_VERSION, F.lit(version).cast("bigint")))
-        commit = replace(commit, changes=[*commit.changes, folder])
-        if len(commit.changes) > MAX_CHANGE_FOLDERS:
-            commit = replace(commit, base=[self._write(self._rows(commit))], changes=[])
-        self._publish(version, commit)
+        if commit := self._begin(version):
+            self._publish(self._with_changes(commit, rows, deletes))
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:012d}.json")
 
-    def _publish(self, version: int, commit: _Commit) -> None:
-        self._commit_file(version).create_json(asdict(commit))
+    def _n_versions(self) -> int:
+        """Found by bisection, since a stream makes too many versions to list them for every batch."""
+        limit = 1
+        while self._commit_file(limit).exists():
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda version: not self._commit_file(version).exists())
 
-    def _latest(self, before: int | None = None) -> tuple[int, _Commit]:
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+    def _commit(self, before: int | None = None) -> _Commit:
+        version = (self._n_versions() if before is None else before) - 1
+        if version < 0:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        return versions[-1], _Commit(**self._commit_file(versions[-1]).read_json())
+        return _Commit(**self._commit_file(version).read_json())
+
+    def _begin(self, version: int | None) -> _Commit | None:
+        """The next version, so far unchanged, or nothing if ``version`` is a replay."""
+        latest = self._commit()
+        if version == latest.version:
+            return None
+        if version not in (None, latest.version + 1):
+            raise ValueError(f"{self.path} is at version {latest.version}; it cannot take version {version}")
+        return replace(latest, version=latest.version + 1)
+
+    def _with_changes(self, commit: _Commit, rows: DataFrame, deletes: DataFrame | None = None) -> _Commit:
+        changes = rows.select(*commit.fields.names, F.lit(False).alias(_DELETED))
+        if deletes is not None:
+            tombstones = deletes.select(*commit.keys, F.lit(True).alias(_DELETED))
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        folder = self._write(changes.withColumn(_VERSION, F.lit(commit.version).cast("bigint")))
+        commit = replace(commit, changes=[*commit.changes, folder])
+        if len(commit.changes) > MAX_SMALL_FOLDERS:
+            return replace(commit, base=[self._write(self._rows(commit))], appended=[], changes=[])
+        return commit
+
+    def _publish(self, commit: _Commit) -> None:
+        self._commit_file(commit.version).create_json(asdict(commit))
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
@@ -129,14 +151,12 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _rows(self, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        base = self._scan(commit.base, schema)
+        base, names = self._scan(commit.base + commit.appended, commit.fields), commit.fields.names
         if not commit.changes:
             return base
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "long")
-        newest = changes = self._scan(commit.changes, change_schema)
+        newest = changes = self._scan(commit.changes, commit.fields.add(_DELETED, "boolean").add(_VERSION, "long"))
         if len(commit.changes) > 1:
-            values = [name for name in (*schema.names, _DELETED) if name not in commit.keys]
-            newest = changes.groupBy(commit.keys).agg(*(F.max_by(v, _VERSION).alias(v) for v in values))
+            values = [name for name in (*names, _DELETED) if name not in commit.keys]
+            newest = changes.groupBy(commit.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
         untouched = base.join(changes, commit.keys, "left_anti")
-        return newest.where(~F.col(_DELETED)).select(schema.names).unionByName(untouched)
+        return newest.where(~F.col(_DELETED)).select(names).unionByName(untouched)
