@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.functions.scores import BLEND_ALPHA
 from starcast.jobs.ingest import Delivery, FileNames
 from starcast.models.boosting import RatingModel, TreeSettings
-from starcast.models.hybrid import HybridPredictor
+from starcast.models.hybrid import predict_hybrid
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NEIGHBORS, predict_item_cf
@@ -67,8 +67,8 @@ def run_hybrid(
 ) -> DataFrame:
     """Write a blended prediction for each pair line, in their order. The result also has both parts."""
     delivery = _receive(spark, {**names.paths(folder), "pairs": pairs_file}, output, strict)
-    predictor = HybridPredictor.fit(delivery.accepted("ratings"), _profiles(delivery), settings, alpha)
-    predictions = materialize(predictor.predict(project_pairs(delivery.accepted("pairs"))), "predictions")
+    ratings, requests = delivery.accepted("ratings"), project_pairs(delivery.accepted("pairs"))
+    predictions = materialize(predict_hybrid(ratings, requests, _profiles(delivery), settings, alpha), "predictions")
     write_predictions(predictions, output)
     return predictions.select(*PAIR, "cf_score", "model_score", "prediction")
 

@@ -1,7 +1,12 @@
-"""The blend of the neighbourhood predictor and the tree model."""
+"""The blend of the neighbourhood predictor and the tree model.
+
+The neighbourhood half centres businesses on their rater means. The model's score is clamped before
+it is blended, and the blend is not clamped again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -11,55 +16,87 @@ from starcast.functions.numbers import nine_decimals
 from starcast.functions.scores import BLEND_ALPHA, blend
 from starcast.functions.validity import has_ids
 from starcast.models.boosting import RatingModel, TreeSettings
+from starcast.operators.evaluation import rmse_table
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighborhood import predict_item_cf
+from starcast.operators.neighborhood import NEIGHBORS, predict_item_cf, predict_variants
+from starcast.operators.ratings import usable_ratings
 from starcast.operators.recommend import LIST_SIZE, recommend_businesses
 from starcast.operators.skew import lookup
 from starcast.schemas import PAIR, USER
 from starcast.session import side_by_side
+from starcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class HybridPredictor:
-    """Predicts ``alpha`` times the neighbourhood score plus the rest of the clamped model score."""
+class Blender:
+    """Mixes ``alpha`` of a neighbourhood score with the rest of a fitted model's."""
 
-    matrix: RatingMatrix
     model: RatingModel
     profiles: Profiles
     alpha: float = BLEND_ALPHA
 
-    @classmethod
-    def fit(
-        cls,
-        ratings: DataFrame,
-        profiles: Profiles,
-        settings: TreeSettings = TreeSettings(),
-        alpha: float = BLEND_ALPHA,
-    ) -> HybridPredictor:
-        """Prepare both halves from the same ratings, at the same time."""
-        matrix, model = side_by_side(
-            ratings.sparkSession,
-            lambda: RatingMatrix.build(ratings),
-            lambda: RatingModel.fit(ratings, profiles, settings),
-        )
-        return cls(matrix, model, profiles, alpha)
-
-    def predict(self, requests: DataFrame) -> DataFrame:
-        """Add ``cf_score``, its ``source``, ``model_score`` and ``prediction`` to each request with both ids.
-
-        The neighbourhood half centres businesses on their rater means.
-        """
-        cf = predict_item_cf(self.matrix, requests, mean="rater").withColumnRenamed("prediction", "cf_score")
-        return lookup(requests.where(has_ids()), self._blended(cf), PAIR)
-
-    def rerank(self, size: int = LIST_SIZE) -> DataFrame:
-        """Each user's recommended businesses, ranked anew by the blend. Ties keep their earlier order."""
-        lists = recommend_businesses(self.matrix, size).select(*PAIR, "rank", "score")
-        blended = self._blended(lists.toDF(*PAIR, "cf_rank", "cf_score"))
-        rank = F.row_number().over(Window.partitionBy(USER).orderBy(F.desc("prediction"), "cf_rank"))
-        return blended.withColumn("prediction", nine_decimals(F.col("prediction"))).withColumn("rank", rank)
-
-    def _blended(self, pairs: DataFrame) -> DataFrame:
-        scored = self.model.score(self.profiles.attach(pairs)).drop("raw_score")
-        return scored.withColumn("prediction", blend(F.col("cf_score"), F.col("model_score"), self.alpha))
+    def blend(self, scored: DataFrame) -> DataFrame:
+        """Add ``model_score`` and ``prediction`` to pairs that have a ``cf_score``."""
+        both = self.model.score(self.profiles.attach(scored)).drop("raw_score")
+        return both.withColumn("prediction", blend(F.col("cf_score"), F.col("model_score"), self.alpha))
+
+    def answer(self, requests: DataFrame, scored: DataFrame) -> DataFrame:
+        """Blend the ``cf_scores`` of some requests, and hand the result to each of them that has both ids."""
+        return lookup(requests.where(has_ids()), self.blend(scored), PAIR)
+
+
+def cf_scores(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
+    """The neighbourhood half: ``cf_score`` and its ``source`` for each distinct requested pair."""
+    return predict_item_cf(matrix, requests, mean="rater").withColumnRenamed("prediction", "cf_score")
+
+
+def predict_hybrid(
+    ratings: DataFrame,
+    requests: DataFrame,
+    profiles: Profiles,
+    settings: TreeSettings = TreeSettings(),
+    alpha: float = BLEND_ALPHA,
+) -> DataFrame:
+    """Add ``cf_score``, its ``source``, ``model_score`` and ``prediction`` to each request with both ids."""
+    model, scored = _fit_while_scoring(ratings, profiles, settings, lambda matrix: cf_scores(matrix, requests))
+    return Blender(model, profiles, alpha).answer(requests, scored)
+
+
+def compare_predictors(
+    ratings: DataFrame, requests: DataFrame, profiles: Profiles, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """The RMSE of ``item_cf``, ``model`` and ``hybrid`` on the labelled requests, from one fitted model."""
+    labelled = usable_ratings(requests)
+    variants = {"item_cf": ("distinct", NEIGHBORS), "cf_score": ("rater", NEIGHBORS)}
+    model, scored = _fit_while_scoring(
+        ratings, profiles, settings, lambda matrix: predict_variants(matrix, labelled, variants)
+    )
+    predictions = {"item_cf": "item_cf", "model": "model_score", "hybrid": "prediction"}
+    return rmse_table(Blender(model, profiles).answer(labelled, scored), predictions)
+
+
+def rerank(
+    ratings: DataFrame, profiles: Profiles, size: int = LIST_SIZE, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Each user's recommended businesses, ranked anew by the blend. Ties keep their earlier order."""
+
+    def lists(matrix: RatingMatrix) -> DataFrame:
+        return recommend_businesses(matrix, size).selectExpr(*PAIR, "rank AS cf_rank", "score AS cf_score")
+
+    model, scored = _fit_while_scoring(ratings, profiles, settings, lists)
+    blended = Blender(model, profiles).blend(scored).withColumn("prediction", nine_decimals(F.col("prediction")))
+    order = Window.partitionBy(USER).orderBy(F.desc("prediction"), "cf_rank")
+    return blended.withColumn("rank", F.row_number().over(order))
+
+
+def _fit_while_scoring(
+    ratings: DataFrame, profiles: Profiles, settings: TreeSettings, score: Callable[[RatingMatrix], DataFrame]
+) -> tuple[RatingModel, DataFrame]:
+    """Run both halves at once: boosting is many short jobs, which leave the cluster mostly idle."""
+    model, scored = side_by_side(
+        ratings.sparkSession,
+        lambda: RatingModel.fit(ratings, profiles, settings),
+        lambda: materialize(score(RatingMatrix.build(ratings)), "cf-scores"),
+    )
+    return model, scored

@@ -45,11 +45,11 @@ def predictor_accuracy(errors: DataFrame) -> DataFrame:
     )
 
 
-def compare_predictors(labelled: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
-    """``predictor, n_matched, rmse`` for predictions that stand beside the true ``stars``."""
+def rmse_table(labelled: DataFrame, predictions: Mapping[str, str]) -> DataFrame:
+    """``predictor, n_matched, rmse``, given the column beside the true ``stars`` that each predictor filled."""
     lines = (
-        {"predictor": name, "n_matched": F.count(prediction), "rmse": rmse(prediction - F.col("stars"))}
-        for name, prediction in predictions.items()
+        {"predictor": name, "n_matched": F.count(column), "rmse": rmse(F.col(column) - F.col("stars"))}
+        for name, column in predictions.items()
     )
     return report(labelled, lines)
 

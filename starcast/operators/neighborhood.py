@@ -7,7 +7,7 @@ prediction is the weighted mean of the stars the user gave them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +161,23 @@ def predict_item_cf(
     return predictions.select(*PAIR, "prediction", "source")
 
 
+def predict_variants(matrix: RatingMatrix, requests: DataFrame, variants: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Each distinct pair with a column of predictions for every named ``(mean, k)`` in ``variants``.
+
+    Candidates are found, weighed and ranked once for all of them.
+    """
+    means, sizes = zip(*variants.values(), strict=True)
+    asked = coded_requests(matrix, requests)
+    neighbors = rank_neighbors(matrix, asked, max(sizes), sorted(set(means)))
+    scores = [
+        weighted_rating(F.expr(f"if(mean_kind = '{mean}' AND rank <= {k}, weight, 0)"), F.col("neighbor_stars"))
+        for mean, k in variants.values()
+    ]
+    scored = asked.join(neighbors.groupBy(REQUEST).agg(*scores).toDF(*REQUEST, *variants), REQUEST, "left")
+    fallback, _ = prediction_columns(F.lit(None))
+    return scored.select(*PAIR, *(F.coalesce(name, fallback).alias(name) for name in variants))
+
+
 def top_neighbors(
     matrix: RatingMatrix, requests: DataFrame, k: int = NEIGHBORS, mean: str = "distinct"
 ) -> DataFrame:

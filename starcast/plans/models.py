@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.jobs import predict, training
-from starcast.models import inspection
+from starcast.models import hybrid, inspection
 from starcast.models.bias import BiasModel
 from starcast.models.boosting import RatingModel, TrainingSet
 from starcast.models.factors import FactorModel
-from starcast.models.hybrid import HybridPredictor
 from starcast.models.linear import LinearModel
-from starcast.operators import evaluation
 from starcast.operators.blending import blend_with_learned_weight
 from starcast.operators.features import FEATURES, feature_vectors, labelled_features, n_missing, profile_features
-from starcast.operators.neighborhood import predict_item_cf
-from starcast.operators.ratings import project_pairs, usable_ratings
-from starcast.operators.skew import lookup
+from starcast.operators.ratings import project_pairs
 from starcast.plans.inputs import profiles_of, rating_matrix
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.sources.scratch import materialize, scratch_path
@@ -53,23 +49,19 @@ def predict_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's stars as 1% of the neighbourhood score and 99% of the tree model's."""
     ratings, requests = read_tables(spark, data_dir, "ratings", "requests")
-    return HybridPredictor.fit(ratings, profiles_of(spark, data_dir)).predict(project_pairs(requests))
+    return hybrid.predict_hybrid(ratings, project_pairs(requests), profiles_of(spark, data_dir))
 
 
 def compare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of the neighbourhood predictor, the tree model and their blend."""
     ratings, requests = read_tables(spark, data_dir, "ratings", "requests")
-    labelled = usable_ratings(requests)
-    hybrid = HybridPredictor.fit(ratings, profiles_of(spark, data_dir))
-    item_cf = predict_item_cf(hybrid.matrix, labelled).select(*PAIR, F.col("prediction").alias("item_cf"))
-    predictions = {"item_cf": F.col("item_cf"), "model": F.col("model_score"), "hybrid": F.col("prediction")}
-    return evaluation.compare_predictors(lookup(hybrid.predict(labelled), item_cf, PAIR), predictions)
+    return hybrid.compare_predictors(ratings, requests, profiles_of(spark, data_dir))
 
 
 def learn_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend all requests with the weight learned from the labelled ones of even ``seq``."""
     ratings, requests = read_tables(spark, data_dir, "ratings", "requests")
-    scored = materialize(HybridPredictor.fit(ratings, profiles_of(spark, data_dir)).predict(requests), "scored")
+    scored = materialize(hybrid.predict_hybrid(ratings, requests, profiles_of(spark, data_dir)), "scored")
     blended = blend_with_learned_weight(scored, may_learn_from=F.col("seq") % 2 == 0)
     return blended.select("seq", *PAIR, "used_for_fit", "cf_score", "model_score", "alpha", "prediction")
 

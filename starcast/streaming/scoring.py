@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.validity import has_ids
 from starcast.models.boosting import RatingModel
-from starcast.models.hybrid import HybridPredictor
+from starcast.models.hybrid import Blender, cf_scores
 from starcast.operators.coldstart import attach_scores
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix
@@ -35,10 +35,10 @@ def score_hybrid(
     requests: DataFrame, matrix: RatingMatrix, model_path: str, profiles: Profiles, folder: str
 ) -> StreamJob:
     """Append each request's blended ``prediction`` and its two parts to ``table``, using a saved model."""
-    predictor = HybridPredictor(matrix, RatingModel.load(requests.sparkSession, model_path), profiles)
+    blender = Blender(RatingModel.load(requests.sparkSession, model_path), profiles)
 
     def score(batch: DataFrame) -> DataFrame:
-        return predictor.predict(project_pairs(batch)).drop("source")
+        return blender.answer(project_pairs(batch), cf_scores(matrix, batch)).drop("source")
 
     schema = f"{_REQUEST}, cf_score double, model_score double, prediction double"
     return _scoring_job(requests, folder, score, schema)

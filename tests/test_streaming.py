@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast.models.boosting import RatingModel
-from starcast.models.hybrid import HybridPredictor
+from starcast.models.hybrid import Blender, cf_scores
 from starcast.operators.ratings import project_pairs
 from starcast.plans import inputs_sql
 from starcast.plans import streams_sql as sql
@@ -115,7 +115,8 @@ def test_hybrid_scoring_equals_the_batch_predictor(spark, interrupted, ratings,
     model = RatingModel.fit(ratings, profiles)
     model.save(model_path)
     table = interrupted(lambda feed: scoring.score_hybrid(feed, matrix, model_path, profiles, folder), "requests")
-    expected = HybridPredictor(matrix, model, profiles).predict(project_pairs(read_table(spark, odd_dir, "requests")))
+    requests = project_pairs(read_table(spark, odd_dir, "requests"))
+    expected = Blender(model, profiles).answer(requests, cf_scores(matrix, requests))
     assert_same_rows(table, expected.drop("source"))
 
 
