@@ -19,7 +19,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NEIGHBORS, predict_item_cf
 from starcast.operators.ratings import project_pairs
 from starcast.schemas import PAIR
-from starcast.sources.filesystem import write_table
+from starcast.sources.filesystem import Location, write_table
 from starcast.sources.predictions import read_predictions, write_predictions
 from starcast.sources.scratch import materialize
 
@@ -111,6 +111,9 @@ def score_with_saved_model(model_path: str, requests: DataFrame, profiles: Profi
 
 
 def _receive(spark: SparkSession, paths: Mapping[str, str], output: str, strict: bool) -> Delivery:
+    for path in paths.values():
+        if Location(spark, output).contains(Location(spark, path)):
+            raise ValueError(f"Writing to {output} would replace the input {path}")
     delivery = Delivery.read(spark, paths, strict)
     write_table(delivery.rejected(), quarantine_path(output))
     return delivery

@@ -65,6 +65,9 @@ class ModelRegistry:
     def model_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:06d}"
 
+    def load(self, version: int) -> RatingModel:
+        return RatingModel.load(self.spark, self.model_path(version))
+
     def register(self, model: RatingModel, metrics: dict) -> int:
         """Save a model with its metrics as a new version, which does not serve yet."""
         version = max(map(int, Location(self.spark, f"{self.path}/versions").names()), default=0) + 1
@@ -91,7 +94,7 @@ def retrain(
 ) -> DataFrame:
     """Train a ``candidate`` on ratings and events, and promote it if it strictly beats the ``current`` model.
 
-    An empty registry first gets a current model from the ratings alone. Both are judged on the
+    An empty registry first gets a current model from the ratings alone. Both are measured on the
     labelled requests whose pair the candidate has not seen.
     """
     spark, columns = registry.spark, [*PAIR, "stars"]
@@ -100,7 +103,7 @@ def retrain(
     serving = registry.in_service()
     current, candidate, validation = side_by_side(
         spark,
-        lambda: RatingModel.load(spark, registry.model_path(serving)) if serving else RatingModel.fit(ratings, profiles),
+        lambda: registry.load(serving) if serving else RatingModel.fit(ratings, profiles),
         lambda: RatingModel.fit(grown, profiles),
         lambda: materialize(labelled_features(unseen, profiles), "validation"),
     )

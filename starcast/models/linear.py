@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from starcast.functions.scores import NEUTRAL_STARS, clamp_rating
 from starcast.operators.features import FEATURES, n_missing
 
+# Relative variation below this is summation error, and the feature is as good as constant.
+_NOISE = 1e-11
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -24,22 +27,22 @@ class LinearModel:
     def fit(cls, labelled: DataFrame) -> LinearModel:
         """Fit on the rows that have all six features.
 
-        One aggregate gives the means and covariances, which leaves a 6 by 6 system. Its
-        pseudo-inverse gives an exact solution also when features are constant or collinear.
+        One aggregate gives the means of all columns and of their products, which leaves a 6 by 6
+        system. Its pseudo-inverse gives a best fit also when features are constant or collinear.
         """
         names = [*FEATURES, "label"]
-        covariances = [F.array(*(F.covar_pop(*sorted([a, b])) for b in names)) for a in FEATURES]
-        complete = labelled.where(n_missing() == 0).select(*(F.col(name).cast("double") for name in names))
-        n_rows, means, *rows = complete.agg(F.count("*"), F.array(*map(F.avg, names)), *covariances).first()
+        products = [f"avg(double({min(a, b)}) * {max(a, b)})" for a in names for b in names]
+        averages = [f"array({', '.join(terms)})" for terms in ([f"avg({name})" for name in names], products)]
+        n_rows, means, moments = labelled.where(n_missing() == 0).selectExpr("count(*)", *averages).first()
         if not n_rows:
             return cls(NEUTRAL_STARS, dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 0.0))
 
-        among_features, with_label = np.array(rows)[:, :-1], np.array(rows)[:, -1]
-        scale = np.sqrt(np.diag(among_features))
-        scale[scale == 0] = 1
-        standardised = np.linalg.lstsq(among_features / np.outer(scale, scale), with_label / scale, rcond=1e-12)
-        slopes = (standardised[0] / scale).tolist()
-        return cls(means[-1], dict(zip(FEATURES, means)), dict(zip(FEATURES, slopes)))
+        covariances = np.reshape(moments, (len(names), -1)) - np.outer(means, means)
+        among_features, with_label = covariances[:-1, :-1], covariances[:-1, -1]
+        variances = np.diag(among_features)
+        scale = np.sqrt(np.where(variances > _NOISE * np.square(means[:-1]), variances, np.inf))
+        standardised, *_ = np.linalg.lstsq(among_features / np.outer(scale, scale), with_label / scale, rcond=_NOISE)
+        return cls(means[-1], dict(zip(FEATURES, means)), dict(zip(FEATURES, (standardised / scale).tolist())))
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Replace the features by ``complete`` and the clamped ``prediction``, the mean if incomplete."""

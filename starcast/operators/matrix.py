@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.functions.weights import deviation
 from starcast.operators.ratings import MEAN_KINDS, counted_ratings, distinct_pairs, rating_stats
 from starcast.operators.skew import numbered
-from starcast.schemas import BUSINESS, USER
+from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 
@@ -24,13 +24,15 @@ class Limits:
     """Sizes at which the work on a matrix changes its method. None of them changes a result.
 
     Attributes:
-        long_history: a longer history is not paired with itself unless all its pairs are asked for.
+        long_history: a user with more ratings is never handled by one task.
+        hot_business: a business with more raters can overload a task through one of its pairs.
         history_block: histories are joined in blocks of about this many ratings.
         broadcast_cells: a matrix of up to so many ratings, some 40 MB, is broadcast instead.
         packed_businesses: up to so many businesses, two codes fit in one 64-bit integer.
     """
 
     long_history: int = 2000
+    hot_business: int = 2_000_000
     history_block: int = 128
     broadcast_cells: int = 500_000
     packed_businesses: int = 3_000_000_000
@@ -46,6 +48,9 @@ class RatingMatrix:
         businesses: ``business_id``, its code ``item``, ``raters``, ``distinct_mean``, ``rater_mean``.
         cells: one row per counted rating: ``user``, ``item``, ``stars``, ``history``, ``raters``,
             and the business's mean and the rating's deviation from it, of both kinds.
+        has_long_histories: some user is over the limit.
+        long_histories_dominate: most co-ratings come from such users.
+        has_hot_business: some business is over the limit.
     """
 
     users: DataFrame
@@ -54,7 +59,9 @@ class RatingMatrix:
     n_users: int
     n_businesses: int
     n_cells: int
-    longest_history: int
+    has_long_histories: bool
+    long_histories_dominate: bool
+    has_hot_business: bool
     limits: Limits
 
     @classmethod
@@ -72,18 +79,17 @@ class RatingMatrix:
             lambda: coded(BUSINESS, "item", "n_ratings AS raters", "distinct_mean", "rater_mean"),
         )
         joined = counted.join(businesses, BUSINESS, "left").join(users, USER, "left")
-        cells, (n_cells, longest) = side_by_side(
-            spark,
-            lambda: materialize(joined.drop(USER, BUSINESS, "user_mean"), "cells"),
-            lambda: users.agg(F.sum("history"), F.max("history")).first(),
+        is_long = f"history > {limits.long_history}"
+        shape = users.unionByName(businesses, allowMissingColumns=True).selectExpr(
+            "zeroifnull(sum(history)) AS n_cells",
+            f"count_if({is_long}) > 0 AS has_long_histories",
+            f"zeroifnull(sum(if({is_long}, 1D, -1D) * history * history)) > 0 AS long_histories_dominate",
+            f"count_if(raters > {limits.hot_business}) > 0 AS has_hot_business",
         )
+        cells, facts = side_by_side(spark, lambda: materialize(joined.drop(*PAIR, "user_mean"), "cells"), shape.first)
         stars = F.col("stars")
         cells = cells.withColumns({f"{k}_deviation": deviation(stars, F.col(f"{k}_mean")) for k in MEAN_KINDS})
-        return cls(users, businesses, cells, n_users, n_businesses, n_cells or 0, longest or 0, limits)
-
-    @property
-    def has_long_histories(self) -> bool:
-        return self.longest_history > self.limits.long_history
+        return cls(users, businesses, cells, n_users, n_businesses, **facts.asDict(), limits=limits)
 
     def short_and_long(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Rows divided by whether their ``history`` is long."""

@@ -28,7 +28,7 @@ from starcast.operators.similarity import (
     pair_moments,
     top_k_neighbors,
 )
-from starcast.operators.skew import lookup, top_k
+from starcast.operators.skew import EARLY_CUT_LIMIT, lookup, top_k
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def _weight_by_means(kind: str) -> Column:
     return mean_ratio_weight(F.col(f"{kind}_mean"), F.col(f"neighbor_{kind}_mean"))
 
 
-def weigh(candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
+def weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
     """Add the moments of each candidate's ``pair`` and, for each kind in ``means``, ``<kind>_weight``.
 
     A business has weight 1 with itself. Other pairs that are missing from ``moments`` have no
@@ -84,11 +84,11 @@ def weigh(candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> Da
         raise ValueError(f"Unknown kind of mean {sorted(unknown)}; choose from {MEAN_KINDS}")
     names = {kind: f"{kind}_weight" for kind in means}
     itself = F.when(F.expr("item = neighbor"), MAX_WEIGHT)
-    return (
-        candidates.join(moments.withColumns({names[kind]: moment_weight(kind) for kind in means}), "pair", "left")
-        .withColumns({name: F.coalesce(itself, name, _weight_by_means(kind)) for kind, name in names.items()})
-        .withColumns({name: nine_decimals(F.col(name)) for name in names.values()})
-    )
+    known = moments.withColumns({name: moment_weight(kind) for kind, name in names.items()})
+    # A plain join reuses the partitioning of the moments, but cannot split a hot pair.
+    rows = lookup(candidates, known, "pair") if matrix.has_hot_business else candidates.join(known, "pair", "left")
+    rows = rows.withColumns({name: F.coalesce(itself, name, _weight_by_means(kind)) for kind, name in names.items()})
+    return rows.withColumns({name: nine_decimals(F.col(name)) for name in names.values()})
 
 
 def best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
@@ -115,12 +115,12 @@ def rank_neighbors(
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
         candidates = candidate_neighbors(matrix, requests, cells)
         evidence = moments(matrix, as_probes(candidates), targets_of(requests))
-        return best_neighbors(matrix, weigh(candidates, evidence, means), k, means)
+        return best_neighbors(matrix, weigh(matrix, candidates, evidence, means), k, means)
 
-    if not matrix.has_long_histories:
+    if not matrix.long_histories_dominate:
         return best_among(asked, matrix.cells)
 
-    head_size = _HEAD_FACTOR * k
+    head_size = min(_HEAD_FACTOR * k, EARLY_CUT_LIMIT)
     (_, long_requests), (_, long_cells) = matrix.short_and_long(asked), matrix.short_and_long(matrix.cells)
     heads = top_k(long_cells, ["user"], ["item"], head_size).drop("rank")
     shortened = [rows.withColumn("history", F.lit(head_size)) for rows in (long_requests, heads)]

@@ -15,15 +15,15 @@ _LIST = ["predictor", USER]
 def ranking_quality(requests: DataFrame, scores: DataFrame, depth: int = 10) -> DataFrame:
     """Per predictor: mean NDCG at ``depth`` and concordance, over users with two or more labelled scores."""
     labels = counted_ratings(requests).select(*PAIR, clamp_rating(F.col("stars")).alias("label"))
-    judged = materialize(scores.join(labels, PAIR), "judged")
-    quality = _mean_ndcg(judged, depth).join(_concordance(judged), "predictor", "left")
+    labelled = materialize(scores.join(labels, PAIR), "labelled")
+    quality = _mean_ndcg(labelled, depth).join(_concordance(labelled), "predictor", "left")
     return quality.fillna({"n_comparisons": 0})
 
 
-def _mean_ndcg(judged: DataFrame, depth: int) -> DataFrame:
+def _mean_ndcg(labelled: DataFrame, depth: int) -> DataFrame:
     """Both orders, by score and by label, are cut to ``depth`` in one shuffle."""
     orders = [F.col("score").alias("shown"), F.col("label").alias("ideal")]
-    both = judged.unpivot([*_LIST, BUSINESS, "label"], orders, "ordering", "value")
+    both = labelled.unpivot([*_LIST, BUSINESS, "label"], orders, "ordering", "value")
     tops = top_k(both, [*_LIST, "ordering"], [F.desc("value"), BUSINESS], depth)
 
     def gain(ordering: str) -> Column:
@@ -34,16 +34,16 @@ def _mean_ndcg(judged: DataFrame, depth: int) -> DataFrame:
     return ordered.agg(F.count("*").alias("n_users"), F.avg("ndcg").alias("ndcg"))
 
 
-def _concordance(judged: DataFrame) -> DataFrame:
+def _concordance(labelled: DataFrame) -> DataFrame:
     """The share of a user's differently labelled businesses that the scores order rightly.
 
     The comparisons are counted without listing them. With the distinct labels numbered, two labels
     differ first at one bit. So for each bit, among labels that agree above it, the rows split into
     lows and highs, and running counts in score order tell how many of one lie below the other.
     """
-    levels, n_levels = numbered(judged.select("label").distinct(), "level", ["label"])
+    levels, n_levels = numbered(labelled.select("label").distinct(), "level", ["label"])
     top_bit = max(n_levels - 1, 1).bit_length() - 1
-    bits = judged.join(levels, "label").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(top_bit))))
+    bits = labelled.join(levels, "label").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(top_bit))))
     is_high = F.getbit("level", "bit")
     tallies = bits.groupBy(*_LIST, "bit", F.expr("shiftright(level, bit + 1)").alias("above"), "score").agg(
         F.sum(1 - is_high).alias("lows"), F.sum(is_high).alias("highs")

@@ -12,6 +12,9 @@ from starcast.schemas import USER
 # A Poisson(1) count above this has a chance of one in a million and is drawn as this.
 _MAX_DRAW = 9
 
+# So many buckets give the width of an interval to within about 2%.
+_BUCKETS = 2048
+
 
 def paired_predictor_test(errors: DataFrame) -> DataFrame:
     """A paired t-test on squared errors for every two predictors, over the requests both scored."""
@@ -34,25 +37,27 @@ def paired_predictor_test(errors: DataFrame) -> DataFrame:
 def rmse_bootstrap_interval(errors: DataFrame, resamples: int = 400, level: float = 0.95) -> DataFrame:
     """A confidence interval for each predictor's RMSE, from resampling users with all their errors.
 
-    This is the Poisson bootstrap: in each resample a user counts a Poisson(1) number of times,
-    decided by a hash. No task needs to see the other users, and runs repeat exactly.
+    This is the Poisson bootstrap on buckets (Chamandy et al., 2012). Users are hashed into buckets,
+    which vary as the users do, so resampling costs the same however many there are. In each resample
+    a bucket counts a Poisson(1) number of times, decided by a hash, so runs repeat exactly.
     """
-    users = errors.groupBy("predictor", USER).agg(
-        F.count("*").alias("n"), F.sum(F.col("error") * F.col("error")).alias("squares")
+    buckets = errors.groupBy("predictor", F.pmod(F.xxhash64(USER), _BUCKETS).alias("bucket")).agg(
+        F.count("*").alias("n"),
+        F.count_distinct(USER).alias("users"),
+        F.sum(F.col("error") * F.col("error")).alias("squares"),
     )
-    # Resample 0 takes every user once, and so carries the exact figures.
+    # Resample 0 takes every bucket once, and so carries the exact figures.
     is_exact = F.col("resample") == 0
     numbers = F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample")
     draws = (
-        users.select("predictor", "n", "squares", F.xxhash64(USER).alias("seed"))
-        .select("*", numbers)
-        .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("seed", "resample"), 11) / float(2**53))
+        buckets.select("*", numbers)
+        .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("bucket", "resample"), 11) / float(2**53))
         .withColumn("times", F.when(is_exact, 1).otherwise(_poisson_draw(F.col("uniform"))))
     )
     times = F.col("times")
     per_resample = draws.groupBy("predictor", "resample").agg(
-        F.sum(times * F.col("n")).alias("n_matched"),
-        F.sum(times).alias("n_users"),
+        F.sum("n").alias("n_matched"),
+        F.sum("users").alias("n_users"),
         F.sqrt(F.try_divide(F.sum(times * F.col("squares")), F.sum(times * F.col("n")))).alias("rmse"),
     )
     exact = [F.max(F.when(is_exact, F.col(name))).alias(name) for name in ("n_matched", "n_users", "rmse")]

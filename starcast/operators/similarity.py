@@ -5,8 +5,8 @@ the stars and deviations of the smaller code as ``low_*`` and of the larger as `
 
 There are two ways to find them. *Pairing* matches a history with itself, which is cheap for ordinary
 users but quadratic in its length. *Probing* starts from the business pairs that matter and looks up who
-rated both. Short histories are paired and long ones probed, so that every user counts exactly and none
-makes the work explode.
+rated both. Long histories are probed as soon as pairing them would be most of the work, so every user
+counts exactly and none makes the work explode.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def probed_co_ratings(matrix: RatingMatrix, cells: DataFrame, probes: DataFrame)
 
 def co_ratings(matrix: RatingMatrix, probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Every co-rating of the ``probes``, each of which involves one of ``targets``, and possibly others."""
-    if not matrix.has_long_histories:
+    if not matrix.long_histories_dominate:
         return paired_co_ratings(matrix, matrix.cells, targets)
     short, long = matrix.short_and_long(matrix.cells)
     return paired_co_ratings(matrix, short, targets).unionByName(probed_co_ratings(matrix, long, probes))
@@ -119,7 +119,7 @@ def overlapping_moments(matrix: RatingMatrix, min_common: int, targets: DataFram
     With ``targets``, only the pairs that involve one of these ``item`` codes.
     """
     cells = matrix.cells.where(f"raters >= {min_common} AND history > 1")
-    if matrix.has_long_histories and min_common > 1:
+    if matrix.long_histories_dominate and min_common > 1:
         co_rated = _sparing_long_histories(matrix, cells, min_common, targets)
     else:
         co_rated = paired_co_ratings(matrix, cells, targets)

@@ -15,12 +15,15 @@ from starcast.sources.scratch import materialize
 # ``monotonically_increasing_id`` keeps the partition above this many bits and the row below.
 _ROW_BITS = 33
 
+# The default of ``spark.sql.optimizer.windowGroupLimitThreshold``.
+EARLY_CUT_LIMIT = 1000
+
 # Cheap one-to-one functions of a key, by its type.
 _KEY_IMAGES = {"string": "binary({})", "int": "~{}", "bigint": "~{}"}
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, whose keys may be hot, to a table with one row per key.
+    """Join rows, whose keys may be hot, to a table with one row, or a few, per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's
     rows over many tasks. It can split only when both sides come straight from a shuffle, which an
@@ -54,10 +57,9 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
-    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts every
-    group to ``k`` rows per task before the shuffle, so a hot group never meets in one place. That
-    costs a second sort. A caller who knows of ``small_groups`` saves it: Spark does not recognise
-    the limit when it is written as a subtraction.
+    For ``k`` up to ``EARLY_CUT_LIMIT``, Spark cuts every group to ``k`` rows per task before the
+    shuffle, so a hot group never meets in one place. That costs a second sort. A caller who knows of
+    ``small_groups`` saves it: Spark does not recognise the limit when it is written as a subtraction.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank - {k} <= 0" if small_groups else f"rank <= {k}")
@@ -82,9 +84,9 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the earlier rows of the same group.
 
-    ``order`` must be unique within a group. A plain window would put a whole group in one task.
-    Here the rows are cut into even slices of the sort order, and a group that continues from
-    earlier slices starts from their sum.
+    Keys must not be null, and rows that tie in ``order`` come in any order. A plain window would put
+    a whole group in one task. Here the rows are cut into even slices of the sort order, and a group
+    that continues from earlier slices starts from their sum.
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced, "sliced")

@@ -1,4 +1,4 @@
-"""Queries on the log of served scores: filling, blending and judging them."""
+"""Queries on the log of served scores: filling, blending and evaluating them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

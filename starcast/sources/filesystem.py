@@ -20,6 +20,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def contains(self, other: Location) -> bool:
+        """True if ``other`` is this path or lies under it."""
+        own, others = (f"{place._fs.makeQualified(place._path).toString()}/" for place in (self, other))
+        return others.startswith(own)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, or a file's own name; none if it does not exist."""
         if not self.exists():

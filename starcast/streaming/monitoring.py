@@ -1,18 +1,20 @@
 """Watching predictors and businesses as ratings arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.times import MICROS_PER_HOUR, micros_between, utc_date
-from starcast.operators.events import unique_events
+from starcast.functions.times import MICROS_PER_HOUR, utc_date
+from starcast.operators.events import unique_events, usable_events
 from starcast.operators.features import current_profiles
+from starcast.operators.live import ERROR_SUMS, new_error_sums
 from starcast.operators.served import usable_scores
 from starcast.schemas import BUSINESS, PAIR
+from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 from starcast.sources.stored_table import StoredTable
-from starcast.streaming.runner import StreamJob, batch_writer
+from starcast.streaming.runner import StreamJob, batch_writer, mark_new
 
-_ERROR_SUMS = "predictor string, event_day date, n_matched bigint, squares double, misses double"
+_DAILY_SUMS = "predictor string, event_day date, n_matched bigint, squares double, misses double"
 _TRENDS = (
     "business_id string, window_start date, n_events bigint, mean_stars double, "
     "profile_stars double, drifting boolean"
@@ -22,33 +24,41 @@ _TRENDS = (
 def track_live_accuracy(served: DataFrame, events: DataFrame, folder: str, within_hours: int = 168) -> StreamJob:
     """Keep each predictor's daily errors against the ratings given ``within_hours`` after its scores.
 
-    Both inputs are streams, and either side of a match may arrive first. Entries logged twice count once.
+    Both inputs are streams, and either side of a match may arrive first. A second table logs what
+    has been seen. It supplies the partners of late arrivals, and makes repeated entries count once.
     """
-    scores = usable_scores(served).drop("seq").dropDuplicates()
-    given = unique_events(events.dropna(subset=["rated_at"])).select(*PAIR, "stars", "rated_at")
-    delay = micros_between(F.col("served_at"), F.col("rated_at"))
-    error = F.col("score") - F.col("stars")
-    matches = scores.join(given, PAIR).where(delay.between(0, within_hours * MICROS_PER_HOUR))
-    errors = matches.select(
-        "predictor",
-        utc_date(F.col("rated_at")).alias("event_day"),
-        F.lit(1).alias("n_matched"),
-        (error * error).alias("squares"),
-        F.abs(error).alias("misses"),
-    )
-    keys = ["predictor", "event_day"]
-    table = StoredTable(events.sparkSession, f"{folder}/table")
-    table.create_if_absent(_ERROR_SUMS, keys)
+    spark, keys = events.sparkSession, ["predictor", "event_day"]
+    scores = usable_scores(served).selectExpr(*PAIR, "served_at AS time", "predictor", "score")
+    given = usable_events(events).dropna(subset="rated_at").selectExpr(*PAIR, "rated_at AS time", "event_id", "stars")
+    arrivals = scores.unionByName(given, allowMissingColumns=True)
+    log, table = StoredTable(spark, f"{folder}/log"), StoredTable(spark, f"{folder}/table")
+    log.create_if_absent(arrivals.schema, arrivals.columns)
+    table.create_if_absent(_DAILY_SUMS, keys)
 
     def apply(batch: DataFrame, version: int) -> None:
-        days = table.matching(batch.select(keys).distinct(), version).unionByName(batch).groupBy(keys)
-        table.upsert(days.agg(*(F.sum(n).alias(n) for n in ("n_matched", "squares", "misses"))), version=version)
+        earlier = log.matching(batch.select(PAIR).distinct(), version).where(_near_in_time(batch, within_hours))
+        rows = mark_new(earlier, batch)
+
+        def add_matches() -> None:
+            shown, rated = rows.dropna(subset="score").drop("stars"), rows.dropna(subset="stars")
+            days = table.read(version).unionByName(new_error_sums(shown, rated, within_hours)).groupBy(keys)
+            table.upsert(days.agg(*(F.sum(name).alias(name) for name in ERROR_SUMS)), version=version)
+
+        side_by_side(spark, add_matches, lambda: log.append(rows.where("is_new").drop("is_new"), version))
 
     def read() -> DataFrame:
-        n = F.col("n_matched")
-        return table.read().select(*keys, n, F.sqrt(F.col("squares") / n).alias("rmse"), (F.col("misses") / n).alias("mae"))
+        return table.read().selectExpr(
+            *keys, "n_matched", "sqrt(squares / n_matched) AS rmse", "misses / n_matched AS mae"
+        )
+
+    return StreamJob(spark, [batch_writer(arrivals, folder, apply)], read)
+
 
-    return StreamJob(table.spark, [batch_writer(errors, folder, apply)], read)
+def _near_in_time(batch: DataFrame, hours: int) -> Column:
+    """True for a ``time`` within ``hours`` of the batch's span. It lets the scan skip older files."""
+    first, last = batch.selectExpr("min(unix_micros(time))", "max(unix_micros(time))").fillna(0).first()
+    margin = hours * MICROS_PER_HOUR
+    return F.expr(f"time BETWEEN timestamp_micros({first - margin}) AND timestamp_micros({last + margin})")
 
 
 def track_business_trends(
@@ -73,6 +83,7 @@ def track_business_trends(
 
     def apply(batch: DataFrame, version: int) -> None:
         drifting = F.coalesce(F.abs(F.col("mean_stars") - F.col("profile_stars")) > max_drift, F.lit(False))
-        table.upsert(batch.join(profiles, BUSINESS, "left").withColumn("drifting", drifting), version=version)
+        needed = profiles.join(batch.select(BUSINESS).distinct(), BUSINESS, "left_semi")
+        table.upsert(batch.join(needed, BUSINESS, "left").withColumn("drifting", drifting), version=version)
 
     return StreamJob(table.spark, [batch_writer(weeks, folder, apply, "update")], table.read)

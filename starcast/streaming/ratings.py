@@ -19,12 +19,12 @@ from starcast.sources.stored_table import StoredTable
 from starcast.streaming.runner import StreamJob, batch_writer
 
 
-def ingest_ratings(events: DataFrame, folder: str, writers_per_day: int = 2) -> StreamJob:
+def ingest_ratings(events: DataFrame, folder: str) -> StreamJob:
     """Land each usable event once in ``table``, divided by UTC day, and the rest in ``quarantine``.
 
-    An event is ``late`` if it was received over an hour after its time. A batch writes each day
-    from up to ``writers_per_day`` tasks; raise it for a feed with large batches.
+    An event is ``late`` if it was received over an hour after its time.
     """
+    spark = events.sparkSession
     time = F.col("event_time")
     clean = unique_events(events).select(
         "event_id",
@@ -34,7 +34,9 @@ def ingest_ratings(events: DataFrame, folder: str, writers_per_day: int = 2) ->
         utc_date(time).alias("event_day"),
         (micros_between(time, F.col("received_at")) > MICROS_PER_HOUR).alias("late"),
     )
-    by_day = clean.repartition("event_day", F.pmod("event_id", writers_per_day))
+    # Enough writers for a batch that is nearly all one day, without a file per task for every late day.
+    writers_per_day = max(2, spark.sparkContext.defaultParallelism // 4)
+    by_day = clean.repartition("event_day", F.pmod(F.xxhash64("event_id"), writers_per_day))
     outputs = {
         "table": by_day.writeStream.partitionBy("event_day"),
         "quarantine": unusable_events(events).writeStream,
@@ -43,8 +45,11 @@ def ingest_ratings(events: DataFrame, folder: str, writers_per_day: int = 2) ->
         writer.format("parquet").options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/progress/{name}")
         for name, writer in outputs.items()
     ]
-    spark = events.sparkSession
-    return StreamJob(spark, writers, lambda: spark.read.schema(clean.schema).parquet(f"{folder}/table").select(clean.columns))
+
+    def read() -> DataFrame:
+        return spark.read.schema(clean.schema).parquet(f"{folder}/table").select(clean.columns)
+
+    return StreamJob(spark, writers, read)
 
 
 def track_latest_ratings(events: DataFrame, folder: str) -> StreamJob:
@@ -111,16 +116,17 @@ def track_cold_start_exits(events: DataFrame, ratings: DataFrame, folder: str) -
     sightings = usable_events(events).select(*PAIR, F.struct("event_time", "event_id").alias("event"))
     new_pairs = sightings.select(PAIR).dropDuplicates().withColumn("new_pair", F.lit(1))
     sides = by_side(sightings.unionByName(new_pairs, allowMissingColumns=True), "event", "new_pair")
-    exits = (
-        sides.join(known, keys, "left_anti")
-        .groupBy(keys)
-        .agg(
-            F.min("event")["event_id"].alias("first_event_id"),
-            F.min("event")["event_time"].alias("first_time"),
-            F.count("new_pair").alias("n_rated"),
-        )
+    firsts = sides.groupBy(keys).agg(
+        F.min("event")["event_id"].alias("first_event_id"),
+        F.min("event")["event_time"].alias("first_time"),
+        F.count("new_pair").alias("n_rated"),
     )
     table = StoredTable(spark, f"{folder}/table")
-    table.create_if_absent(exits.schema, keys)
-    writer = batch_writer(exits, folder, lambda batch, version: table.upsert(batch, version=version), "update")
-    return StreamJob(spark, [writer], table.read)
+    table.create_if_absent(firsts.schema, keys)
+
+    def apply(batch: DataFrame, version: int) -> None:
+        # Narrowed to the batch first, the known ids are scanned but not shuffled.
+        warm = known.join(batch.select(keys), keys, "left_semi")
+        table.upsert(batch.join(warm, keys, "left_anti"), version=version)
+
+    return StreamJob(spark, [batch_writer(firsts, folder, apply, "update")], table.read)

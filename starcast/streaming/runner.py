@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcast.sources.scratch import materialize, scratch_scope
@@ -82,9 +83,17 @@ def batch_writer(
     return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress").foreachBatch(handle)
 
 
+def mark_new(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct rows of both in a scratch table, with ``is_new`` true for those only in the batch."""
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+    return materialize(both.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")), "marked")
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    # State keeps its first partitioning for good, so Spark's default of 200 would rarely fit.
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -56,7 +56,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Enough ratings to judge the accuracy of a fitted model."""
+    """Enough ratings to measure the accuracy of a fitted model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -91,6 +91,12 @@ def test_loading_twice_leaves_the_same_tables(spark, run, folder, medium_dir, tm
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == sum(row.n_rejected for row in account.collect())
 
 
+def test_an_input_is_never_taken_for_earlier_output(run, tmp_path):
+    (tmp_path / "part-00000").write_text("u,b,s\nann,inn,2\n")
+    with pytest.raises(ValueError, match="would replace the input"):
+        run("item-cf", tmp_path, tmp_path, f"{tmp_path}/")
+
+
 def test_a_strict_load_fails_and_writes_nothing(run, folder, tmp_path):
     with pytest.raises(RejectedLineError, match="business.json, line"):
         run("load", folder, tmp_path, "--strict")

@@ -16,7 +16,7 @@ from starcast.models.grid import with_feature_vector
 from starcast.models.linear import LinearModel
 from starcast.operators.blending import best_blend_weight
 from starcast.operators.features import FEATURES, labelled_features
-from starcast.operators.ratings import project_pairs
+from starcast.operators.ratings import project_pairs, usable_ratings
 from starcast.plans import inputs_sql, models, models_sql, neighborhood_sql, recommendations, recommendations_sql
 from starcast.plans.inputs import profiles_of
 from starcast.schemas import PAIR
@@ -61,6 +61,12 @@ class TestTrees:
         assert n_valid == len(labels)
         assert error < 0.9 * rmse(labels - frame(inputs_sql.USABLE_RATINGS, medium_dir).stars.mean())
 
+    def test_five_thousand_ratings_are_enough_for_that(self, spark, medium_dir, profiles, validation):
+        few = usable_ratings(read_table(spark, medium_dir, "ratings")).orderBy(F.xxhash64("seq")).limit(5000)
+        labels = frame(inputs_sql.LABELLED_REQUESTS, medium_dir).stars
+        _, error = RatingModel.fit(few, profiles).evaluate(validation)
+        assert error < 0.9 * rmse(labels - few.toPandas().stars.mean())
+
     def test_cells_and_stopping_early_give_the_same_model_as_all_rows_and_all_trees(self, spark):
         draw = np.random.default_rng(3)
         features = draw.integers(0, 4, (3000, 6)).astype(float)
@@ -68,11 +74,12 @@ class TestTrees:
         rows = small_table(spark, np.column_stack([features, labels]).tolist(), LABELLED_FEATURES)
         settings = TreeSettings(n_trees=25)
         quick = TrainingSet.of(rows).fit(settings)
-        plain = settings.estimator(3000).fit(with_feature_vector(quick.grid.binned(rows)).withColumn("weight", F.lit(1)))
+        row_by_row = with_feature_vector(quick.grid.binned(rows)).withColumn("weight", F.lit(1))
+        plain = settings.estimator(3000).fit(row_by_row)
         assert 1 < quick.trees.getNumTrees < plain.getNumTrees == 25
         assert_same_rows(quick.score(rows), replace(quick, trees=plain).score(rows))
 
-    def test_learning_curve_ends_at_the_error_on_the_rows(self, spark, medium_dir, model, training, validation, profiles):
+    def test_learning_curve_ends_at_the_true_error(self, spark, medium_dir, model, training, validation, profiles):
         curve = inspection.learning_curve(model, training, validation).toPandas()
         assert curve.tree_no.tolist() == list(range(1, 151))
         assert (curve.train_rmse.diff().dropna() <= 1e-9).all()
@@ -101,7 +108,9 @@ class TestTrees:
         np.testing.assert_allclose(explained.base_value + parts.sum(axis=1), explained.raw_score)
 
         row = featured.where(F.col("seq") == int((parts.abs() > 1e-9).sum(axis=1).idxmax())).first()
-        subsets = [(bits, *(row[f] if bits >> n & 1 else None for n, f in enumerate(FEATURES)), 0) for bits in range(64)]
+        subsets = [
+            (bits, *(row[name] if bits >> n & 1 else None for n, name in enumerate(FEATURES)), 0) for bits in range(64)
+        ]
         scored = model.score(small_table(spark, subsets, f"bits int, {LABELLED_FEATURES}"))
         score = dict(scored.select("bits", "raw_score").collect())
         gains = np.zeros(6)
@@ -137,7 +146,7 @@ class TestBlend:
         assert rows.model_score.between(1, 5).all()
         np.testing.assert_allclose(rows.prediction, 0.01 * rows.cf_score + 0.99 * rows.model_score)
 
-    def test_comparison_judges_all_three_on_the_same_requests(self, spark, medium_dir):
+    def test_comparison_measures_all_three_on_the_same_requests(self, spark, medium_dir):
         table = models.compare_predictors(spark, medium_dir).toPandas().set_index("predictor")
         labelled = frame(inputs_sql.LABELLED_REQUESTS, medium_dir)
         distinct, rater = (
@@ -149,7 +158,8 @@ class TestBlend:
         assert table.rmse["model"] < table.rmse["item_cf"]
 
     def test_the_learned_weight_beats_every_other_on_its_rows(self, spark, odd_dir):
-        rows = models.learn_blend_weight(spark, odd_dir).toPandas().merge(frame("SELECT seq, stars FROM requests", odd_dir))
+        labels = frame("SELECT seq, stars FROM requests", odd_dir)
+        rows = models.learn_blend_weight(spark, odd_dir).toPandas().merge(labels)
         assert (rows.used_for_fit == ((rows.seq % 2 == 0) & np.isfinite(rows.stars))).all()
         (alpha,), fit = rows.alpha.unique(), rows[rows.used_for_fit]
         np.testing.assert_allclose(rows.prediction, alpha * rows.cf_score + (1 - alpha) * rows.model_score)

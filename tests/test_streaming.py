@@ -126,7 +126,7 @@ def test_a_job_can_keep_following_its_feed(spark, odd_dir, folder):
     (query,) = job.follow("1 second")
     try:
         query.processAllAvailable()
-        assert query.isActive
+        assert query.isActive and "rocksdb" in query.lastProgress.json
         assert_same_rows(job.read(), run_sql(sql.LATEST_EVENTS, odd_dir))
     finally:
         query.stop()
