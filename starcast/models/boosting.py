@@ -19,9 +19,8 @@ from starcast.sources.filesystem import Location
 from starcast.sources.scratch import cached, materialize
 from starcast.sources.tables import small_table
 
-# A leaf should hold this many rows, but neither less nor more than these shares of them is demanded.
-_LEAF_ROWS = 400
-_LEAF_SHARES = (0.01, 0.1)
+# No leaf holds less than this share of the training rows.
+_LEAF_SHARE = 0.03
 
 _CELLS_PER_TASK = 20_000
 
@@ -42,19 +41,18 @@ class TreeSettings:
     def estimator(self, n_rows: int) -> GBTRegressor:
         """The nearest equivalent in MLlib, for weighted cells that stand for ``n_rows`` rows.
 
-        MLlib fits twice the residual, so its step is half the learning rate. It bounds the gain per
-        row rather than in sum; the bound is set so that the smallest node that may be split, two
-        leaves' worth of rows, has to gain ``min_split_gain``.
+        MLlib gives its first tree full weight, and fits the others to twice the residual. So its step
+        is half the learning rate, and its gains are four times as large. It also bounds a gain per
+        row of the node rather than in sum. The bound is set to be exact at the root, where it decides
+        when boosting ends. It is looser further down, where a least leaf size keeps noise out instead.
         """
-        n_rows = max(n_rows, 1)
-        leaf_share = min(max(_LEAF_ROWS / n_rows, _LEAF_SHARES[0]), _LEAF_SHARES[1])
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_trees,
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=leaf_share,
-            minInfoGain=self.min_split_gain / (2 * leaf_share * n_rows),
+            minWeightFractionPerNode=_LEAF_SHARE,
+            minInfoGain=4 * self.min_split_gain / max(n_rows, 1),
             maxBins=max(BINS.values()),
             weightCol="weight",
             predictionCol="raw_score",

@@ -17,12 +17,12 @@ from starcast.operators.features import FEATURES
 
 # The star averages carry most of the signal. The counts mainly say how far to trust them.
 BINS = {
-    "user_review_count": 8,
+    "user_review_count": 6,
     "user_average_stars": 32,
-    "user_useful": 6,
-    "user_fans": 6,
+    "user_useful": 4,
+    "user_fans": 4,
     "business_stars": 32,
-    "business_review_count": 8,
+    "business_review_count": 4,
 }
 
 _SKETCH_ACCURACY = 500
@@ -43,7 +43,8 @@ class FeatureGrid:
             shares = [0.5, *(step / BINS[name] for step in range(1, BINS[name]))]
             return F.percentile_approx(F.col(name).cast("double"), shares, _SKETCH_ACCURACY).alias(name)
 
-        found = {name: values or [0.0] for name, values in rows.agg(*map(quantiles, FEATURES)).first().asDict().items()}
+        sketched = rows.agg(*map(quantiles, FEATURES)).first()
+        found = {name: sketched[name] or [0.0] for name in FEATURES}
         return cls(
             edges={name: sorted(set(values[1:])) for name, values in found.items()},
             fills={name: values[0] for name, values in found.items()},

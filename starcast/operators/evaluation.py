@@ -95,8 +95,8 @@ def error_bands(errors: DataFrame) -> DataFrame:
 
 
 def error_quantiles(errors: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)) -> DataFrame:
-    """Quantiles of each predictor's absolute error, from a sketch accurate to 0.05% in rank."""
-    quantiles = F.percentile_approx("abs_error", [percent / 100 for percent in percents], 2000)
+    """Quantiles of each predictor's absolute error, from a sketch accurate to 0.01% in rank."""
+    quantiles = F.percentile_approx("abs_error", [percent / 100 for percent in percents], 10_000)
     lines = (
         {"percent": percent, "n_matched": F.count("*"), "abs_error": quantiles[index]}
         for index, percent in enumerate(percents)

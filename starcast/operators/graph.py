@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
+import random
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +44,18 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, label`` for integer ``node, other`` links. A node that is left out is its own label.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of
-    lowest hash among itself and its neighbours. A fixed share of the nodes disappears in each pass
-    whatever the shape of the graph, so even a long chain takes only logarithmically many passes.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): in a fresh random order, every node
+    merges into the first node that it is seen to be connected to. A fixed share of the nodes disappears
+    in each pass whatever the shape of the graph, so even a long chain takes logarithmically many passes.
     """
-    merges = []
-    for salt in count():
-        ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-        links = materialize(links.where("node != other").select(F.inline(ends)).distinct(), "links")
+    merges, orders = [], random.Random(0)
+    while True:
+        remaining = links.where("node != other").select(F.least("node", "other"), F.greatest("node", "other"))
+        links = materialize(remaining.toDF("node", "other").distinct(), "links")
         if links.isEmpty():
             break
-        choices = links.select("node", F.explode(F.array("node", "other")).alias("label"))
-        lowest = F.min_by("label", F.xxhash64("label", F.lit(salt))).alias("label")
-        merges.append(materialize(choices.groupBy("node").agg(lowest), "merges"))
+        offers = links.mapInArrow(_local_leaders(orders.getrandbits(62) * 2 + 1), "node long, label long, place long")
+        merges.append(materialize(offers.groupBy("node").agg(F.min_by("label", "place").alias("label")), "merges"))
         links = _relabel(_relabel(links, "node", merges[-1]), "other", merges[-1])
 
     labels = merges.pop() if merges else links.toDF("node", "label")
@@ -62,6 +64,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _local_leaders(multiplier: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that offers each node the first node that one batch of links connects it to.
+
+    Nodes are ordered by their product with an odd ``multiplier``, which wraps around and never ties.
+    Looking past the direct neighbours, as far as the batch at hand reaches, saves most of the passes.
+    """
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.concatenate([batch["node"], batch["other"]])
+            places, first, indexes = np.unique(ends * multiplier, return_index=True, return_inverse=True)
+            leader = np.arange(len(places))
+            while np.diff(led := np.sort(leader[indexes.reshape(2, -1)], axis=0), axis=0).any():
+                np.minimum.at(leader, led[1], led[0])
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            yield pa.record_batch({"node": ends[first], "label": ends[first[leader]], "place": places[leader]})
+
+    return leaders
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = lookup(rows, labels.select("node", "label").toDF(column, "new_label"), column)
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")

@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals
 from starcast.functions.scores import NEUTRAL_STARS, weighted_rating
-from starcast.functions.weights import MAX_WEIGHT, has_zero_norm, mean_ratio_weight
+from starcast.functions.weights import MAX_WEIGHT
 from starcast.operators.coldstart import first_available
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import MEAN_KINDS
 from starcast.operators.similarity import (
-    INDEX_KEYS,
     as_probes,
     co_ratings,
     moment_weight,
-    norms,
-    own_co_ratings,
     pair_moments,
     top_k_neighbors,
+    weight_by_means,
 )
 from starcast.operators.skew import EARLY_CUT_LIMIT, lookup, top_k
-from starcast.schemas import BUSINESS, PAIR, USER
+from starcast.schemas import PAIR
 from starcast.sources.scratch import materialize
 
 # How many neighbours a prediction rests on.
@@ -38,7 +36,7 @@ NEIGHBORS = 50
 # A request from a long history first tries this many candidates for each neighbour it needs.
 _HEAD_FACTOR = 8
 
-REQUEST = ["item", "user"]
+_REQUEST = ["item", "user"]
 
 # Gives the ``pair_moments`` for a matrix, the probes to compare and the targets among them.
 Moments = Callable[[RatingMatrix, DataFrame, DataFrame], DataFrame]
@@ -54,27 +52,23 @@ def coded_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     return materialize(matrix.code(requests), "requests")
 
 
-def is_warm() -> Column:
+def _is_warm() -> Column:
     """True for a coded request whose user and business both have ratings."""
     return F.isnotnull("user") & F.isnotnull("item")
 
 
 def targets_of(asked: DataFrame) -> DataFrame:
     """The distinct ``item`` codes of the warm requests."""
-    return asked.where(is_warm()).select("item").distinct()
+    return asked.where(_is_warm()).select("item").distinct()
 
 
 def candidate_neighbors(matrix: RatingMatrix, asked: DataFrame, cells: DataFrame) -> DataFrame:
     """Each warm request against its user's ratings in ``cells``, the target too if it is among them."""
-    warm = asked.where(is_warm()).select(*REQUEST, "history", "raters", "distinct_mean", "rater_mean")
+    warm = asked.where(_is_warm()).select(*_REQUEST, "history", "raters", "distinct_mean", "rater_mean")
     return matrix.with_pair(matrix.against_history(warm, cells))
 
 
-def _weight_by_means(kind: str) -> Column:
-    return mean_ratio_weight(F.col(f"{kind}_mean"), F.col(f"neighbor_{kind}_mean"))
-
-
-def weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
+def _weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
     """Add the moments of each candidate's ``pair`` and, for each kind in ``means``, ``<kind>_weight``.
 
     A business has weight 1 with itself. Other pairs that are missing from ``moments`` have no
@@ -87,19 +81,19 @@ def weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means
     known = moments.withColumns({name: moment_weight(kind) for kind, name in names.items()})
     # A plain join reuses the partitioning of the moments, but cannot split a hot pair.
     rows = lookup(candidates, known, "pair") if matrix.has_hot_business else candidates.join(known, "pair", "left")
-    rows = rows.withColumns({name: F.coalesce(itself, name, _weight_by_means(kind)) for kind, name in names.items()})
+    rows = rows.withColumns({name: F.coalesce(itself, name, weight_by_means(kind)) for kind, name in names.items()})
     return rows.withColumns({name: nine_decimals(F.col(name)) for name in names.values()})
 
 
-def best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
+def _best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
     """Cut weighed candidates to the ``k`` best of each request, once for each kind in ``means``."""
-    columns = [*REQUEST, "neighbor", "neighbor_stars"]
+    columns = [*_REQUEST, "neighbor", "neighbor_stars"]
     if len(means) == 1:
         rows = weighed.selectExpr(*columns, f"{means[0]}_weight AS weight")
-        best = top_k_neighbors(rows, REQUEST, k, small_groups=not matrix.has_long_histories)
+        best = top_k_neighbors(rows, _REQUEST, k, small_groups=not matrix.has_long_histories)
         return best.withColumn("mean_kind", F.lit(means[0]))
     rows = weighed.unpivot(columns, [F.col(f"{m}_weight").alias(m) for m in means], "mean_kind", "weight")
-    return top_k_neighbors(rows, [*REQUEST, "mean_kind"], k, small_groups=not matrix.has_long_histories)
+    return top_k_neighbors(rows, [*_REQUEST, "mean_kind"], k, small_groups=not matrix.has_long_histories)
 
 
 def rank_neighbors(
@@ -115,7 +109,7 @@ def rank_neighbors(
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
         candidates = candidate_neighbors(matrix, requests, cells)
         evidence = moments(matrix, as_probes(candidates), targets_of(requests))
-        return best_neighbors(matrix, weigh(matrix, candidates, evidence, means), k, means)
+        return _best_neighbors(matrix, _weigh(matrix, candidates, evidence, means), k, means)
 
     if not matrix.long_histories_dominate:
         return best_among(asked, matrix.cells)
@@ -126,21 +120,21 @@ def rank_neighbors(
     shortened = [rows.withColumn("history", F.lit(head_size)) for rows in (long_requests, heads)]
     first_try = materialize(best_among(*shortened), "neighbors")
     full_marks = first_try.where((F.col("rank") == k) & (F.col("weight") == MAX_WEIGHT))
-    settled = full_marks.groupBy(REQUEST).count().where(F.col("count") == len(means))
-    open_requests = materialize(asked.join(settled, REQUEST, "left_anti"), "requests")
-    return first_try.join(settled, REQUEST, "left_semi").unionByName(best_among(open_requests, matrix.cells))
+    settled = full_marks.groupBy(_REQUEST).count().where(F.col("count") == len(means))
+    open_requests = materialize(asked.join(settled, _REQUEST, "left_anti"), "requests")
+    return first_try.join(settled, _REQUEST, "left_semi").unionByName(best_among(open_requests, matrix.cells))
 
 
-def prediction_columns(cf_score: Column) -> list[Column]:
+def _prediction_columns(cf_score: Column) -> list[Column]:
     """``prediction`` and ``source`` of a coded request, given its neighbours' weighted mean or null."""
-    return first_available({"cf": cf_score, "no_positive": F.when(is_warm(), NEUTRAL_STARS)})
+    return first_available({"cf": cf_score, "no_positive": F.when(_is_warm(), NEUTRAL_STARS)})
 
 
 def predict_from_neighbors(asked: DataFrame, neighbors: DataFrame) -> DataFrame:
     """The coded requests with ``prediction`` and ``source``, from neighbours under one kind of mean."""
     score = weighted_rating(F.col("weight"), F.col("neighbor_stars"))
-    scored = asked.join(neighbors.groupBy(REQUEST).agg(score.alias("cf_score")), REQUEST, "left")
-    return scored.select(*asked.columns, *prediction_columns(F.col("cf_score")))
+    scored = asked.join(neighbors.groupBy(_REQUEST).agg(score.alias("cf_score")), _REQUEST, "left")
+    return scored.select(*asked.columns, *_prediction_columns(F.col("cf_score")))
 
 
 def predict_item_cf(
@@ -173,8 +167,8 @@ def predict_variants(matrix: RatingMatrix, requests: DataFrame, variants: Mappin
         weighted_rating(F.expr(f"if(mean_kind = '{mean}' AND rank <= {k}, weight, 0)"), F.col("neighbor_stars"))
         for mean, k in variants.values()
     ]
-    scored = asked.join(neighbors.groupBy(REQUEST).agg(*scores).toDF(*REQUEST, *variants), REQUEST, "left")
-    fallback, _ = prediction_columns(F.lit(None))
+    scored = asked.join(neighbors.groupBy(_REQUEST).agg(*scores).toDF(*_REQUEST, *variants), _REQUEST, "left")
+    fallback, _ = _prediction_columns(F.lit(None))
     return scored.select(*PAIR, *(F.coalesce(name, fallback).alias(name) for name in variants))
 
 
@@ -184,60 +178,3 @@ def top_neighbors(
     """The ratings that each prediction rests on, with their rank and weight."""
     neighbors = rank_neighbors(matrix, coded_requests(matrix, requests), k, [mean])
     return matrix.with_ids(neighbors).select(*PAIR, "neighbor_id", "rank", "weight", "neighbor_stars")
-
-
-def _comparisons(matrix: RatingMatrix, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``item`` and ``neighbor`` that the requests bring together, once, and their co-ratings."""
-    asked = coded_requests(matrix, requests)
-    candidates = candidate_neighbors(matrix, asked, matrix.cells)
-    # Grouping by the pair alone leaves the rows partitioned for the join with the co-ratings.
-    ways = candidates.groupBy("pair").agg(
-        F.expr("bool_or(item <= neighbor) AS upward"), F.expr("bool_or(item > neighbor) AS downward")
-    )
-    compared = matrix.with_ends(ways).selectExpr(
-        "pair", "stack(2, item, neighbor, upward, neighbor, item, downward) AS (item, neighbor, wanted)"
-    )
-    return compared.where("wanted"), co_ratings(matrix, as_probes(candidates), targets_of(asked))
-
-
-def item_similarity(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
-    """Weight and rule, under both kinds of mean, of all businesses that the requests need compared."""
-    compared, co_rated = _comparisons(matrix, requests)
-    moments = pair_moments(co_rated.unionByName(own_co_ratings(matrix)))
-    targets = matrix.businesses.select("item", BUSINESS, "distinct_mean", "rater_mean")
-    neighbors = targets.toDF("neighbor", "neighbor_id", "neighbor_distinct_mean", "neighbor_rater_mean")
-    rows = compared.join(moments, "pair", "left").join(targets, "item", "left").join(neighbors, "neighbor", "left")
-    verdicts = []
-    for kind in MEAN_KINDS:
-        rule = F.when(F.isnull("n_common"), "mean_ratio").when(has_zero_norm(*norms(kind)), "zero_norm")
-        rows = rows.withColumn(kind, F.coalesce(moment_weight(kind), _weight_by_means(kind)))
-        verdicts += [
-            nine_decimals(F.col(kind)).alias(f"{kind}_weight"),
-            rule.otherwise("pearson").alias(f"{kind}_rule"),
-        ]
-    return rows.select(*INDEX_KEYS, F.zeroifnull("n_common").alias("n_common"), *verdicts)
-
-
-def requested_co_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
-    """Both ratings of every common rater, for the different businesses that the requests need compared."""
-    compared, co_rated = _comparisons(matrix, requests)
-    return matrix.with_ids(lookup(co_rated, compared, "pair", "inner")).selectExpr(
-        *INDEX_KEYS,
-        USER,
-        "if(item < neighbor, low_stars, high_stars) AS stars",
-        "if(item < neighbor, high_stars, low_stars) AS neighbor_stars",
-    )
-
-
-def common_raters(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
-    """The sorted list of common raters, possibly empty, for the same businesses.
-
-    A list is as long as the overlap. ``requested_co_ratings`` gives the same users as flat rows.
-    """
-    compared, co_rated = _comparisons(matrix, requests)
-    named = matrix.with_ids(co_rated.select("user", "pair"))
-    rows = compared.where("item != neighbor").join(named, "pair", "left")
-    lists = rows.groupBy("pair", "item", "neighbor").agg(
-        F.sort_array(F.collect_list(USER)).alias("user_ids"), F.count(USER).alias("n_common")
-    )
-    return matrix.with_ids(lists).select(*INDEX_KEYS, "user_ids", "n_common")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals
-from starcast.functions.weights import pearson_weight
+from starcast.functions.weights import mean_ratio_weight, pearson_weight
 from starcast.operators.matrix import RatingMatrix, as_neighbors
 from starcast.operators.ratings import MEAN_KINDS
 from starcast.operators.skew import lookup, top_k
@@ -113,6 +113,11 @@ def moment_weight(kind: str) -> Column:
     return pearson_weight(F.col(f"{kind}_dot"), *norms(kind))
 
 
+def weight_by_means(kind: str) -> Column:
+    """The weight of a row's business and its neighbour if they have no common rater, at full precision."""
+    return mean_ratio_weight(F.col(f"{kind}_mean"), F.col(f"neighbor_{kind}_mean"))
+
+
 def overlapping_moments(matrix: RatingMatrix, min_common: int, targets: DataFrame | None = None) -> DataFrame:
     """``item < neighbor`` and their moments, for all businesses with at least ``min_common`` common raters.
 

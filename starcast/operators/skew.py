@@ -95,8 +95,11 @@ def running_totals(
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     carry = {name: f"_carry_{name}" for name in totals}
+    # Only a slice's first and last group can span slices, so both broadcasts hold two rows per slice at most.
+    ends = sliced.groupBy("_slice").agg(F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys))).alias("ends"))
     carried = (
-        sliced.groupBy(piece)
+        sliced.join(F.broadcast(ends.select("_slice", F.inline("ends"))), piece, "left_semi")
+        .groupBy(piece)
         .agg(*(F.sum(value).alias(carry[name]) for name, value in totals.items()))
         .withColumns({column: F.sum(column).over(earlier_slices) for column in carry.values()})
         .dropna(how="all", subset=list(carry.values()))
@@ -105,6 +108,5 @@ def running_totals(
         name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(carry[name])
         for name, value in totals.items()
     }
-    # Only the first group of a slice can continue from another, so there is at most a row per slice.
     continued = sliced.join(F.broadcast(carried), piece, "left")
     return continued.withColumns(sums).select(*rows.columns, *totals)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import coldstart, neighborhood, similarity, validation
+from starcast.operators import coldstart, comparisons, neighborhood, similarity, validation
 from starcast.operators.overlap import overlapping_businesses
 from starcast.operators.ratings import distinct_pairs
 from starcast.operators.sampled_similarity import SampledMoments
@@ -54,19 +54,19 @@ def candidate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each needed weight: both ratings of every common rater, one per row."""
     requests = read_table(spark, data_dir, "requests")
-    return neighborhood.requested_co_ratings(rating_matrix(spark, data_dir), requests)
+    return comparisons.requested_co_ratings(rating_matrix(spark, data_dir), requests)
 
 
 def common_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who rated both, for every two businesses that the requests need compared."""
     requests = read_table(spark, data_dir, "requests")
-    return neighborhood.common_raters(rating_matrix(spark, data_dir), requests)
+    return comparisons.common_raters(rating_matrix(spark, data_dir), requests)
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that the requests need, under both kinds of mean, and the rule behind each."""
     requests = read_table(spark, data_dir, "requests")
-    return neighborhood.item_similarity(rating_matrix(spark, data_dir), requests)
+    return comparisons.item_similarity(rating_matrix(spark, data_dir), requests)
 
 
 def co_rating_moments(spark: SparkSession, data_dir: str) -> DataFrame:

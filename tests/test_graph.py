@@ -25,10 +25,11 @@ def test_components_of_the_tables(spark, odd_dir):
     assert by_key(rating_graph_components(ratings), 1) == brute_force(ratings)
 
 
-def test_long_chains_and_a_user_named_like_a_business(spark):
+def test_long_chains_and_a_user_named_like_a_business(spark, configured):
     chains = [(f"u{n}", f"b{n + step:04d}", 3.0) for n in range(600) if n != 400 for step in (0, 1)]
     ratings = in_order(spark, [*chains, ("b0000", "alone", 1.0), ("u0", "alone", None)])
-    components = by_key(rating_graph_components(ratings), 1)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        components = by_key(rating_graph_components(ratings), 1)
     assert components == brute_force(ratings)
     assert set(components.values()) == {("b0000", 401, 400), ("b0401", 200, 199), ("alone", 1, 1)}
 
