@@ -19,8 +19,9 @@ from starcast.sources.filesystem import Location
 from starcast.sources.scratch import cached, materialize
 from starcast.sources.tables import small_table
 
-# No leaf holds less than this share of the training rows.
-_LEAF_SHARE = 0.03
+# A leaf holds at least this multiple of the root of the number of rows, within these shares of them.
+_LEAF_FACTOR = 5
+_MIN_LEAF_SHARE, _MAX_LEAF_SHARE = 0.001, 0.25
 
 _CELLS_PER_TASK = 20_000
 
@@ -46,13 +47,15 @@ class TreeSettings:
         row of the node rather than in sum. The bound is set to be exact at the root, where it decides
         when boosting ends. It is looser further down, where a least leaf size keeps noise out instead.
         """
+        n_rows = max(n_rows, 1)
+        leaf_share = min(max(_LEAF_FACTOR / math.sqrt(n_rows), _MIN_LEAF_SHARE), _MAX_LEAF_SHARE)
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_trees,
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=_LEAF_SHARE,
-            minInfoGain=4 * self.min_split_gain / max(n_rows, 1),
+            minWeightFractionPerNode=leaf_share,
+            minInfoGain=4 * self.min_split_gain / n_rows,
             maxBins=max(BINS.values()),
             weightCol="weight",
             predictionCol="raw_score",

@@ -18,7 +18,7 @@ SELECT DISTINCT *, coalesce(rated_at, received_at) AS event_time FROM rating_eve
 RATINGS_THEN_EVENTS = f"""
 SELECT seq, user_id, business_id, stars FROM ({USABLE_RATINGS})
 UNION ALL
-SELECT (SELECT coalesce(max(seq), 0) FROM ratings) + row_number() OVER (ORDER BY event_time, event_id),
+SELECT (SELECT coalesce(max(seq), 0)::HUGEINT FROM ratings) + row_number() OVER (ORDER BY event_time, event_id),
        user_id, business_id, stars
 FROM ({UNIQUE_EVENTS})
 """
