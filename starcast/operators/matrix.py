@@ -6,7 +6,7 @@ of string ids halves the run time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ class Limits:
         hot_business: a business with more raters can overload a task through one of its pairs.
         history_block: histories are joined in blocks of about this many ratings.
         broadcast_cells: a matrix of up to so many ratings, some 40 MB, is broadcast instead.
+        cells_per_request: with at least so many ratings for each request, a larger matrix is first
+            narrowed to the part that bears on the requests.
         packed_businesses: up to so many businesses, two codes fit in one 64-bit integer.
     """
 
@@ -35,6 +37,7 @@ class Limits:
     hot_business: int = 2_000_000
     history_block: int = 128
     broadcast_cells: int = 500_000
+    cells_per_request: int = 1000
     packed_businesses: int = 3_000_000_000
 
 
@@ -104,6 +107,28 @@ class RatingMatrix:
         rows = distinct_pairs(requests).join(self.businesses, BUSINESS, "left").join(self.users, USER, "left")
         return rows.selectExpr("*", "distinct_mean AS item_mean")
 
+    def dwarfs(self, requests: DataFrame) -> bool:
+        """True if the requests are so few that they should not set the whole matrix in motion."""
+        is_large = self.n_cells > self.limits.broadcast_cells
+        return is_large and requests.count() * self.limits.cells_per_request <= self.n_cells
+
+    def narrowed_to(self, requests: DataFrame) -> RatingMatrix:
+        """The matrix with just enough cells to predict a few ``user, item, raters`` requests exactly.
+
+        A request compares businesses that its user rated or asks for. All their common raters are found
+        without the most rated of them, so a hot business does not pull in everyone. Each step writes a
+        small table, which Spark can then broadcast: the cells are scanned but not shuffled.
+        """
+        columns = ["user", "item", "raters"]
+        rated = self.cells.join(requests, "user", "left_semi")
+        involved = materialize(rated.select(columns).union(requests.select(columns)), "involved")
+        most_rated = involved.groupBy("user").agg(F.max_by("item", "raters").alias("item"))
+        rarer = materialize(involved.join(most_rated, ["user", "item"], "left_anti").select("item"), "rarer")
+        raters = self.cells.join(rarer, "item", "left_semi").select("user")
+        users = materialize(raters.union(requests.select("user")).distinct(), "witnesses")
+        cells = materialize(self.cells.join(users, "user", "left_semi").join(involved, "item", "left_semi"), "cells")
+        return replace(self, cells=cells, n_cells=cells.count())
+
     def with_ids(self, rows: DataFrame) -> DataFrame:
         """Add the ids behind whichever of the codes ``user``, ``item`` and ``neighbor`` the rows have."""
         columns = rows.columns

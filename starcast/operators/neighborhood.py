@@ -105,6 +105,8 @@ def rank_neighbors(
     exceeds 1 and ties go to the lowest ids, so a request that finds ``k`` weights of 1 among its
     user's lowest ids is settled. Only the other requests go through the whole history.
     """
+    if matrix.dwarfs(asked):
+        matrix = matrix.narrowed_to(asked.where(_is_warm()))
 
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
         candidates = candidate_neighbors(matrix, requests, cells)

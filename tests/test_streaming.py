@@ -5,6 +5,7 @@ forget that it finished that batch, as after a crash just before saving its prog
 started again for the rest.
 """
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ import pytest
 
 from starcast.models.boosting import RatingModel
 from starcast.models.hybrid import Blender, cf_scores
+from starcast.operators.matrix import Limits
 from starcast.operators.ratings import project_pairs
 from starcast.plans import inputs_sql
 from starcast.plans import streams_sql as sql
@@ -84,6 +86,11 @@ def test_latest_ratings(interrupted, folder, odd_dir):
         pytest.param(rating_jobs.track_business_means, sql.CURRENT_BUSINESS_MEANS, id="business means"),
         pytest.param(rating_jobs.track_cold_start_exits, sql.COLD_START_EXITS, id="cold start exits"),
         pytest.param(co_raters.track_co_rater_counts, sql.GROWN_CO_RATER_COUNTS, id="co-rater counts"),
+        pytest.param(
+            partial(co_raters.track_co_rater_counts, limits=Limits(broadcast_cells=0, cells_per_request=1)),
+            sql.GROWN_CO_RATER_COUNTS,
+            id="co-rater counts by probing",
+        ),
     ],
 )
 def test_jobs_that_start_from_stored_ratings(interrupted, ratings, folder, odd_dir, track, expected):
