@@ -7,8 +7,11 @@ PAIR = [USER, BUSINESS]
 # The two sides of the rating matrix, as reports name them, and their id columns.
 SIDES = {"user": USER, "business": BUSINESS}
 
+# The fields of a line of the ratings file or the pairs file.
+RATING_FIELDS = "user_id string, business_id string, stars double"
+
 # ``seq`` is a row's place in its source: unique, and higher for later rows.
-RATINGS = "seq bigint, user_id string, business_id string, stars double"
+RATINGS = f"seq bigint, {RATING_FIELDS}"
 USER_PROFILES = (
     "seq bigint, user_id string, review_count bigint, average_stars double, useful bigint, fans bigint"
 )

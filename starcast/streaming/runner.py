@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starcast.session import SHUFFLE_PARTITIONS
 from starcast.sources.scratch import materialize, scratch_scope
 
 # Applied to a job as it starts, where the session does not say otherwise.
@@ -92,7 +93,7 @@ def mark_new(earlier: DataFrame, batch: DataFrame) -> DataFrame:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     # State keeps its first partitioning for good, so Spark's default of 200 would rarely fit.
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

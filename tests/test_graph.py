@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from starcast.operators.graph import rating_graph_components
 from starcast.operators.ratings import usable_ratings
+from starcast.plans import ratings as rating_queries
 from starcast.sources.tables import read_table
 from tests.helpers import by_key, in_order
 
@@ -21,8 +22,8 @@ def brute_force(ratings):
 
 
 def test_components_of_the_tables(spark, odd_dir):
-    ratings = read_table(spark, odd_dir, "ratings")
-    assert by_key(rating_graph_components(ratings), 1) == brute_force(ratings)
+    components = rating_queries.rating_graph_components(spark, odd_dir)
+    assert by_key(components, 1) == brute_force(read_table(spark, odd_dir, "ratings"))
 
 
 def test_long_chains_and_a_user_named_like_a_business(spark, configured):

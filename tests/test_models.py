@@ -21,15 +21,11 @@ from starcast.plans import inputs_sql, models, models_sql, neighborhood_sql, rec
 from starcast.plans.inputs import profiles_of
 from starcast.schemas import PAIR
 from starcast.sources.tables import read_table, read_tables, small_table
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, frame, run_sql
 
 LABELLED_FEATURES = ", ".join(f"{name} double" for name in [*FEATURES, "label"])
 
 
-def frame(sql, data_dir):
-    return run_sql(sql, data_dir).to_pandas()
-
-
 def rmse(errors):
     return math.sqrt((errors**2).mean())
 
