@@ -88,8 +88,7 @@ def explain_scores(model: RatingModel, featured: DataFrame) -> DataFrame:
     They are worked out once per occupied grid cell, from the model's score for each subset of features.
     """
     binned = materialize(model.grid.binned(featured), "binned")
-    n_features, subset, raw = len(FEATURES), F.col("subset"), F.col("raw_score")
-    everything = 2**n_features - 1
+    subset, raw, everything = F.col("subset"), F.col("raw_score"), 2 ** len(FEATURES) - 1
     is_in = {name: F.getbit(subset, F.lit(index)) == 1 for index, name in enumerate(FEATURES)}
 
     cells = binned.select(FEATURES).distinct().select(F.struct(FEATURES).alias("cell"))
@@ -97,18 +96,20 @@ def explain_scores(model: RatingModel, featured: DataFrame) -> DataFrame:
     masked = spread.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything)))).withColumns(
         {name: F.when(is_in[name], F.col("cell")[name]).otherwise(model.grid.missing_bin(name)) for name in FEATURES}
     )
-    # The chance that exactly a given subset, by its size, comes before a feature in a random order.
-    chance = F.lit([1 / (n_features * math.comb(n_features - 1, size)) for size in range(n_features)])
-    size = F.bit_count(subset)
-    contributions = [
-        F.sum(raw * F.when(is_in[name], F.get(chance, size - 1)).otherwise(-F.get(chance, size))).alias(
-            f"{name}_contribution"
-        )
-        for name in FEATURES
-    ]
     explained = model.score_bins(masked).groupBy("cell").agg(
         F.max(F.when(subset == everything, raw)).alias("raw_score"),
         F.max(F.when(subset == 0, raw)).alias("base_value"),
-        *contributions,
+        *(F.sum(raw * _shapley_factor(subset, is_in[name])).alias(f"{name}_contribution") for name in FEATURES),
     )
     return lookup(binned, explained.select("cell.*", *explained.columns[1:]), FEATURES).drop(*FEATURES)
+
+
+def _shapley_factor(subset: Column, has_feature: Column) -> Column:
+    """How much the score of a subset of features, given as bits, adds to one feature's contribution.
+
+    It is the chance that exactly the subset's other members come before the feature in a random order,
+    positive if the feature is in the subset and negative if not.
+    """
+    n_features, size = len(FEATURES), F.bit_count(subset)
+    chance = F.lit([1 / (n_features * math.comb(n_features - 1, n_before)) for n_before in range(n_features)])
+    return F.when(has_feature, F.get(chance, size - 1)).otherwise(-F.get(chance, size))

@@ -76,10 +76,13 @@ def _local_leaders(multiplier: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
             ends = np.concatenate([batch["node"], batch["other"]])
             places, first, indexes = np.unique(ends * multiplier, return_index=True, return_inverse=True)
             leader = np.arange(len(places))
-            while np.diff(led := np.sort(leader[indexes.reshape(2, -1)], axis=0), axis=0).any():
-                np.minimum.at(leader, led[1], led[0])
+            earlier, later = np.sort(indexes.reshape(2, -1), axis=0)
+            while (earlier != later).any():
+                # Hang each link's later leader under its earlier one, then point every node at its root.
+                np.minimum.at(leader, later, earlier)
                 while (leader != leader[leader]).any():
                     leader = leader[leader]
+                earlier, later = np.sort([leader[earlier], leader[later]], axis=0)
             yield pa.record_batch({"node": ends[first], "label": ends[first[leader]], "place": places[leader]})
 
     return leaders

@@ -40,8 +40,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, their columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, their columns matched by name. A column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -13,12 +13,15 @@ SERVED_MODEL = "old_model"
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """The ``ratings`` table, prepared for work on business pairs."""
     return RatingMatrix.build(read_table(spark, data_dir, "ratings"))
 
 
 def profiles_of(spark: SparkSession, data_dir: str) -> Profiles:
+    """The current features from both profile tables."""
     return Profiles.current(*read_tables(spark, data_dir, "user_profiles", "business_profiles"))
 
 
 def served_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predictor's current scores from the ``served_scores`` log."""
     return current_scores(read_table(spark, data_dir, "served_scores"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.sources.csv_lines import parse_decimal
-from starcast.sources.filesystem import replacing
+from starcast.sources.filesystem import Location, replacing
 
 # The header has a space after each comma; the data lines do not.
 HEADER = "user_id, business_id, prediction"
@@ -46,9 +46,10 @@ def write_predictions(predictions: DataFrame, path: str, quoted: bool = False) -
 
 def read_predictions(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """``predictor, user_id, business_id, prediction``; the predictor is empty if no folder names it."""
-    rows = _read_numbers(spark, path, "prediction", quoted, folder_column="predictor")
-    predictor = F.coalesce(F.try_url_decode("predictor"), F.lit(""))
-    return rows.select(predictor.alias("predictor"), *PAIR, "prediction")
+    if not any(name.startswith("predictor=") for name in Location(spark, path).names()):
+        return _read_numbers(spark, path, "prediction", quoted).select(F.lit("").alias("predictor"), "*")
+    rows = _read_numbers(spark, path, "prediction", quoted, "predictor")
+    return rows.select(F.coalesce(F.try_url_decode("predictor"), F.lit("")).alias("predictor"), *PAIR, "prediction")
 
 
 def write_labels(labelled: DataFrame, path: str, quoted: bool = False) -> None:
@@ -66,12 +67,9 @@ def _dialect(quoted: bool) -> dict:
     return _QUOTED if quoted else _BARE
 
 
-def _read_numbers(
-    spark: SparkSession, path: str, number: str, quoted: bool, folder_column: str | None = None
-) -> DataFrame:
+def _read_numbers(spark: SparkSession, path: str, number: str, quoted: bool, *folder_columns: str) -> DataFrame:
     """The lines whose third field is a number, which drops headers however they are spelt."""
-    names = [*PAIR, number, *([folder_column] if folder_column else [])]
-    schema = ", ".join(f"{name} string" for name in names)
+    schema = ", ".join(f"{name} string" for name in (*PAIR, number, *folder_columns))
     fields = spark.read.schema(schema).options(**_dialect(quoted)).csv(path)
     ids = {name: F.coalesce(name, F.lit("")) for name in PAIR}
     return fields.withColumns({**ids, number: parse_decimal(F.col(number))}).dropna(subset=[number])

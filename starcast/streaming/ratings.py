@@ -12,6 +12,7 @@ from starcast.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from starcast.jobs.merge import challenge_stored, store_ratings
 from starcast.operators.events import unique_events, unusable_events, usable_events, winning_events
 from starcast.operators.ratings import by_side, rating_stats, usable_ratings
+from starcast.operators.skew import union_all
 from starcast.schemas import BUSINESS, PAIR
 from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
@@ -85,7 +86,7 @@ def track_business_means(events: DataFrame, ratings: DataFrame, folder: str) ->
             F.collect_set(F.col("stars") + 0.0).alias("star_values"), F.count("*").alias("n_events")
         )
         so_far = totals.matching(batch.select(BUSINESS).distinct(), version)
-        parts = so_far.unionByName(corrections, True).unionByName(arrivals, True)
+        parts = union_all([so_far, corrections, arrivals])
         updated = parts.groupBy(BUSINESS).agg(
             *(F.sum(name).alias(name) for name in ("n_ratings", "star_sum", "n_events")),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("star_values")))).alias("star_values"),

@@ -20,6 +20,7 @@ from starcast.operators.ratings import project_pairs, usable_ratings
 from starcast.plans import inputs_sql, models, models_sql, neighborhood_sql, recommendations, recommendations_sql
 from starcast.plans.inputs import profiles_of
 from starcast.schemas import PAIR
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_table, read_tables, small_table
 from tests.compare import assert_same_rows, frame, run_sql
 
@@ -126,9 +127,12 @@ class TestTrees:
         predictions = empty.predict(read_table(spark, odd_dir, "requests"), profiles)
         assert {row.prediction for row in predictions.collect()} == {3.0}
 
-    def test_strict_features_refuse_a_missing_profile(self, spark, medium_dir, profiles):
+    def test_strict_features_refuse_a_gap_and_nothing_else(self, spark, medium_dir, profiles):
+        ratings = read_table(spark, medium_dir, "ratings")
         with pytest.raises(Exception, match="Missing profile feature"):
-            labelled_features(read_table(spark, medium_dir, "ratings"), profiles, strict=True).count()
+            labelled_features(ratings, profiles, strict=True).count()
+        complete = materialize(labelled_features(ratings, profiles).dropna().select(PAIR), "complete")
+        assert profiles.attach(complete, strict=True).count() == complete.count() > 0
 
 
 class TestBlend:
