@@ -13,7 +13,7 @@ from starcast.session import side_by_side
 from starcast.sources import stored_table
 from starcast.sources.csv_lines import parse_pairs, parse_ratings
 from starcast.sources.json_lines import parse_businesses
-from starcast.sources.lines import read_lines
+from starcast.sources.lines import read_lines, write_lines
 from starcast.sources.predictions import HEADER, read_predictions, write_predictions
 from starcast.sources.scratch import materialize, scratch_scope, shared_folder
 from starcast.sources.stored_table import StoredTable
@@ -37,6 +37,11 @@ class TestLines:
         with configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
             assert by_key(read_lines(spark, str(tmp_path)), 1) == dict(enumerate(texts, start=1))
 
+    def test_written_lines_come_back_unchanged(self, spark, tmp_path):
+        texts = ["first", "", " ", "inner\rreturn", "last return\r", "\x00", ""]
+        write_lines(lines_of(spark, texts).repartition(3), str(tmp_path))
+        assert by_key(read_lines(spark, str(tmp_path)), 1) == dict(enumerate(texts, start=1))
+
     def test_each_csv_line_gets_the_first_status_that_applies(self, spark):
         texts = ["a,b,1", "u,b,4.5,x", "a,b,1", " ", "u;b;4", ",b", "u,b", "u,,x", "u,b,n/a"]
         lines = lines_of(spark, texts)
