@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# How the names start of everything that this library's writers leave in an output folder.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "predictor=")
+
 
 class Location:
     """A file or folder that the whole cluster can reach."""
@@ -73,7 +76,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     mistyped output path cannot wipe a data folder.
     """
     for name in Location(rows.sparkSession, path).names():
-        if not name.startswith(("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "predictor=")):
+        if not name.startswith(_OUTPUT_PREFIXES):
             raise FileExistsError(f"{path} holds {name!r}, which is not earlier output; not replacing it")
     return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 

@@ -10,8 +10,9 @@ from starcast import cli
 from starcast.jobs.ingest import RejectedLineError, load_dataset
 from starcast.jobs.publish import publish_scores
 from starcast.plans import files, files_sql, neighborhood_sql
+from starcast.plans.inputs_sql import last_rows
 from starcast.sources.predictions import HEADER
-from starcast.sources.tables import small_table
+from starcast.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import by_key, written_parts
 
@@ -87,8 +88,11 @@ def test_loading_twice_leaves_the_same_tables(spark, run, folder, medium_dir, tm
     account = load_dataset(spark, str(folder), str(tmp_path))
     assert_same_rows(account, run_sql(files_sql.LINE_ACCOUNTS, medium_dir))
     expected = f"SELECT * EXCLUDE (status) FROM ({files_sql.PARSED_RATINGS}) WHERE status = 'ok'"
-    assert_same_rows(spark.read.parquet(str(tmp_path / "ratings")), run_sql(expected, medium_dir))
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == sum(row.n_rejected for row in account.collect())
+    assert_same_rows(read_table(spark, str(tmp_path), "ratings"), run_sql(expected, medium_dir))
+    users = f"SELECT * EXCLUDE (status) FROM ({last_rows(files_sql.PARSED_USERS, 'user_id')}) WHERE user_id NOT NULL"
+    assert_same_rows(read_table(spark, str(tmp_path), "user_profiles"), run_sql(users, medium_dir))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
+    assert quarantine.count() == sum(row.n_rejected for row in account.collect())
 
 
 def test_an_input_is_never_taken_for_earlier_output(run, tmp_path):
