@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,14 @@ CANDIDATE_SETTINGS = {
 }
 
 
+class _Trial(NamedTuple):
+    name: str
+    model: RatingModel
+    train_rmse: float | None
+    n_valid: int
+    valid_rmse: float | None
+
+
 def tune(
     ratings: DataFrame,
     requests: DataFrame,
@@ -41,16 +50,14 @@ def tune(
         lambda: materialize(labelled_features(requests, profiles), "validation"),
     )
 
-    def trial(settings: TreeSettings) -> tuple[RatingModel, dict]:
-        model = training.fit(settings)
-        n_valid, valid_rmse = model.evaluate(validation)
-        return model, {"n_valid": n_valid, "train_rmse": model.training_rmse(training), "valid_rmse": valid_rmse}
+    def trial(name: str) -> _Trial:
+        model = training.fit(candidates[name])
+        return _Trial(name, model, model.training_rmse(training), *model.evaluate(validation))
 
-    names = sorted(candidates)
-    trials = dict(zip(names, side_by_side(spark, *(partial(trial, candidates[name]) for name in names))))
-    best = min(names, key=lambda name: _or_worst(trials[name][1]["valid_rmse"]))
-    trials[best][0].save(model_path)
-    lines = [(name, training.n_rows, *figures.values(), name == best) for name, (_, figures) in trials.items()]
+    trials = side_by_side(spark, *(partial(trial, name) for name in sorted(candidates)))
+    best = min(trials, key=lambda tried: _or_worst(tried.valid_rmse))
+    best.model.save(model_path)
+    lines = [(t.name, training.n_rows, t.n_valid, t.train_rmse, t.valid_rmse, t is best) for t in trials]
     schema = "setting string, n_train long, n_valid long, train_rmse double, valid_rmse double, is_best boolean"
     return small_table(spark, lines, schema)
 

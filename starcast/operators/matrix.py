@@ -70,8 +70,18 @@ class RatingMatrix:
     @classmethod
     def build(cls, ratings: DataFrame, limits: Limits = Limits()) -> RatingMatrix:
         """Clean, summarise and code ``seq, user_id, business_id, stars`` rows."""
-        spark = ratings.sparkSession
-        counted = materialize(counted_ratings(ratings), "counted")
+        return cls.from_counted(materialize(counted_ratings(ratings), "counted"), ratings, limits)
+
+    @classmethod
+    def from_counted(
+        cls, counted: DataFrame, ratings: DataFrame | None = None, limits: Limits = Limits()
+    ) -> RatingMatrix:
+        """From usable ratings, one per pair, that are cheap to read.
+
+        ``ratings`` are the rows they were chosen from, if any were overwritten.
+        """
+        spark, counted = counted.sparkSession, counted.select(*PAIR, "stars")
+        ratings = counted.limit(0) if ratings is None else ratings
 
         def coded(key: str, code: str, *columns: str) -> tuple[DataFrame, int]:
             return numbered(rating_stats(ratings, key, counted, in_order=True).selectExpr(key, *columns), code)

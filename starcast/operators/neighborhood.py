@@ -38,13 +38,8 @@ _HEAD_FACTOR = 8
 
 _REQUEST = ["item", "user"]
 
-# Gives the ``pair_moments`` for a matrix, the probes to compare and the targets among them.
-Moments = Callable[[RatingMatrix, DataFrame, DataFrame], DataFrame]
-
-
-def exact_moments(matrix: RatingMatrix, probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The moments over all common raters."""
-    return pair_moments(co_ratings(matrix, probes, targets))
+# A function like ``similarity.co_ratings``, which finds the evidence that weights rest on.
+Evidence = Callable[[RatingMatrix, DataFrame, DataFrame], DataFrame]
 
 
 def coded_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
@@ -97,7 +92,7 @@ def _best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Seq
 
 
 def rank_neighbors(
-    matrix: RatingMatrix, asked: DataFrame, k: int, means: Sequence[str], moments: Moments = exact_moments
+    matrix: RatingMatrix, asked: DataFrame, k: int, means: Sequence[str], evidence: Evidence = co_ratings
 ) -> DataFrame:
     """``item, user, mean_kind, neighbor, neighbor_stars, weight, rank`` for the coded requests.
 
@@ -110,8 +105,8 @@ def rank_neighbors(
 
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
         candidates = candidate_neighbors(matrix, requests, cells)
-        evidence = moments(matrix, as_probes(candidates), targets_of(requests))
-        return _best_neighbors(matrix, _weigh(matrix, candidates, evidence, means), k, means)
+        moments = pair_moments(evidence(matrix, as_probes(candidates), targets_of(requests)))
+        return _best_neighbors(matrix, _weigh(matrix, candidates, moments, means), k, means)
 
     if not matrix.long_histories_dominate:
         return best_among(asked, matrix.cells)
@@ -144,7 +139,7 @@ def predict_item_cf(
     requests: DataFrame,
     k: int = NEIGHBORS,
     mean: str = "distinct",
-    moments: Moments = exact_moments,
+    evidence: Evidence = co_ratings,
 ) -> DataFrame:
     """``user_id, business_id, prediction, source`` for each distinct requested pair.
 
@@ -153,7 +148,7 @@ def predict_item_cf(
     ``user_mean``, a new user the ``item_mean``, and a pair of both the ``default`` of 3.
     """
     asked = coded_requests(matrix, requests)
-    predictions = predict_from_neighbors(asked, rank_neighbors(matrix, asked, k, [mean], moments))
+    predictions = predict_from_neighbors(asked, rank_neighbors(matrix, asked, k, [mean], evidence))
     return predictions.select(*PAIR, "prediction", "source")
 
 

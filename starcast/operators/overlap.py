@@ -29,7 +29,11 @@ def overlapping_businesses(matrix: RatingMatrix, min_jaccard: float = 0.3, min_r
 
 
 def _plausible_pairs(matrix: RatingMatrix, cells: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that pass the prefix, size and position filters, ``item`` being the less rated business."""
+    """Pairs that pass the prefix, size and position filters, ``item`` being the less rated business.
+
+    ``behind`` counts the raters that come after a rater in the order. Once that rater is found to be
+    shared, no more than those can still add to the overlap.
+    """
 
     def needed(size: Column, other_size: Column) -> Column:
         return (size + other_size) * threshold / (1 + threshold)

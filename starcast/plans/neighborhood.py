@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import coldstart, comparisons, neighborhood, similarity, validation
 from starcast.operators.overlap import overlapping_businesses
 from starcast.operators.ratings import distinct_pairs
-from starcast.operators.sampled_similarity import SampledMoments
+from starcast.operators.sampled_similarity import PanelEvidence
 from starcast.plans.inputs import rating_matrix
 from starcast.schemas import PAIR
 from starcast.sources.scratch import scratch_path
@@ -28,7 +28,7 @@ def predict_item_cf_rater_means(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhood predictions with the weights among very popular businesses estimated from a panel."""
     requests = read_table(spark, data_dir, "requests")
-    return neighborhood.predict_item_cf(rating_matrix(spark, data_dir), requests, moments=SampledMoments())
+    return neighborhood.predict_item_cf(rating_matrix(spark, data_dir), requests, evidence=PanelEvidence())
 
 
 def top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
