@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Callable, Iterator
 
@@ -14,7 +15,9 @@ from starcast.functions.numbers import total
 from starcast.operators.ratings import usable_ratings
 from starcast.operators.skew import lookup
 from starcast.schemas import BUSINESS, PAIR, USER
-from starcast.sources.scratch import materialize
+from starcast.session import ship_package
+from starcast.sources.scratch import Passes, materialize
+from starcast.sources.tables import small_table
 
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
@@ -41,49 +44,66 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, components, "label").select(BUSINESS, "component_id", "n_businesses", "n_users")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+class Forest:
+    """Connected sets of the numbers below ``size``, inside one task. ``leaders`` has the smallest of each."""
+
+    def __init__(self, size: int):
+        self.leaders = np.arange(size)
+
+    def link(self, first: np.ndarray, second: np.ndarray) -> None:
+        """Merge the sets of each ``first[i]`` and ``second[i]``."""
+        while (apart := self.leaders[first] != self.leaders[second]).any():
+            first, second = self.leaders[first[apart]], self.leaders[second[apart]]
+            # Hang each link's later leader under its earlier one, then point every number at its root.
+            np.minimum.at(self.leaders, np.maximum(first, second), np.minimum(first, second))
+            while (self.leaders != (above := self.leaders[self.leaders])).any():
+                self.leaders = above
+
+
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node, label`` for integer ``node, other`` links. A node that is left out is its own label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in a fresh random order, every node
     merges into the first node that it is seen to be connected to. A fixed share of the nodes disappears
     in each pass whatever the shape of the graph, so even a long chain takes logarithmically many passes.
     """
+    ship_package(links.sparkSession.sparkContext)
     merges, orders = [], random.Random(0)
-    while True:
-        remaining = links.where("node != other").select(F.least("node", "other"), F.greatest("node", "other"))
-        links = materialize(remaining.toDF("node", "other").distinct(), "links")
-        if links.isEmpty():
-            break
-        offers = links.mapInArrow(_local_leaders(orders.getrandbits(62) * 2 + 1), "node long, label long, place long")
-        merges.append(materialize(offers.groupBy("node").agg(F.min_by("label", "place").alias("label")), "merges"))
-        links = _relabel(_relabel(links, "node", merges[-1]), "other", merges[-1])
-
-    labels = merges.pop() if merges else links.toDF("node", "label")
+    with Passes(links.sparkSession, "links") as passes:
+        while True:
+            remaining = links.where("node != other").select(F.least("node", "other"), F.greatest("node", "other"))
+            links = passes.advance(remaining.toDF("node", "other").distinct())
+            if not (n_tasks := math.ceil(links.count() / links_per_task)):
+                break
+            leaders = _local_leaders(orders.getrandbits(62) * 2 + 1)
+            offers = links.repartition(n_tasks).mapInArrow(leaders, "node long, label long, place long")
+            merges.append(materialize(offers.groupBy("node").agg(F.min_by("label", "place").alias("label")), "merges"))
+            if n_tasks == 1:
+                break
+            links = _relabel(_relabel(links, "node", merges[-1]), "other", merges[-1])
+
+    labels = merges.pop() if merges else small_table(links.sparkSession, [], "node long, label long")
     while merges:
         labels = _relabel(merges.pop(), "label", labels)
     return labels
 
 
 def _local_leaders(multiplier: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function that offers each node the first node that one batch of links connects it to.
+    """A function that offers each node the first node that one task's links connect it to.
 
     Nodes are ordered by their product with an odd ``multiplier``, which wraps around and never ties.
-    Looking past the direct neighbours, as far as the batch at hand reaches, saves most of the passes.
+    Looking past the direct neighbours, as far as the links at hand reach, saves most of the passes.
     """
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([batch["node"], batch["other"]])
+        if batches := list(batches):
+            links = pa.Table.from_batches(batches)
+            ends = np.concatenate([links["node"], links["other"]])
             places, first, indexes = np.unique(ends * multiplier, return_index=True, return_inverse=True)
-            leader = np.arange(len(places))
-            earlier, later = np.sort(indexes.reshape(2, -1), axis=0)
-            while (earlier != later).any():
-                # Hang each link's later leader under its earlier one, then point every node at its root.
-                np.minimum.at(leader, later, earlier)
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-                earlier, later = np.sort([leader[earlier], leader[later]], axis=0)
-            yield pa.record_batch({"node": ends[first], "label": ends[first[leader]], "place": places[leader]})
+            forest = Forest(len(places))
+            forest.link(*indexes.reshape(2, -1))
+            nodes = ends[first]
+            yield pa.record_batch({"node": nodes, "label": nodes[forest.leaders], "place": places[forest.leaders]})
 
     return leaders
 

@@ -1,13 +1,16 @@
-"""A Spark session with settings that suit these jobs, and a way to overlap independent actions."""
+"""A Spark session with settings that suit these jobs, and two helpers for running work on it."""
 
 from __future__ import annotations
 
 import contextvars
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -49,3 +52,15 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
         return [future.result() for future in futures]
+
+
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Let Python workers import this library, unless it already came as an archive through ``--py-files``."""
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory()) / "starcast-kernels.zip"
+        with zipfile.ZipFile(archive, "w") as files:
+            for module in package.rglob("*.py"):
+                files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        context.addPyFile(str(archive))

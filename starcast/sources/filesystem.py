@@ -23,10 +23,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def contains(self, other: Location) -> bool:
         """True if ``other`` is this path or lies under it."""
-        own, others = (f"{place._fs.makeQualified(place._path).toString()}/" for place in (self, other))
-        return others.startswith(own)
+        return f"{other.qualified()}/".startswith(f"{self.qualified()}/")
 
     def names(self) -> list[str]:
         """The sorted names in this folder, or a file's own name; none if it does not exist."""

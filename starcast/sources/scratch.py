@@ -62,6 +62,36 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """The scratch table of a loop in which each pass needs only the pass before.
+
+    As a context manager, it also removes the last table when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows, then remove the table of the call before."""
+        folder = OwnFolder(self._spark, _current_folder(self._spark).path)
+        path = f"{folder.path}/{self._label}"
+        rows.write.parquet(path)
+        self._discard()
+        self._folder = folder
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _discard(self) -> None:
+        if self._folder:
+            self._folder.delete()
+
+    def __enter__(self) -> Passes:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._discard()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends.
