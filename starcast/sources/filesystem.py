@@ -41,13 +41,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
+        """All of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def create_json(self, content: Any) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f".{uuid.uuid4().hex}")
