@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from starcast.functions.validity import is_finite
 from starcast.llm.embedding_dedup import near_duplicate_vectors
 from starcast.llm.exact_search import PivotIndex
+from starcast.llm.language_id import LanguageIdentifier
 from starcast.llm.line_dedup import drop_shared_lines
+from starcast.llm.lm_scoring import NgramModel
 from starcast.llm.mixing import allot
+from starcast.llm.passage_dedup import drop_repeated_passages
+from starcast.llm.pieces import PieceTokenizer
 from starcast.llm.sharding import assign_shards, text_size
 from starcast.llm.simhash import near_duplicate_groups
 from starcast.llm.text import word_count
@@ -37,9 +41,9 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", weight)
 
 
-def _fold(n_folds: int) -> Column:
-    """A document's fold, from the CRC-32 of its id as text."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of a document's id as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +53,11 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that occurred before, and where its repeats lie."""
+    return drop_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"), min_words=50)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document by a mix as large as the corpus, in three epochs at most."""
     sized = read_documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))
@@ -80,6 +89,30 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("vec_id", "n_links", "component_id", "kept")
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the six sevenths that are not held out."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", _in_fold(2, 7).alias("held_out"))
+    model = NgramModel.fit(docs.where("NOT held_out"), order=3)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its fit, learned from the four fifths that are not held out."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", _in_fold(0, 5).alias("held_out"))
+    judged = LanguageIdentifier.fit(docs.where("NOT held_out")).identify(docs.drop("lang"))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids under the default model, their number, and whether they decode to its text."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    encoded = PieceTokenizer.load(spark).encode(docs, verify=True)
+    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), "round_trip")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's lines, how many go because three documents share them, and a digest of the rest."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
