@@ -42,23 +42,42 @@ UNDETERMINED = "und"
 _ALPHABET_SIZE = 1 << 16
 _BREAK = ord(" ")
 
-# One text in this many is held out. The limit lies this far along the way from the language's own texts to
-# the same texts read backwards, plus this many standard errors, which give a short text more room.
 _HELD_OUT_ONE_IN = 5
-_LIMIT_SHARE = 0.5
-_LIMIT_ERRORS = 3.0
 
-# The score goes from 0.98 for a language's own texts to 0.02 for those read backwards.
-_SCORE_STEEPNESS = 8.0
+# A short text's cross-entropy is uncertain, so it is given the benefit of this many standard errors.
+_STANDARD_ERRORS = 3.0
+
+# For normal errors, the standard deviation is this multiple of their median size.
+_DEVIATION_PER_MEDIAN = 1.4826
 
 
 class Calibration(NamedTuple):
-    """Median bits per character of a language's held-out texts and of their reversals, and one character's spread."""
+    """In bits per character: a language's ``usual`` cross-entropy, its ``limit``, and one character's ``spread``."""
 
-    own: float = math.nan
-    foreign: float = math.nan
+    usual: float = math.nan
+    limit: float = math.nan
     spread: float = math.nan
 
+    @classmethod
+    def of(cls, language: int, scored: pa.Table, false_rejections: float) -> Calibration:
+        """From the ``bits`` of all held-out texts under one language's model, read forwards and ``reversed``.
+
+        The limit lies half-way to the nearest other language, or higher if more than the share
+        ``false_rejections`` of the language's own texts would fail. It is never more than half-way to its own
+        texts read backwards, which have its letters but not its words.
+        """
+        truth, backwards, lengths, bits = (scored[name].to_numpy() for name in ("truth", "reversed", "length", "bits"))
+        own = (truth == language) & ~backwards
+        if not own.any():
+            return cls()
+        usual = np.median(bits[own])
+        spread = _DEVIATION_PER_MEDIAN * np.median(np.abs(bits[own] - usual) * np.sqrt(lengths[own]))
+        tolerated = np.quantile(bits[own] - _STANDARD_ERRORS * spread / np.sqrt(lengths[own]), 1 - false_rejections)
+        others = [np.median(bits[(truth == other) & ~backwards]) for other in set(truth.tolist()) - {language}]
+        garbled = np.median(bits[(truth == language) & backwards])
+        limit = min(max((usual + min(others, default=garbled)) / 2, tolerated), (usual + garbled) / 2)
+        return cls(usual, limit, spread) if limit > usual else cls()
+
 
 @dataclass(frozen=True)
 class CharacterModel(SortedMap):
@@ -100,13 +119,18 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 5, sample_bytes: int = 4_000_000, max_languages: int = 10_000
+        cls,
+        docs: DataFrame,
+        order: int = 5,
+        sample_bytes: int = 4_000_000,
+        false_rejections: float = 0.002,
+        max_languages: int = 1000,
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``, on whole texts of about ``sample_bytes`` for each language.
 
         A hash of the text draws the sample and the part held out, so copies stay on one side and reruns
-        agree. Rows with a null ``lang`` or without a letter teach nothing. More than ``max_languages``
-        different labels raise ``ValueError``.
+        agree. ``Calibration.of`` explains ``false_rejections``. Rows with a null ``lang`` or without a letter
+        teach nothing. More than ``max_languages`` different labels raise ``ValueError``.
         """
         labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
             F.col("lang").cast("string"), "text", (F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)).alias("draw")
@@ -130,15 +154,15 @@ class LanguageIdentifier:
         sample = materialize(sample, "language-sample")
         _write_models(sample.where(~F.col("held_out")).select("shard", "text"), models, order)
         uncalibrated = replace(uncalibrated, models=models.on_every_machine(docs.sparkSession))
-        return replace(uncalibrated, calibrations=uncalibrated._calibrated(sample.where("held_out")))
+        return replace(uncalibrated, calibrations=uncalibrated._calibrated(sample.where("held_out"), false_rejections))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """The rows with ``lang_pred``, its ``cross_entropy`` in bits per character, ``score`` and ``rejected``.
 
         Only ``text`` is read, all of it. Letters count in lower case, and any run of other characters as one
         break. Ties go to the first language by name. ``score``, from 0 to 1, says how well the text fits its
-        best language, and below one half the text is ``rejected``. A language with too little held-out
-        text to calibrate rejects nothing and scores one half.
+        best language: 0.98 is usual, and below one half the text is ``rejected``. A language with too little
+        held-out text to calibrate rejects nothing and scores one half.
 
         A null text or one without a letter is ``und``, scores 0 and is rejected. If no language was learned,
         all other texts are ``und`` too, with a score of one half. Each row is judged on its own, an empty
@@ -155,9 +179,9 @@ class LanguageIdentifier:
         for chunk, lengths, entropies in self._cross_entropies(batches):
             entropies = np.column_stack([entropies, np.full(len(chunk), np.inf)])
             best = np.where(lengths > 0, entropies.argmin(axis=1), len(self.languages))
-            entropy, (own, foreign, spread) = entropies[np.arange(len(chunk)), best], calibrations[best].T
-            limit = own + _LIMIT_SHARE * (foreign - own) + _LIMIT_ERRORS * spread / np.sqrt(np.maximum(lengths, 1))
-            fit = (1 + np.tanh(_SCORE_STEEPNESS / 2 * (limit - entropy) / (foreign - own))) / 2
+            entropy, (usual, limit, spread) = entropies[np.arange(len(chunk)), best], calibrations[best].T
+            margin = limit - entropy + _STANDARD_ERRORS * spread / np.sqrt(np.maximum(lengths, 1))
+            fit = (1 + np.tanh(2 * margin / (limit - usual))) / 2
             score = np.where(lengths > 0, np.nan_to_num(fit, nan=0.5), 0.0)
             yield {
                 **columns_of(chunk),
@@ -176,25 +200,17 @@ class LanguageIdentifier:
             totals = [segment_sums(model.bits(levels)[codes], offsets, np.float64) for model in models]
             yield chunk, lengths, np.reshape(totals, (-1, len(chunk))).T / np.maximum(lengths, 1)[:, None]
 
-    def _calibrated(self, held_out: DataFrame) -> list[Calibration]:
-        """A text read backwards has its language's letters but not its words, so it stands in for a foreign one."""
-
+    def _calibrated(self, held_out: DataFrame, false_rejections: float) -> list[Calibration]:
         def measured(batches: Batches) -> Iterable[Columns]:
             for chunk, lengths, entropies in self._cross_entropies(batches):
-                bits = entropies[np.arange(len(chunk)), chunk["shard"].to_numpy()]
-                yield {**columns_of(chunk), "length": lengths, "bits": bits}
-
-        both_ways = held_out.select("shard", F.posexplode(F.array("text", F.reverse("text"))).alias("reversed", "text"))
-        scores = map_batches(both_ways, measured, "shard int, reversed int, length long, bits double")
+                for shard, bits in enumerate(entropies.T):
+                    yield {**columns_of(chunk), "shard": pa.scalar(shard), "length": lengths, "bits": bits}
 
-        def calibrate(shard: int, rows: pa.Table) -> Columns:
-            forward, bits = rows["reversed"].to_numpy() == 0, rows["bits"].to_numpy()
-            if not len(rows) or (own := np.median(bits[forward])) >= (foreign := np.median(bits[~forward])):
-                return {"shard": [shard], "figures": [list(Calibration())]}
-            errors = np.abs(bits - own)[forward] * np.sqrt(rows["length"].to_numpy()[forward])
-            # For normal errors, the standard deviation is this multiple of their median size.
-            return {"shard": [shard], "figures": [[own, foreign, 1.4826 * np.median(errors)]]}
+        def calibrate(shard: int, scored: pa.Table) -> Columns:
+            return {"shard": [shard], "figures": [list(Calibration.of(shard, scored, false_rejections))]}
 
+        both_ways = held_out.selectExpr("shard AS truth", "stack(2, false, text, true, reverse(text)) AS (reversed, text)")
+        scores = map_batches(both_ways, measured, "shard long, truth int, reversed boolean, length long, bits double")
         figures = self.models.map_shards(scores, calibrate, "shard long, figures array<double>")
         return [Calibration(*row.figures) for row in sorted(figures.collect())]
 

@@ -23,12 +23,13 @@ def test_held_out_accuracy(spark, medium_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_a_language_that_was_not_learned_and_random_letters_are_rejected(spark, medium_dir):
+@pytest.mark.parametrize("unseen", ["de", "en"])
+def test_a_language_that_was_not_learned_and_random_letters_are_rejected(spark, medium_dir, unseen):
     docs = queries.read_documents(spark, medium_dir).where(F.length("text") > 300)
-    identifier = LanguageIdentifier.fit(docs.where("lang != 'de' AND doc_id % 2 = 0"), sample_bytes=150_000)
+    identifier = LanguageIdentifier.fit(docs.where(f"lang != '{unseen}' AND doc_id % 2 = 0"), sample_bytes=150_000)
     judged = identifier.identify(docs.where("doc_id % 2 = 1"))
     rejected = dict(judged.groupBy("lang").agg(F.avg(F.col("rejected").cast("int"))).collect())
-    assert rejected.pop("de") > 0.95 and max(rejected.values()) < 0.03
+    assert rejected.pop(unseen) > 0.95 and max(rejected.values()) < 0.03
 
     rng = random.Random(0)
     noise = ["".join(rng.choices(string.ascii_lowercase + "    ", k=200)) for _ in range(20)]
