@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.boosting import RatingModel, TrainingSet, TreeSettings
+from starcast.models.inspection import node_table
 from starcast.operators.events import unique_events
 from starcast.operators.features import Profiles, labelled_features
 from starcast.operators.ratings import distinct_pairs, usable_ratings
 from starcast.operators.skew import lookup
 from starcast.schemas import PAIR
 from starcast.session import side_by_side
-from starcast.sources.filesystem import Location
+from starcast.sources.filesystem import Location, write_table
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
@@ -62,6 +63,11 @@ def tune(
     return small_table(spark, lines, schema)
 
 
+def export_trees(spark: SparkSession, model: RatingModel, path: str) -> DataFrame:
+    """Write the model's nodes as a table, in place of an earlier one, and return it."""
+    return write_table(node_table(spark, model), path)
+
+
 class ModelRegistry:
     """Numbered models under ``versions/``, and under ``service/`` the history of which one serves."""
 

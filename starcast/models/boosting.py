@@ -5,108 +5,124 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import rmse, total
 from starcast.functions.scores import NEUTRAL_STARS, clamp_rating
-from starcast.models.grid import BINS, FeatureGrid, with_feature_vector
 from starcast.operators.features import FEATURES, Profiles, labelled_features
 from starcast.operators.ratings import project_pairs
 from starcast.schemas import PAIR
+from starcast.session import side_by_side
 from starcast.sources.filesystem import Location
 from starcast.sources.scratch import cached, materialize
 from starcast.sources.tables import small_table
 
-# A leaf holds at least this multiple of the root of the number of rows, within these shares of them.
-_LEAF_FACTOR = 5
-_MIN_LEAF_SHARE, _MAX_LEAF_SHARE = 0.001, 0.25
+# MLlib fits its first tree to the labels, and every later one to this multiple of the residuals.
+RESIDUAL_SCALE = 2
 
-_CELLS_PER_TASK = 20_000
+_POINTS_PER_TASK = 50_000
+_MEDIAN_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings in the usual terms of boosting on squared error.
+    """Settings in the usual terms of boosting on squared error. They mean the same for any number of rows.
 
-    ``min_split_gain`` is the least drop in summed squared error for which a node is split.
+    Attributes:
+        min_split_gain: the least drop in summed squared error for which a node is split.
+        min_leaf_rows: the fewest training rows in a leaf.
+        max_bins: MLlib tries one less than this many thresholds for each feature, at its quantiles.
     """
 
     n_trees: int = 150
     learning_rate: float = 0.2
     max_depth: int = 25
     min_split_gain: float = 20.0
+    min_leaf_rows: int = 500
+    max_bins: int = 256
     seed: int = 42
 
     def estimator(self, n_rows: int) -> GBTRegressor:
-        """The nearest equivalent in MLlib, for weighted cells that stand for ``n_rows`` rows.
+        """The nearest equivalent in MLlib, for weighted points that stand for ``n_rows`` rows.
 
-        MLlib gives its first tree full weight, and fits the others to twice the residual. So its step
-        is half the learning rate, and its gains are four times as large. It also bounds a gain per
-        row of the node rather than in sum. The bound is set to be exact at the root, where it decides
-        when boosting ends. It is looser further down, where a least leaf size keeps noise out instead.
+        MLlib gives its first tree full weight, so that one takes most of the signal, and later trees are
+        often single leaves. It also bounds a gain per row of the node rather than in sum. The bound equals
+        ``min_split_gain`` in a node of four smallest leaves; in later trees, whose gains MLlib sees four
+        times as large, in a node of sixteen. Larger nodes must gain more, and smaller ones may gain less.
         """
-        n_rows = max(n_rows, 1)
-        leaf_share = min(max(_LEAF_FACTOR / math.sqrt(n_rows), _MIN_LEAF_SHARE), _MAX_LEAF_SHARE)
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_trees,
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minWeightFractionPerNode=leaf_share,
-            minInfoGain=4 * self.min_split_gain / n_rows,
-            maxBins=max(BINS.values()),
+            stepSize=self.learning_rate / RESIDUAL_SCALE,
+            maxDepth=self.max_depth if n_rows >= 2 * self.min_leaf_rows else 0,
+            minWeightFractionPerNode=(self.min_leaf_rows - 0.5) / max(n_rows, 2 * self.min_leaf_rows),
+            minInfoGain=self.min_split_gain / (4 * self.min_leaf_rows),
+            maxBins=self.max_bins,
             weightCol="weight",
             predictionCol="raw_score",
             seed=self.seed,
         )
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows reduced to weighted grid cells, from which any number of models can be fitted.
+def distinct_points(labelled: DataFrame) -> DataFrame:
+    """One row for each combination of feature values: the mean ``label``, its ``variance`` and the row ``weight``.
 
-    Under squared error the cells give every split the same gain, and every leaf the same value, as
-    the rows themselves. So the ratings are read twice in all, not once per level of every tree.
+    No learner can tell such rows apart. Under squared error their mean gives every split the same gain, and
+    every leaf the same value, as the rows themselves.
     """
+    summaries = F.avg("label").alias("label"), F.var_pop("label").alias("variance"), F.count("*").alias("weight")
+    return labelled.groupBy(FEATURES).agg(*summaries)
+
+
+def with_feature_vector(featured: DataFrame, fills: dict[str, float]) -> DataFrame:
+    """Add ``features``, the six values as an MLlib vector, with ``fills`` in place of nulls."""
+    filled = {f"filled_{name}": F.coalesce(F.col(name).cast("double"), F.lit(fills[name])) for name in FEATURES}
+    assembler = VectorAssembler(inputCols=list(filled), outputCol="features")
+    return assembler.transform(featured.withColumns(filled)).drop(*filled)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The ``distinct_points`` of labelled rows and each feature's median, for fitting any number of models."""
 
-    grid: FeatureGrid
-    cells: DataFrame
-    n_cells: int
+    points: DataFrame
+    medians: dict[str, float]
+    n_points: int
     n_rows: int
 
     @classmethod
     def of(cls, labelled: DataFrame) -> TrainingSet:
         """From rows with the six features and ``label``."""
         rows = materialize(labelled.select(*FEATURES, "label"), "training")
-        grid = FeatureGrid.fit(rows)
-        cells = materialize(grid.cells(rows), "cells")
-        return cls(grid, cells, *cells.agg(F.count("*"), total(F.col("weight"))).first())
+        medians = (F.percentile_approx(F.col(name).cast("double"), 0.5, _MEDIAN_ACCURACY) for name in FEATURES)
+        points, fills = side_by_side(
+            rows.sparkSession,
+            lambda: materialize(distinct_points(rows), "points"),
+            rows.agg(*map(F.zeroifnull, medians)).first,
+        )
+        return cls(points, dict(zip(FEATURES, fills)), *points.agg(F.count("*"), total(F.col("weight"))).first())
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> RatingModel:
-        """Fit a model. Without any row, it predicts the neutral rating.
-
-        A tree that finds no split is a single leaf of 0. It leaves the residuals as they were, so
-        every later tree would be the same. Those trees are not grown: with the training cells
-        doubling as MLlib's validation set, it stops at the first tree that lowers no error.
-        """
-        cells = self.cells
+        """Fit all trees of a model. Without any row, it predicts the neutral rating."""
+        points = self.points
         if not self.n_rows:
-            cells = small_table(cells.sparkSession, [(*[0] * len(FEATURES), NEUTRAL_STARS, 0.0, 1)], cells.schema)
-        n_tasks = 1 + math.ceil(self.n_cells / _CELLS_PER_TASK)
-        arranged = with_feature_vector(cells.repartition(n_tasks, *FEATURES).sortWithinPartitions(FEATURES))
-        estimator = settings.estimator(self.n_rows).setParams(validationIndicatorCol="watch", validationTol=1e-12)
-        with cached(arranged.withColumn("watch", F.explode(F.lit([False, True])))) as twice:
-            return RatingModel(settings, self.grid, estimator.fit(twice), self.n_rows)
+            points = small_table(points.sparkSession, [(*[0] * len(FEATURES), NEUTRAL_STARS, 0.0, 1)], points.schema)
+        # MLlib draws its thresholds from a sample, which repeats only if the rows lie in the same order.
+        n_tasks = 1 + math.ceil(self.n_points / _POINTS_PER_TASK)
+        arranged = points.repartition(n_tasks, *FEATURES).sortWithinPartitions(FEATURES)
+        with cached(with_feature_vector(arranged, self.medians).select("features", "label", "weight")) as rows:
+            return RatingModel(settings, self.medians, settings.estimator(self.n_rows).fit(rows), self.n_rows)
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Fitted trees with everything needed to apply them. Equal features always give equal scores."""
+    """Fitted trees, and the training medians that ``fills`` missing features with. Equal features score equally."""
 
     settings: TreeSettings
-    grid: FeatureGrid
+    fills: dict[str, float]
     trees: GBTRegressionModel
     n_train: int
 
@@ -117,14 +133,10 @@ class RatingModel:
         """Train on every usable rating, repeats included."""
         return TrainingSet.of(labelled_features(ratings, profiles)).fit(settings)
 
-    def score_bins(self, binned: DataFrame) -> DataFrame:
-        """Add the ``raw_score`` and, clamped, the ``model_score`` to rows whose features are bins."""
-        scored = self.trees.transform(with_feature_vector(binned)).drop("features")
-        return scored.withColumn("model_score", clamp_rating(F.col("raw_score")))
-
     def score(self, featured: DataFrame) -> DataFrame:
-        """Replace the rows' features, which may be null, by ``raw_score`` and ``model_score``."""
-        return self.score_bins(self.grid.binned(featured)).drop(*FEATURES)
+        """Replace the rows' features, which may be null, by ``raw_score`` and the clamped ``model_score``."""
+        scored = self.trees.transform(with_feature_vector(featured, self.fills)).drop("features", *FEATURES)
+        return scored.withColumn("model_score", clamp_rating(F.col("raw_score")))
 
     def predict(self, requests: DataFrame, profiles: Profiles) -> DataFrame:
         """``seq, user_id, business_id, prediction`` for every request with both ids."""
@@ -136,10 +148,10 @@ class RatingModel:
         return tuple(self.score(labelled).agg(F.count("*"), rmse(F.col("model_score") - F.col("label"))).first())
 
     def training_rmse(self, training: TrainingSet) -> float | None:
-        """The RMSE of the clamped scores on the rows behind the cells that the model was fitted on."""
+        """The RMSE of the clamped scores on the rows behind the points that the model was fitted on."""
         miss = F.col("model_score") - F.col("label")
         squares = F.sum(F.col("weight") * (miss * miss + F.col("variance")))
-        return self.score_bins(training.cells).agg(F.sqrt(squares / F.sum("weight"))).first()[0]
+        return self.score(training.points).agg(F.sqrt(squares / F.sum("weight"))).first()[0]
 
     def save(self, path: str) -> None:
         """Write a new model folder. ``model.json`` comes last, so a partial folder cannot be loaded."""
@@ -147,8 +159,8 @@ class RatingModel:
         card = {
             "settings": asdict(self.settings),
             "features": FEATURES,
-            "missing_values": "filled with the training medians in grid.fills",
-            "grid": asdict(self.grid),
+            "missing_values": "replaced by the training medians in fills",
+            "fills": self.fills,
             "n_train": self.n_train,
         }
         Location(SparkSession.active(), f"{path}/model.json").create_json(card)
@@ -160,4 +172,4 @@ class RatingModel:
         if card["features"] != FEATURES:
             raise ValueError(f"The model at {path} was fitted on other features: {card['features']}")
         trees = GBTRegressionModel.load(f"{path}/trees")
-        return cls(TreeSettings(**card["settings"]), FeatureGrid(**card["grid"]), trees, card["n_train"])
+        return cls(TreeSettings(**card["settings"]), card["fills"], trees, card["n_train"])

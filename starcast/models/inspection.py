@@ -1,15 +1,16 @@
-"""What a tree model learned: its learning curve, its features' importance and each score's parts."""
+"""What a tree model learned: its nodes, its learning curve, its features' importance and each score's parts."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import rmse, total
-from starcast.models.boosting import RatingModel, TrainingSet
-from starcast.models.grid import with_feature_vector
+from starcast.models.boosting import RESIDUAL_SCALE, RatingModel, TrainingSet, distinct_points, with_feature_vector
 from starcast.operators.features import FEATURES
 from starcast.operators.reports import report
 from starcast.operators.skew import lookup, numbered
@@ -17,36 +18,82 @@ from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
+_NODES = (
+    "tree_no int, path string, feature string, threshold double, missing_left boolean, "
+    "value double, n_rows bigint, gain double"
+)
 _CURVE = (
     "tree_no int, n_train bigint, n_valid bigint, depth int, n_leaves bigint, "
     "train_rmse double, valid_rmse double"
 )
 
 
-def learning_curve(model: RatingModel, training: TrainingSet, validation: DataFrame) -> DataFrame:
-    """For each tree: its shape, and the unclamped RMSE on both sets of the model up to that tree.
+class TreeNode(NamedTuple):
+    """A split or a leaf, reached from the root of its tree by the turns ``L`` and ``R`` in ``path``.
 
-    Once boosting finds no more splits, the remaining trees are single leaves of 0 and the curve is flat.
+    A row turns left if its ``feature`` is at most the ``threshold``, or is null and ``missing_left`` holds.
+    The ``value`` of its leaves add up to its unclamped score. ``n_rows`` training rows reached the node, and
+    the split lowered the summed squared error of their residuals by ``gain``.
     """
+
+    tree_no: int
+    path: str
+    feature: str | None
+    threshold: float | None
+    missing_left: bool | None
+    value: float | None
+    n_rows: int
+    gain: float | None
+
+
+def tree_nodes(model: RatingModel) -> Iterator[TreeNode]:
+    """All nodes of a model that was fitted on some rows. PySpark shows them only on the JVM's side."""
+    weighted_trees = zip(model.trees._java_obj.trees(), model.trees.treeWeights) if model.n_train else ()
+    for number, (tree, weight) in enumerate(weighted_trees, start=1):
+        gain_scale, waiting = 1 if number == 1 else RESIDUAL_SCALE**2, [("", tree.rootNode())]
+        while waiting:
+            path, node = waiting.pop()
+            n_rows = round(node.impurityStats().count())
+            if not node.numDescendants():
+                yield TreeNode(number, path, None, None, None, weight * node.prediction(), n_rows, None)
+                continue
+            feature, threshold = FEATURES[node.split().featureIndex()], node.split().threshold()
+            gain = node.gain() * n_rows / gain_scale
+            yield TreeNode(number, path, feature, threshold, model.fills[feature] <= threshold, None, n_rows, gain)
+            waiting += [(f"{path}R", node.rightChild()), (f"{path}L", node.leftChild())]
+
+
+def node_table(spark: SparkSession, model: RatingModel) -> DataFrame:
+    """The ``tree_nodes`` as a table, from which the model can be audited and applied without MLlib."""
+    return small_table(spark, tree_nodes(model), _NODES)
+
+
+def gain_shares(model: RatingModel) -> dict[str, float]:
+    """Each feature's share of the gains of all splits; all 0 if no tree splits."""
+    splits = [node for node in tree_nodes(model) if node.feature]
+    whole = sum(node.gain for node in splits) or 1.0
+    return {name: sum(node.gain for node in splits if node.feature == name) / whole for name in FEATURES}
+
+
+def learning_curve(model: RatingModel, training: TrainingSet, validation: DataFrame) -> DataFrame:
+    """For each tree: its shape, and the unclamped RMSE on both sets of the model up to that tree."""
     spark = validation.sparkSession
     (n_train, train_errors), (n_valid, valid_errors) = side_by_side(
         spark,
-        lambda: _staged_rmse(model, training.cells),
-        lambda: _staged_rmse(model, materialize(model.grid.cells(validation), "cells")),
+        lambda: _staged_rmse(model, training.points),
+        lambda: _staged_rmse(model, materialize(distinct_points(validation), "points")),
     )
-    shapes = [(tree.depth, (tree.numNodes + 1) // 2) for tree in model.trees.trees]
-    grown = [(*shape, *errors) for shape, *errors in zip(shapes, train_errors, valid_errors, strict=True)]
-    flat = [(0, 1, train_errors[-1], valid_errors[-1])] * (model.settings.n_trees - len(grown))
-    lines = [(number, n_train, n_valid, *tree) for number, tree in enumerate(grown + flat, start=1)]
+    stages = enumerate(zip(model.trees.trees, train_errors, valid_errors, strict=True), start=1)
+    lines = [(n, n_train, n_valid, tree.depth, (tree.numNodes + 1) // 2, *errors) for n, (tree, *errors) in stages]
     return small_table(spark, lines, _CURVE)
 
 
-def _staged_rmse(model: RatingModel, cells: DataFrame) -> tuple[int, list[float | None]]:
-    """The rows behind the cells, and their RMSE after each tree: error of the means plus variance."""
-    n_rows, spread = cells.agg(total(F.col("weight")), F.sum(F.col("weight") * F.col("variance"))).first()
+def _staged_rmse(model: RatingModel, points: DataFrame) -> tuple[int, list[float | None]]:
+    """The rows behind the points, and their RMSE after each tree: error of the means plus variance."""
+    n_rows, spread = points.agg(total(F.col("weight")), F.sum(F.col("weight") * F.col("variance"))).first()
     if not n_rows:
         return 0, [None] * model.trees.getNumTrees
-    errors = model.trees.evaluateEachIteration(with_feature_vector(cells), "squared")
+    errors = model.trees.evaluateEachIteration(with_feature_vector(points, model.fills), "squared")
     return n_rows, [math.sqrt(error + spread / n_rows) for error in errors]
 
 
@@ -57,7 +104,7 @@ def feature_importance(model: RatingModel, validation: DataFrame) -> DataFrame:
     of the next. That is a random permutation, made with one join for all features.
     """
     rows = validation.select("seq", *FEATURES, "label")
-    ring, n_rows = numbered(model.grid.binned(rows), "place", [F.xxhash64("seq", F.lit(model.settings.seed))])
+    ring, n_rows = numbered(rows, "place", [F.xxhash64("seq", F.lit(model.settings.seed))])
     donors = ring.select(F.pmod(F.col("place") - 1, max(n_rows, 1)).alias("place"), F.struct(FEATURES).alias("donor"))
     shuffled = F.col("shuffled")
     trials = ring.join(donors, "place").withColumn("shuffled", F.explode(F.lit(["none", *FEATURES])))
@@ -70,13 +117,13 @@ def feature_importance(model: RatingModel, validation: DataFrame) -> DataFrame:
         {
             "feature": name,
             "n_valid": F.count_if(shuffled == name),
-            "gain_share": float(share),
+            "gain_share": share,
             "base_rmse": trial_rmse("none"),
             "shuffled_rmse": trial_rmse(name),
         }
-        for name, share in zip(FEATURES, model.trees.featureImportances.toArray(), strict=True)
+        for name, share in gain_shares(model).items()
     )
-    return report(model.score_bins(trials.withColumns(swaps)), lines)
+    return report(model.score(trials.withColumns(swaps)), lines)
 
 
 def explain_scores(model: RatingModel, featured: DataFrame) -> DataFrame:
@@ -85,23 +132,22 @@ def explain_scores(model: RatingModel, featured: DataFrame) -> DataFrame:
     The base value is the score of a pair without any profile, whose features are the training
     medians. The contributions are the exact Shapley values against that baseline (Sundararajan and
     Najmi, 2020): they add up to the rest of the score, and a missing feature contributes nothing.
-    They are worked out once per occupied grid cell, from the model's score for each subset of features.
+    They are worked out once per combination of values, from the model's score for each subset of features.
     """
-    binned = materialize(model.grid.binned(featured), "binned")
+    rows = materialize(featured.withColumn("point", F.struct(FEATURES)).drop(*FEATURES), "featured")
     subset, raw, everything = F.col("subset"), F.col("raw_score"), 2 ** len(FEATURES) - 1
     is_in = {name: F.getbit(subset, F.lit(index)) == 1 for index, name in enumerate(FEATURES)}
 
-    cells = binned.select(FEATURES).distinct().select(F.struct(FEATURES).alias("cell"))
-    spread = cells.repartition(featured.sparkSession.sparkContext.defaultParallelism, "cell")
-    masked = spread.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything)))).withColumns(
-        {name: F.when(is_in[name], F.col("cell")[name]).otherwise(model.grid.missing_bin(name)) for name in FEATURES}
+    points = rows.select("point").distinct().repartition(featured.sparkSession.sparkContext.defaultParallelism)
+    masked = points.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything)))).withColumns(
+        {name: F.when(is_in[name], F.col("point")[name]) for name in FEATURES}
     )
-    explained = model.score_bins(masked).groupBy("cell").agg(
+    explained = model.score(masked).groupBy("point").agg(
         F.max(F.when(subset == everything, raw)).alias("raw_score"),
         F.max(F.when(subset == 0, raw)).alias("base_value"),
         *(F.sum(raw * _shapley_factor(subset, is_in[name])).alias(f"{name}_contribution") for name in FEATURES),
     )
-    return lookup(binned, explained.select("cell.*", *explained.columns[1:]), FEATURES).drop(*FEATURES)
+    return lookup(rows, explained, "point").drop("point")
 
 
 def _shapley_factor(subset: Column, has_feature: Column) -> Column:

@@ -7,12 +7,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from starcast.jobs.training import ModelRegistry, retrain, tune
+from starcast.jobs.training import ModelRegistry, export_trees, retrain, tune
 from starcast.models import inspection
-from starcast.models.boosting import RatingModel, TrainingSet, TreeSettings
-from starcast.models.grid import with_feature_vector
+from starcast.models.boosting import RatingModel, TrainingSet, TreeSettings, with_feature_vector
 from starcast.models.linear import LinearModel
 from starcast.operators.blending import best_blend_weight
 from starcast.operators.features import FEATURES, labelled_features
@@ -64,21 +64,62 @@ class TestTrees:
         _, error = RatingModel.fit(few, profiles).evaluate(validation)
         assert error < 0.9 * rmse(labels - few.toPandas().stars.mean())
 
-    def test_cells_and_stopping_early_give_the_same_model_as_all_rows_and_all_trees(self, spark):
+    def test_merging_equal_rows_gives_the_same_model_as_the_rows_themselves(self, spark):
         draw = np.random.default_rng(3)
-        features = draw.integers(0, 4, (3000, 6)).astype(float)
-        labels = features[:, 1] + features[:, 4] * features[:, 0] / 2 + draw.normal(size=3000)
+        features = draw.integers(0, [4, 200, 2, 2, 4, 1], (6000, 6)).astype(float)
+        labels = features[:, 1] / 50 + features[:, 4] * features[:, 0] / 2 + draw.normal(size=6000)
         rows = small_table(spark, np.column_stack([features, labels]).tolist(), LABELLED_FEATURES)
-        settings = TreeSettings(n_trees=25)
-        quick = TrainingSet.of(rows).fit(settings)
-        row_by_row = with_feature_vector(quick.grid.binned(rows)).withColumn("weight", F.lit(1))
-        plain = settings.estimator(3000).fit(row_by_row)
-        assert 1 < quick.trees.getNumTrees < plain.getNumTrees == 25
-        assert_same_rows(quick.score(rows), replace(quick, trees=plain).score(rows))
+        training = TrainingSet.of(rows)
+        merged = training.fit(TreeSettings(n_trees=8))
+        learner = GBTRegressor(maxIter=8, maxDepth=25, maxBins=256, minInstancesPerNode=500, minInfoGain=0.01)
+        plain = learner.setPredictionCol("raw_score").fit(with_feature_vector(rows, merged.fills))
+        assert training.n_points < 5000 and merged.trees.trees[1].depth > 0
+        assert_same_rows(merged.score(rows), replace(merged, trees=plain).score(rows))
+
+    def test_a_signal_in_the_top_six_percent_of_fans_is_found(self, spark):
+        draw = np.random.default_rng(4)
+        features = np.floor(draw.pareto(1.2, (20_000, 6)) * 3)
+        labels = 3 + 2 * (features[:, 3] > np.quantile(features[:, 3], 0.94)) + draw.normal(0, 0.5, 20_000)
+        rows = np.column_stack([features, labels]).tolist()
+        train, held_out = (small_table(spark, part, LABELLED_FEATURES) for part in (rows[:15_000], rows[15_000:]))
+        _, error = TrainingSet.of(train).fit().evaluate(held_out)
+        assert error < 0.52 < 0.9 * rmse(labels[15_000:] - labels[:15_000].mean())
+
+    def test_the_exported_nodes_score_count_and_gain_as_they_say(self, spark, medium_dir, profiles, tmp_path):
+        ratings = usable_ratings(read_table(spark, medium_dir, "ratings")).where("seq % 3 = 0")
+        model = RatingModel.fit(ratings, profiles)
+        for _ in range(2):
+            nodes = {(node.tree_no, node.path): node for node in export_trees(spark, model, str(tmp_path)).collect()}
+        featured = labelled_features(ratings, profiles)
+        rows = featured.join(model.score(featured).select("seq", "raw_score"), "seq").toPandas().assign(score=0.0)
+        gains = dict.fromkeys(FEATURES, 0.0)
+
+        def squared_error(tree_no, path, reached):
+            node, residuals = nodes.pop((tree_no, path)), reached.label - reached.score
+            assert node.n_rows == len(reached) >= 500
+            error = ((residuals - residuals.mean()) ** 2).sum()
+            if node.feature is None:
+                assert node.value == pytest.approx(residuals.mean() * (1 if tree_no == 1 else 0.2), abs=1e-9)
+                rows.loc[reached.index, "score"] += node.value
+                return error
+            left = (reached[node.feature] <= node.threshold) | (reached[node.feature].isna() & node.missing_left)
+            after = sum(squared_error(tree_no, path + turn, reached[side]) for turn, side in zip("LR", (left, ~left)))
+            assert node.value is None and node.gain == pytest.approx(error - after)
+            gains[node.feature] += error - after
+            return error
+
+        assert nodes[2, ""].feature is not None
+        for tree_no in range(1, 151):
+            squared_error(tree_no, "", rows.copy())
+        assert not nodes
+        np.testing.assert_allclose(rows.score, rows.raw_score)
+        shares = dict(inspection.feature_importance(model, featured).select("feature", "gain_share").collect())
+        assert shares == pytest.approx({name: gain / sum(gains.values()) for name, gain in gains.items()})
 
     def test_learning_curve_ends_at_the_true_error(self, spark, medium_dir, model, training, validation, profiles):
         curve = inspection.learning_curve(model, training, validation).toPandas()
         assert curve.tree_no.tolist() == list(range(1, 151))
+        assert curve.depth.tolist() == [tree.depth for tree in model.trees.trees]
         assert (curve.train_rmse.diff().dropna() <= 1e-9).all()
         assert ((curve.depth + 1 <= curve.n_leaves) & (curve.n_leaves <= 2**curve.depth)).all()
         trained_on = labelled_features(read_table(spark, medium_dir, "ratings"), profiles)
@@ -126,6 +167,7 @@ class TestTrees:
         empty = RatingModel.fit(read_table(spark, empty_dir, "ratings"), profiles)
         predictions = empty.predict(read_table(spark, odd_dir, "requests"), profiles)
         assert {row.prediction for row in predictions.collect()} == {3.0}
+        assert inspection.node_table(spark, empty).isEmpty()
 
     def test_strict_features_refuse_a_gap_and_nothing_else(self, spark, medium_dir, profiles):
         ratings = read_table(spark, medium_dir, "ratings")
