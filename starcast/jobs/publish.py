@@ -27,7 +27,7 @@ def publish_scores(scores: DataFrame, output: str) -> DataFrame:
     return read_predictions(scores.sparkSession, output)
 
 
-def evaluate_files(spark: SparkSession, predictions: str, validation_file: str, quoted: bool = False) -> DataFrame:
+def evaluate_files(spark: SparkSession, predictions: str, validation_file: str, escaped: bool = False) -> DataFrame:
     """Each predictor's RMSE. ``predictions`` is one predictor's output, or a folder of several."""
-    labels = read_labels(spark, validation_file, quoted)
-    return all_matches_accuracy(read_predictions(spark, predictions, quoted), labels)
+    labels = read_labels(spark, validation_file, escaped)
+    return all_matches_accuracy(read_predictions(spark, predictions, escaped), labels)

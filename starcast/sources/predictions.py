@@ -1,11 +1,13 @@
 """Predictions files: folders of CSV parts that each start with ``user_id, business_id, prediction``.
 
-Like the input files they are bare CSV by default, which cannot hold an id that is empty or contains
-a comma or a line break. With ``quoted=True`` such ids are quoted in the standard way.
+Like the input files they are bare CSV, which any number of tasks can read at once, but which cannot hold
+a comma or a line break in an id. With ``escaped=True`` those, and the percent sign, are written as in a URL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ HEADER = "user_id, business_id, prediction"
 
 # Quoting and comments are switched off by giving them a character that no line contains.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_BARE = {**_KEEP_SPACES, "quote": "\r", "escape": "\r", "escapeQuotes": False, "comment": "\n"}
-_QUOTED = {**_KEEP_SPACES, "escape": '"', "multiLine": True, "lineSep": "\n"}
+_BARE = {**_KEEP_SPACES, "quote": "\r", "escape": "\r", "escapeQuotes": False, "comment": "\n", "emptyValue": ""}
+
+_ESCAPES = {"%": "%25", ",": "%2C", "\r": "%0D", "\n": "%0A"}
 
 
 def fits_bare_csv() -> Column:
@@ -28,12 +31,13 @@ def fits_bare_csv() -> Column:
     return F.col(USER).rlike(plain) & F.col(BUSINESS).rlike(plain)
 
 
-def write_predictions(predictions: DataFrame, path: str, quoted: bool = False) -> None:
+def write_predictions(predictions: DataFrame, path: str, escaped: bool = False) -> None:
     """Write ``user_id, business_id, prediction`` rows in place of earlier output.
 
     With a ``seq`` column, the parts in name order follow it. With a ``predictor`` column, each
     predictor gets a folder ``predictor=<name>``, the name being URL-encoded.
     """
+    predictions = _with_escaped_ids(predictions) if escaped else predictions
     columns = [F.col(name.strip()).alias(name) for name in HEADER.split(",")]
     if "predictor" in predictions.columns:
         rows = predictions.select(*columns, F.url_encode("predictor").alias("predictor"))
@@ -41,35 +45,43 @@ def write_predictions(predictions: DataFrame, path: str, quoted: bool = False) -
     else:
         ordered = predictions.orderBy("seq") if "seq" in predictions.columns else predictions
         writer = replacing(ordered.select(columns), path)
-    writer.options(header=True, **_dialect(quoted)).format("csv").save()
+    writer.options(header=True, **_BARE).format("csv").save()
 
 
-def read_predictions(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, escaped: bool = False) -> DataFrame:
     """``predictor, user_id, business_id, prediction``; the predictor is empty if no folder names it."""
     if not any(name.startswith("predictor=") for name in Location(spark, path).names()):
-        return _read_numbers(spark, path, "prediction", quoted).select(F.lit("").alias("predictor"), "*")
-    rows = _read_numbers(spark, path, "prediction", quoted, "predictor")
+        return _read_numbers(spark, path, "prediction", escaped).select(F.lit("").alias("predictor"), "*")
+    rows = _read_numbers(spark, path, "prediction", escaped, "predictor")
     return rows.select(F.coalesce(F.try_url_decode("predictor"), F.lit("")).alias("predictor"), *PAIR, "prediction")
 
 
-def write_labels(labelled: DataFrame, path: str, quoted: bool = False) -> None:
+def write_labels(labelled: DataFrame, path: str, escaped: bool = False) -> None:
     """Write a validation file of ``user_id,business_id,stars`` in place of earlier output."""
+    labelled = _with_escaped_ids(labelled) if escaped else labelled
     writer = replacing(labelled.select(*PAIR, "stars"), path)
-    writer.options(header=True, **_dialect(quoted)).format("csv").save()
+    writer.options(header=True, **_BARE).format("csv").save()
 
 
-def read_labels(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+def read_labels(spark: SparkSession, path: str, escaped: bool = False) -> DataFrame:
     """``user_id, business_id, stars`` for the lines of a validation file that carry a label."""
-    return _read_numbers(spark, path, "stars", quoted)
+    return _read_numbers(spark, path, "stars", escaped)
+
+
+def _with_escaped_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: _replaced(F.col(name), _ESCAPES.items()) for name in PAIR})
 
 
-def _dialect(quoted: bool) -> dict:
-    return _QUOTED if quoted else _BARE
+def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def _read_numbers(spark: SparkSession, path: str, number: str, quoted: bool, *folder_columns: str) -> DataFrame:
+def _read_numbers(spark: SparkSession, path: str, number: str, escaped: bool, *folder_columns: str) -> DataFrame:
     """The lines whose third field is a number, which drops headers however they are spelt."""
     schema = ", ".join(f"{name} string" for name in (*PAIR, number, *folder_columns))
-    fields = spark.read.schema(schema).options(**_dialect(quoted)).csv(path)
-    ids = {name: F.coalesce(name, F.lit("")) for name in PAIR}
+    fields = spark.read.schema(schema).options(**_BARE).csv(path)
+    unescapes = [(code, character) for character, code in reversed(_ESCAPES.items())] if escaped else []
+    ids = {name: _replaced(F.coalesce(name, F.lit("")), unescapes) for name in PAIR}
     return fields.withColumns({**ids, number: parse_decimal(F.col(number))}).dropna(subset=[number])

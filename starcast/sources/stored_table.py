@@ -1,10 +1,11 @@
-"""A keyed Parquet table that changes by atomic commits.
+"""A keyed Parquet table that changes by atomic commits, at a cost that follows the change.
 
-Every write goes to a new folder under ``data/``. It becomes part of the table when a numbered file
-under ``commits/`` lists it, so a job that stops half-way leaves the earlier version readable. An
-upsert writes only the changed rows; readers lay them over the base.
+Rows are divided into buckets by a hash of their key. Every write goes to a new folder under ``data/``, with
+a part for each bucket that it touches. The parts belong to the table once a numbered file under
+``commits/`` lists them, so a job that stops half-way leaves the earlier version readable. An upsert writes
+only the changed rows, and readers lay them over the older parts.
 
-There is one writer at a time. Folders that the current version no longer lists are left in place
+There is one writer at a time. Parts that the current version no longer lists are left in place
 for readers of older versions.
 """
 
@@ -14,108 +15,127 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.sources.filesystem import Location
 from starcast.sources.tables import small_table
 
-# Beyond this many folders of changes, or of appended rows, they are folded together to keep reads cheap.
-MAX_SMALL_FOLDERS = 16
+# A bucket with more parts than this has its newest ones merged, to keep reads cheap.
+MAX_PARTS = 12
 
+_BUCKET = "_bucket"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
+class _Part(NamedTuple):
+    """Some rows of one bucket. Unless it ``overlays``, none of its keys is in an older part."""
+
+    folder: str
+    size: int
+    overlays: bool
+
+
 @dataclass(frozen=True)
 class _Commit:
-    """What makes up one version of a table."""
+    """What makes up one version of a table: the parts of each bucket, oldest first."""
 
     version: int
     schema: dict
     keys: list[str]
-    base: list[str] = field(default_factory=list)
-    appended: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    bucket_by: list[str]
+    buckets: list[list[_Part]]
     notes: dict = field(default_factory=dict)
 
     @property
     def fields(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(self.buckets)))
+
 
 class StoredTable:
     """The table at ``path``. Its versions count from 0 without gaps.
 
-    A write may name the ``version`` it means to make. If that is the latest one already, the write
-    does nothing, which makes a replayed batch harmless.
+    A new table gets ``n_buckets``, by default one for each core of the cluster, and keeps them until it
+    is overwritten. A write may name the ``version`` it means to make. If that is the latest one already,
+    the write does nothing, which makes a replayed batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         self.spark = spark
         self.path = path
+        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         return self._commit_file(0).exists()
 
+    def next_version(self) -> int:
+        """Found by bisection, since a stream makes too many versions to list them for every batch."""
+        limit = 1
+        while self._commit_file(limit).exists():
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda version: not self._commit_file(version).exists())
+
     def notes(self) -> dict:
         """What the last writer who left notes recorded with their commit."""
         return self._commit().notes
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those of the version just ``before`` the given one."""
-        return self._rows(self._commit(before))
+        commit = self._commit(before)
+        return self._rows(commit, range(len(commit.buckets)))
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted``. A few of those cost a scan, but no shuffle."""
-        return self.read(before).join(wanted, wanted.columns, "left_semi")
-
-    def create_if_absent(self, schema: str | StructType, keys: Sequence[str]) -> None:
-        """Start with an empty table, unless there is one already."""
+        """The rows that agree with a row of ``wanted``, which is read twice.
+
+        If its columns decide the bucket, the other buckets are not read.
+        """
+        commit = self._commit(before)
+        buckets = range(len(commit.buckets))
+        if set(commit.bucket_by) <= set(wanted.columns) and any(commit.buckets):
+            buckets = [number for (number,) in wanted.select(commit.bucket).distinct().collect()]
+        return self._rows(commit, buckets).join(wanted, wanted.columns, "left_semi")
+
+    def create_if_absent(self, schema: str | StructType, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> None:
+        """Start with an empty table, unless there is one already. ``bucket_by`` may name some of the keys."""
         if not self.exists():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Commit(0, fields.jsonValue(), list(keys)))
+            self._publish(self._empty(fields, keys, bucket_by))
 
-    def overwrite(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def overwrite(self, rows: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. Their ``keys`` must be unique and not null."""
-        self._publish(_Commit(self._n_versions(), rows.schema.jsonValue(), list(keys), base=[self._write(rows)]))
+        self._publish(self._with_rows(self._empty(rows.schema, keys, bucket_by), rows, overlays=False))
 
     def append(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
         """Add rows whose keys are not in the table, and with them any ``notes``."""
-        if not (commit := self._begin(version)):
-            return
-        commit = replace(commit, notes=notes or commit.notes)
-        if commit.changes:
-            # An earlier delete of the same key must not hide the new row.
-            return self._publish(self._with_changes(commit, rows))
-        appended = [*commit.appended, self._write(rows)]
-        if len(appended) > MAX_SMALL_FOLDERS:
-            folded = self._write(self._scan(appended, commit.fields))
-            commit, appended = replace(commit, base=[*commit.base, folded]), []
-        self._publish(replace(commit, appended=appended))
+        if commit := self._begin(version):
+            self._publish(self._with_rows(replace(commit, notes=notes or commit.notes), rows, overlays=False))
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows``, one per key, and remove the keys in ``deletes``."""
         if commit := self._begin(version):
-            self._publish(self._with_changes(commit, rows, deletes))
+            self._publish(self._with_rows(commit, rows, overlays=True, deletes=deletes))
 
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/commits/{version:012d}.json")
+    def _empty(self, fields: StructType, keys: Sequence[str], bucket_by: Sequence[str]) -> _Commit:
+        buckets = [[] for _ in range(self._n_buckets)]
+        return _Commit(self.next_version(), fields.jsonValue(), list(keys), list(bucket_by or keys), buckets)
 
-    def _n_versions(self) -> int:
-        """Found by bisection, since a stream makes too many versions to list them for every batch."""
-        limit = 1
-        while self._commit_file(limit).exists():
-            limit *= 2
-        return bisect_left(range(limit), True, key=lambda version: not self._commit_file(version).exists())
+    def _commit_file(self, version: int) -> Location:
+        return self._location(f"commits/{version:012d}.json")
 
     def _commit(self, before: int | None = None) -> _Commit:
-        version = (self._n_versions() if before is None else before) - 1
+        version = (self.next_version() if before is None else before) - 1
         if version < 0:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        return _Commit(**self._commit_file(version).read_json())
+        commit = _Commit(**self._commit_file(version).read_json())
+        return replace(commit, buckets=[[_Part(*part) for part in parts] for parts in commit.buckets])
 
     def _begin(self, version: int | None) -> _Commit | None:
         """The next version, so far unchanged, or nothing if ``version`` is a replay."""
@@ -126,37 +146,75 @@ class StoredTable:
             raise ValueError(f"{self.path} is at version {latest.version}; it cannot take version {version}")
         return replace(latest, version=latest.version + 1)
 
-    def _with_changes(self, commit: _Commit, rows: DataFrame, deletes: DataFrame | None = None) -> _Commit:
-        changes = rows.select(*commit.fields.names, F.lit(False).alias(_DELETED))
-        if deletes is not None:
-            tombstones = deletes.select(*commit.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        folder = self._write(changes.withColumn(_VERSION, F.lit(commit.version).cast("bigint")))
-        commit = replace(commit, changes=[*commit.changes, folder])
-        if len(commit.changes) > MAX_SMALL_FOLDERS:
-            return replace(commit, base=[self._write(self._rows(commit))], appended=[], changes=[])
-        return commit
-
     def _publish(self, commit: _Commit) -> None:
         self._commit_file(commit.version).create_json(asdict(commit))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        base, names = self._scan(commit.base + commit.appended, commit.fields), commit.fields.names
-        if not commit.changes:
-            return base
-        newest = changes = self._scan(commit.changes, commit.fields.add(_DELETED, "boolean").add(_VERSION, "long"))
-        if len(commit.changes) > 1:
-            values = [name for name in (*names, _DELETED) if name not in commit.keys]
+    def _with_rows(self, commit: _Commit, rows: DataFrame, overlays: bool, deletes: DataFrame | None = None) -> _Commit:
+        records = rows.select(*commit.fields.names, F.lit(False).alias(_DELETED))
+        if deletes is not None:
+            tombstones = deletes.select(*commit.keys, F.lit(True).alias(_DELETED))
+            records = records.unionByName(tombstones, allowMissingColumns=True)
+        buckets = list(commit.buckets)
+        for number, place in self._write(commit, records.withColumn(_VERSION, F.lit(commit.version).cast("bigint"))):
+            # After an overlay, even a new key must overlay, or an earlier delete would hide it.
+            buckets[number] = [*buckets[number], _Part(*place, overlays or _any_overlay(buckets[number]))]
+        return self._compacted(replace(commit, buckets=buckets))
+
+    def _compacted(self, commit: _Commit) -> _Commit:
+        """Merge the newest parts of each crowded bucket. Deletes are forgotten when no older part remains."""
+        n_kept = {number: _n_to_keep(parts) for number, parts in enumerate(commit.buckets) if len(parts) > MAX_PARTS}
+        if not n_kept:
+            return commit
+        newest = {number: commit.buckets[number][count:] for number, count in n_kept.items()}
+        records = self._records(commit, [part for parts in newest.values() for part in parts])
+        records = records.where(~F.col(_DELETED) | commit.bucket.isin([number for number in n_kept if n_kept[number]]))
+        buckets = [parts[: n_kept.get(number)] for number, parts in enumerate(commit.buckets)]
+        for number, place in self._write(commit, records):
+            buckets[number].append(_Part(*place, n_kept[number] > 0 and _any_overlay(newest[number])))
+        return replace(commit, buckets=buckets)
+
+    def _write(self, commit: _Commit, records: DataFrame) -> list[tuple[int, tuple[str, int]]]:
+        """The number of each bucket that got records, with the folder and the size of its new part."""
+        folder, prefix = f"data/{uuid.uuid4().hex}", f"{_BUCKET}="
+        by_bucket = records.withColumn(_BUCKET, commit.bucket).hint("rebalance", _BUCKET)
+        by_bucket.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        return [
+            (int(name.removeprefix(prefix)), (f"{folder}/{name}", self._location(f"{folder}/{name}").size()))
+            for name in self._location(folder).names()
+            if name.startswith(prefix)
+        ]
+
+    def _location(self, folder: str) -> Location:
+        return Location(self.spark, f"{self.path}/{folder}")
+
+    def _records(self, commit: _Commit, parts: Sequence[_Part]) -> DataFrame:
+        """The newest record of each key in the parts, which may be a delete."""
+        schema = commit.fields.add(_DELETED, "boolean").add(_VERSION, "long")
+
+        def scan(overlays: bool) -> DataFrame:
+            paths = [f"{self.path}/{part.folder}" for part in parts if part.overlays == overlays]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+        if not _any_overlay(parts):
+            return scan(overlays=False)
+        newest = changes = scan(overlays=True)
+        if len({part.folder.rpartition("/")[0] for part in parts if part.overlays}) > 1:
+            values = [name for name in schema.names if name not in commit.keys]
             newest = changes.groupBy(commit.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
-        untouched = base.join(changes, commit.keys, "left_anti")
-        return newest.where(~F.col(_DELETED)).select(names).unionByName(untouched)
+        return newest.unionByName(scan(overlays=False).join(changes, commit.keys, "left_anti"))
+
+    def _rows(self, commit: _Commit, buckets: Sequence[int]) -> DataFrame:
+        records = self._records(commit, [part for number in buckets for part in commit.buckets[number]])
+        return records.where(~F.col(_DELETED)).select(commit.fields.names)
+
+
+def _any_overlay(parts: Sequence[_Part]) -> bool:
+    return any(part.overlays for part in parts)
+
+
+def _n_to_keep(parts: Sequence[_Part]) -> int:
+    """An older part is merged only once the newer ones are half its size, so a row is rewritten few times."""
+    count = len(parts) - 2
+    while count and parts[count - 1].size <= 2 * sum(part.size for part in parts[count:]):
+        count -= 1
+    return count

@@ -32,7 +32,7 @@ def track_live_accuracy(served: DataFrame, events: DataFrame, folder: str, withi
     given = usable_events(events).dropna(subset="rated_at").selectExpr(*PAIR, "rated_at AS time", "event_id", "stars")
     arrivals = scores.unionByName(given, allowMissingColumns=True)
     log, table = StoredTable(spark, f"{folder}/log"), StoredTable(spark, f"{folder}/table")
-    log.create_if_absent(arrivals.schema, arrivals.columns)
+    log.create_if_absent(arrivals.schema, arrivals.columns, bucket_by=PAIR)
     table.create_if_absent(_DAILY_SUMS, keys)
 
     def apply(batch: DataFrame, version: int) -> None:

@@ -1,6 +1,7 @@
 """Text files, stored tables and scratch space. The broken lines here are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -37,6 +38,17 @@ class TestLines:
         with configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
             assert by_key(read_lines(spark, str(tmp_path)), 1) == dict(enumerate(texts, start=1))
 
+    def test_the_header_is_the_first_line_of_the_first_file_that_has_one(self, spark, tmp_path, configured):
+        folder = tmp_path / "odd näme"
+        folder.mkdir()
+        (folder / "part-2").touch()
+        (folder / "part-9").write_text("who,what,stars\r\n" + "u,b,4\n" * 500)
+        (folder / "part-10").write_text("a,b,1\nwho,what,stars\n")
+        with configured({"spark.sql.files.maxPartitionBytes": "300"}):
+            parsed = read_lines(spark, str(folder), parse_ratings)
+        assert by_key(parsed.where("status != 'ok'").select("seq", "status"), 1) == {1: "header", 503: "header"}
+        assert parsed.count() == 503 and parsed.where("line IS NOT NULL").isEmpty()
+
     def test_written_lines_come_back_unchanged(self, spark, tmp_path):
         texts = ["first", "", " ", "inner\rreturn", "last return\r", "\x00", ""]
         write_lines(lines_of(spark, texts).repartition(3), str(tmp_path))
@@ -81,11 +93,14 @@ class TestPredictionsFiles:
         assert len(parts) > 1 and {part[0] for part in parts} == {HEADER}
         assert [line for part in parts for line in part[1:]] == [f"{u},{b},{score!r}" for u, b, score in rows]
 
-    def test_quoting_carries_any_id(self, spark, tmp_path):
-        rows = [(user, business, 0.1 + 0.2) for user in IDS for business in IDS]
-        write_predictions(in_order(spark, rows, PREDICTIONS), str(tmp_path), quoted=True)
-        read = read_predictions(spark, str(tmp_path), quoted=True).drop("predictor")
-        assert sorted(map(tuple, read.collect())) == sorted(rows)
+    def test_one_file_with_any_ids_is_read_by_several_tasks(self, spark, tmp_path, configured):
+        ids = [*IDS, "%", "%0A", "%250A", "100%,"]
+        rows = [(user, business, 0.1 + 0.2) for user in ids for business in ids]
+        write_predictions(in_order(spark, rows, PREDICTIONS), str(tmp_path), escaped=True)
+        with configured({"spark.sql.files.maxPartitionBytes": "500"}):
+            read = read_predictions(spark, str(tmp_path), escaped=True).drop("predictor")
+            assert len(read.inputFiles()) == 1 and read.rdd.getNumPartitions() > 10
+            assert sorted(map(tuple, read.collect())) == sorted(rows)
 
     def test_earlier_output_is_replaced_but_other_files_are_not(self, spark, tmp_path):
         for user in ("first", "second"):
@@ -100,7 +115,7 @@ class TestPredictionsFiles:
 class TestStoredTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = StoredTable(spark, str(tmp_path))
+        table = StoredTable(spark, str(tmp_path), n_buckets=1)
         table.overwrite(self.rows(spark, a=1, b=2), ["key"])
         return table
 
@@ -125,14 +140,34 @@ class TestStoredTable:
         with pytest.raises(ValueError, match="cannot take version 2"):
             table.append(self.rows(spark, c=3), version=2)
 
-    def test_many_appends_are_folded_without_rewriting_the_base(self, spark, table, monkeypatch):
-        monkeypatch.setattr(stored_table, "MAX_SMALL_FOLDERS", 2)
+    def test_small_changes_read_and_rewrite_only_the_newest_parts_of_their_bucket(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
+        table = StoredTable(spark, str(tmp_path), n_buckets=8)
+        table.overwrite(spark.range(40_000).selectExpr("string(id) AS key", "int(id) AS value"), ["key"])
         base_files = set(table.read().inputFiles())
-        for key in "cde":
-            table.append(self.rows(spark, **{key: 0}))
+        for value in range(5):
+            table.upsert(self.rows(spark, **{"7": value}))
+        found = table.matching(self.rows(spark, **{"7": 0}).select("key"))
         files = set(table.read().inputFiles())
-        assert by_key(table.read(), 1).keys() == set("abcde")
-        assert base_files < files and len({Path(file).parent for file in files}) == 2
+        assert found.collect() == [("7", 4)] and table.read().count() == 40_000
+        assert base_files < files and len(files - base_files) <= 2
+        assert len({Path(file).parent.name for file in [*found.inputFiles(), *(files - base_files)]}) == 1
+
+    def test_random_writes_end_like_those_to_a_dict(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+        table, draw = StoredTable(spark, str(tmp_path), n_buckets=3), random.Random(0)
+        expected = {f"k{number}": number for number in range(9000)}
+        table.overwrite(self.rows(spark, **expected), ["key"])
+        for step in range(9):
+            keys = [f"k{number}" for number in draw.sample(range(-4, 4), 4)]
+            written = {key: step for key in keys if (key not in expected if step % 3 == 0 else key in keys[:2])}
+            if step % 3 == 0:
+                table.append(self.rows(spark, **written))
+            else:
+                table.upsert(self.rows(spark, **written), deletes=self.rows(spark, **dict.fromkeys(keys[2:])))
+                expected = {key: value for key, value in expected.items() if key not in keys}
+            expected |= written
+            assert by_key(table.read(), 1) == expected
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, spark, table):
         doomed = spark.range(0, 8, 1, 8).selectExpr("string(id) AS key", "if(id < 7, 0, raise_error('lost')) AS value")
@@ -140,12 +175,13 @@ class TestStoredTable:
             table.upsert(doomed)
         assert by_key(table.read(), 1) == {"a": 1, "b": 2}
 
-    def test_many_changes_are_folded_into_one_folder(self, spark, table, monkeypatch):
-        monkeypatch.setattr(stored_table, "MAX_SMALL_FOLDERS", 2)
+    def test_changes_as_large_as_their_bucket_are_folded_into_it(self, spark, table, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
         for value in range(3):
             table.upsert(self.rows(spark, a=value), deletes=self.rows(spark, b=0))
         assert by_key(table.read(), 1) == {"a": 2}
-        assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+        (file,) = table.read().inputFiles()
+        assert spark.read.parquet(file).count() == 1
 
 
 class TestScratch:
