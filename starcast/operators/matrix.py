@@ -7,6 +7,7 @@ of string ids halves the run time.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from starcast.operators.ratings import MEAN_KINDS, counted_ratings, distinct_pai
 from starcast.operators.skew import numbered
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.session import side_by_side
-from starcast.sources.scratch import materialize
+from starcast.sources.filesystem import Location, write_table
+from starcast.sources.scratch import materialize, scratch_scope
+
+_TABLES = ("users", "businesses", "cells")
 
 
 @dataclass(frozen=True)
@@ -80,16 +84,20 @@ class RatingMatrix:
 
         ``ratings`` are the rows they were chosen from, if any were overwritten.
         """
-        spark, counted = counted.sparkSession, counted.select(*PAIR, "stars")
+        counted = counted.select(*PAIR, "stars")
         ratings = counted.limit(0) if ratings is None else ratings
+        return cls.from_stats(counted, *(rating_stats(ratings, key, counted, in_order=True) for key in PAIR), limits)
 
-        def coded(key: str, code: str, *columns: str) -> tuple[DataFrame, int]:
-            return numbered(rating_stats(ratings, key, counted, in_order=True).selectExpr(key, *columns), code)
-
+    @classmethod
+    def from_stats(
+        cls, counted: DataFrame, user_stats: DataFrame, business_stats: DataFrame, limits: Limits = Limits()
+    ) -> RatingMatrix:
+        """From ``user_id, business_id, stars`` rows and the ``rating_stats`` of both sides, each sorted by id."""
+        spark = counted.sparkSession
+        user_facts = user_stats.selectExpr(USER, "n_ratings AS history", "distinct_mean AS user_mean")
+        business_facts = business_stats.selectExpr(BUSINESS, "n_ratings AS raters", "distinct_mean", "rater_mean")
         (users, n_users), (businesses, n_businesses) = side_by_side(
-            spark,
-            lambda: coded(USER, "user", "n_ratings AS history", "distinct_mean AS user_mean"),
-            lambda: coded(BUSINESS, "item", "n_ratings AS raters", "distinct_mean", "rater_mean"),
+            spark, lambda: numbered(user_facts, "user"), lambda: numbered(business_facts, "item")
         )
         joined = counted.join(businesses, BUSINESS, "left").join(users, USER, "left")
         is_long = f"history > {limits.long_history}"
@@ -104,6 +112,17 @@ class RatingMatrix:
         cells = cells.withColumns({f"{k}_deviation": deviation(stars, F.col(f"{k}_mean")) for k in MEAN_KINDS})
         return cls(users, businesses, cells, n_users, n_businesses, **facts.asDict(), limits=limits)
 
+    @classmethod
+    def kept_at(cls, path: str, ratings: DataFrame, limits: Limits = Limits()) -> RatingMatrix:
+        """The matrix of the ratings as stored at ``path``. Only the first call builds and writes it."""
+        spark, card = ratings.sparkSession, Location(ratings.sparkSession, f"{path}/matrix.json")
+        if not card.exists():
+            with scratch_scope(spark):
+                built = vars(cls.build(ratings, limits))
+                side_by_side(spark, *(partial(write_table, built[name], f"{path}/{name}") for name in _TABLES))
+            card.create_json({name: value for name, value in built.items() if name not in (*_TABLES, "limits")})
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in _TABLES), **card.read_json(), limits=limits)
+
     def short_and_long(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Rows divided by whether their ``history`` is long."""
         is_long = F.col("history") > self.limits.long_history
@@ -122,21 +141,24 @@ class RatingMatrix:
         is_large = self.n_cells > self.limits.broadcast_cells
         return is_large and requests.count() * self.limits.cells_per_request <= self.n_cells
 
-    def narrowed_to(self, requests: DataFrame) -> RatingMatrix:
-        """The matrix with just enough cells to predict a few ``user, item, raters`` requests exactly.
+    def of_users(self, few: DataFrame) -> RatingMatrix:
+        """The matrix with only the cells of the ``user`` codes in a small table."""
+        return self._with_cells(self.cells.join(few, "user", "left_semi"))
+
+    def narrowed_to(self, probes: DataFrame) -> RatingMatrix:
+        """The matrix with just enough cells to compare a few less rated ``item`` with their ``neighbor`` exactly.
 
-        A request compares businesses that its user rated or asks for. All their common raters are found
-        without the most rated of them, so a hot business does not pull in everyone. Each step writes a
-        small table, which Spark can then broadcast: the cells are scanned but not shuffled.
+        Common raters are sought among those of the item, so a hot neighbour does not pull in everyone. Each
+        step writes a small table, which Spark can then broadcast: the cells are scanned but not shuffled.
         """
-        columns = ["user", "item", "raters"]
-        rated = self.cells.join(requests, "user", "left_semi")
-        involved = materialize(rated.select(columns).union(requests.select(columns)), "involved")
-        most_rated = involved.groupBy("user").agg(F.max_by("item", "raters").alias("item"))
-        rarer = materialize(involved.join(most_rated, ["user", "item"], "left_anti").select("item"), "rarer")
-        raters = self.cells.join(rarer, "item", "left_semi").select("user")
-        users = materialize(raters.union(requests.select("user")).distinct(), "witnesses")
-        cells = materialize(self.cells.join(users, "user", "left_semi").join(involved, "item", "left_semi"), "cells")
+        ends = probes.selectExpr("stack(2, item, true, neighbor, false) AS (item, is_rarer)")
+        involved = materialize(ends.distinct(), "involved")
+        raters = self.cells.join(involved.where("is_rarer"), "item", "left_semi").select("user")
+        users = materialize(raters.distinct(), "witnesses")
+        return self._with_cells(self.cells.join(users, "user", "left_semi").join(involved, "item", "left_semi"))
+
+    def _with_cells(self, cells: DataFrame) -> RatingMatrix:
+        cells = materialize(cells, "cells")
         return replace(self, cells=cells, n_cells=cells.count())
 
     def with_ids(self, rows: DataFrame) -> DataFrame:

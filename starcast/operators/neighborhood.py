@@ -8,6 +8,7 @@ prediction is the weighted mean of the stars the user gave them.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,33 @@ _HEAD_FACTOR = 8
 
 _REQUEST = ["item", "user"]
 
-# A function like ``similarity.co_ratings``, which finds the evidence that weights rest on.
-Evidence = Callable[[RatingMatrix, DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class NeededPairs:
+    """The pairs of businesses that some requests need weighed.
+
+    Attributes:
+        candidates: their ``candidate_neighbors``, of which each request keeps ``k`` for each kind of ``means``.
+        targets: the distinct ``item`` codes that they ask for.
+        are_few: the matrix dwarfs the requests.
+    """
+
+    matrix: RatingMatrix
+    candidates: DataFrame
+    targets: DataFrame
+    k: int
+    means: Sequence[str]
+    are_few: bool
+
+    def moments(self, probes: DataFrame | None = None) -> DataFrame:
+        """``pair_moments`` that are exact for all needed pairs, or for the ``probes`` among them."""
+        probes = as_probes(self.candidates) if probes is None else probes
+        matrix = self.matrix.narrowed_to(probes) if self.are_few else self.matrix
+        return pair_moments(co_ratings(matrix, probes, self.targets))
+
+
+# A function like ``NeededPairs.moments``, which finds the evidence that weights rest on.
+Evidence = Callable[[NeededPairs], DataFrame]
 
 
 def coded_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
@@ -92,7 +118,7 @@ def _best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Seq
 
 
 def rank_neighbors(
-    matrix: RatingMatrix, asked: DataFrame, k: int, means: Sequence[str], evidence: Evidence = co_ratings
+    matrix: RatingMatrix, asked: DataFrame, k: int, means: Sequence[str], evidence: Evidence = NeededPairs.moments
 ) -> DataFrame:
     """``item, user, mean_kind, neighbor, neighbor_stars, weight, rank`` for the coded requests.
 
@@ -100,26 +126,26 @@ def rank_neighbors(
     exceeds 1 and ties go to the lowest ids, so a request that finds ``k`` weights of 1 among its
     user's lowest ids is settled. Only the other requests go through the whole history.
     """
-    if matrix.dwarfs(asked):
-        matrix = matrix.narrowed_to(asked.where(_is_warm()))
+    are_few = matrix.dwarfs(asked)
+    histories = matrix.of_users(asked.where(_is_warm())) if are_few else matrix
 
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
-        candidates = candidate_neighbors(matrix, requests, cells)
-        moments = pair_moments(evidence(matrix, as_probes(candidates), targets_of(requests)))
+        candidates = candidate_neighbors(histories, requests, cells)
+        moments = evidence(NeededPairs(matrix, candidates, targets_of(requests), k, means, are_few))
         return _best_neighbors(matrix, _weigh(matrix, candidates, moments, means), k, means)
 
     if not matrix.long_histories_dominate:
-        return best_among(asked, matrix.cells)
+        return best_among(asked, histories.cells)
 
     head_size = min(_HEAD_FACTOR * k, EARLY_CUT_LIMIT)
-    (_, long_requests), (_, long_cells) = matrix.short_and_long(asked), matrix.short_and_long(matrix.cells)
+    (_, long_requests), (_, long_cells) = matrix.short_and_long(asked), matrix.short_and_long(histories.cells)
     heads = top_k(long_cells, ["user"], ["item"], head_size).drop("rank")
     shortened = [rows.withColumn("history", F.lit(head_size)) for rows in (long_requests, heads)]
     first_try = materialize(best_among(*shortened), "neighbors")
     full_marks = first_try.where((F.col("rank") == k) & (F.col("weight") == MAX_WEIGHT))
     settled = full_marks.groupBy(_REQUEST).count().where(F.col("count") == len(means))
     open_requests = materialize(asked.join(settled, _REQUEST, "left_anti"), "requests")
-    return first_try.join(settled, _REQUEST, "left_semi").unionByName(best_among(open_requests, matrix.cells))
+    return first_try.join(settled, _REQUEST, "left_semi").unionByName(best_among(open_requests, histories.cells))
 
 
 def _prediction_columns(cf_score: Column) -> list[Column]:
@@ -139,7 +165,7 @@ def predict_item_cf(
     requests: DataFrame,
     k: int = NEIGHBORS,
     mean: str = "distinct",
-    evidence: Evidence = co_ratings,
+    evidence: Evidence = NeededPairs.moments,
 ) -> DataFrame:
     """``user_id, business_id, prediction, source`` for each distinct requested pair.
 

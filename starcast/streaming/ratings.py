@@ -7,17 +7,16 @@ Neither the order of arrival nor the batch boundaries change where a table ends
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import array_mean
 from starcast.functions.times import MICROS_PER_HOUR, micros_between, utc_date
-from starcast.jobs.merge import challenge_stored, store_ratings
+from starcast.jobs.rating_store import RatingStore
 from starcast.operators.events import unique_events, unusable_events, usable_events, winning_events
-from starcast.operators.ratings import by_side, rating_stats, usable_ratings
-from starcast.operators.skew import union_all
+from starcast.operators.ratings import by_side, usable_ratings
+from starcast.operators.skew import lookup, union_all
 from starcast.schemas import BUSINESS, PAIR
 from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 from starcast.sources.stored_table import StoredTable
-from starcast.streaming.runner import StreamJob, batch_writer
+from starcast.streaming.runner import StreamJob, batch_writer, mark_new
 
 
 def ingest_ratings(events: DataFrame, folder: str) -> StreamJob:
@@ -65,69 +64,46 @@ def track_latest_ratings(events: DataFrame, folder: str) -> StreamJob:
 def track_business_means(events: DataFrame, ratings: DataFrame, folder: str) -> StreamJob:
     """Keep both means of every business current, starting from the stored ``ratings``.
 
-    A second table holds each pair's current rating, so that a replaced one can be taken back out of
-    the sum. A batch thus shuffles only its own rows, even when it touches the most rated business.
+    A batch shuffles only its own rows, even when it touches the most rated business.
     """
-    spark = events.sparkSession
-    current, totals = StoredTable(spark, f"{folder}/ratings"), StoredTable(spark, f"{folder}/table")
-    if not totals.exists():
-        if not current.exists():
-            store_ratings(current, ratings)
-        stats = rating_stats(ratings, BUSINESS, current.read()).withColumn("n_events", F.lit(0).cast("bigint"))
-        totals.overwrite(stats.select(BUSINESS, "n_ratings", "star_sum", "star_values", "n_events"), [BUSINESS])
-
-    def apply(batch: DataFrame, version: int) -> None:
-        replacing = materialize(challenge_stored(current, batch, version).where("replaces"), "replacing")
-        corrections = replacing.groupBy(BUSINESS).agg(
-            F.count_if(F.col("stored_stars").isNull()).alias("n_ratings"),
-            F.sum(F.col("stars") - F.zeroifnull("stored_stars")).alias("star_sum"),
-        )
-        arrivals = batch.groupBy(BUSINESS).agg(
-            F.collect_set(F.col("stars") + 0.0).alias("star_values"), F.count("*").alias("n_events")
-        )
-        so_far = totals.matching(batch.select(BUSINESS).distinct(), version)
-        parts = union_all([so_far, corrections, arrivals])
-        updated = parts.groupBy(BUSINESS).agg(
-            *(F.sum(name).alias(name) for name in ("n_ratings", "star_sum", "n_events")),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("star_values")))).alias("star_values"),
-        )
-        side_by_side(
-            spark,
-            lambda: current.upsert(replacing, version=version),
-            lambda: totals.upsert(updated, version=version),
-        )
+    store = RatingStore(events.sparkSession, folder, sides=[BUSINESS])
+    store.start(ratings)
 
     def read() -> DataFrame:
-        return totals.read().select(
-            BUSINESS,
-            F.col("n_ratings").alias("n_raters"),
-            (F.col("star_sum") / F.col("n_ratings")).alias("rater_mean"),
-            array_mean(F.col("star_values")).alias("distinct_mean"),
-            "n_events",
-        )
+        columns = BUSINESS, "n_ratings AS n_raters", "rater_mean", "distinct_mean", "n_events"
+        return store.stats(BUSINESS).selectExpr(*columns)
 
-    return StreamJob(spark, [batch_writer(unique_events(events), folder, apply)], read)
+    return StreamJob(store.spark, [batch_writer(unique_events(events), folder, store.add)], read)
 
 
 def track_cold_start_exits(events: DataFrame, ratings: DataFrame, folder: str) -> StreamJob:
-    """Keep the users and businesses that ``ratings`` lacks, with their first event and ``n_rated``."""
-    spark, keys = events.sparkSession, ["side", "id"]
-    known = materialize(by_side(usable_ratings(ratings)).distinct(), "known")
-    # Copies of an event cannot change a minimum, so only the pairs need to be remembered.
-    sightings = usable_events(events).select(*PAIR, F.struct("event_time", "event_id").alias("event"))
-    new_pairs = sightings.select(PAIR).dropDuplicates().withColumn("new_pair", F.lit(1))
-    sides = by_side(sightings.unionByName(new_pairs, allowMissingColumns=True), "event", "new_pair")
-    firsts = sides.groupBy(keys).agg(
-        F.min("event")["event_id"].alias("first_event_id"),
-        F.min("event")["event_time"].alias("first_time"),
-        F.count("new_pair").alias("n_rated"),
-    )
-    table = StoredTable(spark, f"{folder}/table")
-    table.create_if_absent(firsts.schema, keys)
+    """Keep the users and businesses that ``ratings`` lacks, with their first event and ``n_rated``.
+
+    The ids in the table ``known`` are dropped from each batch first, so nothing is remembered of them. For
+    the others, ``partners`` holds whom they have met, and the stream itself needs no state.
+    """
+    spark, keys, meeting = events.sparkSession, ["side", "id"], ["side", "id", *PAIR]
+    known, partners, table = (StoredTable(spark, f"{folder}/{name}") for name in ("known", "partners", "table"))
+    if not known.exists():
+        known.overwrite(by_side(usable_ratings(ratings)).distinct(), keys)
+    partners.create_if_absent("side string, id string, user_id string, business_id string", meeting)
+    table.create_if_absent("side string, id string, first_event_id bigint, first_time timestamp, n_rated bigint", keys)
 
     def apply(batch: DataFrame, version: int) -> None:
-        # Narrowed to the batch first, the known ids are scanned but not shuffled.
-        warm = known.join(batch.select(keys), keys, "left_semi")
-        table.upsert(batch.join(warm, keys, "left_anti"), version=version)
+        sightings = by_side(batch, *batch.columns)
+        warm = known.matching(sightings.select(keys).distinct())
+        cold = materialize(lookup(sightings, warm, keys, "left_anti"), "cold")
+        met = cold.select(meeting).distinct()
+        new = mark_new(partners.matching(met, version), met).where("is_new")
+        # Copies of an event cannot change a minimum, so events need not be remembered.
+        first = F.min(F.struct("first_time", "first_event_id"))
+        parts = [table.matching(cold.select(keys).distinct(), version), cold, new.withColumn("n_rated", F.lit(1))]
+        updated = union_all(parts).groupBy(keys).agg(first.alias("first"), F.sum("n_rated").alias("n_rated"))
+        side_by_side(
+            spark,
+            lambda: partners.append(new, version),
+            lambda: table.upsert(updated.select("*", "first.*"), version=version),
+        )
 
-    return StreamJob(spark, [batch_writer(firsts, folder, apply, "update")], table.read)
+    usable = usable_events(events).selectExpr(*PAIR, "event_time AS first_time", "event_id AS first_event_id")
+    return StreamJob(spark, [batch_writer(usable, folder, apply)], table.read)

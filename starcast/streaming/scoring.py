@@ -13,20 +13,43 @@ from starcast.models.hybrid import Blender, cf_scores
 from starcast.operators.coldstart import attach_scores
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighborhood import predict_item_cf
+from starcast.operators.neighborhood import NeededPairs, predict_item_cf
 from starcast.operators.ratings import project_pairs
+from starcast.operators.similarity import as_probes
 from starcast.session import side_by_side
+from starcast.sources.scratch import materialize
 from starcast.sources.stored_table import StoredTable
 from starcast.streaming.runner import StreamJob, batch_writer
 
 _REQUEST = "seq bigint, user_id string, business_id string"
 
 
+class StoredMoments:
+    """Evidence that is worked out once for each pair of businesses, and read from ``table`` ever after.
+
+    A pair without common raters is remembered too, with nulls. The table belongs to one set of ratings.
+    """
+
+    def __init__(self, table: StoredTable):
+        self.table = table
+
+    def __call__(self, needed: NeededPairs) -> DataFrame:
+        new = wanted = materialize(needed.matrix.with_pair(as_probes(needed.candidates)), "needed")
+        if self.table.exists():
+            new = materialize(wanted.join(self.table.matching(wanted.select("pair")), "pair", "left_anti"), "new")
+        if not self.table.exists() or not new.isEmpty():
+            moments = new.select("pair").join(needed.moments(new.drop("pair")), "pair", "left")
+            self.table.create_if_absent(moments.schema, ["pair"])
+            self.table.append(moments)
+        return self.table.matching(wanted.select("pair")).where("n_common > 0")
+
+
 def score_item_cf(requests: DataFrame, matrix: RatingMatrix, folder: str) -> StreamJob:
     """Append each request's neighbourhood ``prediction`` and ``source`` to ``table``."""
+    evidence = StoredMoments(StoredTable(requests.sparkSession, f"{folder}/moments"))
 
     def score(batch: DataFrame) -> DataFrame:
-        return attach_scores(batch, predict_item_cf(matrix, batch))
+        return attach_scores(batch, predict_item_cf(matrix, batch, evidence=evidence))
 
     return _scoring_job(requests, folder, score, f"{_REQUEST}, prediction double, source string")
 
@@ -36,9 +59,10 @@ def score_hybrid(
 ) -> StreamJob:
     """Append each request's blended ``prediction`` and its two parts to ``table``, using a saved model."""
     blender = Blender(RatingModel.load(requests.sparkSession, model_path), profiles)
+    evidence = StoredMoments(StoredTable(requests.sparkSession, f"{folder}/moments"))
 
     def score(batch: DataFrame) -> DataFrame:
-        return blender.answer(project_pairs(batch), cf_scores(matrix, batch)).drop("source")
+        return blender.answer(project_pairs(batch), cf_scores(matrix, batch, evidence)).drop("source")
 
     schema = f"{_REQUEST}, cf_score double, model_score double, prediction double"
     return _scoring_job(requests, folder, score, schema)

@@ -5,8 +5,9 @@ import sys
 import pytest
 
 from starcast.jobs import merge, refresh
+from starcast.jobs.rating_store import RatingStore
 from starcast.jobs.resume import score_in_batches
-from starcast.operators.events import append_events
+from starcast.operators.events import append_events, unique_events
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import predict_item_cf
 from starcast.operators.similarity import similar_businesses
@@ -34,6 +35,24 @@ def grown(spark, medium_dir, few_events):
     return RatingMatrix.build(append_events(read_table(spark, medium_dir, "ratings"), few_events))
 
 
+@pytest.fixture(scope="module")
+def stored(spark, medium_dir, few_events, tmp_path_factory):
+    """The same ratings as ``grown``, in a store that got the events twice."""
+    store = RatingStore(spark, str(tmp_path_factory.mktemp("ratings")))
+    store.start(read_table(spark, medium_dir, "ratings"))
+    for _ in range(2):
+        store.add(unique_events(few_events))
+    return store
+
+
+def test_a_quiet_business_needs_only_a_small_part_of_the_stored_ratings(stored, grown):
+    quiet = grown.businesses.where("raters = 5").orderBy("item").limit(1)
+    part = stored.matrix_of(stored.raters_of(quiet))
+    assert part.n_users == 5 and part.n_cells < grown.n_cells / 20
+    whole = grown.businesses.join(part.businesses, "business_id", "left_semi")
+    assert_same_rows(part.businesses.drop("item"), whole.drop("item"))
+
+
 def test_events_merge_to_the_same_table_in_any_batches(spark, odd_dir, tmp_path):
     ratings, events = read_tables(spark, odd_dir, "ratings", "rating_events")
     table, quarantine = StoredTable(spark, str(tmp_path / "table")), str(tmp_path / "quarantine")
@@ -57,27 +76,27 @@ def test_a_repeated_profile_delivery_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_a_stopped_refresh_keeps_the_old_index_and_a_rerun_equals_a_rebuild(
-    spark, matrix, grown, few_events, tmp_path, monkeypatch
+    spark, matrix, grown, stored, few_events, tmp_path, monkeypatch
 ):
     store = refresh.SimilarityStore(spark, str(tmp_path))
     store.rebuild(matrix)
     with monkeypatch.context() as stopped, pytest.raises(SystemExit):
         stopped.setattr(store.index, "upsert", lambda *_, **__: sys.exit())
-        store.refresh(grown, few_events)
+        store.refresh(stored, few_events)
     assert_same_rows(store.index.read(), similar_businesses(matrix))
 
-    assert {row.change for row in store.refresh(grown, few_events).collect()} == {"inserted", "deleted", "updated"}
-    assert store.refresh(grown, few_events).isEmpty()
+    assert {row.change for row in store.refresh(stored, few_events).collect()} == {"inserted", "deleted", "updated"}
+    assert store.refresh(stored, few_events).isEmpty()
     assert_same_rows(store.index.read(), similar_businesses(grown))
 
 
-def test_refreshed_predictions_equal_a_full_rerun(spark, medium_dir, matrix, grown, few_events, tmp_path):
+def test_refreshed_predictions_equal_a_full_rerun(spark, medium_dir, matrix, grown, stored, few_events, tmp_path):
     table, requests = StoredTable(spark, str(tmp_path)), read_table(spark, medium_dir, "requests")
     refresh.store_predictions(table, matrix, requests)
-    changed = refresh.update_predictions(table, grown, few_events)
+    changed = refresh.update_predictions(table, stored, few_events)
     indirectly = changed.join(few_events, "user_id", "left_anti").join(few_events, "business_id", "left_anti")
     assert not indirectly.isEmpty()
-    assert refresh.update_predictions(table, grown, few_events).isEmpty()
+    assert refresh.update_predictions(table, stored, few_events).isEmpty()
     assert_same_rows(table.read(), predict_item_cf(grown, requests))
 
 
