@@ -12,7 +12,7 @@ from starcast.functions.numbers import nine_decimals
 from starcast.functions.weights import has_zero_norm
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import candidate_neighbors, coded_requests, targets_of
-from starcast.operators.ratings import MEAN_KINDS
+from starcast.operators.ratings import BLOCK_SIZE, MEAN_KINDS
 from starcast.operators.similarity import (
     INDEX_KEYS,
     as_probes,
@@ -23,8 +23,9 @@ from starcast.operators.similarity import (
     pair_moments,
     weight_by_means,
 )
-from starcast.operators.skew import lookup
+from starcast.operators.skew import in_blocks, lookup
 from starcast.schemas import BUSINESS, USER
+from starcast.sources.scratch import materialize
 
 
 def _comparisons(matrix: RatingMatrix, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +74,7 @@ def requested_co_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame
 def common_raters(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """The sorted list of common raters, possibly empty, for the same businesses.
 
-    A list is as long as the overlap. ``requested_co_ratings`` gives the same users as flat rows.
+    A list is as long as the overlap, and one task gathers it. ``common_rater_blocks`` has neither limit.
     """
     compared, co_rated = _comparisons(matrix, requests)
     named = matrix.with_ids(co_rated.select("user", "pair"))
@@ -82,3 +83,9 @@ def common_raters(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(USER)).alias("user_ids"), F.count(USER).alias("n_common")
     )
     return matrix.with_ids(lists).select(*INDEX_KEYS, "user_ids", "n_common")
+
+
+def common_rater_blocks(matrix: RatingMatrix, requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The lists of ``common_raters`` in blocks, which spread a hot pair over many tasks. An empty list has none."""
+    shared = materialize(requested_co_ratings(matrix, requests).select(*INDEX_KEYS, USER), "co-ratings")
+    return in_blocks(shared, INDEX_KEYS, {USER: "user_ids"}, "n_common", block_size)

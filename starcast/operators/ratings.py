@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import array_mean, nine_decimals
 from starcast.functions.validity import has_ids, is_rating
 from starcast.functions.weights import deviation
-from starcast.operators.skew import lookup, running_totals
+from starcast.operators.skew import in_blocks, lookup
 from starcast.schemas import BUSINESS, PAIR, SIDES, USER
+from starcast.sources.scratch import materialize
 
 MEAN_KINDS = ("distinct", "rater")
 
+# The most entries in one record of a list that is exported in blocks.
+BLOCK_SIZE = 1000
+
 
 def project_ratings(rows: DataFrame, user: str, business: str, stars: str, order: str) -> DataFrame:
     """View any table as ratings, given its columns for the two ids, the stars and the row order."""
@@ -114,7 +118,7 @@ def center_ratings(ratings: DataFrame) -> DataFrame:
 def user_histories(ratings: DataFrame) -> DataFrame:
     """One record per user: the businesses rated, the distinct stars given and their mean.
 
-    This is an export format. A record is as long as its history, so the predictors do not use it.
+    This is an export format. A record is as long as its history; ``user_history_blocks`` bounds it.
     """
     # Adding zero turns -0.0 into 0.0, which a set would tell apart.
     sets = (
@@ -134,18 +138,12 @@ def user_histories(ratings: DataFrame) -> DataFrame:
     )
 
 
-def business_rating_vectors(ratings: DataFrame, block_size: int = 1000) -> DataFrame:
+def user_history_blocks(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The ``business_ids`` of ``user_histories``, cut into blocks so that no record is huge."""
+    rated = materialize(distinct_pairs(usable_ratings(ratings)), "rated")
+    return in_blocks(rated, [USER], {BUSINESS: "business_ids"}, "n_businesses", block_size)
+
+
+def business_rating_vectors(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each business's raters in id order with their stars, cut into blocks so that no record is huge."""
-    counted = counted_ratings(ratings)
-    placed = running_totals(counted, [BUSINESS], [USER], {"position": F.lit(1)})
-    blocks = placed.groupBy(BUSINESS, F.floor(F.col("position") / block_size).alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct(USER, "stars"))).alias("entries")
-    )
-    sizes = counted.groupBy(BUSINESS).agg(F.count("*").alias("n_raters"))
-    return lookup(blocks, sizes, BUSINESS).select(
-        BUSINESS,
-        "block_no",
-        F.col("entries")[USER].alias("user_ids"),
-        F.col("entries")["stars"].alias("stars"),
-        "n_raters",
-    )
+    return in_blocks(counted_ratings(ratings), [BUSINESS], {USER: "user_ids", "stars": "stars"}, "n_raters", block_size)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scores import BLEND_ALPHA, NEUTRAL_STARS, blend, clamp_rating
 from starcast.functions.validity import has_ids, is_finite
-from starcast.operators.skew import last_per_key
+from starcast.operators.ratings import BLOCK_SIZE
+from starcast.operators.skew import in_blocks, last_per_key
 from starcast.schemas import BUSINESS, PAIR, USER
+from starcast.sources.scratch import materialize
 
 
 def usable_scores(served: DataFrame) -> DataFrame:
@@ -61,3 +63,9 @@ def user_prediction_maps(scores: DataFrame) -> DataFrame:
         F.col("entries")["score"].alias("scores"),
         F.size("entries").cast("bigint").alias("n_scores"),
     )
+
+
+def user_prediction_blocks(scores: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The lists of ``user_prediction_maps``, cut into blocks so that no record is huge."""
+    lists = {BUSINESS: "business_ids", "score": "scores"}
+    return in_blocks(materialize(scores, "scores"), ["predictor", USER], lists, "n_scores", block_size)

@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import nine_decimals, rmse
 from starcast.schemas import USER
 
-# A Poisson(1) count above this has a chance of one in a million and is drawn as this.
-_MAX_DRAW = 9
-
-# So many buckets give the width of an interval to within about 2%.
-_BUCKETS = 2048
+# The chance of a Poisson(1) count above this is too small for a double next to 1.
+_MAX_DRAW = 18
 
 
 def paired_predictor_test(errors: DataFrame) -> DataFrame:
@@ -34,14 +31,17 @@ def paired_predictor_test(errors: DataFrame) -> DataFrame:
     )
 
 
-def rmse_bootstrap_interval(errors: DataFrame, resamples: int = 400, level: float = 0.95) -> DataFrame:
+def rmse_bootstrap_interval(
+    errors: DataFrame, resamples: int = 400, level: float = 0.95, n_buckets: int = 2048
+) -> DataFrame:
     """A confidence interval for each predictor's RMSE, from resampling users with all their errors.
 
     This is the Poisson bootstrap on buckets (Chamandy et al., 2012). Users are hashed into buckets,
     which vary as the users do, so resampling costs the same however many there are. In each resample
-    a bucket counts a Poisson(1) number of times, decided by a hash, so runs repeat exactly.
+    a bucket counts a Poisson(1) number of times, decided by a hash, so runs repeat exactly. The default
+    ``n_buckets`` gives the width of an interval to within about 2%.
     """
-    buckets = errors.groupBy("predictor", F.pmod(F.xxhash64(USER), _BUCKETS).alias("bucket")).agg(
+    buckets = errors.groupBy("predictor", F.pmod(F.xxhash64(USER), n_buckets).alias("bucket")).agg(
         F.count("*").alias("n"),
         F.count_distinct(USER).alias("users"),
         F.sum(F.col("error") * F.col("error")).alias("squares"),

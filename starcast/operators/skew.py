@@ -110,3 +110,18 @@ def running_totals(
     }
     continued = sliced.join(F.broadcast(carried), piece, "left")
     return continued.withColumns(sums).select(*rows.columns, *totals)
+
+
+def in_blocks(rows: DataFrame, keys: Sequence[str], lists: Mapping[str, str], count: str, block_size: int) -> DataFrame:
+    """Gather each group's rows into records of at most ``block_size``, numbered from 0 in ``block_no``.
+
+    ``lists`` names the array that each column goes into. The first column orders a group's rows, and must
+    tell them apart. Every record also has the ``count`` of its whole group. The rows are read three times.
+    """
+    placed = running_totals(rows.select(*keys, *lists), keys, list(lists)[:1], {"position": F.lit(1)})
+    blocks = placed.groupBy(*keys, F.expr(f"position div {block_size}").alias("block_no")).agg(
+        F.sort_array(F.collect_list(F.struct(*lists))).alias("entries")
+    )
+    arrays = (F.col("entries")[column].alias(name) for column, name in lists.items())
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(count))
+    return lookup(blocks, sizes, keys).select(*keys, "block_no", *arrays, count)

@@ -31,6 +31,13 @@ def last_rows(rows: str, keys: str) -> str:
     return f"SELECT * FROM ({rows}) QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY seq DESC) = 1"
 
 
+def in_blocks(lists: str, keys: str, arrays: list[str], count: str) -> str:
+    """Records with whole lists, cut into blocks of 1,000."""
+    slices = ", ".join(f"{name}[block_no * 1000 + 1 : block_no * 1000 + 1000] AS {name}" for name in arrays)
+    numbered = f"SELECT *, unnest(range(({count} + 999) // 1000)) AS block_no FROM ({lists})"
+    return f"SELECT {keys}, block_no, {slices}, {count} FROM ({numbered})"
+
+
 def clamped(score: str) -> str:
     return f"CASE WHEN {score} < 1 THEN 1 WHEN {score} > 5 THEN 5 ELSE {score} END"
 

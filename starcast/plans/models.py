@@ -9,6 +9,7 @@ from starcast.models.bias import BiasModel
 from starcast.models.boosting import RatingModel, TrainingSet
 from starcast.models.factors import FactorModel
 from starcast.models.linear import LinearModel
+from starcast.operators import drift
 from starcast.operators.blending import blend_with_learned_weight
 from starcast.operators.features import FEATURES, feature_vectors, labelled_features, n_missing, profile_features
 from starcast.operators.ratings import project_pairs
@@ -39,6 +40,13 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_vectors(read_table(spark, data_dir, "requests"), profiles_of(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests' features have moved from those of the training rows, by decile."""
+    ratings, requests = read_tables(spark, data_dir, "ratings", "requests")
+    profiles = profiles_of(spark, data_dir)
+    return drift.feature_drift(labelled_features(ratings, profiles), profiles.attach(project_pairs(requests)))
+
+
 def predict_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's stars from boosted trees on the six profile features."""
     ratings, requests = read_tables(spark, data_dir, "ratings", "requests")
@@ -76,6 +84,12 @@ def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.learning_curve(model, training_set, labelled_features(requests, profiles))
 
 
+def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the tree model's splits and leaves, with which anyone can audit it or score a pair."""
+    model = RatingModel.fit(read_table(spark, data_dir, "ratings"), profiles_of(spark, data_dir))
+    return training.export_trees(spark, model, scratch_path(spark, "trees"))
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a model loaded from its files, beside the ``fitted_score`` from before it was saved."""
     ratings, requests = read_tables(spark, data_dir, "ratings", "requests")

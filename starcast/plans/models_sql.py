@@ -64,3 +64,28 @@ SELECT user_id, business_id, round(coalesce(u, 0), 9) AS user_bias, round(coales
        round({clamped("(FROM overall) + coalesce(u, 0) + coalesce(b, 0)")}, 9) AS prediction
 FROM ({REQUESTED_PAIRS}) LEFT JOIN u10 USING (user_id) LEFT JOIN b10 USING (business_id)
 """
+
+_AS_ROWS = f"unnest({list(_TABLE_OF_FEATURE)}) AS feature, unnest([{_FEATURES}]) AS value"
+
+FEATURE_DRIFT = f"""{_PROFILES},
+both_sets AS (
+    SELECT {_AS_ROWS}, true AS is_train FROM ({USABLE_RATINGS}) {_JOIN_PROFILES}
+    UNION ALL SELECT {_AS_ROWS}, false FROM ({REQUESTS_WITH_IDS}) {_JOIN_PROFILES}
+),
+sorted AS (
+    SELECT feature, list(value ORDER BY value) AS v FROM both_sets WHERE is_train AND value NOT NULL GROUP BY ALL
+),
+deciles AS (SELECT feature, list_distinct([v[(k * len(v) + 9) // 10] FOR k IN range(1, 10)]) AS edges FROM sorted),
+bins AS (
+    SELECT feature, if(value IS NULL, -1, coalesce(len([e FOR e IN edges IF e < value]), 0))::INT AS bin,
+           count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_scoring
+    FROM both_sets LEFT JOIN deciles USING (feature) GROUP BY 1, 2
+),
+shares AS (
+    SELECT *, (n_train + 0.5) / sum(n_train + 0.5) OVER (PARTITION BY feature) AS train_share,
+           (n_scoring + 0.5) / sum(n_scoring + 0.5) OVER (PARTITION BY feature) AS scoring_share
+    FROM bins
+)
+SELECT *, sum((scoring_share - train_share) * ln(scoring_share / train_share)) OVER (PARTITION BY feature) AS psi
+FROM shares
+"""

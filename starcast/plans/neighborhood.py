@@ -63,6 +63,12 @@ def common_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.common_raters(rating_matrix(spark, data_dir), requests)
 
 
+def common_rater_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same users, in blocks of 1,000."""
+    requests = read_table(spark, data_dir, "requests")
+    return comparisons.common_rater_blocks(rating_matrix(spark, data_dir), requests)
+
+
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that the requests need, under both kinds of mean, and the rule behind each."""
     requests = read_table(spark, data_dir, "requests")
@@ -106,3 +112,8 @@ def neighborhood_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of the neighbourhood predictor, for when there is no validation set."""
     return validation.cross_validate(read_table(spark, data_dir, "ratings"))
+
+
+def backtest_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What refreshing the neighbourhood predictor every week gains over never refreshing it."""
+    return validation.backtest_weekly_refresh(*read_tables(spark, data_dir, "ratings", "rating_events"))

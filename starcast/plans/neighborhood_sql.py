@@ -5,8 +5,10 @@ from starcast.plans.inputs_sql import (
     LABELLED_REQUESTS,
     REQUESTED_PAIRS,
     REQUESTS_WITH_IDS,
+    UNIQUE_EVENTS,
     USABLE_RATINGS,
     clamped,
+    in_blocks,
     last_rows,
 )
 
@@ -180,3 +182,40 @@ SELECT business_id, neighbor_id, n_common, n_common / (a.size + b.size - n_commo
 FROM moments JOIN sizes a ON a.id = business_id JOIN sizes b ON b.id = neighbor_id
 WHERE business_id < neighbor_id AND jaccard >= 0.3::DOUBLE
 """
+
+COMMON_RATER_BLOCKS = in_blocks(COMMON_RATERS, "business_id, neighbor_id", ["user_ids"], "n_common")
+
+_WEEKLY_EVENTS = f"""
+SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start FROM ({UNIQUE_EVENTS})
+"""
+
+# Each week, and the frozen side, has users and businesses of its own.
+_KNOWN_BY_WEEK = f"""
+SELECT seq, world || ':' || user_id AS user_id, world || ':' || business_id AS business_id, stars
+FROM (
+    SELECT {{'is_event': false, 'time': 0, 'id': seq}} AS seq, user_id, business_id, stars, NULL AS week_start
+    FROM ({USABLE_RATINGS})
+    UNION ALL
+    SELECT {{'is_event': true, 'time': epoch_us(event_time), 'id': event_id}}, user_id, business_id, stars, week_start
+    FROM ({_WEEKLY_EVENTS})
+), (SELECT week_start::TEXT AS world, week_start AS as_of FROM ({_WEEKLY_EVENTS}) UNION SELECT 'frozen', NULL)
+WHERE week_start IS NULL OR week_start < as_of
+"""
+
+_ASKED_BY_WEEK = f"""
+SELECT week_start, stars, world = 'frozen' AS frozen,
+       world || ':' || user_id AS user_id, world || ':' || business_id AS business_id
+FROM (SELECT *, unnest(['frozen', week_start::TEXT]) AS world FROM ({_WEEKLY_EVENTS}))
+"""
+
+WEEKLY_REFRESH_BACKTEST = f"""
+SELECT week_start, count(*) FILTER (frozen) AS n_events,
+       count(*) FILTER (frozen AND source IN ('user_mean', 'item_mean', 'default')) AS n_frozen_cold,
+       count(*) FILTER (NOT frozen AND source IN ('user_mean', 'item_mean', 'default')) AS n_refreshed_cold,
+       sqrt(avg((prediction - stars) ** 2) FILTER (frozen)) AS frozen_rmse,
+       sqrt(avg((prediction - stars) ** 2) FILTER (NOT frozen)) AS refreshed_rmse
+FROM ({_ASKED_BY_WEEK})
+JOIN ({predictions(_KNOWN_BY_WEEK, f"SELECT DISTINCT user_id, business_id FROM ({_ASKED_BY_WEEK})")})
+USING (user_id, business_id)
+GROUP BY week_start
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators import audit, graph, ratings, sketches
+from starcast.operators import audit, core, graph, ratings, sketches
 from starcast.schemas import BUSINESS
 from starcast.session import side_by_side
 from starcast.sources.filesystem import write_table
@@ -21,6 +21,11 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.user_histories(read_table(spark, data_dir, "ratings"))
 
 
+def user_history_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's businesses, in blocks of 1,000."""
+    return ratings.user_history_blocks(read_table(spark, data_dir, "ratings"))
+
+
 def business_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated business with its distinct stars and both kinds of mean."""
     stats = ratings.rating_stats(read_table(spark, data_dir, "ratings"), BUSINESS)
@@ -59,6 +64,11 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.rating_graph_components(read_table(spark, data_dir, "ratings"))
 
 
+def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings among which every user and business keeps five, for comparing predictors without cold starts."""
+    return core.dense_core(read_table(spark, data_dir, "ratings"))
+
+
 def approx_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated raters per business in the ratings, the events and both, from stored sketches."""
 

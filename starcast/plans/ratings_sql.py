@@ -5,6 +5,7 @@ from starcast.plans.inputs_sql import (
     CURRENT_BUSINESSES,
     HAS_IDS,
     USABLE_RATINGS,
+    in_blocks,
     power_of_two,
 )
 
@@ -104,3 +105,5 @@ FROM (SELECT business_id, n_raters, rater_mean FROM ({BUSINESS_MEANS})) r
 LEFT JOIN ({CURRENT_BUSINESSES}) p ON p.business_id = r.business_id
 WHERE issue IS NOT NULL
 """
+
+USER_HISTORY_BLOCKS = in_blocks(USER_HISTORIES, "user_id", ["business_ids"], "n_businesses")

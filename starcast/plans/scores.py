@@ -42,6 +42,11 @@ def user_prediction_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.user_prediction_maps(served_now(spark, data_dir))
 
 
+def user_prediction_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores, in blocks of 1,000."""
+    return served.user_prediction_blocks(served_now(spark, data_dir))
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error of every predictor's current scores."""
     return evaluation.prediction_errors(read_table(spark, data_dir, "requests"), served_now(spark, data_dir))

@@ -7,6 +7,7 @@ from starcast.plans.inputs_sql import (
     REQUESTS_WITH_IDS,
     USABLE_RATINGS,
     clamped,
+    in_blocks,
     last_rows,
     power_of_two,
 )
@@ -145,3 +146,5 @@ SELECT side, {power_of_two("length")} AS min_history, count(*) AS n_ratings,
        sqrt(avg((coalesce(plain_mean, 3) - stars) ** 2)) AS plain_rmse
 FROM replayed GROUP BY ALL
 """
+
+USER_PREDICTION_BLOCKS = in_blocks(USER_PREDICTION_MAPS, "predictor, user_id", ["business_ids", "scores"], "n_scores")

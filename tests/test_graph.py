@@ -1,9 +1,12 @@
-"""Components of the rating graph, against merging sets one user at a time."""
+"""Components and the dense core of the rating graph, against merging and pruning sets one step at a time."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from starcast.operators.graph import rating_graph_components
-from starcast.operators.ratings import usable_ratings
+import pytest
+
+from starcast.operators.core import dense_core
+from starcast.operators.graph import connected_components, rating_graph_components
+from starcast.operators.ratings import latest_ratings, usable_ratings
 from starcast.plans import ratings as rating_queries
 from starcast.sources.tables import read_table
 from tests.helpers import by_key, in_order
@@ -26,14 +29,47 @@ def test_components_of_the_tables(spark, odd_dir):
     assert by_key(components, 1) == brute_force(read_table(spark, odd_dir, "ratings"))
 
 
-def test_long_chains_and_a_user_named_like_a_business(spark, configured):
+def test_long_chains_and_a_user_named_like_a_business(spark):
     chains = [(f"u{n}", f"b{n + step:04d}", 3.0) for n in range(600) if n != 400 for step in (0, 1)]
     ratings = in_order(spark, [*chains, ("b0000", "alone", 1.0), ("u0", "alone", None)])
-    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        components = by_key(rating_graph_components(ratings), 1)
+    components = by_key(rating_graph_components(ratings), 1)
     assert components == brute_force(ratings)
     assert set(components.values()) == {("b0000", 401, 400), ("b0401", 200, 199), ("alone", 1, 1)}
 
 
+def test_chains_that_no_task_sees_whole(spark):
+    links = spark.range(3000).where("id % 1000 != 999").selectExpr("id AS node", "id + 1 AS other")
+    labels = dict(connected_components(links, links_per_task=200).collect())
+    assert len({(node // 1000, labels.get(node, node)) for node in range(3000)}) == len(set(labels.values())) == 3
+
+
+def pruned_until_stable(ratings):
+    rows = [row[:4] for row in latest_ratings(ratings).collect()]
+    while True:
+        users, businesses = Counter(row[0] for row in rows), Counter(row[1] for row in rows)
+        kept = [row for row in rows if min(users[row[0]], businesses[row[1]]) >= 5]
+        if kept == rows:
+            return {row[:2]: (*row[2:], users[row[0]], businesses[row[1]]) for row in rows}
+        rows = kept
+
+
+@pytest.mark.parametrize("ratings_per_task", [500, 1_000_000])
+def test_dense_core_of_the_tables(spark, odd_dir, ratings_per_task):
+    ratings = read_table(spark, odd_dir, "ratings")
+    assert by_key(dense_core(ratings, ratings_per_task=ratings_per_task)) == pruned_until_stable(ratings) != {}
+
+
+def test_one_missing_rating_unravels_a_long_ring(spark):
+    ring = [(f"{n}", f"{(n + step) % 2000}", 3.0) for n in range(2000) for step in range(5)]
+    block = [(f"u{user}", f"b{business}", 4.0) for user in range(5) for business in range(5)]
+    assert dense_core(in_order(spark, ring + block)).count() == len(ring + block)
+    core = dense_core(in_order(spark, ring[1:] + block + ring[1:9]))
+    assert sorted(row[:3] for row in core.collect()) == block
+
+
+def test_no_ratings_give_no_core(spark, empty_dir):
+    assert rating_queries.dense_rating_core(spark, empty_dir).isEmpty()
+
+
 def test_no_ratings_give_no_components(spark, empty_dir):
     assert rating_graph_components(read_table(spark, empty_dir, "ratings")).isEmpty()
