@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -25,6 +26,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Not UTC, and with daylight saving, to show that no result depends on the session's zone.
@@ -53,6 +58,29 @@ def configured(spark):
     return change
 
 
+@pytest.fixture(scope="session")
+def without_slow_paths(spark):
+    """A context manager that fails if any plan run inside it has a cross join or row-wise Python.
+
+    The plans come from Spark's event log, so those of intermediate tables and micro-batches count too.
+    """
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    @contextmanager
+    def watch():
+        wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+        wait_for_events(60_000)
+        with log.open("rb") as events:
+            events.seek(0, os.SEEK_END)
+            yield
+            wait_for_events(60_000)
+            nodes = {name.decode() for name in re.findall(rb'"nodeName":"(\w+)', events.read())}
+        slow = [name for name in nodes if re.search("CartesianProduct|NestedLoopJoin|EvalPython", name)]
+        assert nodes and not slow, f"slow plan nodes: {slow}"
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starcast.operators import matrix
 from starcast.plans import (
     files,
     files_sql,
@@ -21,7 +22,6 @@ from starcast.plans import (
     updates_sql,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import physical_plan
 
 SQL_OF_QUERY = {
     files.read_ratings_csv: files_sql.PARSED_RATINGS,
@@ -39,6 +39,7 @@ SQL_OF_QUERY = {
     neighborhood.candidate_neighbors: neighborhood_sql.CANDIDATE_NEIGHBORS,
     neighborhood.co_ratings: neighborhood_sql.CO_RATINGS,
     neighborhood.common_raters: neighborhood_sql.COMMON_RATERS,
+    neighborhood.common_rater_blocks: neighborhood_sql.COMMON_RATER_BLOCKS,
     neighborhood.item_similarity: neighborhood_sql.ITEM_SIMILARITY,
     neighborhood.co_rating_moments: neighborhood_sql.CO_RATING_MOMENTS,
     neighborhood.similar_businesses: neighborhood_sql.SIMILAR_BUSINESSES,
@@ -47,10 +48,12 @@ SQL_OF_QUERY = {
     neighborhood.cf_accuracy_by_segment: neighborhood_sql.ACCURACY_BY_SEGMENT,
     neighborhood.neighborhood_size_sweep: neighborhood_sql.NEIGHBORHOOD_SIZE_SWEEP,
     neighborhood.cross_validate_item_cf: neighborhood_sql.CROSS_VALIDATION,
+    neighborhood.backtest_weekly_refresh: neighborhood_sql.WEEKLY_REFRESH_BACKTEST,
     models.user_features: models_sql.USER_FEATURES,
     models.business_features: models_sql.BUSINESS_FEATURES,
     models.training_features: models_sql.TRAINING_FEATURES,
     models.scoring_features: models_sql.SCORING_FEATURES,
+    models.feature_drift: models_sql.FEATURE_DRIFT,
     models.bias_baseline: models_sql.BIAS_BASELINE,
     recommendations.recommend_businesses: recommendations_sql.RECOMMENDED_BUSINESSES,
     recommendations.business_audiences: recommendations_sql.BUSINESS_AUDIENCES,
@@ -59,6 +62,7 @@ SQL_OF_QUERY = {
     recommendations.recommendation_coverage: recommendations_sql.RECOMMENDATION_COVERAGE,
     ratings.latest_ratings: ratings_sql.LATEST_RATINGS,
     ratings.user_histories: ratings_sql.USER_HISTORIES,
+    ratings.user_history_blocks: ratings_sql.USER_HISTORY_BLOCKS,
     ratings.business_means: ratings_sql.BUSINESS_MEANS,
     ratings.business_rating_vectors: ratings_sql.BUSINESS_RATING_VECTORS,
     ratings.centered_ratings: ratings_sql.CENTERED_RATINGS,
@@ -70,6 +74,7 @@ SQL_OF_QUERY = {
     scores.blend_scores: scores_sql.BLENDED_SCORES,
     scores.blend_weight_sweep: scores_sql.BLEND_WEIGHT_SWEEP,
     scores.user_prediction_maps: scores_sql.USER_PREDICTION_MAPS,
+    scores.user_prediction_blocks: scores_sql.USER_PREDICTION_BLOCKS,
     scores.prediction_errors: scores_sql.PREDICTION_ERRORS,
     scores.predictor_accuracy: scores_sql.PREDICTOR_ACCURACY,
     scores.error_bands: scores_sql.ERROR_BANDS,
@@ -100,6 +105,8 @@ WORTH_RUNNING_EMPTY = [
     files.write_predictions_csv,
     neighborhood.neighborhood_size_sweep,
     neighborhood.cross_validate_item_cf,
+    neighborhood.backtest_weekly_refresh,
+    models.feature_drift,
     ratings.audit_inputs,
     recommendations.recommendation_hit_rate,
     scores.baseline_accuracy,
@@ -115,11 +122,19 @@ def name_of(query):
 
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=name_of)
-def test_query_matches_its_sql(spark, odd_dir, query):
-    result = query(spark, odd_dir)
-    assert_same_rows(result, run_sql(SQL_OF_QUERY[query], odd_dir))
-    for slow_path in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_path not in physical_plan(result)
+def test_query_matches_its_sql(spark, odd_dir, query, without_slow_paths):
+    with without_slow_paths():
+        assert_same_rows(query(spark, odd_dir), run_sql(SQL_OF_QUERY[query], odd_dir))
+
+
+def test_a_cross_join_in_an_intermediate_table_is_noticed(spark, small_dir, without_slow_paths, monkeypatch):
+    def against_everyone(_, rows, cells):
+        others = matrix.as_neighbors(cells).withColumnRenamed("user", "other")
+        return rows.crossJoin(others).where("user - other = 0").drop("other")
+
+    monkeypatch.setattr(matrix.RatingMatrix, "against_history", against_everyone)
+    with pytest.raises(AssertionError, match="NestedLoopJoin|CartesianProduct"), without_slow_paths():
+        neighborhood.similar_businesses(spark, small_dir)
 
 
 @pytest.mark.parametrize("query", WORTH_RUNNING_EMPTY, ids=name_of)
