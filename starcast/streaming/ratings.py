@@ -96,7 +96,7 @@ def track_cold_start_exits(events: DataFrame, ratings: DataFrame, folder: str) -
         met = cold.select(meeting).distinct()
         new = mark_new(partners.matching(met, version), met).where("is_new")
         # Copies of an event cannot change a minimum, so events need not be remembered.
-        first = F.min(F.struct("first_time", "first_event_id"))
+        first = F.min(F.when(F.isnotnull("first_time"), F.struct("first_time", "first_event_id")))
         parts = [table.matching(cold.select(keys).distinct(), version), cold, new.withColumn("n_rated", F.lit(1))]
         updated = union_all(parts).groupBy(keys).agg(first.alias("first"), F.sum("n_rated").alias("n_rated"))
         side_by_side(
