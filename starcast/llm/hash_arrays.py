@@ -32,15 +32,15 @@ class SortedHashes:
         """Which of the hashes are present, as indexes, and their places among the keys."""
         bits = len(self.directory).bit_length() - 1
         buckets = (hashes >> (64 - bits)).view(np.int64)
-        places = self.directory[buckets]
-        sizes = self.directory[1:][buckets] - places
+        places = self.directory.take(buckets)
+        sizes = self.directory[1:].take(buckets) - places
         asked = np.flatnonzero(sizes > 0)
-        places, sizes, wanted = places[asked].astype(np.int64), sizes[asked], hashes[asked]
+        places, sizes, wanted = places[asked].astype(np.int64), sizes[asked].astype(np.int64), hashes[asked]
         if self.keys.dtype == np.uint32:
             wanted = (wanted >> (32 - bits)).astype(np.uint32)
         for _ in range((int(sizes.max(initial=1)) - 1).bit_length()):
             half = sizes >> 1
-            places += half * (self.keys[places + half] <= wanted)
+            places += half * (self.keys.take(places + half) <= wanted)
             sizes -= half
         present = np.flatnonzero(self.keys[places] == wanted)
         return asked[present], places[present]
@@ -48,7 +48,7 @@ class SortedHashes:
 
 @dataclass(frozen=True)
 class SortedMap(SortedHashes):
-    """Rows of values by hash. Counts repeat a lot, so each key holds only the code of a distinct row."""
+    """Rows of integers by hash. Counts repeat a lot, so each key holds only the code of a distinct row."""
 
     codes: np.ndarray
     rows: np.ndarray
@@ -59,15 +59,15 @@ class SortedMap(SortedHashes):
         order = sorting_order(hashes)
         index = SortedHashes.of(hashes[order], per_bucket=16 if compact else 2, shortened=compact)
         codes, distinct = factorized(row_hashes(column.view(f"u{column.itemsize}") for column in columns))
-        rows = np.stack([column[distinct] for column in columns], axis=1)
-        return cls(index.directory, index.keys, narrowed(codes)[order], rows)
+        rows = np.pad(np.stack([column[distinct] for column in columns], axis=1), [(1, 0), (0, 0)])
+        return cls(index.directory, index.keys, narrowed(codes + 1)[order], rows)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash, in 64-bit numbers; zeros for an absent one."""
+        """The row of each hash, in 64-bit integers. An absent one gets the first row, which is all zeros."""
         found, places = self.find(hashes)
-        values = np.zeros((len(hashes), self.rows.shape[1]), np.float64 if self.rows.dtype.kind == "f" else np.int64)
-        values[found] = self.rows.take(self.codes[places], axis=0)
-        return values
+        codes = np.zeros(len(hashes), np.int64)
+        codes[found] = self.codes.take(places)
+        return self.rows.take(codes, axis=0).astype(np.int64)
 
     def row_counts(self) -> np.ndarray:
         """How many keys have each of the distinct ``rows``."""

@@ -2,7 +2,7 @@
 
 An n-gram's count is its number of occurrences at the highest order, and the number of different symbols
 seen before it at every lower one. A context has four figures: the sum of the counts of the n-grams that
-continue it, and how many of those have a count of 1, of 2, and of 3 or more.
+continue it, the same over only those with a count above 1, and how many have a count of 2, and of more.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def estimate_discounts(n_with_count: Sequence[int]) -> np.ndarray:
 
 def context_figures(counts: np.ndarray) -> list[np.ndarray]:
     """What each n-gram adds to the four figures of its context."""
-    return [counts, *(is_kind.view(np.uint8) for is_kind in (counts == 1, counts == 2, counts > 2))]
+    return [counts, counts * (counts > 1), (counts == 2).view(np.uint8), (counts > 2).view(np.uint8)]
 
 
 def interpolated(counts: np.ndarray, contexts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -40,6 +40,6 @@ def interpolated(counts: np.ndarray, contexts: np.ndarray, discounts: np.ndarray
 
     After a context that was never seen, the lower order decides alone.
     """
-    total = contexts[..., 0]
-    freed = sum(contexts[..., kind] * discounts[kind] for kind in (1, 2, 3)) + (total == 0)
+    total, repeated, n_twice, n_more = contexts.T
+    freed = (total - repeated) * discounts[1] + n_twice * discounts[2] + n_more * discounts[3] + (total == 0)
     return (counts - discounts[np.minimum(counts, 3)] + freed * lower) / np.maximum(total, 1)

@@ -78,7 +78,8 @@ class NgramModel:
 
         totals = _totals(spark, tables)
         discounts = [estimate_discounts(sums[4:].tolist()) for sums in totals]
-        return cls(vocabulary, tables, discounts, totals[0][:4], n_texts, int(totals[-1][0]), int(totals[0][1:4].sum()))
+        _, _, n_twice, n_more, n_once, *_ = totals[0].tolist()
+        return cls(vocabulary, tables, discounts, totals[0][:4], n_texts, int(totals[-1][0]), n_once + n_twice + n_more)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -101,15 +102,17 @@ class NgramModel:
     def _scored(self, chunks: Batches, ids_of: Lookup, *figures_of: Lookup) -> Iterable[Columns]:
         for chunk in chunks:
             tokens = _Tokens.of(chunk, ids_of, len(self.tables))
-            probabilities, contexts = 1 / (self.n_types + 1), self.empty_context
-            for hashes, lookup, discounts in zip(tokens.gram_hashes(), figures_of, self.discounts):
-                figures = lookup(hashes)
-                probabilities = interpolated(figures[:, 0], contexts, discounts, probabilities)
-                contexts = np.roll(figures[:, 1:], 1, axis=0)
-
-            counts = np.where(tokens.ids == _END, self.n_texts, tokens.counts)[tokens.places]
+            unigrams, *longer = tokens.gram_hashes()
+            figures = figures_of[0](unigrams)
+            probabilities = interpolated(figures[:, 0], self.empty_context, self.discounts[0], 1 / (self.n_types + 1))
+            figures, probabilities = figures.take(tokens.codes, axis=0), probabilities[tokens.codes]
+            for hashes, lookup, discounts in zip(longer, figures_of[1:], self.discounts[1:]):
+                contexts, figures = figures[:-1, 1:], lookup(hashes)
+                probabilities = interpolated(figures[:, 0], contexts, discounts, probabilities[1:])
+
+            counts = np.where(tokens.types == _END, self.n_texts, tokens.counts)[tokens.codes[tokens.places]]
             base = np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
-            score = segment_sums(np.log10(probabilities[tokens.places]), tokens.offsets, np.float64)
+            score = segment_sums(np.log10(probabilities[tokens.places - len(longer)]), tokens.offsets, np.float64)
             yield {
                 **columns_of(chunk),
                 "n_tokens": np.diff(tokens.offsets),
@@ -122,13 +125,15 @@ class NgramModel:
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The ``ids`` and word ``counts`` of a chunk's texts, each after enough start tokens to fill a context.
+    """A chunk's texts end to end, each after enough start tokens to fill a context.
 
-    ``places`` are the positions of all other tokens, and ``offsets`` divides those among the texts.
+    ``codes`` point into ``types`` and ``counts``, the id and the training count of each distinct token.
+    ``places`` are the positions of all but the start tokens, and ``offsets`` divides those among the texts.
     """
 
-    ids: np.ndarray
+    types: np.ndarray
     counts: np.ndarray
+    codes: np.ndarray
     places: np.ndarray
     offsets: np.ndarray
     order: int
@@ -137,21 +142,21 @@ class _Tokens:
     def of(cls, chunk: pa.RecordBatch, ids_of: Lookup, order: int) -> _Tokens:
         words = Words.of(chunk["text"], lower=True)
         hashes, n_words = words.hashes(), np.diff(words.offsets)
-        codes, distinct = factorized(hashes)
-        known = ids_of(row_hashes([hashes[distinct]]))
+        word_codes, distinct = factorized(hashes)
+        types, counts = np.vstack([ids_of(row_hashes([hashes[distinct]])), [[_START, 0], [_END, 0]]]).T
 
-        bounds = offsets_of(n_words + order)
-        ids, counts = np.full(bounds[-1], _START), np.zeros(bounds[-1], np.int64)
-        word_places = ranges(bounds[:-1] + order - 1, n_words)
-        ids[word_places], counts[word_places], ids[bounds[1:] - 1] = known[:, 0][codes], known[:, 1][codes], _END
-        return cls(narrowed(ids), counts, np.flatnonzero(ids != _START), offsets_of(n_words + 1), order)
+        bounds, start, end = offsets_of(n_words + order), len(distinct), len(distinct) + 1
+        codes = np.full(bounds[-1], start)
+        codes[ranges(bounds[:-1] + order - 1, n_words)], codes[bounds[1:] - 1] = word_codes, end
+        return cls(narrowed(types), counts, codes, np.flatnonzero(codes != start), offsets_of(n_words + 1), order)
 
     def gram_hashes(self) -> list[np.ndarray]:
-        """For each order from 1, the hash of the n-gram that ends at each position."""
-        hashes = [row_hashes([self.ids])]
-        while len(hashes) < self.order:
-            hashes.append(chained(np.roll(hashes[-1], 1), self.ids))
-        return hashes
+        """The hashes of the ``types``, and for each higher order those of all n-grams from left to right."""
+        of_types, ids = row_hashes([self.types]), self.types[self.codes]
+        hashes = [of_types[self.codes]]
+        for n in range(1, self.order):
+            hashes.append(chained(hashes[-1][:-1], ids[n:]))
+        return [of_types, *hashes[1:]]
 
 
 def _word_keys(chunk: pa.RecordBatch) -> np.ndarray:
@@ -184,7 +189,8 @@ def _count_grams(texts: DataFrame, vocabulary: ShardedMap, exchanges: Sequence[T
     def tallies(chunks: Batches, ids_of: Lookup) -> Iterable[Tally]:
         for chunk in chunks:
             tokens = _Tokens.of(chunk, ids_of, order)
-            grams = (tokens.ids[tokens.places - back] for back in reversed(range(order)))
+            ids = tokens.types[tokens.codes]
+            grams = (ids[tokens.places - back] for back in reversed(range(order)))
             yield [*grams, np.ones(len(tokens.places), np.uint8)]
 
     def write(n: int, shard: int, tally: Tally) -> Columns:
@@ -192,7 +198,7 @@ def _count_grams(texts: DataFrame, vocabulary: ShardedMap, exchanges: Sequence[T
         gram, figures = tally[:n], tally[n:]
         figures += [np.zeros(len(gram[0]), np.uint8)] * (_N_FIGURES - len(figures))
         exchanges[n - 1].target.write(shard, SortedMap.build(row_hashes(gram), figures, compact=n > 1))
-        lower = exchanges[n - 2].send([_one_order_down(gram, figures[0])]) if n > 1 else iter(())
+        lower = exchanges[n - 2].send([_one_order_down(gram, figures[0], n == order)]) if n > 1 else iter(())
         return next(lower, {"shard": [], "n_rows": [], "planes": []})
 
     probes = [Probe(vocabulary, _word_keys)]
@@ -202,12 +208,20 @@ def _count_grams(texts: DataFrame, vocabulary: ShardedMap, exchanges: Sequence[T
     packets.count()
 
 
-def _one_order_down(gram: Sequence[np.ndarray], counts: np.ndarray) -> Tally:
-    """Each counted n-gram adds 1 to the count of its suffix, and its share to the figures of its context."""
+def _one_order_down(gram: Sequence[np.ndarray], counts: np.ndarray, is_highest: bool) -> Tally:
+    """Each counted n-gram adds 1 to the count of its suffix, and its share to the figures of its context.
+
+    At the highest order, counts are occurrences, and a context occurs exactly as often as it is a suffix,
+    unless it opens a text. So its total can come with the suffixes, and most n-grams, those seen only
+    once, have nothing more to tell their context.
+    """
+    _, *shares = context_figures(counts)
     nothing = np.zeros(len(counts), np.uint8)
-    as_suffix = [*gram[1:], (counts > 0).view(np.uint8), *[nothing] * (_N_FIGURES - 1)]
-    as_context = [*gram[:-1], nothing, *context_figures(counts)]
-    return [np.concatenate(columns) for columns in zip(as_suffix, as_context)]
+    total_by_suffix, total_by_context = (counts, counts * (gram[-2] == _START)) if is_highest else (nothing, counts)
+    as_suffix = [*gram[1:], (counts > 0).view(np.uint8), total_by_suffix, *[nothing] * len(shares)]
+    as_context = [*gram[:-1], nothing, total_by_context, *shares]
+    telling = np.flatnonzero((total_by_context > 0) | (counts > 1))
+    return [np.concatenate([suffixes, contexts[telling]]) for suffixes, contexts in zip(as_suffix, as_context)]
 
 
 def _empty_tally(n_columns: int) -> Tally:

@@ -104,10 +104,11 @@ class ShardedMap:
         def get(hashes: np.ndarray) -> np.ndarray:
             shards = narrowed(self.shard_of(hashes))
             order = np.argsort(shards, kind="stable")
-            values = np.empty((len(hashes), self.width), np.int64)
+            values, places = np.empty((len(hashes), self.width), np.int64), np.empty(len(hashes), np.int64)
             for first, end in pairwise(run_offsets(shards[order])):
-                values[order[first:end]] = read(int(shards[order[first]])).get(hashes[order[first:end]])
-            return values
+                values[first:end] = read(int(shards[order[first]])).get(hashes[order[first:end]])
+            places[order] = np.arange(len(hashes))
+            return values.take(places, axis=0)
 
         return get
 

@@ -48,15 +48,14 @@ class TallyExchange:
             yield {"shard": places[offsets[:-1]], "n_rows": np.diff(offsets), "planes": planes}
 
     def receive(self, packets: DataFrame, kernel: Callable[[int, Tally], Columns], schema: str) -> DataFrame:
-        """Run a kernel once for each shard, on the complete sums of its keys."""
+        """Run a kernel once for each shard, on the complete sums of its keys, or on no columns if it has none."""
         for hop, span in enumerate(self._spans()[:-1], start=1):
             # A place that stands for many shards is shared out among as many tasks.
             spread = packets.repartition(self.target.n_shards, "shard", F.pmod(F.hash("planes"), F.lit(span)))
             packets = map_batches(spread, lambda batches, hop=hop: self.send(_unpacked(batches), hop), PACKETS)
 
         def finish(shard: int, rows: pa.Table) -> Columns:
-            parts = [self._summed(buffered, 1)[0] for buffered in _buffered(_unpacked(rows.to_batches()))]
-            return kernel(shard, self._summed(_joined(parts), 1)[0] if len(parts) > 1 else _joined(parts))
+            return kernel(shard, self._summed(_joined(_unpacked(rows.to_batches())), 1)[0] if len(rows) else [])
 
         return self.target.map_shards(packets, finish, schema)
 
@@ -70,11 +69,12 @@ class TallyExchange:
     def _summed(self, tally: Tally, span: int) -> tuple[Tally, np.ndarray]:
         """One row per key, ordered by place and then by the first column; and each row's place."""
         hashes = row_hashes(tally[: self.n_keys])
-        places = self.target.shard_of(hashes) // span
+        places = narrowed(self.target.shard_of(hashes) // span)
         width = int(tally[0].max(initial=1)).bit_length()
         within_place = tally[0].astype(np.uint64) << (64 - width) | hashes >> width
         order = sorting_order(within_place)
-        order = order[np.argsort(narrowed(places - places.min(initial=0))[order], kind="stable")]
+        if places.min() < places.max():
+            order = order[np.argsort(places[order], kind="stable")]
         keys = [column[order] for column in tally[: self.n_keys]]
         firsts = run_offsets(*keys)[:-1]
         sums = (narrowed(np.add.reduceat(column[order], firsts, dtype=np.uint64)) for column in tally[self.n_keys :])
@@ -93,7 +93,7 @@ def _buffered(tallies: Iterable[Tally]) -> Iterator[Tally]:
         yield _joined(waiting)
 
 
-def _joined(tallies: list[Tally]) -> Tally:
+def _joined(tallies: Iterable[Tally]) -> Tally:
     return [np.concatenate(columns) for columns in zip(*tallies)]
 
 
