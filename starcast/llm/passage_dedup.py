@@ -48,6 +48,9 @@ from starcast.llm.text import Words
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize
 
+_SUFFIXES_AT_ONCE = 30_000
+_SEEDS_PER_SHARD = 1_000_000
+
 # A document is known by ``rank``, which is its id, and a ``digest`` of its id and text.
 _DOCUMENT = ["rank", "digest"]
 _SUFFIXES = (
@@ -82,7 +85,7 @@ def drop_repeated_passages(
     seeds = map_batches(rows.select("text"), search.seed_counts, "hash long, count long")
     repeated = materialize(seeds.groupBy("hash").agg(F.sum("count").alias("count")).where("count > 1"), "seeds")
     n_seeds, n_suffixes = repeated.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    probe = Probe(ShardedMap.build(repeated, "seed-counts", SortedMap, n_seeds, 1_000_000), search.seeds)
+    probe = Probe(ShardedMap.build(repeated, "seed-counts", SortedMap, n_seeds, _SEEDS_PER_SHARD), search.seeds)
     suffixes = map_with_lookups(rows.select(*_DOCUMENT, "text"), search.suffixes, _SUFFIXES, [probe])
 
     n_tasks = parts_for(rows, n_suffixes, suffixes_per_task)
@@ -90,8 +93,10 @@ def drop_repeated_passages(
     matches = materialize(map_groups(dealt, ["task"], search.matches, _MATCHES, n_tasks), "matches")
     spans = matches.where("window IS NULL").unionByName(_matches_across_tasks(matches.where("window IS NOT NULL")))
 
-    # A document has at most two distinct spans for each of its words.
-    marks = spans.groupBy(_DOCUMENT).agg(F.collect_set(F.struct("start", "end", "is_copy")).alias("spans"))
+    # Spans that start within the same ``min_words`` overlap. Joined, a document has two at most for that many words.
+    close = spans.groupBy(*_DOCUMENT, "is_copy", F.expr(f"start div {min_words}").alias("stretch"))
+    joined = close.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    marks = joined.groupBy(_DOCUMENT).agg(F.collect_list(F.struct("start", "end", "is_copy")).alias("spans"))
     marked = lookup(rows, marks, _DOCUMENT).drop(*_DOCUMENT)
     cleaned = map_batches(marked, _without_copies, schema_with(marked.drop("spans"), _RESULT))
     return restored(cleaned, docs, "n_words", "n_repeated_words", "n_removed_words", "passages")
@@ -99,10 +104,13 @@ def drop_repeated_passages(
 
 @dataclass(frozen=True)
 class _Minimisers:
-    """Each minimiser of a chunk: its word position, its seed's hash, and the run of windows that pick it."""
+    """Each minimiser of a chunk: its word position, its seed's hash, and the run of windows that pick it.
+
+    ``symbols`` are 32-bit hashes of all words, which ``text_offsets`` divides among the texts.
+    """
 
-    words: Words
-    word_hashes: np.ndarray
+    symbols: np.ndarray
+    text_offsets: np.ndarray
     places: np.ndarray
     seeds: np.ndarray
     first_windows: np.ndarray
@@ -128,7 +136,8 @@ class _SuffixSearch:
         windows = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - self.min_words + 1, 0))
         picks = (lowest[windows] & 0xFFFFFFFF).view(np.int64)
         runs = run_offsets(picks)
-        return _Minimisers(words, hashes, picks[runs[:-1]], seeds[picks[runs[:-1]]], windows[runs[:-1]], np.diff(runs))
+        places, symbols = picks[runs[:-1]], hashes.astype(np.uint32)
+        return _Minimisers(symbols, words.offsets, places, seeds[places], windows[runs[:-1]], np.diff(runs))
 
     def seeds(self, chunk: pa.RecordBatch) -> np.ndarray:
         return self._minimisers(chunk).seeds
@@ -143,30 +152,35 @@ class _SuffixSearch:
 
         The suffixes of a very frequent seed are split into parts.
         """
-        outwards = np.arange(self.reach)
         for chunk in chunks:
             found = self._minimisers(chunk)
             counts = count_of(found.seeds)[:, 0]
-            kept = np.flatnonzero(counts > 1)
-            places, n_parts = found.places[kept], -(-counts[kept] // self.suffixes_per_seed)
-            texts = np.searchsorted(found.words.offsets, places, side="right") - 1
-            text_starts, symbols = found.words.offsets[texts], found.word_hashes.astype(np.uint32)
+            repeated = np.flatnonzero(counts > 1)
+            for kept in np.array_split(repeated, 1 + len(repeated) // _SUFFIXES_AT_ONCE):
+                yield self._suffix_rows(chunk, found, kept, n_parts=-(-counts[kept] // self.suffixes_per_seed))
+
+    def _suffix_rows(self, chunk: pa.RecordBatch, found: _Minimisers, kept: np.ndarray, n_parts: np.ndarray) -> Columns:
+        places, first_windows, n_windows = found.places[kept], found.first_windows[kept], found.n_windows[kept]
+        texts = np.searchsorted(found.text_offsets, places, side="right") - 1
+        most_left = places - first_windows
+
+        def words_from(starts: np.ndarray, direction: int, n_reached: np.ndarray) -> pa.Array:
             # Words that none of the suffix's own windows reach are left blank, which compresses well.
-            most_left = places - found.first_windows[kept]
-            most_right = self.reach - most_left + found.n_windows[kept] - 1
-            left = symbols.take(places[:, None] - 1 - outwards, mode="clip") * (outwards < most_left[:, None])
-            right = symbols.take(places[:, None] + self.min_words - self.reach + outwards, mode="clip")
-            yield {
-                **{name: chunk[name].take(texts) for name in _DOCUMENT},
-                "place": places - text_starts,
-                "seed": found.seeds[kept].view(np.int64),
-                "part": row_hashes([chunk["digest"].to_numpy()[texts], places]).view(np.int64) % n_parts,
-                "split": n_parts > 1,
-                "first_window": found.first_windows[kept] - text_starts,
-                "n_windows": found.n_windows[kept],
-                "left": packed_rows(left),
-                "right": packed_rows(right * (outwards < most_right[:, None])),
-            }
+            outwards = np.arange(self.reach)
+            words = found.symbols.take(starts[:, None] + direction * outwards, mode="clip")
+            return packed_rows(words * (outwards < n_reached[:, None]))
+
+        return {
+            **{name: chunk[name].take(texts) for name in _DOCUMENT},
+            "place": places - found.text_offsets[texts],
+            "seed": found.seeds[kept].view(np.int64),
+            "part": row_hashes([chunk["digest"].to_numpy()[texts], places]).view(np.int64) % n_parts,
+            "split": n_parts > 1,
+            "first_window": first_windows - found.text_offsets[texts],
+            "n_windows": n_windows,
+            "left": words_from(places - 1, -1, most_left),
+            "right": words_from(places + self.min_words - self.reach, 1, self.reach - most_left + n_windows - 1),
+        }
 
     def matches(self, rows: pa.Table) -> Columns:
         """The repeated spans among one task's suffixes.
@@ -256,13 +270,14 @@ def _without_copies(batches: Batches) -> Iterable[Columns]:
 
         base = words.offsets[owners(repeated_offsets)]
         bounds = [(places - base).astype(np.int32) for places in (repeated_from, repeated_to)]
+        passages = pa.StructArray.from_arrays(bounds, ["start", "end"])
         yield {
             **columns_of(chunk),
             "text": pc.if_else(chunk["text"].is_valid(), texts, None),
             "n_words": np.diff(words.offsets),
             "n_repeated_words": segment_sums(repeated_to - repeated_from, repeated_offsets),
             "n_removed_words": segment_sums(removed_to - removed_from, removed_offsets),
-            "passages": pa.ListArray.from_arrays(repeated_offsets, pa.StructArray.from_arrays(bounds, ["start", "end"])),
+            "passages": pa.ListArray.from_arrays(repeated_offsets, passages),
         }
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ _SPACE_MARK = "▁"
 # The tables of a model are broadcast, so its file must not be larger than this.
 _MAX_MODEL_BYTES = 16 << 20
 
+# A step of the batched search costs as much as a hundred characters searched one by one.
+_LONGEST_BATCHED_WORD = 256
+
+_DECODED_AT_ONCE = 256
 _N_CHARACTER_CLASSES = 1024
 _MEMO_BITS = 20
 _Kind = ModelProto.SentencePiece
@@ -86,8 +92,8 @@ class PieceTokenizer:
 
         def decoded(batches: Batches) -> Iterable[Columns]:
             for batch in batches:
-                for first in range(0, len(batch), 256):
-                    chunk = batch.slice(first, 256)
+                for first in range(0, len(batch), _DECODED_AT_ONCE):
+                    chunk = batch.slice(first, _DECODED_AT_ONCE)
                     yield {**columns_of(chunk), "text": self.tables.value.decode(chunk["token_ids"])}
 
         rows = enclosed(docs, "token_ids")
@@ -98,11 +104,13 @@ class PieceTokenizer:
 class PieceTables:
     """A model as arrays. All are indexed by piece id, except these:
 
-    ``index`` holds the sorted hashes of the pieces that can be emitted, and ``ids`` their ids. ``joinable``
-    says whether characters of two ``classes`` follow each other inside any piece. ``merges`` exists for BPE:
-    it has each piece's own merges in order, as the score of each, and the first and last part before it.
+    ``id_of`` names the pieces that can be emitted. ``index`` holds their sorted hashes, and ``ids`` their ids in
+    that order. ``joinable`` says whether characters of two ``classes`` follow each other inside any piece.
+    ``merges`` exists for BPE: it has each piece's own merges in order, as the score of each, and the first
+    and last part before it.
     """
 
+    id_of: dict[str, int]
     index: SortedHashes
     ids: np.ndarray
     hashes: np.ndarray
@@ -140,6 +148,7 @@ class PieceTables:
         for byte, number in enumerate(byte_ids):
             spellings[number] = bytes([byte])
         return PieceTables(
+            usable,
             SortedHashes.of(hashes[ids], per_bucket=0.125),
             ids,
             hashes,
@@ -167,6 +176,7 @@ class Encoder:
 
     def __init__(self, tables: PieceTables):
         self._tables = tables
+        self._longest = int(tables.lengths[tables.ids].max())
         self._memo = np.full(1 << _MEMO_BITS, -1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -198,7 +208,7 @@ class Encoder:
         unknown = np.flatnonzero((last_pieces < 0) & (n_tokens > 0))
         n_tokens[unknown] += np.searchsorted([0x80, 0x800, 0x10000], points[unknown], side="right")
         tokens, token_offsets = np.repeat(last_pieces, n_tokens).astype(np.int32), offsets_of(n_tokens)
-        as_bytes = np.frombuffer(points[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)
+        as_bytes = np.frombuffer(_as_text(points[unknown]).encode(), np.uint8)
         tokens[ranges(token_offsets[unknown], n_tokens[unknown])] = self._tables.byte_ids[as_bytes]
         return pa.ListArray.from_arrays(token_offsets[offsets], tokens)
 
@@ -208,14 +218,17 @@ class Encoder:
         Words are ordered by length and advance together, one character a step, so those of equal length
         finish together. Row ``j`` of the matrices is about the substring of the last ``j + 1`` characters.
         """
-        tables, longest = self._tables, self._tables.lengths[self._tables.ids].max()
-        lengths = np.diff(offsets)
-        starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
+        tables, lengths = self._tables, np.diff(offsets)
         last_pieces, best = np.full(len(points), -1), np.zeros(len(points))
+        for word in np.flatnonzero(lengths > _LONGEST_BATCHED_WORD):
+            span, lengths[word] = slice(offsets[word], offsets[word + 1]), 0
+            last_pieces[span] = self._backpointers_of_long_word(_as_text(points[span]))
+
+        starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
         hashes = np.zeros((0, len(starts)), np.uint64)
         for step, n_active in enumerate((len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
             here = starts[:n_active] + step
-            hashes = np.concatenate([np.zeros((1, n_active), np.uint64), hashes[: longest - 1, :n_active]])
+            hashes = np.concatenate([np.zeros((1, n_active), np.uint64), hashes[: self._longest - 1, :n_active]])
             hashes = _extended(hashes, points[here])
             found, places = tables.index.find(hashes.ravel())
             (back, words), pieces = np.divmod(found, n_active), tables.ids[places]
@@ -232,8 +245,34 @@ class Encoder:
             best[here], last_pieces[here] = totals[winners], candidates[winners]
         return last_pieces
 
+    def _backpointers_of_long_word(self, word: str) -> list[int]:
+        """The same search for a word that has no others to advance with, such as a line of a million dashes."""
+        id_of, score_of, pieces, best = self._tables.id_of, self._score_of, [""], [0.0]
+        for end in range(1, len(word) + 1):
+            winner, total = "", -math.inf
+            for start in range(max(0, end - self._longest), end):
+                piece = word[start:end]
+                if piece in id_of and best[start] + score_of[piece] > total and self._fits(pieces[start], piece):
+                    winner, total = piece, best[start] + score_of[piece]
+            pieces.append(sys.intern(winner))
+            best.append(total)
+        return [id_of.get(piece, -1) for piece in pieces[1:]]
+
+    @cached_property
+    def _score_of(self) -> dict[str, float]:
+        return dict(zip(self._tables.id_of, self._tables.scores[list(self._tables.id_of.values())].tolist()))
+
+    @cached_property
+    def _fits(self) -> Callable[[str, str], bool]:
+        @lru_cache(maxsize=1 << 16)
+        def fits(left: str, right: str) -> bool:
+            is_free = not left or not self._tables.merges
+            return is_free or list(_merge_steps(left + right, self._score_of))[-1][1] == [left, right]
+
+        return fits
+
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``_stay_apart``, from the memo where possible. An entry is a pair's number with the answer as its last bit."""
+        """``_stay_apart``, from the memo where possible. An entry is a pair's number and one bit for the answer."""
         pairs = left * len(self._tables.lengths) + right
         slots = (pairs.view(np.uint64) * GOLDEN >> (64 - _MEMO_BITS)).view(np.int64)
         entries = self._memo[slots]
@@ -244,6 +283,10 @@ class Encoder:
         return entries & 1 == 1
 
 
+def _as_text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
+
+
 def _extended(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The polynomial hash of strings after one more character. That of the empty string is 0."""
     return (hashes + (points + 1)) * GOLDEN
@@ -260,7 +303,8 @@ def _stay_apart(tables: PieceTables, left: np.ndarray, right: np.ndarray) -> np.
     left, right = left * scores.shape[1], right * scores.shape[1]
     while len(waiting):
         before, after = last_parts.take(left), first_parts.take(right)
-        found, places = tables.index.find(tables.hashes[before] * shifts[tables.lengths[after] - 1] + tables.hashes[after])
+        glued = tables.hashes[before] * shifts[tables.lengths[after] - 1] + tables.hashes[after]
+        found, places = tables.index.find(glued)
         seam = np.full(len(waiting), -np.inf)
         seam[found] = tables.scores[tables.ids[places]]
         on_left, on_right = scores.take(left), scores.take(right)
@@ -271,23 +315,31 @@ def _stay_apart(tables: PieceTables, left: np.ndarray, right: np.ndarray) -> np.
     return apart
 
 
+def _merge_steps(text: str, score_of: Mapping[str, float]) -> Iterator[tuple[float, list[str]]]:
+    """Plain BPE on a short text: the parts at each step, after the score of the merge that comes next."""
+    parts = list(text)
+    while True:
+        offers = [score_of.get(first + second, -math.inf) for first, second in pairwise(parts)]
+        best = max(offers, default=-math.inf)
+        yield best, parts
+        if best == -math.inf:
+            return
+        place = offers.index(best)
+        parts = [*parts[:place], parts[place] + parts[place + 1], *parts[place + 2 :]]
+
+
 def _merge_tables(pieces: Mapping[str, int], scores: list[float]) -> tuple[dict[str, int], tuple[np.ndarray, ...]]:
     """The pieces that BPE builds from their own characters, and the ``merges`` by which it does."""
     shape = len(scores), max(map(len, pieces))
     tables = np.full(shape, -np.inf, np.float32), np.zeros(shape, np.int32), np.zeros(shape, np.int32)
     score_of, reachable = {text: scores[number] for text, number in pieces.items()}, {}
     for text, number in pieces.items():
-        parts, steps = list(text), []
-        while all(part in pieces for part in parts):
-            offers = [score_of.get(first + second, -math.inf) for first, second in zip(parts, parts[1:])]
-            steps.append((max(offers, default=-math.inf), pieces[parts[0]], pieces[parts[-1]]))
-            if not offers:
-                reachable[text] = number
-                for table, values in zip(tables, zip(*steps)):
-                    table[number, : len(steps)] = values
-                break
-            place = offers.index(max(offers))
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        steps = list(_merge_steps(text, score_of))
+        if steps[-1][1] == [text] and all(character in pieces for character in text):
+            reachable[text] = number
+            rows = [(score, pieces[parts[0]], pieces[parts[-1]]) for score, parts in steps]
+            for table, values in zip(tables, zip(*rows)):
+                table[number, : len(rows)] = values
     return reachable, tables
 
 

@@ -51,6 +51,12 @@ def test_pieces_glued_at_random_and_runs_of_spaces(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_words_too_long_to_batch(encoder, library):
+    rng = random.Random(0)
+    texts = ["x" * 300_001, "a " + "=" * 1000 + " " * 999 + "b", "".join(rng.choices("acgt", k=20_000))]
+    assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_gets_its_best_path(bpe_model):
     # The same pieces with made-up log-probabilities, which single precision adds up exactly.
     model, rng = ModelProto.FromString(bpe_model), random.Random(0)
@@ -59,6 +65,7 @@ def test_a_unigram_model_gets_its_best_path(bpe_model):
         piece.score = -rng.randrange(8192, 65536) / 8192
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
     texts = ["".join(library.id_to_piece(rng.randrange(259, 32000)) for _ in range(6)) + "\n𪚥" for _ in range(500)]
+    texts.append("".join(rng.choices("acgt", k=400)))
     encoded = Encoder(PieceTables.parse(model.SerializeToString())).encode(pa.array(texts)).to_pylist()
     for text, ids in zip(texts, encoded):
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
