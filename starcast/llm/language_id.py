@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import (
@@ -34,6 +34,7 @@ from starcast.llm.hash_arrays import SortedMap
 from starcast.llm.kneser_ney import context_figures, counts_of_counts, estimate_discounts, interpolated
 from starcast.llm.sharded_map import ShardedMap
 from starcast.llm.text import as_strings, code_points
+from starcast.sources.filesystem import Location
 from starcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -110,7 +111,7 @@ class CharacterModel(SortedMap):
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Fitted models, one shard of ``models`` for each of the ``languages``. Their files lie in scratch space."""
+    """Fitted models, one shard of ``models`` for each of the ``languages``. They lie in scratch space until saved."""
 
     languages: Sequence[str]
     models: ShardedMap
@@ -173,6 +174,20 @@ class LanguageIdentifier:
         judged = map_batches(rows, self._identified, schema_with(rows, fields))
         return restored(judged, docs, *judged.columns[len(rows.columns) :])
 
+    def save(self, path: str) -> None:
+        """Write a new model folder. ``model.json`` comes last, so a partial folder cannot be loaded."""
+        spark, calibrations = SparkSession.active(), dict(zip(self.languages, self.calibrations))
+        card = {"models": self.models.save(spark, path), "calibrations": calibrations, "order": self.order}
+        Location(spark, f"{path}/model.json").create_json(card)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """Open the models that ``save`` wrote."""
+        card = Location(spark, f"{path}/model.json").read_json()
+        models = ShardedMap.load(spark, path, card["models"], CharacterModel).on_every_machine(spark)
+        calibrations = [Calibration(*figures) for figures in card["calibrations"].values()]
+        return cls(list(card["calibrations"]), models, calibrations, card["order"])
+
     def _identified(self, batches: Batches) -> Iterable[Columns]:
         names = np.array([*self.languages, UNDETERMINED])
         calibrations = np.array([*self.calibrations, Calibration()])
@@ -209,7 +224,7 @@ class LanguageIdentifier:
         def calibrate(shard: int, scored: pa.Table) -> Columns:
             return {"shard": [shard], "figures": [list(Calibration.of(shard, scored, false_rejections))]}
 
-        both_ways = held_out.selectExpr("shard AS truth", "stack(2, false, text, true, reverse(text)) AS (reversed, text)")
+        both_ways = held_out.selectExpr("shard truth", "stack(2, false, text, true, reverse(text)) AS (reversed, text)")
         scores = map_batches(both_ways, measured, "shard long, truth int, reversed boolean, length long, bits double")
         figures = self.models.map_shards(scores, calibrate, "shard long, figures array<double>")
         return [Calibration(*row.figures) for row in sorted(figures.collect())]

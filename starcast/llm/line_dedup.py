@@ -118,7 +118,8 @@ def drop_shared_lines(
             yield {**columns_of(chunk), "text": text, "n_lines": n_lines, "n_dropped": n_lines - n_kept}
 
     holders = map_batches(rows.select("id", "text"), hashed, "hash long, id long").distinct()
-    counted = materialize(holders.groupBy("hash").agg(F.count("*").alias("count"), F.max("id").alias("keeper")), "lines")
+    counted = holders.groupBy("hash").agg(F.count("*").alias("count"), F.max("id").alias("keeper"))
+    counted = materialize(counted, "lines")
     index = ShardedMap.build(counted, "line-counts", LineCounts, counted.count(), lines_per_shard)
     probe = Probe(index, lambda chunk: _Lines.of(chunk, min_length).hashes)
     result = map_with_lookups(rows, cleaned, schema_with(rows, "n_lines long, n_dropped long"), [probe])

@@ -32,6 +32,7 @@ from starcast.llm.kneser_ney import context_figures, counts_of_counts, estimate_
 from starcast.llm.sharded_map import Lookup, Probe, ShardedMap, map_with_lookups
 from starcast.llm.tallies import PACKETS, Tally, TallyExchange
 from starcast.llm.text import Words
+from starcast.sources.filesystem import Location
 
 # The ids below those of the words. An absent hash reads as zeros, so an unknown word gets the first.
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
@@ -44,7 +45,7 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double, perplex
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A fitted model. Its files lie in scratch space.
+    """A fitted model. Its files lie in scratch space until it is saved.
 
     The tokens of a text are its words, with A to Z in lower case, and one end token. A null or empty text
     has only that. ``vocabulary`` maps a word to its id and count, and ``tables[n - 1]`` an n-gram of ids
@@ -99,6 +100,24 @@ class NgramModel:
         scored = map_with_lookups(rows, self._scored, schema_with(rows, _SCORES), probes)
         return restored(scored, docs, *scored.columns[len(rows.columns) :])
 
+    def save(self, path: str) -> None:
+        """Write a new model folder. ``model.json`` comes last, so a partial folder cannot be loaded."""
+        spark = SparkSession.active()
+        card = {
+            "maps": [table.save(spark, path) for table in (self.vocabulary, *self.tables)],
+            "discounts": np.array(self.discounts).tolist(),
+            "empty_context": self.empty_context.tolist(),
+            "totals": {"n_texts": self.n_texts, "n_tokens": self.n_tokens, "n_types": self.n_types},
+        }
+        Location(spark, f"{path}/model.json").create_json(card)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NgramModel:
+        """Open a model that ``save`` wrote."""
+        card = Location(spark, f"{path}/model.json").read_json()
+        vocabulary, *tables = (ShardedMap.load(spark, path, entry, SortedMap) for entry in card["maps"])
+        return cls(vocabulary, tables, np.array(card["discounts"]), np.array(card["empty_context"]), **card["totals"])
+
     def _scored(self, chunks: Batches, ids_of: Lookup, *figures_of: Lookup) -> Iterable[Columns]:
         for chunk in chunks:
             tokens = _Tokens.of(chunk, ids_of, len(self.tables))

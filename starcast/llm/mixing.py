@@ -75,7 +75,8 @@ def _allotted(
 ) -> DataFrame:
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     rows = enclosed(docs, *consumed, origin=_origin(), key=F.xxhash64(F.lit(seed), "doc_id"), size=size)
-    sizes = materialize(rows.groupBy("origin", "key").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "sizes")
+    sizes = rows.groupBy("origin", "key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    sizes = materialize(sizes, "sizes")
     if not isinstance(weights, DataFrame):
         weights = small_table(docs.sparkSession, weights.items(), "source string, weight double")
     plan = materialize(_cuts(sizes, materialize(_targets(sizes, weights, budget, max_epochs), "targets")), "cuts")
@@ -119,7 +120,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: int | None, max_epoch
     total = F.sum("source_size").over(everyone) if budget is None else F.lit(budget)
     open_weight = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(full))
     levelled = sources.withColumn("level", F.try_divide(total - F.zeroifnull(F.sum(cap).over(full)), open_weight))
-    return levelled.select("origin", "source_size", F.least(cap, F.max("level").over(everyone) * weight).alias("target"))
+    target = F.least(cap, F.max("level").over(everyone) * weight)
+    return levelled.select("origin", "source_size", target.alias("target"))
 
 
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:

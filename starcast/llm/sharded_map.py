@@ -68,6 +68,23 @@ class ShardedMap:
         stored.map_shards(rows.withColumn("shard", F.pmod("hash", F.lit(stored.n_shards))), write, "shard long").count()
         return stored
 
+    def save(self, spark: SparkSession, parent: str) -> dict:
+        """Copy the shards out of scratch space into a new folder under ``parent``. Returns what ``load`` needs."""
+        card = {"name": self._name, "n_shards": self.n_shards, "width": self.width}
+        lasting = self.load(spark, parent, card, self.shard_type)
+
+        def copy(batches: Batches) -> Iterable[Columns]:
+            for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+                lasting.write(shard, self.read(shard))
+                yield {"shard": [shard]}
+
+        map_batches(spark.range(self.n_shards), copy, "shard long").count()
+        return card
+
+    @classmethod
+    def load(cls, spark: SparkSession, parent: str, card: dict, shard_type: type) -> ShardedMap:
+        return cls(Location(spark, f"{parent}/{card['name']}").qualified(), card["n_shards"], shard_type, card["width"])
+
     def map_shards(self, rows: DataFrame, kernel: Callable[[int, pa.Table], Columns], schema: str) -> DataFrame:
         """Run a kernel once for each shard, on the rows whose ``shard`` names it. They hold no nulls."""
         seeded = union_all([rows, rows.sparkSession.range(self.n_shards, numPartitions=1).toDF("shard")])
@@ -119,12 +136,16 @@ class ShardedMap:
         spark.sparkContext.addFile(self.folder, recursive=True)
         return replace(self, copied=True)
 
+    @property
+    def _name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     def _is_mounted(self) -> bool:
         return urlparse(self.folder).scheme == "file"
 
     def _place(self) -> tuple[fs.FileSystem, str]:
         if self.copied:
-            return fs.LocalFileSystem(), SparkFiles.get(self.folder.rpartition("/")[2])
+            return fs.LocalFileSystem(), SparkFiles.get(self._name)
         if self._is_mounted():
             return fs.LocalFileSystem(), self.folder.removeprefix("file:")
         return fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://"))

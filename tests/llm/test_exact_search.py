@@ -54,7 +54,8 @@ def test_odd_rows(spark):
 def test_large_integers_are_exact_and_held_at_the_range(spark):
     rows = table(spark, [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**62, 0]), (4, [-(2**62), 0])])
     found = PivotIndex.build(rows).search(table(spark, [(1, [2**31, 1])]), k=4)
-    assert [row[2:] for row in sorted(found.collect())] == [(3, 2**63 - 1), (2, 2**62 + 2), (1, 2**62 + 1), (4, -(2**63))]
+    expected = [(3, 2**63 - 1), (2, 2**62 + 2), (1, 2**62 + 1), (4, -(2**63))]
+    assert [row[2:] for row in sorted(found.collect())] == expected
 
 
 def test_empty_tables(spark):

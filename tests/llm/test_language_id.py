@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import queries
 from starcast.llm.language_id import LanguageIdentifier
+from starcast.sources.scratch import scratch_scope
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.llm.textbook import KneserNey, windows
 
@@ -24,9 +25,12 @@ def test_held_out_accuracy(spark, medium_dir):
 
 
 @pytest.mark.parametrize("unseen", ["de", "en"])
-def test_a_language_that_was_not_learned_and_random_letters_are_rejected(spark, medium_dir, unseen):
+def test_a_language_that_was_not_learned_and_random_letters_are_rejected(spark, medium_dir, unseen, tmp_path):
     docs = queries.read_documents(spark, medium_dir).where(F.length("text") > 300)
-    identifier = LanguageIdentifier.fit(docs.where(f"lang != '{unseen}' AND doc_id % 2 = 0"), sample_bytes=150_000)
+    with scratch_scope(spark):
+        training = docs.where(f"lang != '{unseen}' AND doc_id % 2 = 0")
+        LanguageIdentifier.fit(training, sample_bytes=150_000).save(str(tmp_path))
+    identifier = LanguageIdentifier.load(spark, str(tmp_path))
     judged = identifier.identify(docs.where("doc_id % 2 = 1"))
     rejected = dict(judged.groupBy("lang").agg(F.avg(F.col("rejected").cast("int"))).collect())
     assert rejected.pop(unseen) > 0.95 and max(rejected.values()) < 0.03

@@ -10,6 +10,7 @@ import pytest
 from starcast.llm import queries
 from starcast.llm.lm_scoring import NgramModel
 from starcast.llm.sharded_map import MAPPED_BYTES_SETTING
+from starcast.sources.scratch import scratch_scope
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -48,7 +49,8 @@ def markov_texts(seed, count, length=60):
     def text():
         words = [rng.randrange(150)]
         while len(words) < length:
-            words.append((words[-1] * 7 + rng.randrange(2)) % 150 if rng.random() < 0.8 else int(rng.paretovariate(0.5)))
+            likely = (words[-1] * 7 + rng.randrange(2)) % 150
+            words.append(likely if rng.random() < 0.8 else int(rng.paretovariate(0.5)))
         return " ".join(f"{rng.choice('wW')}{word}" for word in words)
 
     return [text() for _ in range(count)]
@@ -86,6 +88,15 @@ def test_word_order_matters_and_a_very_long_text_is_read_whole(spark):
     assert scores[0].score > scores[0].base_score > scores[1].score
 
 
+def test_a_saved_model_outlives_its_scratch_space(spark, tmp_path):
+    docs = documents(spark, markov_texts(0, 40))
+    with scratch_scope(spark):
+        model = NgramModel.fit(docs.where("doc_id < 30"), order=2)
+        expected = model.score(docs).collect()
+        model.save(str(tmp_path))
+    assert NgramModel.load(spark, str(tmp_path)).score(docs).collect() == expected
+
+
 def test_clashing_columns_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, [(None, "a b"), (None, "a b"), (1, None)]), "score")
     untrained = NgramModel.fit(docs.limit(0))

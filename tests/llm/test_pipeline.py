@@ -14,6 +14,7 @@ from starcast.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns, words_of
 
 NOISE, COPY, FOOTED, ONLY_FOOTER = 10_000, 10_001, (10_003, 10_004), 10_002
+OTHER_TYPES = ["map('k', doc_id) AS m", "timestamp_seconds(doc_id) AS t", "array(struct(lang, 1.5 AS d)) AS nested"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,8 @@ def stages(spark, small_dir):
     rows += [(ONLY_FOOTER, footer), *((number, f"{' '.join(rng.sample(words, 200))}\n{footer}") for number in FOOTED)]
     rows += [(None, text) for text in ODD_TEXTS] * 2
     added = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    outputs = {"input": with_clashing_columns(given.unionByName(added), "score", "rejected", "n_lines", "epoch", "size")}
+    docs = with_clashing_columns(given.unionByName(added), "score", "rejected", "n_lines", "epoch", "size")
+    outputs = {"input": docs.selectExpr("*", *OTHER_TYPES)}
     for name, stage in corpus_pipeline.STAGES:
         outputs[name] = materialize(stage(spark, [*outputs.values()][-1], small_dir), name)
     return outputs

@@ -41,7 +41,8 @@ def test_fingerprints_follow_their_definition():
 def test_documents_table(spark, small_dir):
     texts = queries.read_documents(spark, small_dir).select("doc_id", "text").collect()
     prints = {number: simhash(text) for number, text in texts}
-    groups = smallest_linked(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() < 3])
+    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    groups = smallest_linked(prints, close)
     assert len(set(groups.values())) < len(groups)
     expected = {number: (f"{prints[number]:016x}", groups[number]) for number in prints}
     assert by_key(queries.simhash_near_dedup(spark, small_dir), 1) == expected
@@ -66,8 +67,8 @@ def test_no_link_is_lost_across_cells(spark, max_distance, cell_size):
 
 
 def test_odd_rows_and_exactly_one_of_each_group_stays(spark):
-    rows = [(5, None), (3, ""), (None, " \n"), (8, "A b"), (8, "A b"), (8, "a  B"), (8, "other"), *[(None, "no id")] * 2]
-    docs = documents(spark, rows)
+    rows = [(5, None), (3, ""), (None, " \n"), (8, "A b"), (8, "A b"), (8, "a  B"), (8, "other")]
+    docs = documents(spark, rows + [(None, "no id")] * 2)
     groups = near_duplicate_groups(docs).select("doc_id", "component_id").orderBy("doc_id", "component_id")
     assert groups.collect() == [(None, None), (None, None), (None, 3), (3, 3), (5, 3), *[(8, 8)] * 4]
     kept = drop_near_duplicates(docs)
