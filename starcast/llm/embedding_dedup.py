@@ -67,7 +67,7 @@ def near_duplicate_vectors(
     groups = nodes.groupBy("label", "length").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
     grouped = lookup(nodes, groups, ["label", "length"]).select("group", "group_size", "node", "copies", "embedding")
 
-    members = map_batches(grouped, join.place, join.MEMBERS)
+    members = map_batches(grouped.where("group_size > 1"), join.place, join.MEMBERS)
     found = materialize(meet_in_cells(members, ["group", "block", "cell"], tile_size, join.meet, join.FOUND), "links")
     components = smallest_reachable(nodes.select("node", "id", "digest", "copies"), found.select("node", "other"))
     counted = components.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

@@ -129,8 +129,8 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``, on whole texts of about ``sample_bytes`` for each language.
 
-        A hash of the text draws the sample and the part held out, so copies stay on one side and reruns
-        agree. ``Calibration.of`` explains ``false_rejections``. Rows with a null ``lang`` or without a letter
+        A hash of the text draws the sample and the part held out, so reruns agree, and copies count
+        once. ``Calibration.of`` explains ``false_rejections``. Rows with a null ``lang`` or without a letter
         teach nothing. More than ``max_languages`` different labels raise ``ValueError``.
         """
         labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
@@ -152,7 +152,7 @@ class LanguageIdentifier:
         held_out = (F.col("draw") > first_draw) & (F.pmod(F.hash("text"), F.lit(_HELD_OUT_ONE_IN)) == 0)
         sample = labelled.withColumn("shard", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
         sample = sample.where(F.col("draw") <= F.greatest(share, first_draw)).withColumn("held_out", held_out)
-        sample = materialize(sample, "language-sample")
+        sample = materialize(sample.distinct(), "language-sample")
         _write_models(sample.where(~F.col("held_out")).select("shard", "text"), models, order)
         uncalibrated = replace(uncalibrated, models=models.on_every_machine(docs.sparkSession))
         return replace(uncalibrated, calibrations=uncalibrated._calibrated(sample.where("held_out"), false_rejections))
