@@ -26,9 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that three documents share. A document that is left without any line goes."""
+    """Remove the lines that three documents share. Documents that are left empty go in the next two stages."""
     cleaned = drop_shared_lines(enclosed(docs, "doc_id", "text"), min_length=20, min_documents=3)
-    return _recounted(restored(cleaned.where("n_dropped < n_lines"), docs))
+    return _recounted(restored(cleaned, docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
