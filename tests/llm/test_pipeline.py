@@ -54,7 +54,7 @@ def test_noise_goes_and_nearly_all_given_documents_stay(stages):
 
 def test_a_footer_stays_only_in_the_last_document(stages):
     before, after = texts_of(stages["language_id"]), texts_of(stages["line_dedup"])
-    assert ONLY_FOOTER in before and ONLY_FOOTER not in after
+    assert after[ONLY_FOOTER] == "" and ONLY_FOOTER not in texts_of(stages["source_mix"])
     assert [after[number] for number in FOOTED] == [before[FOOTED[0]].split("\n")[0], before[FOOTED[1]]]
 
 
