@@ -40,9 +40,9 @@ class SortedHashes:
             wanted = (wanted >> (32 - bits)).astype(np.uint32)
         for _ in range((int(sizes.max(initial=1)) - 1).bit_length()):
             half = sizes >> 1
-            places += half * (self.keys.take(places + half) <= wanted)
+            places += half * (self.keys.take(places + half, mode="clip") <= wanted)
             sizes -= half
-        present = np.flatnonzero(self.keys[places] == wanted)
+        present = np.flatnonzero(self.keys.take(places) == wanted)
         return asked[present], places[present]
 
 
@@ -63,11 +63,11 @@ class SortedMap(SortedHashes):
         return cls(index.directory, index.keys, narrowed(codes + 1)[order], rows)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash, in 64-bit integers. An absent one gets the first row, which is all zeros."""
+        """The row of each hash. An absent one gets the first row, which is all zeros."""
         found, places = self.find(hashes)
         codes = np.zeros(len(hashes), np.int64)
         codes[found] = self.codes.take(places)
-        return self.rows.take(codes, axis=0).astype(np.int64)
+        return self.rows.take(codes, axis=0)
 
     def row_counts(self) -> np.ndarray:
         """How many keys have each of the distinct ``rows``."""

@@ -37,7 +37,7 @@ from starcast.sources.filesystem import Location
 # The ids below those of the words. An absent hash reads as zeros, so an unknown word gets the first.
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
 
-# An n-gram's count, and its four figures as a context.
+# An n-gram's count, and its four figures as a context. The highest order has only the count.
 _N_FIGURES = 5
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
@@ -74,7 +74,8 @@ class NgramModel:
 
         vocabulary = ShardedMap.new(spark, "vocabulary", n_shards, SortedMap, 2)
         _count_words(texts, TallyExchange(vocabulary, 1, fan_out))
-        tables = [ShardedMap.new(spark, f"grams-{n}", n_shards, SortedMap, _N_FIGURES) for n in range(1, order + 1)]
+        widths = enumerate([*[_N_FIGURES] * (order - 1), 1], start=1)
+        tables = [ShardedMap.new(spark, f"grams-{n}", n_shards, SortedMap, width) for n, width in widths]
         _count_grams(texts, vocabulary, [TallyExchange(table, n, fan_out) for n, table in enumerate(tables, start=1)])
 
         totals = _totals(spark, tables)
@@ -213,10 +214,10 @@ def _count_grams(texts: DataFrame, vocabulary: ShardedMap, exchanges: Sequence[T
             yield [*grams, np.ones(len(tokens.places), np.uint8)]
 
     def write(n: int, shard: int, tally: Tally) -> Columns:
-        tally = tally or _empty_tally(n + 1)
+        table = exchanges[n - 1].target
+        tally = tally or _empty_tally(n + table.width)
         gram, figures = tally[:n], tally[n:]
-        figures += [np.zeros(len(gram[0]), np.uint8)] * (_N_FIGURES - len(figures))
-        exchanges[n - 1].target.write(shard, SortedMap.build(row_hashes(gram), figures, compact=n > 1))
+        table.write(shard, SortedMap.build(row_hashes(gram), figures, compact=n > 1))
         lower = exchanges[n - 2].send([_one_order_down(gram, figures[0], n == order)]) if n > 1 else iter(())
         return next(lower, {"shard": [], "n_rows": [], "planes": []})
 

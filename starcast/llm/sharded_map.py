@@ -121,11 +121,10 @@ class ShardedMap:
         def get(hashes: np.ndarray) -> np.ndarray:
             shards = narrowed(self.shard_of(hashes))
             order = np.argsort(shards, kind="stable")
-            values, places = np.empty((len(hashes), self.width), np.int64), np.empty(len(hashes), np.int64)
-            for first, end in pairwise(run_offsets(shards[order])):
-                values[first:end] = read(int(shards[order[first]])).get(hashes[order[first:end]])
-            places[order] = np.arange(len(hashes))
-            return values.take(places, axis=0)
+            shards, hashes, places = shards[order], hashes[order], np.empty(len(order), np.int64)
+            places[order] = np.arange(len(order))
+            parts = [read(int(shards[first])).get(hashes[first:end]) for first, end in pairwise(run_offsets(shards))]
+            return np.concatenate(parts or [np.empty((0, self.width))]).take(places, axis=0).astype(np.int64)
 
         return get
 

@@ -31,7 +31,7 @@ _BUFFERED_ROWS = 1 << 20
 class TallyExchange:
     """Brings tallies to the shard of ``target`` that the hash of their ``n_keys`` key columns names.
 
-    No task sends to more than ``fan_out`` places, at most 256, so packets stay large. With more shards
+    A task sends to about ``fan_out`` places at most, so packets stay large. With more shards
     than that, tallies travel in hops that each settle one digit of the shard number.
     """
 
@@ -42,7 +42,10 @@ class TallyExchange:
     def send(self, tallies: Iterable[Tally], hop: int = 0) -> Iterator[Columns]:
         """Inside a task: the rows of ``PACKETS`` that carry these tallies."""
         for buffered in _buffered(tallies):
-            tally, places = self._summed(buffered, self._spans()[hop])
+            hashes = row_hashes(buffered[: self.n_keys])
+            places = narrowed(self.target.shard_of(hashes) // self._spans()[hop])
+            tally, origins = self._summed(buffered, _led_by(places - places.min(), _led_by(buffered[0], hashes)))
+            places = places.take(origins)
             offsets = run_offsets(places)
             planes = [_pack([column[first:end] for column in tally]) for first, end in pairwise(offsets)]
             yield {"shard": places[offsets[:-1]], "n_rows": np.diff(offsets), "planes": planes}
@@ -55,7 +58,9 @@ class TallyExchange:
             packets = map_batches(spread, lambda batches, hop=hop: self.send(_unpacked(batches), hop), PACKETS)
 
         def finish(shard: int, rows: pa.Table) -> Columns:
-            return kernel(shard, self._summed(_joined(_unpacked(rows.to_batches())), 1)[0] if len(rows) else [])
+            if tally := _joined(_unpacked(rows.to_batches())):
+                tally, _ = self._summed(tally, row_hashes(tally[: self.n_keys]))
+            return kernel(shard, tally)
 
         return self.target.map_shards(packets, finish, schema)
 
@@ -66,19 +71,20 @@ class TallyExchange:
             spans.insert(0, spans[0] * self.fan_out)
         return spans
 
-    def _summed(self, tally: Tally, span: int) -> tuple[Tally, np.ndarray]:
-        """One row per key, ordered by place and then by the first column; and each row's place."""
-        hashes = row_hashes(tally[: self.n_keys])
-        places = narrowed(self.target.shard_of(hashes) // span)
-        width = int(tally[0].max(initial=1)).bit_length()
-        within_place = tally[0].astype(np.uint64) << (64 - width) | hashes >> width
-        order = sorting_order(within_place)
-        if places.min() < places.max():
-            order = order[np.argsort(places[order], kind="stable")]
-        keys = [column[order] for column in tally[: self.n_keys]]
-        firsts = run_offsets(*keys)[:-1]
-        sums = (narrowed(np.add.reduceat(column[order], firsts, dtype=np.uint64)) for column in tally[self.n_keys :])
-        return [*(column[firsts] for column in keys), *sums], places[order[firsts]]
+    def _summed(self, tally: Tally, sort_keys: np.ndarray) -> tuple[Tally, np.ndarray]:
+        """One row per key, in the order of the ``sort_keys``; and where one of each came from."""
+        order = sorting_order(sort_keys)
+        keys = [column.take(order) for column in tally[: self.n_keys]]
+        lasts = run_offsets(*keys)[1:] - 1
+        running = (np.cumsum(column.take(order), dtype=np.int64).take(lasts) for column in tally[self.n_keys :])
+        sums = (narrowed(np.diff(totals, prepend=0)) for totals in running)
+        return [*(column.take(lasts) for column in keys), *sums], order.take(lasts)
+
+
+def _led_by(leading: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """A sort key of the leading values, followed by as many high bits of the rest as there is room for."""
+    n_bits = int(leading.max()).bit_length()
+    return leading.astype(np.uint64) << (64 - n_bits) | rest >> n_bits if n_bits else rest
 
 
 def _buffered(tallies: Iterable[Tally]) -> Iterator[Tally]:
@@ -102,7 +108,7 @@ def _pack(tally: Tally) -> list[list[bytes]]:
     codec = pa.Codec("zstd", 1)
     columns = (narrowed(column) for column in (np.diff(tally[0], prepend=tally[0].dtype.type(0)), *tally[1:]))
     return [
-        [codec.compress(plane.tobytes(), asbytes=True) for plane in column.view(np.uint8).reshape(len(column), -1).T]
+        [codec.compress(plane.copy(), asbytes=True) for plane in column.view(np.uint8).reshape(len(column), -1).T]
         for column in columns
     ]
 
