@@ -24,6 +24,7 @@ from starcast.sources.tables import small_table
 RESIDUAL_SCALE = 2
 
 _POINTS_PER_TASK = 50_000
+_TREES_PER_CHECKPOINT = 25
 _MEDIAN_ACCURACY = 1000
 
 
@@ -61,6 +62,7 @@ class TreeSettings:
             minWeightFractionPerNode=(self.min_leaf_rows - 0.5) / max(n_rows, 2 * self.min_leaf_rows),
             minInfoGain=self.min_split_gain / (4 * self.min_leaf_rows),
             maxBins=self.max_bins,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             weightCol="weight",
             predictionCol="raw_score",
             seed=self.seed,

@@ -5,13 +5,12 @@ a part for each bucket that it touches. The parts belong to the table once a num
 ``commits/`` lists them, so a job that stops half-way leaves the earlier version readable. An upsert writes
 only the changed rows, and readers lay them over the older parts.
 
-There is one writer at a time. Parts that the current version no longer lists are left in place
-for readers of older versions.
+There is one writer at a time. It removes a folder that it made itself once the last ``KEPT_VERSIONS``
+versions do without it. What earlier runs wrote is left in place.
 """
 
 from __future__ import annotations
 
-import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.sources.filesystem import Location
+from starcast.sources.filesystem import Location, OwnFolder
 from starcast.sources.tables import small_table
 
 # A bucket with more parts than this has its newest ones merged, to keep reads cheap.
 MAX_PARTS = 12
+KEPT_VERSIONS = 10
 
 _BUCKET = "_bucket"
 _VERSION = "_version"
@@ -39,6 +39,11 @@ class _Part(NamedTuple):
     size: int
     overlays: bool
 
+    @property
+    def write(self) -> str:
+        """The folder of all parts that were written with this one. No key is in two of them."""
+        return self.folder.rpartition("/")[0]
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -72,6 +77,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        self._last_listed: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
         return self._commit_file(0).exists()
@@ -148,6 +154,13 @@ class StoredTable:
 
     def _publish(self, commit: _Commit) -> None:
         self._commit_file(commit.version).create_json(asdict(commit))
+        listed = {f"{self.path}/{part.write}" for parts in commit.buckets for part in parts}
+        for folder, version in list(self._last_listed.items()):
+            if folder.path in listed:
+                self._last_listed[folder] = commit.version
+            elif version + KEPT_VERSIONS <= commit.version:
+                folder.delete()
+                del self._last_listed[folder]
 
     def _with_rows(self, commit: _Commit, rows: DataFrame, overlays: bool, deletes: DataFrame | None = None) -> _Commit:
         records = rows.select(*commit.fields.names, F.lit(False).alias(_DELETED))
@@ -175,12 +188,14 @@ class StoredTable:
 
     def _write(self, commit: _Commit, records: DataFrame) -> list[tuple[int, tuple[str, int]]]:
         """The number of each bucket that got records, with the folder and the size of its new part."""
-        folder, prefix = f"data/{uuid.uuid4().hex}", f"{_BUCKET}="
+        made = OwnFolder(self.spark, f"{self.path}/data")
+        self._last_listed[made] = commit.version
+        folder, prefix = made.path.removeprefix(f"{self.path}/"), f"{_BUCKET}="
         by_bucket = records.withColumn(_BUCKET, commit.bucket).hint("rebalance", _BUCKET)
-        by_bucket.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        by_bucket.write.mode("append").partitionBy(_BUCKET).parquet(made.path)
         return [
             (int(name.removeprefix(prefix)), (f"{folder}/{name}", self._location(f"{folder}/{name}").size()))
-            for name in self._location(folder).names()
+            for name in made.names()
             if name.startswith(prefix)
         ]
 
@@ -198,7 +213,7 @@ class StoredTable:
         if not _any_overlay(parts):
             return scan(overlays=False)
         newest = changes = scan(overlays=True)
-        if len({part.folder.rpartition("/")[0] for part in parts if part.overlays}) > 1:
+        if len({part.write for part in parts if part.overlays}) > 1:
             values = [name for name in schema.names if name not in commit.keys]
             newest = changes.groupBy(commit.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
         return newest.unionByName(scan(overlays=False).join(changes, commit.keys, "left_anti"))

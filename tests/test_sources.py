@@ -175,6 +175,14 @@ class TestStoredTable:
             table.upsert(doomed)
         assert by_key(table.read(), 1) == {"a": 1, "b": 2}
 
+    def test_a_writer_removes_only_its_own_superseded_folders(self, spark, table, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "KEPT_VERSIONS", 2)
+        later_run = StoredTable(spark, table.path)
+        for value in range(4):
+            later_run.overwrite(self.rows(spark, a=value), ["key"])
+        assert len(list((tmp_path / "data").iterdir())) == 3
+        assert [by_key(table.read(before), 1) for before in (1, 4, None)] == [{"a": 1, "b": 2}, {"a": 2}, {"a": 3}]
+
     def test_changes_as_large_as_their_bucket_are_folded_into_it(self, spark, table, monkeypatch):
         monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
         for value in range(3):
