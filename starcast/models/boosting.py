@@ -51,8 +51,8 @@ class TreeSettings:
 
         MLlib gives its first tree full weight, so that one takes most of the signal, and later trees are
         often single leaves. It also bounds a gain per row of the node rather than in sum. The bound equals
-        ``min_split_gain`` in a node of four smallest leaves; in later trees, whose gains MLlib sees four
-        times as large, in a node of sixteen. Larger nodes must gain more, and smaller ones may gain less.
+        ``min_split_gain`` in a node of 8 smallest leaves; in later trees, whose gains MLlib sees four
+        times as large, in a node of 32. Larger nodes must gain more, and smaller ones may gain less.
         """
         return GBTRegressor(
             lossType="squared",
@@ -60,7 +60,7 @@ class TreeSettings:
             stepSize=self.learning_rate / RESIDUAL_SCALE,
             maxDepth=self.max_depth if n_rows >= 2 * self.min_leaf_rows else 0,
             minWeightFractionPerNode=(self.min_leaf_rows - 0.5) / max(n_rows, 2 * self.min_leaf_rows),
-            minInfoGain=self.min_split_gain / (4 * self.min_leaf_rows),
+            minInfoGain=self.min_split_gain / (8 * self.min_leaf_rows),
             maxBins=self.max_bins,
             checkpointInterval=_TREES_PER_CHECKPOINT,
             weightCol="weight",

@@ -71,7 +71,7 @@ class TestTrees:
         rows = small_table(spark, np.column_stack([features, labels]).tolist(), LABELLED_FEATURES)
         training = TrainingSet.of(rows)
         merged = training.fit(TreeSettings(n_trees=8))
-        learner = GBTRegressor(maxIter=8, maxDepth=25, maxBins=256, minInstancesPerNode=500, minInfoGain=0.01)
+        learner = GBTRegressor(maxIter=8, maxDepth=25, maxBins=256, minInstancesPerNode=500, minInfoGain=0.005)
         plain = learner.setPredictionCol("raw_score").fit(with_feature_vector(rows, merged.fills))
         assert training.n_points < 5000 and merged.trees.trees[1].depth > 0
         assert_same_rows(merged.score(rows), replace(merged, trees=plain).score(rows))
