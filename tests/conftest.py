@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
+        "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd,SparkListenerJobStart",
         "spark.eventLog.rolling.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
