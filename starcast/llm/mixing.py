@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.numbers import total
+from starcast.functions.validity import is_finite
 from starcast.llm.frames import enclosed, restored, row_digest
 from starcast.llm.text import first_words, word_count
 from starcast.operators.skew import lookup, running_totals
@@ -20,6 +22,8 @@ from starcast.sources.tables import small_table
 # The plan has one short row per source. It is broadcast up to this many, and joined by shuffle beyond.
 _BROADCAST_SOURCES = 100_000
 
+_EXACT_WEIGHT = "decimal(38, 20)"
+
 Weights = Mapping[str | None, float] | DataFrame
 
 
@@ -38,9 +42,9 @@ def allot(
     tokens there are, in proportion to their weights. No target exceeds ``max_epochs`` times its source's
     size; the excess goes to the other sources, and is left unspent if all are full. Each source is taken
     whole as often as fits, and then in the order of the keys until its rounded target is met exactly,
-    so at most one of its documents is taken in part.
+    so at most one of its documents is taken in part. Weights count to 20 decimals and add up to under 1e18.
 
-    A null source is a source like any other, and one without a positive weight gets nothing. A null size
+    A null source is a source like any other, and one without a positive, finite weight gets nothing. A null size
     is 0, and such a row gives nothing. Rows that share a ``doc_id``, null included, follow each other in
     the order of a hash of their content. Every row is returned, an empty table stays empty, and other
     columns pass through unless they are named like an added one. Reruns agree however the rows are split.
@@ -79,7 +83,7 @@ def _allotted(
     sizes = materialize(sizes, "sizes")
     if not isinstance(weights, DataFrame):
         weights = small_table(docs.sparkSession, weights.items(), "source string, weight double")
-    plan = materialize(_cuts(sizes, materialize(_targets(sizes, weights, budget, max_epochs), "targets")), "cuts")
+    plan = materialize(_cuts(sizes, _targets(sizes, weights, budget, max_epochs)), "cuts")
 
     n_sources, most_at_cut = plan.agg(F.count("*"), F.max("n_at_cut")).first()
     planned = lookup(rows, F.broadcast(plan) if n_sources <= _BROADCAST_SOURCES else plan, "origin", "inner")
@@ -106,22 +110,29 @@ def _origin() -> Column:
 def _targets(sizes: DataFrame, weights: DataFrame, budget: int | None, max_epochs: float) -> DataFrame:
     """Water-filling over one row per source: every source gets the same tokens per weight, or its cap.
 
-    Sources fill up in the order of cap per weight. Supposing the first few full gives a level for the
-    others that is never too high, and for the right number it is exact, so the level is the highest of them.
+    Each pass is one aggregate. It sets aside the sources that are full at the level so far, and shares the
+    rest of the budget among the others. The level only rises, and is exact once no further source fills up.
     """
-    weights = weights.groupBy(_origin().alias("origin")).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).join(weights, "origin", "left")
-    weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
-    cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-
-    filling = Window.orderBy(F.try_divide(cap, weight), "origin")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = filling.rowsBetween(Window.unboundedPreceding, -1)
-    total = F.sum("source_size").over(everyone) if budget is None else F.lit(budget)
-    open_weight = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(full))
-    levelled = sources.withColumn("level", F.try_divide(total - F.zeroifnull(F.sum(cap).over(full)), open_weight))
-    target = F.least(cap, F.max("level").over(everyone) * weight)
-    return levelled.select("origin", "source_size", target.alias("target"))
+    weight, source_size = F.col("weight"), F.col("source_size")
+    weights = weights.select(_origin().alias("origin"), weight.cast("double")).where(is_finite(weight))
+    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sources = sources.join(weights.groupBy("origin").agg(F.sum(weight).alias("weight")), "origin", "left")
+    sources = materialize(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))), "sources")
+
+    cap = F.when(weight > 0, source_size * float(max_epochs)).otherwise(0.0)
+    level = 0.0
+    while True:
+        full = cap <= level * weight
+        # Integers and decimals add up to the same in any order, so reruns agree.
+        all_size, full_size, open_weight = sources.agg(
+            total(source_size),
+            total(F.when(full & (weight > 0), source_size)),
+            F.sum(F.when(~full, weight.cast(_EXACT_WEIGHT))).cast("double"),
+        ).first()
+        unspent = (all_size if budget is None else budget) - full_size * max_epochs
+        if not open_weight or unspent / open_weight <= level:
+            return sources.select("origin", "source_size", F.least(cap, level * weight).alias("target"))
+        level = unspent / open_weight
 
 
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:

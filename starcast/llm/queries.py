@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.validity import is_finite
@@ -17,6 +17,7 @@ from starcast.llm.pieces import PieceTokenizer
 from starcast.llm.sharding import assign_shards, text_size
 from starcast.llm.simhash import near_duplicate_groups
 from starcast.llm.text import word_count
+from starcast.operators.skew import numbered
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import table_path
 
@@ -36,9 +37,9 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """``SOURCE_WEIGHTS`` dealt to the sources in the order of their code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources, _ = numbered(docs.select("source").distinct(), "place", [F.asc_nulls_last("source")])
+    turn = (F.col("place") % len(SOURCE_WEIGHTS)).cast("int")
+    return sources.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight"))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
