@@ -3,10 +3,14 @@
 import os
 import re
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.models.boosting import TrainingSet, TreeSettings
+from starcast.operators.features import FEATURES
 from starcast.session import build_session
 from tests import odd_rows
 
@@ -41,6 +45,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_fits():
+    """Fit trees once for equal points and settings, as many queries start from the same model."""
+    fit, models = TrainingSet.fit, {}
+
+    @wraps(fit)
+    def fit_once(training, settings=TreeSettings()):
+        points = frozenset(training.points.select(*FEATURES, F.round("label", 12), "weight").collect())
+        key = points, tuple(training.medians.items()), settings
+        if key not in models:
+            models[key] = fit(training, settings)
+        return models[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TrainingSet, "fit", fit_once)
+        yield
+
+
 @pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that changes session settings for a while."""

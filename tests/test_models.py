@@ -76,6 +76,11 @@ class TestTrees:
         assert training.n_points < 5000 and merged.trees.trees[1].depth > 0
         assert_same_rows(merged.score(rows), replace(merged, trees=plain).score(rows))
 
+    def test_a_fresh_fit_gives_the_same_model_however_the_points_are_split(self, model, training, validation):
+        fresh = TrainingSet.fit.__wrapped__(replace(training, points=training.points.repartition(7)))
+        assert fresh.trees is not model.trees
+        assert_same_rows(fresh.score(validation), model.score(validation))
+
     def test_a_signal_in_the_top_six_percent_of_fans_is_found(self, spark):
         draw = np.random.default_rng(4)
         features = np.floor(draw.pareto(1.2, (20_000, 6)) * 3)
