@@ -26,10 +26,16 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def enclosed(rows: DataFrame, *consumed: str, **derived: Column) -> DataFrame:
-    """The ``consumed`` and ``derived`` columns by name, and all others under names that clash with nothing."""
+    """The ``consumed`` and ``derived`` columns by name, and all others under names that clash with nothing.
+
+    A consumed column is found in any letter case. Of several, the one spelt exactly so is taken, or else the first.
+    """
     alias = {name: f"{_CARRIED}new_{name}" for name in derived}
     extended = rows.select("*", *(value.alias(alias[name]) for name, value in derived.items()))
-    names = [name if name in consumed else f"{_CARRIED}{place}" for place, name in enumerate(rows.columns)]
+    given = rows.columns
+    names, lowered = [f"{_CARRIED}{place}" for place in range(len(given))], [name.lower() for name in given]
+    for name in set(consumed).intersection(lowered):
+        names[(given if name in given else lowered).index(name)] = name
     return extended.toDF(*names, *derived)
 
 
@@ -37,7 +43,7 @@ def restored(result: DataFrame, rows: DataFrame, *added: str) -> DataFrame:
     """Undo ``enclosed``: the columns of ``rows``, then the ``added`` ones, which replace any of their names."""
     present, replaced = set(result.columns), {name.lower() for name in added}
     originals = [
-        F.col(f"{_CARRIED}{place}" if f"{_CARRIED}{place}" in present else name).alias(name)
+        F.col(f"{_CARRIED}{place}" if f"{_CARRIED}{place}" in present else name.lower()).alias(name)
         for place, name in enumerate(rows.columns)
         if name.lower() not in replaced
     ]
