@@ -9,6 +9,7 @@ from starcast.functions.validity import is_finite
 from starcast.llm.embedding_dedup import near_duplicate_vectors
 from starcast.llm.exact_search import PivotIndex
 from starcast.llm.language_id import LanguageIdentifier
+from starcast.llm.license_scan import scan_licenses
 from starcast.llm.line_dedup import drop_shared_lines
 from starcast.llm.lm_scoring import NgramModel
 from starcast.llm.mixing import allot
@@ -24,6 +25,9 @@ from starcast.sources.tables import table_path
 # The weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
+# The names of the four most common licences, which the licence report counts on their own.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source`` and whatever else the table holds."""
@@ -125,3 +129,20 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group at two differing bits or fewer."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), max_distance=2, shingle_words=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and their terms, and how often and where the ``BASE_PHRASES`` stand in it."""
+    scanned = scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    base = F.filter("findings", lambda found: found["phrase"].isin(*BASE_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.array_size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(F.flatten(base["labels"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "terms",
+    )

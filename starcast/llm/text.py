@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,6 +30,8 @@ _P1, _P2, _P3, _P4, _P5 = (
 )
 _STRIPE = 32
 
+ByteTest = Callable[[np.ndarray], np.ndarray]
+
 
 def word_count(text: Column) -> Column:
     """The number of words, 0 for null."""
@@ -41,11 +43,16 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, f"(?<={NOT_SPACE})(?={SPACE})"), 1, count.cast("int")), "")
 
 
+def _is_not_space(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: ``data[starts[i]:ends[i]]``, with text ``t`` owning ``offsets[t]`` onwards.
 
     ``data`` holds the UTF-8 bytes of each text from ``text_starts[t]``, and one space after it.
+    ``in_word`` tells which bytes belong to words.
     """
 
     data: np.ndarray
@@ -53,32 +60,29 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    in_word: ByteTest
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> Words:
+    def of(cls, texts: pa.Array, lower: bool = False, in_word: ByteTest = _is_not_space) -> Words:
         """Split the texts, after turning A to Z into lower case if asked."""
         texts = texts.cast(pa.string()).fill_null("")
         data, text_starts = from_binary(pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, "", " "))
-        edges = np.flatnonzero(np.diff(_in_word(data), prepend=False))
+        edges = np.flatnonzero(np.diff(in_word(data), prepend=False))
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
-        return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+        return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts), in_word)
 
     def single_spaced(self) -> Words:
         """The same words with exactly one space after each."""
-        kept = _in_word(self.data)
+        kept = self.in_word(self.data)
         kept[self.ends] = True
         data, bounds = self.data[kept], offsets_of(self.ends - self.starts + 1)
         data[bounds[1:] - 1] = ord(" ")
-        return Words(data, bounds[self.offsets], bounds[:-1], bounds[1:] - 1, self.offsets)
+        return Words(data, bounds[self.offsets], bounds[:-1], bounds[1:] - 1, self.offsets, self.in_word)
 
     def hashes(self) -> np.ndarray:
         return xxh64(self.data, self.starts, self.ends)
 
 
-def _in_word(data: np.ndarray) -> np.ndarray:
-    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-
-
 def as_strings(texts: pa.Array) -> list[str]:
     """Python strings, with U+FFFD for bytes that are not UTF-8."""
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]

@@ -41,6 +41,13 @@ def test_matches_sql(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(SQL_OF_QUERY[query], data_dir))
 
 
+def test_license_scan_finds_the_base_phrases_where_sql_does(spark, data_dir):
+    expected, scanned = run_sql(queries_sql.BASE_LICENSE_PHRASES, data_dir), queries.license_scan(spark, data_dir)
+    assert_same_rows(scanned.select(expected.column_names), expected)
+    verdicts = set(scanned.where("n_base = 1").select("base_labels", "labels", "terms").collect())
+    assert {("cc-by", "cc-by,cc-by-nc", "restricted"), ("gpl", "gpl", "copyleft")} <= verdicts
+
+
 def test_source_mix_takes_as_many_words_as_there_are(spark, data_dir):
     texts = dict(queries.read_documents(spark, data_dir).select("doc_id", "text").collect())
     mixed = queries.source_mix(spark, data_dir)
