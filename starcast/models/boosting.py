@@ -1,72 +1,28 @@
-"""Gradient-boosted regression trees on the six profile features, fitted by MLlib."""
+"""Gradient-boosted regression trees on the six profile features."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import rmse, total
 from starcast.functions.scores import NEUTRAL_STARS, clamp_rating
+from starcast.models.binning import ValueTally, tally_values
+from starcast.models.tree_growth import GrowthLimits, TreeSettings, boost
+from starcast.models.trees import LEAF, NODE, Tree, read_trees, with_feature_vector, write_ensemble
 from starcast.operators.features import FEATURES, Profiles, labelled_features
 from starcast.operators.ratings import project_pairs
 from starcast.schemas import PAIR
 from starcast.session import side_by_side
 from starcast.sources.filesystem import Location
-from starcast.sources.scratch import cached, materialize
-from starcast.sources.tables import small_table
+from starcast.sources.scratch import materialize, scratch_path, scratch_scope
 
-# MLlib fits its first tree to the labels, and every later one to this multiple of the residuals.
-RESIDUAL_SCALE = 2
-
-_POINTS_PER_TASK = 50_000
-_TREES_PER_CHECKPOINT = 25
-_MEDIAN_ACCURACY = 1000
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """Settings in the usual terms of boosting on squared error. They mean the same for any number of rows.
-
-    Attributes:
-        min_split_gain: the least drop in summed squared error for which a node is split.
-        min_leaf_rows: the fewest training rows in a leaf.
-        max_bins: MLlib tries one less than this many thresholds for each feature, at its quantiles.
-    """
-
-    n_trees: int = 150
-    learning_rate: float = 0.2
-    max_depth: int = 25
-    min_split_gain: float = 20.0
-    min_leaf_rows: int = 500
-    max_bins: int = 256
-    seed: int = 42
-
-    def estimator(self, n_rows: int) -> GBTRegressor:
-        """The nearest equivalent in MLlib, for weighted points that stand for ``n_rows`` rows.
-
-        MLlib gives its first tree full weight, so that one takes most of the signal, and later trees are
-        often single leaves. It also bounds a gain per row of the node rather than in sum. The bound equals
-        ``min_split_gain`` in a node of 8 smallest leaves; in later trees, whose gains MLlib sees four
-        times as large, in a node of 32. Larger nodes must gain more, and smaller ones may gain less.
-        """
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate / RESIDUAL_SCALE,
-            maxDepth=self.max_depth if n_rows >= 2 * self.min_leaf_rows else 0,
-            minWeightFractionPerNode=(self.min_leaf_rows - 0.5) / max(n_rows, 2 * self.min_leaf_rows),
-            minInfoGain=self.min_split_gain / (8 * self.min_leaf_rows),
-            maxBins=self.max_bins,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            weightCol="weight",
-            predictionCol="raw_score",
-            seed=self.seed,
-        )
+_MISSING_VALUES = "each split sends them to the side that it learned"
 
 
 def distinct_points(labelled: DataFrame) -> DataFrame:
@@ -79,65 +35,63 @@ def distinct_points(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(FEATURES).agg(*summaries)
 
 
-def with_feature_vector(featured: DataFrame, fills: dict[str, float]) -> DataFrame:
-    """Add ``features``, the six values as an MLlib vector, with ``fills`` in place of nulls."""
-    filled = {f"filled_{name}": F.coalesce(F.col(name).cast("double"), F.lit(fills[name])) for name in FEATURES}
-    assembler = VectorAssembler(inputCols=list(filled), outputCol="features")
-    return assembler.transform(featured.withColumns(filled)).drop(*filled)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """The ``distinct_points`` of labelled rows and each feature's median, for fitting any number of models."""
+    """The ``distinct_points`` of labelled rows and a tally of each feature, for fitting any number of models."""
 
     points: DataFrame
-    medians: dict[str, float]
+    tallies: list[ValueTally]
     n_points: int
     n_rows: int
 
     @classmethod
     def of(cls, labelled: DataFrame) -> TrainingSet:
         """From rows with the six features and ``label``."""
-        rows = materialize(labelled.select(*FEATURES, "label"), "training")
-        medians = (F.percentile_approx(F.col(name).cast("double"), 0.5, _MEDIAN_ACCURACY) for name in FEATURES)
-        points, fills = side_by_side(
-            rows.sparkSession,
-            lambda: materialize(distinct_points(rows), "points"),
-            rows.agg(*map(F.zeroifnull, medians)).first,
-        )
-        return cls(points, dict(zip(FEATURES, fills)), *points.agg(F.count("*"), total(F.col("weight"))).first())
-
-    def fit(self, settings: TreeSettings = TreeSettings()) -> RatingModel:
+        points = materialize(distinct_points(labelled), "points")
+        sizes = points.agg(F.count("*"), total(F.col("weight")))
+        tallies, (n_points, n_rows) = side_by_side(points.sparkSession, lambda: tally_values(points), sizes.first)
+        return cls(points, tallies, n_points, n_rows)
+
+    def fit(self, settings: TreeSettings = TreeSettings(), limits: GrowthLimits = GrowthLimits()) -> RatingModel:
         """Fit all trees of a model. Without any row, it predicts the neutral rating."""
-        points = self.points
-        if not self.n_rows:
-            points = small_table(points.sparkSession, [(*[0] * len(FEATURES), NEUTRAL_STARS, 0.0, 1)], points.schema)
-        # MLlib draws its thresholds from a sample, which repeats only if the rows lie in the same order.
-        n_tasks = 1 + math.ceil(self.n_points / _POINTS_PER_TASK)
-        arranged = points.repartition(n_tasks, *FEATURES).sortWithinPartitions(FEATURES)
-        with cached(with_feature_vector(arranged, self.medians).select("features", "label", "weight")) as rows:
-            return RatingModel(settings, self.medians, settings.estimator(self.n_rows).fit(rows), self.n_rows)
+        if self.n_rows:
+            thresholds = [tally.thresholds(settings.max_bins) for tally in self.tallies]
+            trees = boost(self.points, self.n_points, thresholds, settings, limits)
+        else:
+            trees = np.zeros((settings.n_trees, 1), NODE)
+            trees["feature"], trees["value"][0] = LEAF, NEUTRAL_STARS
+        return RatingModel(self.points.sparkSession, settings, list(trees))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RatingModel:
-    """Fitted trees, and the training medians that ``fills`` missing features with. Equal features score equally."""
+    """Fitted trees, whose leaves add up to a score. Equal features score equally, missing ones included."""
 
+    spark: SparkSession
     settings: TreeSettings
-    fills: dict[str, float]
-    trees: GBTRegressionModel
-    n_train: int
+    trees: list[Tree] = field(repr=False)
 
     @classmethod
-    def fit(
-        cls, ratings: DataFrame, profiles: Profiles, settings: TreeSettings = TreeSettings()
-    ) -> RatingModel:
+    def fit(cls, ratings: DataFrame, profiles: Profiles, settings: TreeSettings = TreeSettings()) -> RatingModel:
         """Train on every usable rating, repeats included."""
         return TrainingSet.of(labelled_features(ratings, profiles)).fit(settings)
 
+    @property
+    def n_train(self) -> int:
+        return int(self.trees[0]["n_rows"][0])
+
+    @cached_property
+    def ensemble(self) -> GBTRegressionModel:
+        """The trees as an MLlib model over ``with_feature_vector``, which scores without a Python worker."""
+        with scratch_scope(self.spark):
+            path = scratch_path(self.spark, "ensemble")
+            write_ensemble(self.spark, self.trees, path)
+            ensemble = GBTRegressionModel.load(path)
+        return ensemble.copy({ensemble.predictionCol: "raw_score", ensemble.weightCol: "weight"})
+
     def score(self, featured: DataFrame) -> DataFrame:
         """Replace the rows' features, which may be null, by ``raw_score`` and the clamped ``model_score``."""
-        scored = self.trees.transform(with_feature_vector(featured, self.fills)).drop("features", *FEATURES)
+        scored = self.ensemble.transform(with_feature_vector(featured)).drop("features", *FEATURES)
         return scored.withColumn("model_score", clamp_rating(F.col("raw_score")))
 
     def predict(self, requests: DataFrame, profiles: Profiles) -> DataFrame:
@@ -157,21 +111,14 @@ class RatingModel:
 
     def save(self, path: str) -> None:
         """Write a new model folder. ``model.json`` comes last, so a partial folder cannot be loaded."""
-        self.trees.save(f"{path}/trees")
-        card = {
-            "settings": asdict(self.settings),
-            "features": FEATURES,
-            "missing_values": "replaced by the training medians in fills",
-            "fills": self.fills,
-            "n_train": self.n_train,
-        }
-        Location(SparkSession.active(), f"{path}/model.json").create_json(card)
+        write_ensemble(self.spark, self.trees, f"{path}/trees")
+        card = {"settings": asdict(self.settings), "features": FEATURES, "missing_values": _MISSING_VALUES}
+        Location(self.spark, f"{path}/model.json").create_json(card)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         """Read a model that ``save`` wrote."""
         card = Location(spark, f"{path}/model.json").read_json()
-        if card["features"] != FEATURES:
-            raise ValueError(f"The model at {path} was fitted on other features: {card['features']}")
-        trees = GBTRegressionModel.load(f"{path}/trees")
-        return cls(TreeSettings(**card["settings"]), card["fills"], trees, card["n_train"])
+        if (card["features"], card["missing_values"]) != (FEATURES, _MISSING_VALUES):
+            raise ValueError(f"The model at {path} has other features, or treats missing ones otherwise: {card}")
+        return cls(spark, TreeSettings(**card["settings"]), read_trees(spark, f"{path}/trees"))

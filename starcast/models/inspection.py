@@ -1,4 +1,4 @@
-"""What a tree model learned: its nodes, its learning curve, its features' importance and each score's parts."""
+"""What a tree model learned and left: its nodes, learning curve, residuals, important features and scores' parts."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import rmse, total
-from starcast.models.boosting import RESIDUAL_SCALE, RatingModel, TrainingSet, distinct_points, with_feature_vector
-from starcast.operators.features import FEATURES
+from starcast.models.boosting import RatingModel, TrainingSet, distinct_points
+from starcast.models.trees import LEAF, is_split, paths, with_feature_vector
+from starcast.operators.features import FEATURES, feature_values
 from starcast.operators.reports import report
-from starcast.operators.skew import lookup, numbered
+from starcast.operators.skew import lookup, numbered, running_totals, union_all
 from starcast.session import side_by_side
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
@@ -47,20 +50,13 @@ class TreeNode(NamedTuple):
 
 
 def tree_nodes(model: RatingModel) -> Iterator[TreeNode]:
-    """All nodes of a model that was fitted on some rows. PySpark shows them only on the JVM's side."""
-    weighted_trees = zip(model.trees._java_obj.trees(), model.trees.treeWeights) if model.n_train else ()
-    for number, (tree, weight) in enumerate(weighted_trees, start=1):
-        gain_scale, waiting = 1 if number == 1 else RESIDUAL_SCALE**2, [("", tree.rootNode())]
-        while waiting:
-            path, node = waiting.pop()
-            n_rows = round(node.impurityStats().count())
-            if not node.numDescendants():
-                yield TreeNode(number, path, None, None, None, weight * node.prediction(), n_rows, None)
-                continue
-            feature, threshold = FEATURES[node.split().featureIndex()], node.split().threshold()
-            gain = node.gain() * n_rows / gain_scale
-            yield TreeNode(number, path, feature, threshold, model.fills[feature] <= threshold, None, n_rows, gain)
-            waiting += [(f"{path}R", node.rightChild()), (f"{path}L", node.leftChild())]
+    """All nodes of a model that was fitted on some rows."""
+    for number, tree in enumerate(model.trees if model.n_train else (), start=1):
+        for path, (feature, threshold, missing_left, value, n_rows, gain) in zip(paths(tree), tree.tolist()):
+            if feature == LEAF:
+                yield TreeNode(number, path, None, None, None, value, n_rows, None)
+            else:
+                yield TreeNode(number, path, FEATURES[feature], threshold, missing_left, None, n_rows, gain)
 
 
 def node_table(spark: SparkSession, model: RatingModel) -> DataFrame:
@@ -70,41 +66,78 @@ def node_table(spark: SparkSession, model: RatingModel) -> DataFrame:
 
 def gain_shares(model: RatingModel) -> dict[str, float]:
     """Each feature's share of the gains of all splits; all 0 if no tree splits."""
-    splits = [node for node in tree_nodes(model) if node.feature]
-    whole = sum(node.gain for node in splits) or 1.0
-    return {name: sum(node.gain for node in splits if node.feature == name) / whole for name in FEATURES}
+    splits = np.concatenate([tree[is_split(tree)] for tree in model.trees])
+    gains = np.bincount(splits["feature"], splits["gain"], len(FEATURES))
+    return dict(zip(FEATURES, (gains / (gains.sum() or 1.0)).tolist()))
 
 
 def learning_curve(model: RatingModel, training: TrainingSet, validation: DataFrame) -> DataFrame:
     """For each tree: its shape, and the unclamped RMSE on both sets of the model up to that tree."""
-    spark = validation.sparkSession
+    spark, ensemble = validation.sparkSession, model.ensemble
     (n_train, train_errors), (n_valid, valid_errors) = side_by_side(
         spark,
-        lambda: _staged_rmse(model, training.points),
-        lambda: _staged_rmse(model, materialize(distinct_points(validation), "points")),
+        lambda: _staged_rmse(ensemble, training.points),
+        lambda: _staged_rmse(ensemble, materialize(distinct_points(validation), "points")),
     )
-    stages = enumerate(zip(model.trees.trees, train_errors, valid_errors, strict=True), start=1)
-    lines = [(n, n_train, n_valid, tree.depth, (tree.numNodes + 1) // 2, *errors) for n, (tree, *errors) in stages]
+    shapes = ((len(paths(tree)[-1]), (len(tree) + 1) // 2) for tree in model.trees)
+    stages = enumerate(zip(shapes, train_errors, valid_errors, strict=True), start=1)
+    lines = [(number, n_train, n_valid, *shape, *errors) for number, (shape, *errors) in stages]
     return small_table(spark, lines, _CURVE)
 
 
-def _staged_rmse(model: RatingModel, points: DataFrame) -> tuple[int, list[float | None]]:
+def _staged_rmse(ensemble: GBTRegressionModel, points: DataFrame) -> tuple[int, list[float | None]]:
     """The rows behind the points, and their RMSE after each tree: error of the means plus variance."""
     n_rows, spread = points.agg(total(F.col("weight")), F.sum(F.col("weight") * F.col("variance"))).first()
     if not n_rows:
-        return 0, [None] * model.trees.getNumTrees
-    errors = model.trees.evaluateEachIteration(with_feature_vector(points, model.fills), "squared")
+        return 0, [None] * ensemble.getNumTrees
+    errors = ensemble.evaluateEachIteration(with_feature_vector(points), "squared")
     return n_rows, [math.sqrt(error + spread / n_rows) for error in errors]
 
 
-def feature_importance(model: RatingModel, validation: DataFrame) -> DataFrame:
+def residual_splits(model: RatingModel, training: TrainingSet) -> DataFrame:
+    """What the model left unlearned: a row for each value of each feature in training, null included.
+
+    ``mean_stars`` and the unclamped ``mean_score`` are over its ``n_rows``. ``gain`` is what one more split of all
+    training rows at that value would gain, with the nulls on the better side. ``value_no`` counts a feature's values
+    from 1, and is 0 for null. The sums on either side are running totals, so no task sees a whole feature.
+    """
+    scored = model.score(training.points.withColumn("point", F.struct(FEATURES))).select("*", "point.*")
+    sums = ["sum(weight) AS n_rows", "sum(weight * label) AS stars", "sum(weight * raw_score) AS scores"]
+    tallies = feature_values(scored, "weight", "label", "raw_score").groupBy("feature", "value").agg(*map(F.expr, sums))
+    tallies = materialize(tallies, "values")
+    (mean,) = tallies.agg(F.sum(F.expr("stars - scores")) / F.sum("n_rows")).first()
+    tallies = tallies.withColumn("excess", F.expr("stars - scores") - F.col("n_rows") * mean)
+
+    nulls, present = tallies.where("value IS NULL"), tallies.where("value IS NOT NULL")
+    below = {"n_values_below": F.lit(1), "n_below": F.col("n_rows"), "excess_below": F.col("excess")}
+    # The broadcast holds one row for each feature.
+    missing = F.broadcast(nulls.selectExpr("feature", "n_rows AS n_null", "excess AS null_excess"))
+    placed = running_totals(present, ["feature"], ["value"], below).join(missing, "feature", "left")
+
+    def gain(n_left: Column, excess: Column) -> Column:
+        return F.try_divide(excess * excess, n_left * (1 - n_left / training.n_rows))
+
+    n_left, excess = F.expr("n_below + n_rows"), F.expr("excess_below + excess")
+    best = F.greatest(F.lit(0.0), gain(n_left, excess), gain(n_left + F.col("n_null"), excess + F.col("null_excess")))
+    return union_all([placed.withColumn("gain", best), nulls]).selectExpr(
+        "feature",
+        "zeroifnull(n_values_below + 1) AS value_no",
+        "value.rough AS value",
+        "n_rows",
+        "stars / n_rows AS mean_stars",
+        "scores / n_rows AS mean_score",
+        "gain",
+    )
+
+
+def feature_importance(model: RatingModel, validation: DataFrame, seed: int = 42) -> DataFrame:
     """Each feature's share of the split gains, and the RMSE after shuffling it alone among the rows.
 
     The rows, which need a unique ``seq``, are put in a ring in hash order, and each takes the value
     of the next. That is a random permutation, made with one join for all features.
     """
     rows = validation.select("seq", *FEATURES, "label")
-    ring, n_rows = numbered(rows, "place", [F.xxhash64("seq", F.lit(model.settings.seed))])
+    ring, n_rows = numbered(rows, "place", [F.xxhash64("seq", F.lit(seed))])
     donors = ring.select(F.pmod(F.col("place") - 1, max(n_rows, 1)).alias("place"), F.struct(FEATURES).alias("donor"))
     shuffled = F.col("shuffled")
     trials = ring.join(donors, "place").withColumn("shuffled", F.explode(F.lit(["none", *FEATURES])))
@@ -129,8 +162,8 @@ def feature_importance(model: RatingModel, validation: DataFrame) -> DataFrame:
 def explain_scores(model: RatingModel, featured: DataFrame) -> DataFrame:
     """Split each row's ``raw_score`` into a ``base_value`` and a ``<feature>_contribution`` for each feature.
 
-    The base value is the score of a pair without any profile, whose features are the training
-    medians. The contributions are the exact Shapley values against that baseline (Sundararajan and
+    The base value is the score of a pair without any profile, all of whose features are
+    missing. The contributions are the exact Shapley values against that baseline (Sundararajan and
     Najmi, 2020): they add up to the rest of the score, and a missing feature contributes nothing.
     They are worked out once per combination of values, from the model's score for each subset of features.
     """

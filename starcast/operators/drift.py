@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.features import FEATURES
+from starcast.operators.features import feature_values
 from starcast.operators.skew import running_totals
 from starcast.sources.scratch import materialize
 
@@ -15,7 +15,8 @@ def feature_drift(training: DataFrame, scoring: DataFrame, n_bins: int = 10) ->
     occurs counts half a row more than it has, so no share is 0. Values are counted before they are sorted,
     and the quantiles come from running totals, so no task sees a whole feature.
     """
-    tallies = _values(training, "1 AS n_train", "0 AS n_scoring").union(_values(scoring, "0", "1"))
+    tallies = feature_values(training).selectExpr("*", "1 AS n_train", "0 AS n_scoring")
+    tallies = tallies.union(feature_values(scoring).selectExpr("*", "0", "1"))
     counts = [F.sum(name).alias(name) for name in ("n_train", "n_scoring")]
     tallies = materialize(tallies.groupBy("feature", "value").agg(*counts), "values")
 
@@ -37,13 +38,3 @@ def feature_drift(training: DataFrame, scoring: DataFrame, n_bins: int = 10) ->
     shares = bins.withColumns({name: count / over_bins(count) for name, count in padded.items()})
     before, now = F.col("train_share"), F.col("scoring_share")
     return shares.withColumn("psi", over_bins((now - before) * F.ln(now / before)))
-
-
-def _values(featured: DataFrame, *counts: str) -> DataFrame:
-    """A row per feature. Its ``value`` also holds the whole number, for counts beyond a double's digits."""
-    values = (
-        F.when(F.isnotnull(name), F.expr(f"struct(double({name}) AS rough, try_cast({name} AS bigint) AS whole)"))
-        for name in FEATURES
-    )
-    wide = featured.select(*values).toDF(*FEATURES)
-    return wide.unpivot([], FEATURES, "feature", "value").selectExpr("*", *counts)

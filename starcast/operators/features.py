@@ -45,6 +45,18 @@ def n_missing() -> Column:
     return reduce(add, (F.col(name).isNull().cast("int") for name in FEATURES))
 
 
+def feature_values(featured: DataFrame, *kept: str) -> DataFrame:
+    """Six rows for each one: the ``kept`` columns, a ``feature`` and its ``value`` or null.
+
+    The value is a struct of a ``rough`` double and the ``whole`` number, for counts beyond a double's digits.
+    """
+    values = (
+        F.when(F.isnotnull(name), F.expr(f"struct(double({name}) AS rough, try_cast({name} AS bigint) AS whole)"))
+        for name in FEATURES
+    )
+    return featured.select(*kept, *values).toDF(*kept, *FEATURES).unpivot(list(kept), FEATURES, "feature", "value")
+
+
 class Profiles:
     """The feature rows of all users and all businesses."""
 

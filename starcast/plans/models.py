@@ -90,6 +90,13 @@ def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.export_trees(spark, model, scratch_path(spark, "trees"))
 
 
+def model_residual_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and fitted stars along each feature, and what one more split at each value would still gain."""
+    ratings = read_table(spark, data_dir, "ratings")
+    training_set = TrainingSet.of(labelled_features(ratings, profiles_of(spark, data_dir)))
+    return inspection.residual_splits(training_set.fit(), training_set)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a model loaded from its files, beside the ``fitted_score`` from before it was saved."""
     ratings, requests = read_tables(spark, data_dir, "ratings", "requests")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import threading
 import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(app_name: str = "starcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` add to and override the defaults.
@@ -54,9 +57,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-@cache
 def ship_package(context: SparkContext) -> None:
     """Let Python workers import this library, unless it already came as an archive through ``--py-files``."""
+    with _shipping:
+        _ship_once(context)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
     package = Path(__file__).parent
     if package.is_dir():
         archive = Path(SparkFiles.getRootDirectory()) / "starcast-kernels.zip"

@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.models.boosting import TrainingSet, TreeSettings
+from starcast.models.boosting import TrainingSet
+from starcast.models.tree_growth import GrowthLimits, TreeSettings
 from starcast.operators.features import FEATURES
 from starcast.session import build_session
 from tests import odd_rows
@@ -51,11 +52,11 @@ def shared_fits():
     fit, models = TrainingSet.fit, {}
 
     @wraps(fit)
-    def fit_once(training, settings=TreeSettings()):
+    def fit_once(training, settings=TreeSettings(), limits=GrowthLimits()):
         points = frozenset(training.points.select(*FEATURES, F.round("label", 12), "weight").collect())
-        key = points, tuple(training.medians.items()), settings
+        key = points, settings, limits
         if key not in models:
-            models[key] = fit(training, settings)
+            models[key] = fit(training, settings, limits)
         return models[key]
 
     with pytest.MonkeyPatch.context() as patch:

@@ -3,7 +3,18 @@
 import numpy as np
 import pytest
 
-from starcast.plans import files, files_sql, inputs_sql, models, recommendations, streams, streams_sql, updates
+from starcast.operators.features import FEATURES
+from starcast.plans import (
+    files,
+    files_sql,
+    inputs_sql,
+    models,
+    models_sql,
+    recommendations,
+    streams,
+    streams_sql,
+    updates,
+)
 from starcast.schemas import PAIR
 from tests.compare import assert_same_rows, frame, run_sql
 
@@ -30,9 +41,21 @@ def test_learning_curve_falls_over_several_trees(spark, odd_dir):
     assert len(curve) == 150 and curve.train_rmse.is_monotonic_decreasing and (curve.depth > 0).sum() > 1
 
 
+def test_residual_splits_account_for_every_training_row(spark, odd_dir, empty_dir):
+    table = models.model_residual_splits(spark, odd_dir).toPandas().set_index(["feature", "value_no"]).sort_index()
+    rows = frame(models_sql.TRAINING_FEATURES, odd_dir)
+    for name in FEATURES:
+        expected = rows.label.groupby(rows[name].astype(float).fillna(-np.inf)).agg(["size", "mean"])
+        np.testing.assert_allclose(table.loc[name][["n_rows", "mean_stars"]], expected)
+    splits = models.export_model_trees(spark, odd_dir).toPandas().dropna(subset="feature")
+    left = splits[["feature", "threshold"]].merge(table.reset_index().rename(columns={"value": "threshold"}))
+    assert len(left) == len(splits) and left.gain.max() < 20
+    assert models.model_residual_splits(spark, empty_dir).collect() == []
+
+
 def test_tuning_marks_the_lowest_of_three_errors(spark, medium_dir):
     table = models.tune_rating_model(spark, medium_dir).toPandas().sort_values(["valid_rmse", "setting"])
-    assert set(table.setting) == {"main", "short", "shallow"} and table.valid_rmse.nunique() > 1
+    assert set(table.setting) == {"main", "short", "shallow"} and table.valid_rmse.nunique() == 3
     assert table.is_best.tolist() == [True, False, False]
 
 

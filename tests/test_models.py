@@ -7,13 +7,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starcast.jobs.training import ModelRegistry, export_trees, retrain, tune
 from starcast.models import inspection
-from starcast.models.boosting import RatingModel, TrainingSet, TreeSettings, with_feature_vector
+from starcast.models.boosting import RatingModel, TrainingSet
 from starcast.models.linear import LinearModel
+from starcast.models.tree_growth import TreeSettings
 from starcast.operators.blending import best_blend_weight
 from starcast.operators.features import FEATURES, labelled_features
 from starcast.operators.ratings import project_pairs, usable_ratings
@@ -64,17 +64,12 @@ class TestTrees:
         _, error = RatingModel.fit(few, profiles).evaluate(validation)
         assert error < 0.9 * rmse(labels - few.toPandas().stars.mean())
 
-    def test_merging_equal_rows_gives_the_same_model_as_the_rows_themselves(self, spark):
-        draw = np.random.default_rng(3)
-        features = draw.integers(0, [4, 200, 2, 2, 4, 1], (6000, 6)).astype(float)
-        labels = features[:, 1] / 50 + features[:, 4] * features[:, 0] / 2 + draw.normal(size=6000)
-        rows = small_table(spark, np.column_stack([features, labels]).tolist(), LABELLED_FEATURES)
-        training = TrainingSet.of(rows)
-        merged = training.fit(TreeSettings(n_trees=8))
-        learner = GBTRegressor(maxIter=8, maxDepth=25, maxBins=256, minInstancesPerNode=500, minInfoGain=0.005)
-        plain = learner.setPredictionCol("raw_score").fit(with_feature_vector(rows, merged.fills))
-        assert training.n_points < 5000 and merged.trees.trees[1].depth > 0
-        assert_same_rows(merged.score(rows), replace(merged, trees=plain).score(rows))
+    def test_many_trees_split_until_no_threshold_gains_enough(self, model, training):
+        assert sum(len(tree) > 1 for tree in model.trees) > 10 and len(model.trees[-1]) == 1
+        left = inspection.residual_splits(model, training).toPandas()
+        for name, tally in zip(FEATURES, training.tallies):
+            own = left[left.feature == name]
+            assert own.n_rows.sum() == training.n_rows and own[own.value.isin(tally.thresholds(256))].gain.max() < 20
 
     def test_a_fresh_fit_gives_the_same_model_however_the_points_are_split(self, model, training, validation):
         fresh = TrainingSet.fit.__wrapped__(replace(training, points=training.points.repartition(7)))
@@ -101,15 +96,16 @@ class TestTrees:
 
         def squared_error(tree_no, path, reached):
             node, residuals = nodes.pop((tree_no, path)), reached.label - reached.score
-            assert node.n_rows == len(reached) >= 500
+            assert node.n_rows == len(reached) > 0
             error = ((residuals - residuals.mean()) ** 2).sum()
             if node.feature is None:
-                assert node.value == pytest.approx(residuals.mean() * (1 if tree_no == 1 else 0.2), abs=1e-9)
+                start = rows.label.mean() * (tree_no == 1)
+                assert node.value == pytest.approx(start + 0.2 * (residuals.mean() - start), abs=1e-9)
                 rows.loc[reached.index, "score"] += node.value
                 return error
             left = (reached[node.feature] <= node.threshold) | (reached[node.feature].isna() & node.missing_left)
             after = sum(squared_error(tree_no, path + turn, reached[side]) for turn, side in zip("LR", (left, ~left)))
-            assert node.value is None and node.gain == pytest.approx(error - after)
+            assert node.value is None and 20 <= node.gain == pytest.approx(error - after)
             gains[node.feature] += error - after
             return error
 
@@ -124,7 +120,7 @@ class TestTrees:
     def test_learning_curve_ends_at_the_true_error(self, spark, medium_dir, model, training, validation, profiles):
         curve = inspection.learning_curve(model, training, validation).toPandas()
         assert curve.tree_no.tolist() == list(range(1, 151))
-        assert curve.depth.tolist() == [tree.depth for tree in model.trees.trees]
+        assert curve.depth.tolist() == [tree.depth for tree in model.ensemble.trees]
         assert (curve.train_rmse.diff().dropna() <= 1e-9).all()
         assert ((curve.depth + 1 <= curve.n_leaves) & (curve.n_leaves <= 2**curve.depth)).all()
         trained_on = labelled_features(read_table(spark, medium_dir, "ratings"), profiles)
