@@ -23,7 +23,7 @@ from starcast.operators.similarity import (
     pair_moments,
     weight_by_means,
 )
-from starcast.operators.skew import in_blocks, lookup
+from starcast.operators.skew import in_blocks, lookup, whole_lists
 from starcast.schemas import BUSINESS, USER
 from starcast.sources.scratch import materialize
 
@@ -71,21 +71,27 @@ def requested_co_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame
     )
 
 
-def common_raters(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
+def common_raters(matrix: RatingMatrix, requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The sorted list of common raters, possibly empty, for the same businesses.
 
-    A list is as long as the overlap, and one task gathers it. ``common_rater_blocks`` has neither limit.
+    A hot pair is matched and sorted in many tasks, but its row is as long as its overlap.
     """
-    compared, co_rated = _comparisons(matrix, requests)
-    named = matrix.with_ids(co_rated.select("user", "pair"))
-    rows = compared.where("item != neighbor").join(named, "pair", "left")
-    lists = rows.groupBy("pair", "item", "neighbor").agg(
-        F.sort_array(F.collect_list(USER)).alias("user_ids"), F.count(USER).alias("n_common")
-    )
-    return matrix.with_ids(lists).select(*INDEX_KEYS, "user_ids", "n_common")
+    compared, blocks = _rater_blocks(matrix, requests, block_size)
+    lists = matrix.with_ids(compared.join(whole_lists(blocks), "pair", "left"))
+    return lists.selectExpr(*INDEX_KEYS, "coalesce(user_ids, array()) AS user_ids", "zeroifnull(n_common) AS n_common")
 
 
 def common_rater_blocks(matrix: RatingMatrix, requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The lists of ``common_raters`` in blocks, which spread a hot pair over many tasks. An empty list has none."""
-    shared = materialize(requested_co_ratings(matrix, requests).select(*INDEX_KEYS, USER), "co-ratings")
-    return in_blocks(shared, INDEX_KEYS, {USER: "user_ids"}, "n_common", block_size)
+    """The lists of ``common_raters`` in blocks, so that no record is huge. An empty list has none."""
+    compared, blocks = _rater_blocks(matrix, requests, block_size)
+    named = matrix.with_ids(lookup(blocks, compared, "pair", "inner"))
+    return named.select(*INDEX_KEYS, "block_no", "user_ids", "n_common")
+
+
+def _rater_blocks(matrix: RatingMatrix, requests: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The comparisons of different businesses, and the blocks of each ``pair``, which both directions share."""
+    compared, co_rated = _comparisons(matrix, requests)
+    compared = materialize(compared.where("item != neighbor"), "compared")
+    wanted = lookup(co_rated.select("user", "pair"), compared, "pair", "left_semi")
+    shared = materialize(matrix.with_ids(wanted).drop("user"), "co-ratings")
+    return compared, in_blocks(shared, ["pair"], {USER: "user_ids"}, "n_common", block_size)

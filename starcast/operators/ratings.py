@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import array_mean, nine_decimals
+from starcast.functions.numbers import nine_decimals
 from starcast.functions.validity import has_ids, is_rating
 from starcast.functions.weights import deviation
-from starcast.operators.skew import in_blocks, lookup
+from starcast.operators.skew import in_blocks, lookup, whole_lists
 from starcast.schemas import BUSINESS, PAIR, SIDES, USER
 from starcast.sources.scratch import materialize
 
@@ -104,6 +104,12 @@ def rating_stats(
     return histogram.groupBy(key).agg(*map(F.expr, summaries))
 
 
+def business_means(ratings: DataFrame) -> DataFrame:
+    """Each rated business with its distinct ``star_values``, its ``n_raters`` and both of its means."""
+    columns = BUSINESS, "star_values", "distinct_mean", "n_ratings AS n_raters", "rater_mean"
+    return rating_stats(ratings, BUSINESS).selectExpr(*columns)
+
+
 def center_ratings(ratings: DataFrame) -> DataFrame:
     """Each counted rating with its deviation from both of its business's means."""
     counted = counted_ratings(ratings)
@@ -115,27 +121,13 @@ def center_ratings(ratings: DataFrame) -> DataFrame:
     return with_means.select(*PAIR, "stars", *deviations)
 
 
-def user_histories(ratings: DataFrame) -> DataFrame:
+def user_histories(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One record per user: the businesses rated, the distinct stars given and their mean.
 
-    This is an export format. A record is as long as its history; ``user_history_blocks`` bounds it.
+    This is an export format, put together from ``user_history_blocks``. A record is as long as its history.
     """
-    # Adding zero turns -0.0 into 0.0, which a set would tell apart.
-    sets = (
-        usable_ratings(ratings)
-        .groupBy(USER)
-        .agg(
-            F.sort_array(F.collect_set(BUSINESS)).alias("business_ids"),
-            F.sort_array(F.collect_set(F.col("stars") + 0.0)).alias("star_values"),
-        )
-    )
-    return sets.select(
-        USER,
-        "business_ids",
-        F.size("business_ids").cast("bigint").alias("n_businesses"),
-        "star_values",
-        array_mean(F.col("star_values")).alias("distinct_mean"),
-    )
+    stars = rating_stats(ratings, USER, counted=ratings.limit(0)).select(USER, "star_values", "distinct_mean")
+    return whole_lists(user_history_blocks(ratings, block_size)).join(stars, USER, "left")
 
 
 def user_history_blocks(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

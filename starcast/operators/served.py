@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.functions.scores import BLEND_ALPHA, NEUTRAL_STARS, blend, clamp_rating
 from starcast.functions.validity import has_ids, is_finite
 from starcast.operators.ratings import BLOCK_SIZE
-from starcast.operators.skew import in_blocks, last_per_key
+from starcast.operators.skew import in_blocks, last_per_key, whole_lists
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.sources.scratch import materialize
 
@@ -52,17 +52,9 @@ def blend_stored_scores(inputs: DataFrame, alpha: float = BLEND_ALPHA) -> DataFr
     )
 
 
-def user_prediction_maps(scores: DataFrame) -> DataFrame:
+def user_prediction_maps(scores: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One record per predictor and user, with the scored businesses in order and their scores."""
-    entries = F.sort_array(F.collect_list(F.struct(BUSINESS, "score"))).alias("entries")
-    gathered = scores.groupBy("predictor", USER).agg(entries)
-    return gathered.select(
-        "predictor",
-        USER,
-        F.col("entries")[BUSINESS].alias("business_ids"),
-        F.col("entries")["score"].alias("scores"),
-        F.size("entries").cast("bigint").alias("n_scores"),
-    )
+    return whole_lists(user_prediction_blocks(scores, block_size))
 
 
 def user_prediction_blocks(scores: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -116,12 +116,30 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], lists: Mapping[str, str], co
     """Gather each group's rows into records of at most ``block_size``, numbered from 0 in ``block_no``.
 
     ``lists`` names the array that each column goes into. The first column orders a group's rows, and must
-    tell them apart. Every record also has the ``count`` of its whole group. The rows are read three times.
+    tell them apart. Every record also has the ``count`` of its whole group. Only the groups that need several
+    blocks are sorted as a whole, in even slices. The rows are read up to four times.
     """
-    placed = running_totals(rows.select(*keys, *lists), keys, list(lists)[:1], {"position": F.lit(1)})
+    rows = rows.select(*keys, *lists)
+    large = materialize(rows.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > block_size), "sizes")
+    placed = lookup(rows, large, keys).withColumn("position", F.lit(0).cast("long"))
+    if not large.isEmpty():
+        crowded = placed.where(F.isnotnull(count)).drop("position")
+        in_order = running_totals(crowded, keys, list(lists)[:1], {"position": F.lit(1)})
+        placed = placed.where(F.isnull(count)).unionByName(in_order)
     blocks = placed.groupBy(*keys, F.expr(f"position div {block_size}").alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct(*lists))).alias("entries")
+        F.sort_array(F.collect_list(F.struct(*lists))).alias("entries"),
+        F.coalesce(F.max(count), F.count("*")).alias(count),
     )
     arrays = (F.col("entries")[column].alias(name) for column, name in lists.items())
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(count))
-    return lookup(blocks, sizes, keys).select(*keys, "block_no", *arrays, count)
+    return blocks.select(*keys, "block_no", *arrays, count)
+
+
+def whole_lists(blocks: DataFrame) -> DataFrame:
+    """Put the records from ``in_blocks`` together into one for each group.
+
+    A list in one row must end up in one task. But that task only lays sorted blocks end to end.
+    """
+    keys = blocks.columns[: blocks.columns.index("block_no")]
+    *lists, count = blocks.columns[len(keys) + 1 :]
+    gathered = blocks.groupBy(*keys, count).agg(F.sort_array(F.collect_list(F.struct("block_no", *lists))).alias("all"))
+    return gathered.select(*keys, *(F.flatten(F.col("all")[name]).alias(name) for name in lists), count)

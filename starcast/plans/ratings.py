@@ -1,10 +1,8 @@
 """Queries that clean, index and audit the ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.operators import audit, core, graph, ratings, sketches
-from starcast.schemas import BUSINESS
 from starcast.session import side_by_side
 from starcast.sources.filesystem import write_table
 from starcast.sources.scratch import scratch_path
@@ -28,9 +26,7 @@ def user_history_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated business with its distinct stars and both kinds of mean."""
-    stats = ratings.rating_stats(read_table(spark, data_dir, "ratings"), BUSINESS)
-    n_raters = F.col("n_ratings").alias("n_raters")
-    return stats.select(BUSINESS, "star_values", "distinct_mean", n_raters, "rater_mean")
+    return ratings.business_means(read_table(spark, data_dir, "ratings"))
 
 
 def business_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from starcast.operators import comparisons, ratings, served
+from starcast.operators import comparisons, ratings, served, skew
 from starcast.operators.matrix import RatingMatrix
+from starcast.sources.scratch import materialize
 from tests.helpers import in_order
 
 BLOCK_SIZE = 64
@@ -47,3 +49,52 @@ def test_common_rater_blocks(spark, hot):
     requests = in_order(spark, [("u0", "hot", None), ("u1", "hotter", None), ("u1", "far", None)])
     inputs = RatingMatrix.build(hot), requests
     assert_blocks_add_up(comparisons.common_rater_blocks(*inputs, BLOCK_SIZE), comparisons.common_raters(*inputs))
+
+
+@pytest.fixture
+def slice_sizes(monkeypatch, configured):
+    """How many rows each task gets that sorts a part of a large list. Spark would merge slices this small."""
+    sizes = []
+
+    def measured(rows, label):
+        table = materialize(rows, label)
+        if label == "sliced":
+            sizes.extend(size for _, size in table.groupBy("_slice").count().collect())
+        return table
+
+    monkeypatch.setattr(skew, "materialize", measured)
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield sizes
+
+
+def shuffled_ids(spark, count):
+    """The numbers below ``count``, out of order, as ``n`` and as a ``name`` that sorts like them."""
+    return spark.range(count).selectExpr("id AS seq", f"id * 7919 % {count} AS n", "lpad(string(n), 7, '0') AS name")
+
+
+def counts_up(name, count):
+    return F.col(name).cast("array<int>") == F.sequence(F.lit(0), F.lit(count - 1))
+
+
+def test_a_history_of_a_million_businesses_is_sorted_in_many_tasks(spark, slice_sizes):
+    rows = shuffled_ids(spark, 10**6).selectExpr("seq", "'u' AS user_id", "name AS business_id", "1D + n % 2 AS stars")
+    record = ratings.user_histories(rows).withColumn("business_ids", counts_up("business_ids", 10**6))
+    assert record.collect() == [("u", True, 10**6, [1.0, 2.0], 1.5)]
+    assert sum(slice_sizes) == 10**6 > 4 * max(slice_sizes)
+
+
+def test_a_long_list_of_scores_stays_in_step_with_its_businesses(spark, slice_sizes):
+    columns = "'p' AS predictor", "'u' AS user_id", "name AS business_id", "double(n) AS score"
+    record = served.user_prediction_maps(shuffled_ids(spark, 10**5).selectExpr(*columns))
+    checks = (counts_up(name, 10**5) for name in ("business_ids", "scores"))
+    assert record.select(*checks, "n_scores").collect() == [(True, True, 10**5)]
+    assert sum(slice_sizes) == 10**5 > 4 * max(slice_sizes)
+
+
+def test_a_hot_pair_is_sorted_in_many_tasks_once_for_both_directions(spark, slice_sizes):
+    columns = "seq", "name AS user_id", "explode(array('a', 'b')) AS business_id", "3D AS stars"
+    matrix = RatingMatrix.build(shuffled_ids(spark, 10**5).selectExpr(*columns))
+    lists = comparisons.common_raters(matrix, in_order(spark, [("0000001", "a", None), ("0000002", "b", None)]))
+    lists = lists.withColumn("user_ids", counts_up("user_ids", 10**5))
+    assert sorted(lists.collect()) == [("a", "b", True, 10**5), ("b", "a", True, 10**5)]
+    assert sum(slice_sizes) == 10**5 > 4 * max(slice_sizes)
