@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -68,13 +68,23 @@ class Location:
 class OwnFolder(Location):
     """A folder with a new, random name. It is the only thing the library ever deletes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    _made: ClassVar[dict[str, OwnFolder]] = {}
+
+    def __init__(self, spark: SparkSession, parent: str, findable: bool = False):
         self.path = f"{parent}/starcast-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
+        if findable:
+            self._made[self.path] = self
+
+    @classmethod
+    def find(cls, path: str) -> OwnFolder | None:
+        """The ``findable`` folder at the path, if this process made it and has not deleted it."""
+        return cls._made.get(path)
 
     def delete(self) -> None:
         self._fs.delete(self._path, True)
+        self._made.pop(self.path, None)
 
     def delete_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -3,7 +3,8 @@
 Rows are divided into buckets by a hash of their key. Every write goes to a new folder under ``data/``, with
 a part for each bucket that it touches. The parts belong to the table once a numbered file under
 ``commits/`` lists them, so a job that stops half-way leaves the earlier version readable. An upsert writes
-only the changed rows, and readers lay them over the older parts.
+only the changed rows, and readers lay them over the older parts. Parts are sorted by that hash and have small
+pages, so a lookup of few keys reads about one page of each part in their buckets.
 
 There is one writer at a time. It removes a folder that it made itself once the last ``KEPT_VERSIONS``
 versions do without it. What earlier runs wrote is left in place.
@@ -12,7 +13,7 @@ versions do without it. What earlier runs wrote is left in place.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -27,6 +28,13 @@ from starcast.sources.tables import small_table
 MAX_PARTS = 12
 KEPT_VERSIONS = 10
 
+# The hashes of up to so many wanted keys are handed to the Parquet reader, which then skips all other pages.
+MAX_PUSHED_KEYS = 256
+
+_KEYS_TO_HIT_A_BUCKET = 4
+_PAGE_ROWS = 1024
+_HASH_BITS = 31
+_HASH = "_hash"
 _BUCKET = "_bucket"
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -60,9 +68,13 @@ class _Commit:
     def fields(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def key_hash(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*self.bucket_by), 64 - _HASH_BITS).cast("int")
+
     @property
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(self.buckets)))
+        return F.shiftright(self.key_hash.cast("long") * len(self.buckets), _HASH_BITS)
 
 
 class StoredTable:
@@ -99,15 +111,25 @@ class StoredTable:
         return self._rows(commit, range(len(commit.buckets)))
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which is read twice.
+        """The rows that agree with a row of ``wanted``, which is read twice."""
+        return self.near(wanted, before).join(wanted, wanted.columns, "left_semi")
 
-        If its columns decide the bucket, the other buckets are not read.
+    def near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Rows among which are all that ``wanted`` can be joined with.
+
+        If its columns decide the bucket and it has few values in them, nearly all of the table is skipped.
         """
         commit = self._commit(before)
-        buckets = range(len(commit.buckets))
-        if set(commit.bucket_by) <= set(wanted.columns) and any(commit.buckets):
-            buckets = [number for (number,) in wanted.select(commit.bucket).distinct().collect()]
-        return self._rows(commit, buckets).join(wanted, wanted.columns, "left_semi")
+        n_buckets = len(commit.buckets)
+        if not set(commit.bucket_by) <= set(wanted.columns) or not any(commit.buckets):
+            return self._rows(commit, range(n_buckets))
+        too_many = 1 + max(MAX_PUSHED_KEYS, _KEYS_TO_HIT_A_BUCKET * n_buckets)
+        hashes = [value for (value,) in wanted.select(commit.key_hash).distinct().limit(too_many).collect()]
+        buckets = range(n_buckets) if len(hashes) == too_many else {value * n_buckets >> _HASH_BITS for value in hashes}
+        if len(hashes) > MAX_PUSHED_KEYS:
+            return self._rows(commit, buckets)
+        # Parquet tests a long IN list against a page by its extremes only, but each equality on its own.
+        return self._rows(commit, buckets, " OR ".join(["false", *(f"{_HASH} = {value}" for value in hashes)]))
 
     def create_if_absent(self, schema: str | StructType, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> None:
         """Start with an empty table, unless there is one already. ``bucket_by`` may name some of the keys."""
@@ -115,9 +137,12 @@ class StoredTable:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._publish(self._empty(fields, keys, bucket_by))
 
-    def overwrite(self, rows: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. Their ``keys`` must be unique and not null."""
-        self._publish(self._with_rows(self._empty(rows.schema, keys, bucket_by), rows, overlays=False))
+    def overwrite(
+        self, rows: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = (), notes: dict | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. If upserts are to follow, their ``keys`` must be unique and not null."""
+        commit = replace(self._empty(rows.schema, keys, bucket_by), notes=notes or {})
+        self._publish(self._with_rows(commit, rows, overlays=False))
 
     def append(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
         """Add rows whose keys are not in the table, and with them any ``notes``."""
@@ -129,6 +154,14 @@ class StoredTable:
         if commit := self._begin(version):
             self._publish(self._with_rows(commit, rows, overlays=True, deletes=deletes))
 
+    def forget_earlier_versions(self) -> list[str]:
+        """Remove this run's folders that the current version does without, and return those of earlier runs."""
+        listed = {part.write for parts in self._commit().buckets for part in parts}
+        unused = [f"{self.path}/data/{name}" for name in self._location("data").names() if f"data/{name}" not in listed]
+        for folder in filter(None, map(OwnFolder.find, unused)):
+            folder.delete()
+        return [path for path in unused if Location(self.spark, path).exists()]
+
     def _empty(self, fields: StructType, keys: Sequence[str], bucket_by: Sequence[str]) -> _Commit:
         buckets = [[] for _ in range(self._n_buckets)]
         return _Commit(self.next_version(), fields.jsonValue(), list(keys), list(bucket_by or keys), buckets)
@@ -188,11 +221,12 @@ class StoredTable:
 
     def _write(self, commit: _Commit, records: DataFrame) -> list[tuple[int, tuple[str, int]]]:
         """The number of each bucket that got records, with the folder and the size of its new part."""
-        made = OwnFolder(self.spark, f"{self.path}/data")
+        made = OwnFolder(self.spark, f"{self.path}/data", findable=True)
         self._last_listed[made] = commit.version
         folder, prefix = made.path.removeprefix(f"{self.path}/"), f"{_BUCKET}="
-        by_bucket = records.withColumn(_BUCKET, commit.bucket).hint("rebalance", _BUCKET)
-        by_bucket.write.mode("append").partitionBy(_BUCKET).parquet(made.path)
+        by_bucket = records.withColumns({_HASH: commit.key_hash, _BUCKET: commit.bucket}).hint("rebalance", _BUCKET)
+        writer = by_bucket.sortWithinPartitions(_BUCKET, _HASH).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.mode("append").partitionBy(_BUCKET).parquet(made.path)
         return [
             (int(name.removeprefix(prefix)), (f"{folder}/{name}", self._location(f"{folder}/{name}").size()))
             for name in made.names()
@@ -202,13 +236,14 @@ class StoredTable:
     def _location(self, folder: str) -> Location:
         return Location(self.spark, f"{self.path}/{folder}")
 
-    def _records(self, commit: _Commit, parts: Sequence[_Part]) -> DataFrame:
+    def _records(self, commit: _Commit, parts: Sequence[_Part], condition: str = "true") -> DataFrame:
         """The newest record of each key in the parts, which may be a delete."""
-        schema = commit.fields.add(_DELETED, "boolean").add(_VERSION, "long")
+        schema = commit.fields.add(_DELETED, "boolean").add(_VERSION, "long").add(_HASH, "integer")
 
         def scan(overlays: bool) -> DataFrame:
             paths = [f"{self.path}/{part.folder}" for part in parts if part.overlays == overlays]
-            return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+            rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+            return rows.where(condition)
 
         if not _any_overlay(parts):
             return scan(overlays=False)
@@ -218,8 +253,8 @@ class StoredTable:
             newest = changes.groupBy(commit.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
         return newest.unionByName(scan(overlays=False).join(changes, commit.keys, "left_anti"))
 
-    def _rows(self, commit: _Commit, buckets: Sequence[int]) -> DataFrame:
-        records = self._records(commit, [part for number in buckets for part in commit.buckets[number]])
+    def _rows(self, commit: _Commit, buckets: Iterable[int], condition: str = "true") -> DataFrame:
+        records = self._records(commit, [part for number in buckets for part in commit.buckets[number]], condition)
         return records.where(~F.col(_DELETED)).select(commit.fields.names)
 
 

@@ -153,6 +153,24 @@ class TestStoredTable:
         assert base_files < files and len(files - base_files) <= 2
         assert len({Path(file).parent.name for file in [*found.inputFiles(), *(files - base_files)]}) == 1
 
+    def test_a_hundred_keys_read_a_small_share_of_a_large_table(self, spark, tmp_path, configured):
+        def rows(step):
+            return spark.range(0, 9_000_000, step).selectExpr("md5(string(id)) AS key", "id AS value")
+
+        def bytes_read():
+            counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+            return sum(counter.getBytesRead() for counter in counters)
+
+        table = StoredTable(spark, str(tmp_path), n_buckets=8)
+        table.overwrite(rows(1), ["key"])
+        with configured({"parquet.hadoop.vectored.io.enabled": "false"}):
+            before = bytes_read()
+            table.upsert(rows(180_000).withColumn("value", -F.col("value")))
+            found = [row.value for row in table.matching(rows(90_000).select("key")).collect()]
+            share = (bytes_read() - before) / sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+        assert sorted(found, key=abs) == [n * 90_000 * (-1) ** (n + 1) for n in range(100)]
+        assert 0.01 < share < 0.06
+
     def test_random_writes_end_like_those_to_a_dict(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
         table, draw = StoredTable(spark, str(tmp_path), n_buckets=3), random.Random(0)
