@@ -9,6 +9,7 @@ from starcast.plans.inputs_sql import (
     last_rows,
 )
 from starcast.plans.neighborhood_sql import predictions, similarity_index
+from starcast.plans.ratings_sql import BUSINESS_MEANS
 from starcast.plans.streams_sql import LATEST_EVENTS
 
 MERGED_RATINGS = f"""
@@ -47,3 +48,12 @@ SELECT user_id, business_id, o.prediction AS old_prediction, n.prediction AS new
 FROM ({predictions()}) o JOIN ({predictions(RATINGS_THEN_EVENTS)}) n USING (user_id, business_id)
 WHERE o.source != n.source OR abs(o.prediction - n.prediction) > 0.0000015
 """
+
+MEANS_AFTER_ERASURE = f"""
+WITH o AS ({BUSINESS_MEANS}),
+remaining AS (FROM ratings SEMI JOIN user_profiles USING (user_id)),
+n AS (WITH ratings AS (FROM remaining) {BUSINESS_MEANS})
+SELECT business_id, o.n_raters - coalesce(n.n_raters, 0) AS n_erased, coalesce(n.n_raters, 0) AS n_raters,
+       n.rater_mean, n.distinct_mean
+FROM o LEFT JOIN n USING (business_id)
+"""
