@@ -88,6 +88,7 @@ SQL_OF_QUERY = {
     updates.upsert_business_profiles: updates_sql.MERGED_BUSINESS_PROFILES,
     updates.refresh_similarity: updates_sql.SIMILARITY_CHANGES,
     updates.refresh_predictions: updates_sql.PREDICTION_CHANGES,
+    updates.erase_closed_accounts: updates_sql.MEANS_AFTER_ERASURE,
     streams.stream_ingest_ratings: streams_sql.INGESTED_EVENTS,
     streams.stream_latest_ratings: streams_sql.LATEST_EVENTS,
     streams.stream_business_means: streams_sql.CURRENT_BUSINESS_MEANS,
@@ -112,6 +113,9 @@ WORTH_RUNNING_EMPTY = [
     scores.baseline_accuracy,
     scores.blend_weight_sweep,
     scores.ranking_quality,
+    updates.erase_closed_accounts,
+    updates.refresh_similarity,
+    updates.refresh_predictions,
     streams.stream_ingest_ratings,
     streams.stream_business_means,
 ]

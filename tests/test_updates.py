@@ -5,7 +5,7 @@ import sys
 import pytest
 
 from starcast.jobs import merge, refresh
-from starcast.jobs.rating_store import RatingStore
+from starcast.jobs.co_rating_store import CoRatingStore
 from starcast.jobs.resume import score_in_batches
 from starcast.operators.events import append_events, unique_events
 from starcast.operators.matrix import RatingMatrix
@@ -38,7 +38,7 @@ def grown(spark, medium_dir, few_events):
 @pytest.fixture(scope="module")
 def stored(spark, medium_dir, few_events, tmp_path_factory):
     """The same ratings as ``grown``, in a store that got the events twice."""
-    store = RatingStore(spark, str(tmp_path_factory.mktemp("ratings")))
+    store = CoRatingStore(spark, str(tmp_path_factory.mktemp("ratings")))
     store.start(read_table(spark, medium_dir, "ratings"))
     for _ in range(2):
         store.add(unique_events(few_events))
