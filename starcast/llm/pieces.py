@@ -7,13 +7,14 @@ two pieces. With all other transitions forbidden, the same search finds exactly
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
-import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,11 @@ _SPACE_MARK = "▁"
 # The tables of a model are broadcast, so its file must not be larger than this.
 _MAX_MODEL_BYTES = 16 << 20
 
-# A step of the batched search costs as much as a hundred characters searched one by one.
-_LONGEST_BATCHED_WORD = 256
+# A word is searched in spans of this many times the longest piece, so that a very long one advances in parallel.
+_PIECES_PER_SPAN = 16
+
+# SentencePiece scores a character without a piece this much below its rarest piece.
+_UNKNOWN_PENALTY = 10
 
 _DECODED_AT_ONCE = 256
 _N_CHARACTER_CLASSES = 1024
@@ -65,9 +69,9 @@ class PieceTokenizer:
         With ``verify``, the ids are decoded again, and ``round_trip`` says whether that gave the text. It does
         unless the text is not UTF-8 or holds U+2581, which SentencePiece reads as a space.
 
-        A null text has null ids and an empty text none. Among unigram paths of equal score, the one with
-        the longer last piece wins. Each row is encoded on its own, an empty table stays empty, and other
-        columns pass through unless they are named like an added one.
+        A null text has null ids and an empty text none, and a very long text or word is encoded whole. Among
+        unigram paths of equal score, the one with the longer last piece wins. Each row is encoded on its own,
+        an empty table stays empty, and other columns pass through unless they are named like an added one.
         """
 
         def encoded(batches: Batches) -> Iterable[Columns]:
@@ -104,13 +108,12 @@ class PieceTokenizer:
 class PieceTables:
     """A model as arrays. All are indexed by piece id, except these:
 
-    ``id_of`` names the pieces that can be emitted. ``index`` holds their sorted hashes, and ``ids`` their ids in
+    ``index`` holds the sorted hashes of the pieces that can be emitted, and ``ids`` their ids in
     that order. ``joinable`` says whether characters of two ``classes`` follow each other inside any piece.
     ``merges`` exists for BPE: it has each piece's own merges in order, as the score of each, and the first
     and last part before it.
     """
 
-    id_of: dict[str, int]
     index: SortedHashes
     ids: np.ndarray
     hashes: np.ndarray
@@ -148,7 +151,6 @@ class PieceTables:
         for byte, number in enumerate(byte_ids):
             spellings[number] = bytes([byte])
         return PieceTables(
-            usable,
             SortedHashes.of(hashes[ids], per_bucket=0.125),
             ids,
             hashes,
@@ -171,12 +173,21 @@ class PieceTables:
         return pa.array([text.removeprefix(self.prefix) for text in as_strings(texts)], pa.string(), mask=missing)
 
 
+class _Lattice(NamedTuple):
+    """For each character, the score and the last piece of the ``best`` path from the start of its word up to it."""
+
+    points: np.ndarray
+    best: np.ndarray
+    last_pieces: np.ndarray
+
+
 class Encoder:
     """Encodes one task's batches. It remembers which BPE pieces may follow each other, in a table of fixed size."""
 
     def __init__(self, tables: PieceTables):
         self._tables = tables
         self._longest = int(tables.lengths[tables.ids].max())
+        self._unknown_score = tables.scores[tables.ids].min() - _UNKNOWN_PENALTY
         self._memo = np.full(1 << _MEMO_BITS, -1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -215,21 +226,36 @@ class Encoder:
     def _backpointers(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each character, the last piece of the best path from the start of its word up to it.
 
-        Words are ordered by length and advance together, one character a step, so those of equal length
+        Every span is first searched as if it began a word. The later spans of long words are searched again
+        once it is known what precedes them.
+        """
+        lattice = _Lattice(points, np.zeros(len(points)), np.full(len(points), -1))
+        size = _PIECES_PER_SPAN * self._longest
+        n_spans = -(-np.diff(offsets) // size)
+        numbers = ranges(np.zeros_like(n_spans), n_spans)
+        starts = np.repeat(offsets[:-1], n_spans) + numbers * size
+        spans = np.column_stack([starts, np.minimum(starts + size, np.repeat(offsets[1:], n_spans))])
+        self._search(lattice, spans, n_before=0)
+        if numbers.any():
+            self._settle_ends(lattice, spans[numbers > 0])
+            self._search(lattice, spans[numbers > 0], n_before=self._longest)
+        return lattice.last_pieces
+
+    def _search(self, lattice: _Lattice, spans: np.ndarray, n_before: int) -> None:
+        """Fill the lattice over ``start, end`` spans, whose pieces may reach back into ``n_before`` characters.
+
+        Spans are ordered by length and advance together, one character a step, so those of equal length
         finish together. Row ``j`` of the matrices is about the substring of the last ``j + 1`` characters.
         """
-        tables, lengths = self._tables, np.diff(offsets)
-        last_pieces, best = np.full(len(points), -1), np.zeros(len(points))
-        for word in np.flatnonzero(lengths > _LONGEST_BATCHED_WORD):
-            span, lengths[word] = slice(offsets[word], offsets[word + 1]), 0
-            last_pieces[span] = self._backpointers_of_long_word(_as_text(points[span]))
-
-        starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
+        tables, (points, best, last_pieces), lengths = self._tables, lattice, spans[:, 1] - spans[:, 0] + n_before
+        starts = spans[np.argsort(-lengths, kind="stable"), 0] - n_before
         hashes = np.zeros((0, len(starts)), np.uint64)
         for step, n_active in enumerate((len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
             here = starts[:n_active] + step
             hashes = np.concatenate([np.zeros((1, n_active), np.uint64), hashes[: self._longest - 1, :n_active]])
             hashes = _extended(hashes, points[here])
+            if step < n_before:
+                continue
             found, places = tables.index.find(hashes.ravel())
             (back, words), pieces = np.divmod(found, n_active), tables.ids[places]
 
@@ -240,36 +266,35 @@ class Encoder:
             if tables.merges:
                 gains[:inner][~self._may_follow(last_pieces[before], pieces[:inner])] = -np.inf
             totals, candidates = np.full(hashes.shape, -np.inf), np.full(hashes.shape, -1, np.int32)
+            totals[0] = self._unknown_score + (best[here - 1] if step else 0)
             totals.flat[found], candidates.flat[found] = gains, pieces
-            winners = totals.argmax(axis=0), np.arange(n_active)
+            winners = len(totals) - 1 - totals[::-1].argmax(axis=0), np.arange(n_active)
             best[here], last_pieces[here] = totals[winners], candidates[winners]
-        return last_pieces
-
-    def _backpointers_of_long_word(self, word: str) -> list[int]:
-        """The same search for a word that has no others to advance with, such as a line of a million dashes."""
-        id_of, score_of, pieces, best = self._tables.id_of, self._score_of, [""], [0.0]
-        for end in range(1, len(word) + 1):
-            winner, total = "", -math.inf
-            for start in range(max(0, end - self._longest), end):
-                piece = word[start:end]
-                if piece in id_of and best[start] + score_of[piece] > total and self._fits(pieces[start], piece):
-                    winner, total = piece, best[start] + score_of[piece]
-            pieces.append(sys.intern(winner))
-            best.append(total)
-        return [id_of.get(piece, -1) for piece in pieces[1:]]
-
-    @cached_property
-    def _score_of(self) -> dict[str, float]:
-        return dict(zip(self._tables.id_of, self._tables.scores[list(self._tables.id_of.values())].tolist()))
-
-    @cached_property
-    def _fits(self) -> Callable[[str, str], bool]:
-        @lru_cache(maxsize=1 << 16)
-        def fits(left: str, right: str) -> bool:
-            is_free = not left or not self._tables.merges
-            return is_free or list(_merge_steps(left + right, self._score_of))[-1][1] == [left, right]
-
-        return fits
+
+    def _settle_ends(self, lattice: _Lattice, spans: np.ndarray) -> None:
+        """Make the lattice true over the last characters of each later span, which is all that the next one reads.
+
+        That end follows from the span's text and the end before it, up to a constant in the scores. Best paths soon
+        run together whatever preceded them, and in a run of one character the same few cases come again and again.
+        So few rounds find every case that occurs.
+        """
+        (points, best, last_pieces), reach, known = lattice, self._longest, {}
+        while True:
+            unseen = {}
+            for start, end in spans.tolist():
+                before = slice(start - reach, start)
+                best[before] -= best[before].max()
+                given = points[start - reach : end], best[before], last_pieces[before]
+                case = hashlib.blake2b(b"".join(given)).digest()
+                if case in known:
+                    best[end - reach : end], last_pieces[end - reach : end] = known[case]
+                elif end - start == _PIECES_PER_SPAN * reach:
+                    unseen.setdefault(case, (start, end))
+            if not unseen:
+                return
+            self._search(lattice, np.array(list(unseen.values())), n_before=reach)
+            for case, (_, end) in unseen.items():
+                known[case] = best[end - reach : end].copy(), last_pieces[end - reach : end].copy()
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``_stay_apart``, from the memo where possible. An entry is a pair's number and one bit for the answer."""

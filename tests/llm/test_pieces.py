@@ -51,25 +51,27 @@ def test_pieces_glued_at_random_and_runs_of_spaces(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_words_too_long_to_batch(encoder, library):
+def test_very_long_words(encoder, library):
     rng = random.Random(0)
     texts = ["x" * 300_001, "a " + "=" * 1000 + " " * 999 + "b", "".join(rng.choices("acgt", k=20_000))]
+    texts += [lead + unit * 700 for lead in ("", "a", "the=") for unit in ("-", "ab", "=-*", "tion", " ")]
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_a_unigram_model_gets_its_best_path(bpe_model):
-    # The same pieces with made-up log-probabilities, which single precision adds up exactly.
+@pytest.mark.parametrize("steps", [1, 256], ids=["many ties", "few ties"])
+def test_a_unigram_model_gets_the_ids_of_the_library(bpe_model, steps):
+    # The same pieces with made-up log-probabilities, which single precision adds up exactly. One letter loses its own.
     model, rng = ModelProto.FromString(bpe_model), random.Random(0)
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in model.pieces:
-        piece.score = -rng.randrange(8192, 65536) / 8192
+        piece.score = -rng.randrange(steps, 8 * steps) / steps
+        piece.piece = "qqq" if piece.piece == "q" else piece.piece
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
     texts = ["".join(library.id_to_piece(rng.randrange(259, 32000)) for _ in range(6)) + "\n𪚥" for _ in range(500)]
-    texts.append("".join(rng.choices("acgt", k=400)))
-    encoded = Encoder(PieceTables.parse(model.SerializeToString())).encode(pa.array(texts)).to_pylist()
-    for text, ids in zip(texts, encoded):
-        assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
-        assert library.decode(ids) == text.replace("▁", " ")
+    texts += [unit * length for unit in ("-", "=", "ab") for length in (3, 255, 256, 257, 511, 3000)]
+    texts.append("".join(rng.choices("acgt", k=4000)))
+    encoder = Encoder(PieceTables.parse(model.SerializeToString()))
+    assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
 def test_a_model_that_rewrites_texts_is_refused(bpe_model):
