@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -45,6 +45,9 @@ _BREAK = ord(" ")
 
 _HELD_OUT_ONE_IN = 5
 
+# Windows take some 50 bytes a character, so they are formed for at most this many at a time.
+_STRETCH = 3 << 20
+
 # A short text's cross-entropy is uncertain, so it is given the benefit of this many standard errors.
 _STANDARD_ERRORS = 3.0
 
@@ -160,10 +163,11 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """The rows with ``lang_pred``, its ``cross_entropy`` in bits per character, ``score`` and ``rejected``.
 
-        Only ``text`` is read, all of it. Letters count in lower case, and any run of other characters as one
-        break. Ties go to the first language by name. ``score``, from 0 to 1, says how well the text fits its
-        best language: 0.98 is usual, and below one half the text is ``rejected``. A language with too little
-        held-out text to calibrate rejects nothing and scores one half.
+        Only ``text`` is read, all of it: a very long one in stretches, with the same result and bounded memory.
+        Letters count in lower case, and any run of other characters as one break. Ties go to the first language
+        by name. ``score``, from 0 to 1, says how well the text fits its best language: 0.98 is usual, and below
+        one half the text is ``rejected``. A language with too little held-out text to calibrate rejects nothing
+        and scores one half.
 
         A null text or one without a letter is ``und``, scores 0 and is rejected. If no language was learned,
         all other texts are ``und`` too, with a score of one half. Each row is judged on its own, an empty
@@ -210,10 +214,13 @@ class LanguageIdentifier:
         """Each chunk with its texts' numbers of characters, and their bits per character by language."""
         models = [self.models.read(shard) for shard in range(len(self.languages))]
         for chunk in text_chunks(batches):
-            windows, codes, offsets = _windows(chunk["text"], self.order)
-            levels, lengths = _levels(windows), np.diff(offsets)
-            totals = [segment_sums(model.bits(levels)[codes], offsets, np.float64) for model in models]
-            yield chunk, lengths, np.reshape(totals, (-1, len(chunk))).T / np.maximum(lengths, 1)[:, None]
+            lengths, bits = np.zeros(len(chunk), np.int64), np.zeros((len(models), len(chunk)))
+            for windows, codes, offsets in _windows(chunk["text"], self.order):
+                levels = _levels(windows)
+                lengths += np.diff(offsets)
+                for so_far, model in zip(bits, models):
+                    so_far += segment_sums(model.bits(levels)[codes], offsets, np.float64)
+            yield chunk, lengths, (bits / np.maximum(lengths, 1)).T
 
     def _calibrated(self, held_out: DataFrame, false_rejections: float) -> list[Calibration]:
         def measured(batches: Batches) -> Iterable[Columns]:
@@ -235,11 +242,11 @@ def _write_models(sample: DataFrame, models: ShardedMap, order: int) -> None:
 
     def counted(batches: Batches) -> Iterable[Columns]:
         for chunk in text_chunks(batches):
-            windows, codes, offsets = _windows(chunk["text"], order)
-            keys = codes * models.n_shards + chunk["shard"].to_numpy()[owners(offsets)]
-            keys, counts = np.unique(keys, return_counts=True)
-            codes, shards = np.divmod(keys, models.n_shards)
-            yield {"shard": shards, "window": packed_rows(windows[codes]), "count": counts}
+            for windows, codes, offsets in _windows(chunk["text"], order):
+                keys = codes * models.n_shards + chunk["shard"].to_numpy()[owners(offsets)]
+                keys, counts = np.unique(keys, return_counts=True)
+                codes, shards = np.divmod(keys, models.n_shards)
+                yield {"shard": shards, "window": packed_rows(windows[codes]), "count": counts}
 
     def write(shard: int, rows: pa.Table) -> Columns:
         models.write(shard, CharacterModel.fit(unpacked_rows(rows["window"], np.uint32), rows["count"].to_numpy()))
@@ -249,29 +256,50 @@ def _write_models(sample: DataFrame, models: ShardedMap, order: int) -> None:
     models.map_shards(counts.groupBy("shard", "window").agg(F.sum("count").alias("count")), write, "shard long").count()
 
 
-def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct windows of ``order`` characters as rows, the one that ends at each character, and text offsets.
+def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By stretch: the distinct windows of ``order`` symbols as rows, the one that ends at each symbol, and offsets.
 
-    A text ends with a break, and its first windows reach back into breaks. One without a letter is empty.
+    A text's first windows reach back into breaks, and those of a later stretch into the stretch before.
+    """
+    last_text, last_window = None, []
+    for symbols, offsets in _symbols(texts):
+        present = np.flatnonzero(np.diff(offsets))
+        columns, hashes = [symbols], symbols.astype(np.uint64)
+        for back in range(1, order):
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][offsets[present]] = _BREAK
+            if present[0] == last_text:
+                columns[0][0] = last_window[-back]
+            hashes *= GOLDEN
+            hashes += columns[0]
+        last_text, last_window = present[-1], [column[-1] for column in columns]
+        codes, distinct = factorized(hashes)
+        windows = np.column_stack([column[distinct] for column in columns])
+        del columns, hashes
+        yield windows, codes, offsets
+
+
+def _symbols(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' folded letters and single breaks, in stretches that are not empty, each with all texts' offsets.
+
+    A text ends with a break. One without a letter is empty.
     """
-    points, offsets = code_points([f"{text} " if any(map(str.isalpha, text)) else "" for text in as_strings(texts)])
-    present = np.bincount(points, minlength=1)
+    strings = [f"{text} " if any(map(str.isalpha, text)) else "" for text in as_strings(texts)]
+    joined, bounds, previous = "".join(strings), offsets_of(np.array([len(text) for text in strings])), _BREAK
+    for first in range(0, len(joined), _STRETCH):
+        symbols = _all_folded(joined[first : first + _STRETCH])
+        kept = (symbols != _BREAK) | np.append(previous != _BREAK, symbols[:-1] != _BREAK)
+        previous, symbols = symbols[-1], symbols[kept]
+        if len(symbols):
+            yield symbols, offsets_of(segment_sums(kept, np.clip(bounds - first, 0, len(kept))))
+
+
+def _all_folded(text: str) -> np.ndarray:
+    points, _ = code_points([text])
+    present = np.bincount(points)
     folded = np.zeros(len(present), np.uint32)
     folded[present > 0] = [_folded(point) for point in np.flatnonzero(present).tolist()]
-    symbols = folded[points]
-    kept = symbols != _BREAK
-    kept[1:] |= symbols[:-1] != _BREAK
-    symbols, offsets = symbols[kept], offsets_of(segment_sums(kept, offsets))
-
-    columns, starts = [symbols], offsets[:-1][offsets[:-1] < len(symbols)]
-    hashes = symbols.astype(np.uint64)
-    while len(columns) < order:
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][starts] = _BREAK
-        hashes *= GOLDEN
-        hashes += columns[0]
-    codes, distinct = factorized(hashes)
-    return np.column_stack([column[distinct] for column in columns]), codes, offsets
+    return folded[points]
 
 
 def _folded(point: int) -> int:

@@ -4,11 +4,14 @@ import math
 import random
 import re
 import string
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm import queries
+from starcast.llm import language_id, queries
 from starcast.llm.language_id import LanguageIdentifier
 from starcast.sources.scratch import scratch_scope
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
@@ -69,6 +72,26 @@ def test_odd_rows_ties_and_the_end_of_a_very_long_text(spark):
     assert [row.lang_pred for row in rows[-2:]] == ["ab", "xyz"]
 
 
+def test_a_text_of_fifty_megabytes_is_scored_in_stretches_that_change_nothing(spark, monkeypatch):
+    identifier = LanguageIdentifier.fit(documents(spark, [(0, "abab abba", "ab"), (1, "xyz zyx", "xyz")]))
+
+    def measured(texts):
+        ((_, lengths, entropies),) = identifier._cross_entropies([pa.record_batch({"text": texts})])
+        return np.column_stack([lengths, entropies])
+
+    huge = pa.array(["abba, xyz " * 5_000_000])
+    tracemalloc.start()
+    n_symbols, (_, peak) = measured(huge)[0, 0], tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_symbols == 45_000_000 and peak < 300e6
+
+    texts = pa.array([*ODD_TEXTS, "ab", "  ,,,  abba ... xyz!", "b", "...........a"])
+    at_once = measured(texts)
+    for stretch in (1, 2, 7):
+        monkeypatch.setattr(language_id, "_STRETCH", stretch)
+        np.testing.assert_allclose(measured(texts), at_once)
+
+
 def test_clashing_columns_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, ["some text"]), "score", "draw", "shard")
     untrained = LanguageIdentifier.fit(docs)
