@@ -31,6 +31,9 @@ _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 _BLOCK_PAIRS = 1 << 17
 _FIRST_PIVOTS = 8
 
+# The ids of up to so many rows to drop, some 100 MB, are broadcast. With more, the texts are joined by shuffle.
+_BROADCAST_IDS = 1_500_000
+
 
 def fingerprints(texts: pa.Array, shingle_words: int = 3) -> np.ndarray:
     """The SimHash of each text: a bit is set if it is in more than half of its shingles' XXH64.
@@ -62,9 +65,10 @@ def near_duplicate_groups(
     Rows link if their ``fingerprints`` differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest ``doc_id`` that links lead to. No link is missed; ``n_pivots`` and ``cell_size`` affect only speed.
 
-    Texts that are null or without words link with each other. Repeated rows are returned as often as they
-    come. A row with a null id links like any other, and ``component_id`` is null only if all ids of its
-    group are. An empty table stays empty, and other columns are ignored.
+    Texts that are null or without words link with each other, and every shingle of a very long text counts.
+    Repeated rows are returned as often as they come. A row with a null id links like any other, and
+    ``component_id`` is null only if all ids of its group are. An empty table stays empty, and other columns
+    are ignored.
     """
     prints = _fingerprinted(docs.select("doc_id", "text").toDF("id", "text"), shingle_words)
     groups = lookup(prints, _components(prints, max_distance, n_pivots, cell_size).drop("id"), "node")
@@ -77,14 +81,22 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the one with the smallest ``doc_id``, null being the largest. A hash of the whole row decides
-    between rows with the same id, and of equal rows one stays.
+    between rows with the same id, and of equal rows one stays. Only the ids of the rows that go or that repeat
+    are sent to the texts.
     """
     rows = enclosed(docs, "doc_id", "text")
     identity = F.array(F.col("doc_id").isNull().cast("long"), F.zeroifnull("doc_id"), row_digest(rows))
     rows = rows.withColumn("id", identity)
     prints = _fingerprinted(rows.select("id", "text"), shingle_words)
-    keepers = _components(prints, max_distance, n_pivots, cell_size).where("id = component_id").select("id")
-    return restored(rows.dropDuplicates(["id"]).join(materialize(keepers, "keepers"), "id", "left_semi"), docs)
+    keepers = _components(prints, max_distance, n_pivots, cell_size).where("id = component_id")
+    judged = prints.groupBy("id").count().join(keepers.selectExpr("id", "true AS stays"), "id", "left")
+    listed = materialize(judged.where("stays IS NULL OR count > 1").select("id", "stays"), "duplicates")
+    n_listed, n_repeated = listed.agg(F.count("*"), F.count("stays")).first()
+    listed = F.broadcast(listed) if n_listed <= _BROADCAST_IDS else listed
+    kept = rows.join(listed, "id", "left_anti")
+    if n_repeated:
+        kept = kept.unionByName(rows.join(listed.where("stays"), "id", "left_semi").dropDuplicates(["id"]))
+    return restored(kept, docs)
 
 
 def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:

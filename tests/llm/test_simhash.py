@@ -11,7 +11,7 @@ import xxhash
 from starcast.llm import queries
 from starcast.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups, spanning_links
 from starcast.sources.tables import small_table
-from tests.helpers import by_key
+from tests.helpers import by_key, physical_plan
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -86,3 +86,13 @@ def test_clashing_columns_and_an_empty_table(spark):
     assert_clashing_columns_survive(drop_near_duplicates(docs))
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
     assert near_duplicate_groups(docs.limit(0)).isEmpty()
+
+
+def test_dropping_shuffles_no_text_unless_the_ids_are_too_many(spark, configured, monkeypatch):
+    docs = documents(spark, ["one text", "ONE  text", "another"])
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few = drop_near_duplicates(docs)
+        monkeypatch.setattr("starcast.llm.simhash._BROADCAST_IDS", 0)
+        many = drop_near_duplicates(docs)
+        assert sorted(few.collect()) == sorted(many.collect()) == docs.where("doc_id != 1").collect()
+    assert "hashpartitioning" not in physical_plan(few) and "Broadcast" not in physical_plan(many)
