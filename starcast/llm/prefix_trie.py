@@ -12,9 +12,9 @@ Texts are hashed where they are read, and only their ids are shuffled.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import total
-from starcast.llm.arrays import from_binary, owners, run_offsets, segment_sums
+from starcast.llm.arrays import from_binary, owners, segment_sums
 from starcast.llm.frames import Batches, Columns, enclosed, map_batches, map_groups, parts_for
-from starcast.operators.skew import lookup, running_totals, union_all
+from starcast.operators.skew import in_blocks, lookup, running_totals, union_all
 from starcast.sources.scratch import materialize
 
 # A cell holds a turn's id and then its size, big-endian.
@@ -40,6 +40,8 @@ _SWEPT = ", ".join([*(f"{name} long" for name in _NODE_COLUMNS), "base long", "k
 # How many cells the first round of bursting looks ahead. Each further round doubles the depth reached.
 _FIRST_REACH = 4
 
+_DIGESTS_PER_BATCH = 10_000
+
 
 def encode_turns(conversations: DataFrame) -> DataFrame:
     """``conv_id, depth, turn_id, size`` from rows of ``conv_id, turn, role, text``; other columns are ignored.
@@ -104,15 +106,17 @@ class PrefixTrie:
         ends = lookup(last, nodes.where("key IS NOT NULL").select("key", "conv_id", "depth"), "key")
         return cls(nodes.where("depth > base OR base = 0").select(*_NODE_COLUMNS), ends.drop("key"))
 
-    def end_digests(self) -> DataFrame:
+    def end_digests(self, block_size: int = 256) -> DataFrame:
         """``conv_id, depth, ends_sha256`` of each node where a conversation ends, for comparing tries.
 
-        The digest is over those members' decimal ids, ascending and joined by commas. SHA-256 cannot be split,
-        so one task streams a node's sorted ids through it, but it never holds them.
+        The digest is over those members' decimal ids, ascending and joined by commas. Many tasks sort and spell a
+        crowded node's ids, in blocks. SHA-256 cannot be split, so one task then streams those blocks through it.
         """
         node = ["conv_id", "depth"]
-        arranged = self.ends.repartition(*node).sortWithinPartitions(*node, "member")
-        return map_batches(arranged, _digest_members, "conv_id long, depth long, ends_sha256 string")
+        blocks = in_blocks(materialize(self.ends, "ends"), node, {"member": "members"}, "n_members", block_size)
+        spelt = blocks.select(*node, "block_no", F.array_join(F.col("members").cast("array<string>"), ",").alias("ids"))
+        arranged = spelt.repartition(*node).sortWithinPartitions(*node, "block_no").drop("block_no")
+        return map_batches(arranged, _digest_blocks, "conv_id long, depth long, ends_sha256 string")
 
 
 def _digest(value: Column) -> Column:
@@ -291,22 +295,16 @@ def _n_shared_cells(cells: np.ndarray, offsets: np.ndarray, stems: pa.ChunkedArr
     return np.minimum(comparable, first_difference)
 
 
-def _digest_members(batches: Batches) -> Iterator[Columns]:
-    """The digest of each run of one node's members. The last run of a batch may go on in the next."""
-    digests = {}
-
-    def finished(nodes: list[tuple[int, int]]) -> Columns:
-        hashes = [digests.pop(node).hexdigest() for node in nodes]
-        return {"conv_id": [node[0] for node in nodes], "depth": [node[1] for node in nodes], "ends_sha256": hashes}
-
-    for batch in batches:
-        ids, depths = batch["conv_id"].to_numpy(), batch["depth"].to_numpy()
-        data, offsets = from_binary(pc.binary_join_element_wise("", batch["member"].cast(pa.string()), ","))
-        for first, end in pairwise(run_offsets(ids, depths)):
-            node, listed = (int(ids[first]), int(depths[first])), data[offsets[first] : offsets[end]]
-            if node in digests:
-                digests[node].update(listed)
-            else:
-                digests[node] = hashlib.sha256(listed[1:])
-        yield finished(list(digests)[:-1])
-    yield finished(list(digests))
+def _digest_blocks(batches: Batches) -> Iterator[Columns]:
+    """The digest of each run of one node's blocks, which may span batches."""
+
+    def digest(blocks: Iterable[tuple]) -> str:
+        state = hashlib.sha256()
+        for number, (_, _, ids) in enumerate(blocks):
+            state.update((f",{ids}" if number else ids).encode())
+        return state.hexdigest()
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    digests = ((*node, digest(blocks)) for node, blocks in groupby(rows, key=lambda row: row[:2]))
+    while some := list(islice(digests, _DIGESTS_PER_BATCH)):
+        yield dict(zip(("conv_id", "depth", "ends_sha256"), zip(*some)))

@@ -50,7 +50,7 @@ def assert_is_the_trie_of(trie, rows):
     assert by_key(trie.nodes) == nodes
     assert by_key(trie.ends, 1) == {member: node for node, members in ends.items() for member in members}
     digests = {node: hashlib.sha256(",".join(map(str, members)).encode()).hexdigest() for node, members in ends.items()}
-    assert by_key(trie.end_digests()) == digests
+    assert by_key(trie.end_digests(block_size=7)) == digests
 
 
 def branching(count, longest):
