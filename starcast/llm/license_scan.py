@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

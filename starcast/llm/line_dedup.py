@@ -95,7 +95,7 @@ def drop_shared_lines(
 
     A null or empty text is one empty line, and stays as it is. Rows with the same ``doc_id`` count as one
     document, and a null id is lower than all others. Every row is returned, an empty table stays empty,
-    and other columns pass through unless they are named like an added one.
+    and other columns pass through unless they are named like an added one. Texts and lines may be of any length.
     """
     if min_documents < 2:
         raise ValueError("A line is shared by two documents at least")

@@ -45,9 +45,10 @@ def allot(
     so at most one of its documents is taken in part. Weights count to 20 decimals and add up to under 1e18.
 
     A null source is a source like any other, and one without a positive, finite weight gets nothing. A null size
-    is 0, and such a row gives nothing. Rows that share a ``doc_id``, null included, follow each other in
-    the order of a hash of their content. Every row is returned, an empty table stays empty, and other
-    columns pass through unless they are named like an added one. Reruns agree however the rows are split.
+    is 0, and such a row gives nothing. A very long text is counted whole, and cut like any other if the target ends
+    in it. Rows that share a ``doc_id``, null included, follow each other in the order of a hash of their content.
+    Every row is returned, an empty table stays empty, and other columns pass through unless they are named like
+    an added one. Reruns agree however the rows are split.
     """
     taken = _allotted(docs, (), weights, size, budget, max_epochs, seed)
     return restored(taken, docs, "size", "source_size", "target", "taken")

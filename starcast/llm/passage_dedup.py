@@ -74,7 +74,8 @@ def drop_repeated_passages(
 
     Null, empty and shorter texts stay as they are. Rows with the same id and text are one document and get
     the same result. A null id is larger than all others, and a hash orders different texts with one id.
-    An empty table stays empty, and other columns pass through unless they are named like an added one.
+    A very long text is searched whole. An empty table stays empty, and other columns pass through unless
+    they are named like an added one.
     """
     if min_words < 2:
         raise ValueError("A passage has two words at least")

@@ -40,6 +40,7 @@ def assign_shards(
     Null groups are one group, null ids come first, and equal rows get slots next to each other. With fewer
     groups than shards, some shards are empty, and an empty table stays empty. Other columns pass through
     unless they are named like an added one; leave out what you do not need, as they are sorted along.
+    A very long text is never split, even if it alone is larger than an even shard.
     """
     if n_shards < 1:
         raise ValueError("There must be one shard at least")

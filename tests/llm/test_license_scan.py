@@ -47,7 +47,7 @@ def words_of(text):
 
 
 def scanned(spark, texts, *arguments):
-    return sorted(scan_licenses(documents(spark, list(texts)).coalesce(2), *arguments).collect(), key=lambda r: r.doc_id)
+    return sorted(scan_licenses(documents(spark, list(texts)).coalesce(2), *arguments).collect())
 
 
 @given(TREES)
@@ -86,7 +86,8 @@ def test_phrases_are_found_wherever_their_words_stand_together(spark):
         }
         assert row.n_words == len(words)
         assert [(found.word, found.phrase) for found in row.findings] == sorted(expected)
-        assert all(words_of(content[found.start : found.end].decode()) == found.phrase.split() for found in row.findings)
+        for found in row.findings:
+            assert words_of(content[found.start : found.end].decode()) == found.phrase.split()
 
 
 def test_tags_notices_and_names_decide_the_terms(spark):

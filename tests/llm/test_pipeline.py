@@ -83,6 +83,17 @@ def test_run_applies_all_stages(spark, stages, tmp_path):
     assert result.count() == expected.count() and result.exceptAll(expected).isEmpty()
 
 
+def test_every_stage_takes_a_very_long_text_a_capital_text_column_and_a_foreign_n_chars(spark):
+    long = " ".join(f"word{n % 977} and" for n in range(400_000))
+    docs = documents(spark, [(1, long, "en", "a"), (2, "a short text", "en", "a")]).withColumnRenamed("text", "Text")
+    docs = docs.withColumn("n_chars", F.lit("mine"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = materialize(stage(spark, docs, ""), name)
+        assert result.dtypes == docs.dtypes and sorted(result.collect()) == docs.collect()
+    encoded = corpus_pipeline.encode_texts(spark, docs, "").where("doc_id = 1")
+    assert encoded.selectExpr("round_trip AND n_tokens > 800000").collect() == [(True,)]
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -70,3 +70,9 @@ def test_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, ["a", "b"]), "shard", "SLOT", "bytes_before")
     assert_clashing_columns_survive(assign_shards(docs, 8))
     assert assign_shards(docs.limit(0), 8).isEmpty()
+
+
+def test_a_very_long_text_gets_a_shard_of_its_own(spark):
+    docs = documents(spark, ["é" * 5_000_000, *(f"short {number}" for number in range(20))])
+    long, *others = assign_shards(docs, 3).drop("text").orderBy("doc_id").collect()
+    assert long.size == 10_000_001 and long.shard not in {row.shard for row in others}
