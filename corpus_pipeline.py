@@ -1,13 +1,17 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the last
-return the columns they were given. The operators' docstrings say what becomes of nulls, ties and repeats.
+return the columns they were given, whatever their names. Every stage reads a very long text whole, and leaves an
+empty table empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starcast.llm.frames import enclosed, restored
 from starcast.llm.language_id import LanguageIdentifier
@@ -20,30 +24,43 @@ from starcast.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop those that fit none or have no letter."""
+    """Learn the languages from the documents' own labels, and drop those that fit none or have no letter.
+
+    So null and empty texts go. A row with a null label is judged like any other, and repeated rows share one fate.
+    """
     judged = LanguageIdentifier.fit(docs).identify(enclosed(docs, "text"))
     return restored(judged.where("NOT rejected"), docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that three documents share. Documents that are left empty go in the next two stages."""
-    cleaned = drop_shared_lines(enclosed(docs, "doc_id", "text"), min_length=20, min_documents=3)
-    return _recounted(restored(cleaned, docs))
+    """Remove the lines that three documents share, except in the one with the largest id.
+
+    Every row stays, also if its text is null or is left empty. Rows with one id count as one document.
+    """
+    return _rewritten(docs, lambda rows: drop_shared_lines(rows, min_length=20, min_documents=3))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose fingerprints are within two bits."""
+    """Keep the document with the smallest id of each group whose fingerprints are within two bits.
+
+    Null and empty texts form one group. A hash of the row decides between equal ids, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, max_distance=2, shingle_words=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, repeat up to three times, or cut documents, until each source has its share of all words."""
-    mixed = mix(enclosed(docs, "doc_id", "text", "source"), source_weights(docs), max_epochs=3)
-    return _recounted(restored(mixed, docs))
+    """Leave out, repeat up to three times, or cut documents, until each source has its share of all words.
+
+    Null is a source like any other. Texts without a word go, and each of several repeated rows counts.
+    """
+    return _rewritten(docs, lambda rows: mix(rows, source_weights(rows), max_epochs=3))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for each row of the mix, and whether they decode to its text."""
+    """One row of token ids for each row of the mix, and whether they decode to its text.
+
+    A null text has null ids and an empty one has none. Repeated rows stay. Only ``doc_id`` and ``source`` are carried.
+    """
     encoded = PieceTokenizer.load(spark).encode(docs.select("doc_id", "source", "text"), verify=True)
     return encoded.select("doc_id", "source", "token_ids", F.array_size("token_ids").alias("n_tokens"), "round_trip")
 
@@ -69,6 +86,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, where there is such a column, in line with a text that may have changed."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that changes texts. An integer ``n_chars`` follows them where it held their length."""
+    rows = enclosed(docs, "doc_id", "text", "source", "n_chars")
+    if "n_chars" not in rows.columns or not isinstance(kind := rows.schema["n_chars"].dataType, IntegralType):
+        return restored(rewrite(rows), docs)
+    result = rewrite(rows.withColumn("was_length", F.col("n_chars") == F.length("text")))
+    n_chars = F.when(F.col("was_length"), F.length("text").cast(kind)).otherwise(F.col("n_chars"))
+    return restored(result.withColumn("n_chars", n_chars), docs)
