@@ -14,7 +14,7 @@ from starcast.functions.scores import BLEND_ALPHA
 from starcast.jobs.ingest import Delivery, FileNames
 from starcast.models.boosting import RatingModel
 from starcast.models.hybrid import predict_hybrid
-from starcast.models.tree_growth import TreeSettings
+from starcast.models.splitting import TreeSettings
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NEIGHBORS, predict_item_cf

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.boosting import RatingModel, TrainingSet
 from starcast.models.inspection import node_table
-from starcast.models.tree_growth import TreeSettings
+from starcast.models.splitting import TreeSettings
 from starcast.operators.events import unique_events
 from starcast.operators.features import Profiles, labelled_features
 from starcast.operators.ratings import distinct_pairs, usable_ratings

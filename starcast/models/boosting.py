@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import rmse, total
 from starcast.functions.scores import NEUTRAL_STARS, clamp_rating
 from starcast.models.binning import ValueTally, tally_values
-from starcast.models.tree_growth import GrowthLimits, TreeSettings, boost
-from starcast.models.trees import LEAF, NODE, Tree, read_trees, with_feature_vector, write_ensemble
+from starcast.models.splitting import TreeSettings
+from starcast.models.tree_growth import GrowthLimits, boost
+from starcast.models.trees import EMPTY_LEAF, NODE, Tree, is_split, read_trees, with_feature_vector, write_ensemble
 from starcast.operators.features import FEATURES, Profiles, labelled_features
 from starcast.operators.ratings import project_pairs
 from starcast.schemas import PAIR
@@ -43,24 +44,30 @@ class TrainingSet:
     tallies: list[ValueTally]
     n_points: int
     n_rows: int
+    mean_label: float
 
     @classmethod
     def of(cls, labelled: DataFrame) -> TrainingSet:
         """From rows with the six features and ``label``."""
         points = materialize(distinct_points(labelled), "points")
-        sizes = points.agg(F.count("*"), total(F.col("weight")))
-        tallies, (n_points, n_rows) = side_by_side(points.sparkSession, lambda: tally_values(points), sizes.first)
-        return cls(points, tallies, n_points, n_rows)
+        mean = F.coalesce(F.expr("sum(weight * label) / sum(weight)"), F.lit(NEUTRAL_STARS))
+        sums = points.agg(F.count("*"), total(F.col("weight")), mean)
+        tallies, figures = side_by_side(points.sparkSession, lambda: tally_values(points), sums.first)
+        return cls(points, tallies, *figures)
 
     def fit(self, settings: TreeSettings = TreeSettings(), limits: GrowthLimits = GrowthLimits()) -> RatingModel:
-        """Fit all trees of a model. Without any row, it predicts the neutral rating."""
+        """Fit all trees of a model. Scores start from the mean label, which the leaves of the first tree include.
+
+        Without any row, the model predicts the neutral rating.
+        """
         if self.n_rows:
+            centred = self.points.withColumn("label", F.col("label") - self.mean_label)
             thresholds = [tally.thresholds(settings.max_bins) for tally in self.tallies]
-            trees = boost(self.points, self.n_points, thresholds, settings, limits)
+            trees = boost(centred, self.n_points, thresholds, settings, limits)
         else:
-            trees = np.zeros((settings.n_trees, 1), NODE)
-            trees["feature"], trees["value"][0] = LEAF, NEUTRAL_STARS
-        return RatingModel(self.points.sparkSession, settings, list(trees))
+            trees = [np.array([EMPTY_LEAF], NODE) for _ in range(settings.n_trees)]
+        trees[0]["value"][~is_split(trees[0])] += self.mean_label
+        return RatingModel(self.points.sparkSession, settings, trees)
 
 
 @dataclass(frozen=True, eq=False)

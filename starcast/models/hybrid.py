@@ -16,7 +16,7 @@ from starcast.functions.numbers import nine_decimals
 from starcast.functions.scores import BLEND_ALPHA, blend
 from starcast.functions.validity import has_ids
 from starcast.models.boosting import RatingModel
-from starcast.models.tree_growth import TreeSettings
+from starcast.models.splitting import TreeSettings
 from starcast.operators.evaluation import rmse_table
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix

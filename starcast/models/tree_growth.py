@@ -1,57 +1,42 @@
-"""Gradient boosting on squared error (Friedman, 2001), with one Spark job for each level of a tree.
+"""Gradient boosting on squared error (Friedman, 2001) as a series of shuffles by tree node (Panda et al., 2009).
 
-For the open nodes of a level, every task sums its points' weights and residuals by node, feature and bin. Spark
-adds those *histograms* up, and each node takes the split of the highest gain, or becomes a leaf. Missing values go
-to whichever side gains more (Chen and Guestrin, 2016). The points themselves never move.
+In each *pass*, tasks walk their points down the growing tree and send a packet for each open node. Of a large node
+they send only a histogram, and the task that adds those up splits it once. Of a small node they send the points,
+and the task that gathers them grows the whole subtree. So no task holds more than a fixed number of points, and
+the passes of a tree grow with the logarithm of the data.
 
-The histograms of a tree's leaves also give that of the next root. So a root costs no job, and once no split is
-left to make, neither do the remaining trees.
+A tree's leaves also tell the histogram of the next root. So a root costs no pass, and once no split is left to
+make, neither do the remaining trees.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
-from typing import NamedTuple
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starcast.models.binning import MAX_BINS, MISSING, bin_of, binned_points
-from starcast.models.trees import LEAF, NODE, Tree, is_split, left_children
-from starcast.operators.features import FEATURES
+from starcast.models.binning import binned_points
+from starcast.models.splitting import POINT, Growth, TreeSettings, descend, histogram_of
+from starcast.models.trees import Tree
 from starcast.session import ship_package
 from starcast.sources.scratch import Passes
 
-# Gains within this share of each other are equal, so that the order of a sum cannot decide between two splits.
-_TIE_TOLERANCE = 1e-9
-_CELLS = StructType().add("cell", "long").add("weight", "double").add("residual", "double")
+_PACKET = pa.schema({"slot": pa.int32(), "is_histogram": pa.bool_(), "content": pa.binary()})
+_OUTCOME = pa.schema({"content": pa.binary()})
 
+_Result = TypeVar("_Result")
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """Settings in the usual terms of boosting on squared error.
-
-    Attributes:
-        learning_rate: the share of its rows' mean residual that a leaf adds to their scores.
-        min_split_gain: the least drop in summed squared error for which a node is split.
-        max_bins: the most thresholds tried for each feature.
-    """
-
-    n_trees: int = 150
-    learning_rate: float = 0.2
-    max_depth: int = 25
-    min_split_gain: float = 20.0
-    max_bins: int = 256
-
-    def __post_init__(self) -> None:
-        if self.n_trees < 1 or self.min_split_gain <= 0 or not 1 <= self.max_bins <= MAX_BINS:
-            raise ValueError(f"Need a tree, a positive least gain, and 1 to {MAX_BINS} bins; got {self}")
+# The path of each node that one task is dealt, with that node's packets.
+_Received = Iterable[tuple[str, Iterable[dict]]]
 
 
 @dataclass(frozen=True)
@@ -60,82 +45,53 @@ class GrowthLimits:
 
     Attributes:
         fewest_task_points: more tasks are not worth starting for fewer points each.
-        most_task_points: a task sums at most about so many points at a time.
-        collected_cells: up to so many partial sums, 24 bytes each, go to the driver instead of through a shuffle.
-        nodes_per_task: beyond that, a task chooses the splits of so many nodes.
-        replayed_points: residuals are stored anew once a task would walk so many points down finished trees.
+        most_task_points: a task walks at most about so many points, of 24 bytes, at a time.
+        gathered_points: a node with at most so many points is small.
+        replayed_points: residuals are stored anew once a task would walk more points down finished trees.
         max_nodes: trees are sent to every executor, so a larger model is refused.
     """
 
     fewest_task_points: int = 50_000
     most_task_points: int = 2_000_000
-    collected_cells: int = 1_000_000
-    nodes_per_task: int = 256
-    replayed_points: int = 250_000
+    gathered_points: int = 250_000
+    replayed_points: int = 400_000
     max_nodes: int = 10_000_000
 
 
-class _Rule(NamedTuple):
-    """Which nodes of a level split, and what share of its mean residual a leaf takes."""
-
-    min_gain: float
-    step: float
-
-
-class _Level(NamedTuple):
-    """Decided nodes, and the summed histogram of the leaves among them after they took their step."""
-
-    nodes: Tree
-    leftover: np.ndarray
-
-
 def boost(
     points: DataFrame, n_points: int, thresholds: Sequence[np.ndarray], settings: TreeSettings, limits: GrowthLimits
 ) -> list[Tree]:
-    """Fit trees to points with the six features, a ``weight`` and a mean ``label``.
-
-    Scores start from the mean label, which the leaves of the first tree include.
-    """
+    """Fit trees to points with the six features, a ``weight`` and a mean ``label``, from scores of 0."""
+    ship_package(points.sparkSession.sparkContext)
     trees = []
-    with _Residuals(points, n_points, thresholds, limits) as residuals:
-        start, histogram = residuals.next_level(np.zeros(0, NODE), _Rule(math.inf, 1.0))
-        residuals.subtract(start)
+    with _Residuals(binned_points(points, thresholds), n_points, settings, limits) as residuals:
+        root = residuals.histogram()
         for _ in range(settings.n_trees):
-            tree, histogram = _grow(residuals, histogram, settings, limits.max_nodes - sum(map(len, trees)))
-            residuals.subtract(tree)
-            trees.append(_with_real_thresholds(tree, thresholds))
-    trees[0]["value"][~is_split(trees[0])] += start["value"]
-    return trees
-
-
-def _grow(residuals: _Residuals, root_histogram: np.ndarray, settings: TreeSettings, max_nodes: int) -> _Level:
-    """One tree, with bin numbers as thresholds, and the root histogram of the next."""
-    tree, leftover = np.zeros(0, NODE), 0.0
-    for depth in count():
-        rule = _Rule(settings.min_split_gain if depth < settings.max_depth else math.inf, settings.learning_rate)
-        level = residuals.next_level(tree, rule) if depth else _decide(root_histogram, rule)
-        tree, leftover = np.concatenate([tree, level.nodes]), leftover + level.leftover
-        if len(tree) + _n_open(tree) > max_nodes:
-            raise ValueError("The model is growing too large to send to the executors; raise min_split_gain")
-        if not _n_open(tree):
-            return _Level(tree, leftover)
+            growth = Growth(settings)
+            growth.decide("", root)
+            while growth.open:
+                residuals.extend(growth)
+                if sum(map(len, trees)) + len(growth.nodes) > limits.max_nodes:
+                    raise ValueError("The model is growing too large to send to the executors; raise min_split_gain")
+            trees.append(growth.tree())
+            residuals.subtract(trees[-1])
+            root[-1] -= growth.taken
+    return [_with_real_thresholds(tree, thresholds) for tree in trees]
 
 
 class _Residuals:
-    """The binned points in a cached scratch table, and the finished trees that it does not reflect yet.
+    """The points in a cached scratch table, and the finished trees that it does not reflect yet.
 
     A lost executor's share is read from the table again, so no lineage builds up.
     """
 
-    def __init__(self, points: DataFrame, n_points: int, thresholds: Sequence[np.ndarray], limits: GrowthLimits):
-        context = points.sparkSession.sparkContext
-        ship_package(context)
-        n_busy = min(context.defaultParallelism, math.ceil(n_points / limits.fewest_task_points))
+    def __init__(self, points: DataFrame, n_points: int, settings: TreeSettings, limits: GrowthLimits):
+        spark, self._settings, self._limits = points.sparkSession, settings, limits
+        n_busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_points / limits.fewest_task_points))
         self._n_tasks = max(n_busy, math.ceil(n_points / limits.most_task_points))
         self._most_replayed = limits.replayed_points * self._n_tasks // n_points
-        self._n_bins, self._limits = 1 + max(1, *map(len, thresholds)), limits
-        self._passes, self._finished = Passes(points.sparkSession, "residuals"), []
-        self._points = binned_points(points, thresholds).repartition(self._n_tasks, "bins").sortWithinPartitions("bins")
+        self._passes, self._finished = Passes(spark, "residuals"), []
+        self._points = points.repartition(self._n_tasks, "bins")
 
     def __enter__(self) -> _Residuals:
         self._store(self._points)
@@ -148,24 +104,57 @@ class _Residuals:
     def subtract(self, tree: Tree) -> None:
         self._finished = [*self._finished, tree]
 
-    def next_level(self, tree: Tree, rule: _Rule) -> _Level:
-        """Decide the open nodes of a growing tree, in one pass over the points."""
-        if sum(len(finished) > 1 for finished in self._finished) > self._most_replayed:
+    def histogram(self) -> np.ndarray:
+        """The histogram of all points."""
+        settings = self._settings
+
+        def add_up(received: _Received) -> np.ndarray:
+            return sum(_summed(packets, settings) for _, packets in received)
+
+        return sum(self._pass(Growth(settings, open={"": math.inf}), add_up))
+
+    def extend(self, growth: Growth) -> None:
+        """Decide all open nodes in one pass."""
+        settings = self._settings
+        small = {path for path, n_points in growth.open.items() if n_points <= self._limits.gathered_points}
+
+        def grow(received: _Received) -> Growth:
+            part = Growth(settings)
+            for path, packets in received:
+                if path in small:
+                    part.finish(path, np.frombuffer(b"".join(sorted(packet["content"] for packet in packets)), POINT))
+                else:
+                    part.decide(path, _summed(packets, settings))
+            return part
+
+        parts, growth.open = self._pass(growth, grow), {}
+        for part in parts:
+            growth.absorb(part)
+
+    def _pass(self, growth: Growth, receive: Callable[[_Received], _Result]) -> list[_Result]:
+        """Deal the open nodes to tasks, send them their packets, and collect what each task makes of them."""
+        if len(self._finished) > self._most_replayed:
             self._catch_up()
-        finished, n_bins, chunk_size = self._finished, self._n_bins, self._limits.most_task_points
+        sender = _Sender(self._settings, self._limits, self._finished, *growth.routes(), growth.open)
+        paths = list(growth.open)
 
         def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches, chunk_size):
-                yield _histogram_cells(_after(chunk, finished), tree, n_bins)
+            by_node = groupby((packet for batch in batches for packet in batch.to_pylist()), itemgetter("slot"))
+            outcome = receive((paths[slot], packets) for slot, packets in by_node)
+            yield pa.record_batch([[pickle.dumps(outcome)]], _OUTCOME)
 
-        cells, n_open = self._points.mapInArrow(kernel, _CELLS), _n_open(tree)
-        if self._n_tasks * n_open * len(FEATURES) * n_bins <= self._limits.collected_cells:
-            return _decide(_histograms(cells.toArrow(), 0, n_open, n_bins), rule)
-        return _decide_in_tasks(cells, n_open, n_bins, rule, self._limits.nodes_per_task)
+        packets = self._points.mapInArrow(sender.packets, from_arrow_schema(_PACKET))
+        dealt = packets.repartitionById(min(len(paths), self._n_tasks), "slot").sortWithinPartitions("slot")
+        return [pickle.loads(content) for (content,) in dealt.mapInArrow(kernel, from_arrow_schema(_OUTCOME)).collect()]
 
     def _catch_up(self) -> None:
-        points, finished, self._finished = self._points, self._finished, []
-        self._store(points.mapInArrow(lambda batches: (_after(batch, finished) for batch in batches), points.schema))
+        finished, self._finished = self._finished, []
+
+        def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([*batch.columns[:2], _after(batch, finished)["residual"]], batch.schema)
+
+        self._store(self._points.mapInArrow(kernel, self._points.schema))
 
     def _store(self, points: DataFrame) -> None:
         stored = self._passes.advance(points)
@@ -173,9 +162,51 @@ class _Residuals:
         self._points = stored.persist()
 
 
-def _n_open(tree: Tree) -> int:
-    """How many nodes a growing tree calls for but does not have yet."""
-    return 1 + 2 * int(is_split(tree).sum()) - len(tree)
+@dataclass(frozen=True)
+class _Sender:
+    """The sending side of one pass."""
+
+    settings: TreeSettings
+    limits: GrowthLimits
+    finished: Sequence[Tree]
+    routes: Tree
+    paths: Sequence[str]
+    open: dict[str, float]
+
+    def packets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each open node, its points here, or their histogram if the node is large and that is shorter."""
+        slots = {path: slot for slot, path in enumerate(self.open)}
+        histogram_bytes = np.empty(self.settings.histogram_shape).nbytes
+        for first in batches:
+            chunk = pa.concat_batches([first, *islice(batches, self.limits.most_task_points // len(first))])
+            rows = []
+            for path, own in self._by_open_node(_after(chunk, self.finished)):
+                is_histogram = bool(self.open[path] > self.limits.gathered_points and own.nbytes > histogram_bytes)
+                content = histogram_of(own, self.settings) if is_histogram else own
+                rows.append({"slot": slots[path], "is_histogram": is_histogram, "content": content.tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, _PACKET)
+
+    def _by_open_node(self, points: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        places = descend(self.routes, points["bins"])
+        groups = np.split(points.take(np.argsort(places, kind="stable")), np.cumsum(np.bincount(places))[:-1])
+        return ((path, own) for path, own in zip(self.paths, groups) if len(own) and path in self.open)
+
+
+def _summed(packets: Iterable[dict], settings: TreeSettings) -> np.ndarray:
+    """The histogram of one node."""
+    return sum(
+        np.frombuffer(packet["content"]).reshape(settings.histogram_shape)
+        if packet["is_histogram"]
+        else histogram_of(np.frombuffer(packet["content"], POINT), settings)
+        for packet in packets
+    )
+
+
+def _after(batch: pa.RecordBatch, trees: Sequence[Tree]) -> np.ndarray:
+    """The points with the residuals that the trees leave."""
+    bins, weights, residuals = (batch[name].to_numpy() for name in POINT.names)
+    scores = sum(tree["value"][descend(tree, bins)] for tree in trees)
+    return np.asarray(np.rec.fromarrays([bins, weights, residuals - weights * scores], POINT))
 
 
 def _with_real_thresholds(tree: Tree, thresholds: Sequence[np.ndarray]) -> Tree:
@@ -184,93 +215,3 @@ def _with_real_thresholds(tree: Tree, thresholds: Sequence[np.ndarray]) -> Tree:
         own = tree["feature"] == feature
         tree["threshold"][own] = values[tree["threshold"][own].astype(int) - 1]
     return tree
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for first in batches:
-        yield pa.concat_batches([first, *islice(batches, size // len(first))])
-
-
-def _descend(tree: Tree, bins: np.ndarray) -> np.ndarray:
-    """The leaf or open node that each point reaches."""
-    left = np.append(left_children(tree), np.full(_n_open(tree), LEAF))
-    features, thresholds, missing_left = (tree[name].copy() for name in ("feature", "threshold", "missing_left"))
-    places, moving = np.zeros(len(bins), np.int64), np.arange(len(bins))
-    while len(moving := moving[left[places[moving]] != LEAF]):
-        here = places[moving]
-        own = bin_of(bins[moving], features[here])
-        places[moving] = left[here] + np.where(own == MISSING, ~missing_left[here], own > thresholds[here])
-    return places
-
-
-def _after(points: pa.RecordBatch, trees: Sequence[Tree]) -> pa.RecordBatch:
-    """The points with the residuals that the trees leave."""
-    bins, weights, residuals = (column.to_numpy() for column in points.columns)
-    scores = sum(tree["value"][_descend(tree, bins)] for tree in trees)
-    return pa.record_batch([bins, weights, residuals - weights * scores], points.schema)
-
-
-def _histogram_cells(points: pa.RecordBatch, tree: Tree, n_bins: int) -> pa.RecordBatch:
-    """The points' sums by open node, feature and bin. Empty cells are left out, so a wide level costs no more."""
-    bins, weights, residuals = (column.to_numpy() for column in points.columns)
-    nodes = _descend(tree, bins) - len(tree)
-    bins, weights, residuals, nodes = (values[nodes >= 0] for values in (bins, weights, residuals, nodes))
-    parts = []
-    for feature in range(len(FEATURES)):
-        cells = pa.array((nodes * len(FEATURES) + feature) * n_bins + bin_of(bins, feature)).dictionary_encode()
-        sums = (np.bincount(cells.indices, values).astype(float) for values in (weights, residuals))
-        parts.append(pa.record_batch([cells.dictionary, *sums], _CELLS.names))
-    return pa.concat_batches(parts)
-
-
-def _histograms(cells: pa.Table, first_node: int, n_nodes: int, n_bins: int) -> np.ndarray:
-    """Weights and residuals, each by node, feature and bin."""
-    size = len(FEATURES) * n_bins
-    places = cells["cell"].to_numpy() - first_node * size
-    sums = [np.bincount(places, cells[name], n_nodes * size) for name in ("weight", "residual")]
-    return np.reshape(sums, (2, n_nodes, len(FEATURES), n_bins))
-
-
-def _decide(histograms: np.ndarray, rule: _Rule) -> _Level:
-    """Each node's best split, or its leaf. Of equal gains, the first feature and the lowest threshold win.
-
-    If no row of a node lacks the feature, such rows will follow the majority.
-    """
-    weights, residuals = histograms
-    n_rows = weights[:, 0].sum(axis=1)
-    means = residuals[:, 0].sum(axis=1) / n_rows
-
-    def on_the_left(sums: np.ndarray) -> np.ndarray:
-        present = sums[..., 1:].cumsum(axis=-1)
-        return np.stack([present, present + sums[..., [MISSING]]], axis=-1).reshape(len(sums), -1)
-
-    n_left, excess = on_the_left(weights), on_the_left(residuals - weights * means[:, None, None])
-    balance = n_left * (1 - n_left / n_rows[:, None])
-    gains = np.divide(excess**2, balance, out=np.zeros_like(excess), where=balance > 0)
-    best = np.arange(len(gains)), (gains >= gains.max(axis=1, keepdims=True) * (1 - _TIE_TOLERANCE)).argmax(axis=1)
-    features, cuts, missing_left = np.unravel_index(best[1], (len(FEATURES), weights.shape[-1] - 1, 2))
-    missing_left = np.where(weights[best[0], features, MISSING] > 0, missing_left, 2 * n_left[best] >= n_rows)
-
-    splits = gains[best] >= rule.min_gain
-    nodes = np.zeros(len(splits), NODE)
-    nodes["feature"], nodes["n_rows"] = np.where(splits, features, LEAF), n_rows
-    for name, values in (("threshold", cuts + 1), ("missing_left", missing_left), ("gain", gains[best])):
-        nodes[name][splits] = values[splits]
-    nodes["value"][~splits] = steps = rule.step * means[~splits]
-    remaining = weights[~splits], residuals[~splits] - weights[~splits] * steps[:, None, None]
-    return _Level(nodes, np.sum(remaining, axis=1, keepdims=True))
-
-
-def _decide_in_tasks(cells: DataFrame, n_open: int, n_bins: int, rule: _Rule, per_task: int) -> _Level:
-    """``_decide`` for a level whose histograms are too many for the driver, which gets only the nodes."""
-
-    def kernel(own: pa.Table) -> pa.Table:
-        first = own["first"][0].as_py()
-        level = _decide(_histograms(own, first, min(per_task, n_open - first), n_bins), rule)
-        return pa.table({"first": [first], "nodes": [level.nodes.tobytes()], "leftover": [level.leftover.tobytes()]})
-
-    summed = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("weight", "residual")))
-    dealt = summed.withColumn("first", F.expr(f"cell div {per_task * len(FEATURES) * n_bins} * {per_task}"))
-    rows = sorted(dealt.groupBy("first").applyInArrow(kernel, "first long, nodes binary, leftover binary").collect())
-    leftover = sum(np.frombuffer(row.leftover) for row in rows).reshape(2, 1, len(FEATURES), n_bins)
-    return _Level(np.concatenate([np.frombuffer(row.nodes, NODE) for row in rows]), leftover)

@@ -25,6 +25,7 @@ NODE = np.dtype(
     [("feature", "i4"), ("threshold", "f8"), ("missing_left", "?"), ("value", "f8"), ("n_rows", "i8"), ("gain", "f8")]
 )
 LEAF = -1
+EMPTY_LEAF = (LEAF, 0.0, False, 0.0, 0, 0.0)
 
 Tree = np.ndarray
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.models.boosting import TrainingSet
-from starcast.models.tree_growth import GrowthLimits, TreeSettings
+from starcast.models.splitting import TreeSettings
+from starcast.models.tree_growth import GrowthLimits
 from starcast.operators.features import FEATURES
 from starcast.session import build_session
 from tests import odd_rows

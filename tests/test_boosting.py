@@ -11,7 +11,8 @@ from pyspark.ml.regression import GBTRegressionModel
 from starcast.models import hybrid, inspection, tree_growth
 from starcast.models.binning import ValueTally
 from starcast.models.boosting import RatingModel, TrainingSet
-from starcast.models.tree_growth import GrowthLimits, TreeSettings
+from starcast.models.splitting import TreeSettings
+from starcast.models.tree_growth import GrowthLimits
 from starcast.models.trees import with_feature_vector
 from starcast.operators.features import FEATURES, Profiles
 from starcast.schemas import BUSINESS_PROFILES, USER_PROFILES
@@ -20,7 +21,6 @@ from tests.helpers import by_key, in_order, physical_plan
 from tests.test_executor_loss import losing_shuffle_output
 
 FEW_TREES = TreeSettings(n_trees=3, learning_rate=0.5, max_depth=4, min_split_gain=8)
-LARGE_DATA_PATHS = GrowthLimits(most_task_points=400, collected_cells=0, nodes_per_task=3, replayed_points=0)
 
 
 def labelled_rows(spark, features, labels):
@@ -94,26 +94,25 @@ def model(training):
 
 
 def test_every_split_and_leaf_is_that_of_plain_boosting(spark, sample, training, monkeypatch):
-    depths, next_level = [], tree_growth._Residuals.next_level
-    monkeypatch.setattr(tree_growth._Residuals, "next_level", lambda *given: depths.append(1) or next_level(*given))
+    passes, extend = [], tree_growth._Residuals.extend
+    monkeypatch.setattr(tree_growth._Residuals, "extend", lambda *given: passes.append(extend(*given)))
     fitted = training.fit(TreeSettings(n_trees=40, learning_rate=0.3))
-    assert training.n_points < training.n_rows == 1500 and len(fitted.trees[4]) > len(fitted.trees[-1]) == 1
+    assert training.n_points < training.n_rows == 1500
     assert_is_plain_boosting(spark, fitted, *sample)
-    levels_below_roots = {(node.tree_no, len(node.path)) for node in inspection.tree_nodes(fitted) if node.path}
-    assert len(depths) == 1 + len(levels_below_roots)
+    assert 4 < len(passes) == sum(len(tree) > 1 for tree in fitted.trees) < 40
 
 
-def test_the_paths_for_large_data_give_the_same_trees_while_executors_are_lost(spark, sample, training):
-    with losing_shuffle_output(spark, every_seconds=0.7):
-        fitted = training.fit(FEW_TREES, LARGE_DATA_PATHS)
+@pytest.mark.parametrize("gathered_points", [0, 250], ids=["only large nodes", "large and small nodes"])
+def test_large_nodes_give_the_same_trees_while_shuffle_output_is_lost(spark, sample, training, gathered_points):
+    limits = GrowthLimits(most_task_points=500, gathered_points=gathered_points, replayed_points=0)
+    with losing_shuffle_output(spark, every_seconds=0.9, times=8):
+        fitted = training.fit(replace(FEW_TREES, max_bins=30), limits)
     assert_is_plain_boosting(spark, fitted, *sample)
 
 
 def test_lost_cached_points_are_read_again(spark, sample, training, monkeypatch):
-    next_level = tree_growth._Residuals.next_level
-    monkeypatch.setattr(
-        tree_growth._Residuals, "next_level", lambda *given: spark.catalog.clearCache() or next_level(*given)
-    )
+    extend = tree_growth._Residuals.extend
+    monkeypatch.setattr(tree_growth._Residuals, "extend", lambda *given: spark.catalog.clearCache() or extend(*given))
     fitted = training.fit(replace(FEW_TREES, n_trees=2), GrowthLimits(replayed_points=0))
     assert_is_plain_boosting(spark, fitted, *sample)
 

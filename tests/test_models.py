@@ -13,7 +13,7 @@ from starcast.jobs.training import ModelRegistry, export_trees, retrain, tune
 from starcast.models import inspection
 from starcast.models.boosting import RatingModel, TrainingSet
 from starcast.models.linear import LinearModel
-from starcast.models.tree_growth import TreeSettings
+from starcast.models.splitting import TreeSettings
 from starcast.operators.blending import best_blend_weight
 from starcast.operators.features import FEATURES, labelled_features
 from starcast.operators.ratings import project_pairs, usable_ratings
