@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.session import SHUFFLE_PARTITIONS
 from starcast.sources.filesystem import Location, OwnFolder
 from starcast.sources.tables import small_table
 
@@ -36,6 +37,7 @@ _PAGE_ROWS = 1024
 _HASH_BITS = 31
 _HASH = "_hash"
 _BUCKET = "_bucket"
+_RANGE = "_range"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -74,7 +76,10 @@ class _Commit:
 
     @property
     def bucket(self) -> Column:
-        return F.shiftright(self.key_hash.cast("long") * len(self.buckets), _HASH_BITS)
+        return self.hash_range(per_bucket=1)
+
+    def hash_range(self, per_bucket: int) -> Column:
+        return F.shiftright(self.key_hash.cast("long") * (len(self.buckets) * per_bucket), _HASH_BITS)
 
 
 class StoredTable:
@@ -105,6 +110,10 @@ class StoredTable:
         """What the last writer who left notes recorded with their commit."""
         return self._commit().notes
 
+    def size(self) -> int:
+        """The bytes of the current version."""
+        return sum(part.size for parts in self._commit().buckets for part in parts)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those of the version just ``before`` the given one."""
         commit = self._commit(before)
@@ -145,7 +154,7 @@ class StoredTable:
         self._publish(self._with_rows(commit, rows, overlays=False))
 
     def append(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
-        """Add rows whose keys are not in the table, and with them any ``notes``."""
+        """Add rows, and with them any ``notes``. In a table that takes upserts, their keys must be new."""
         if commit := self._begin(version):
             self._publish(self._with_rows(replace(commit, notes=notes or commit.notes), rows, overlays=False))
 
@@ -220,11 +229,16 @@ class StoredTable:
         return replace(commit, buckets=buckets)
 
     def _write(self, commit: _Commit, records: DataFrame) -> list[tuple[int, tuple[str, int]]]:
-        """The number of each bucket that got records, with the folder and the size of its new part."""
+        """The number of each bucket that got records, with the folder and the size of its new part.
+
+        A part too large for one task is divided by ranges of the hash, so that a key lies in just one of its files.
+        """
         made = OwnFolder(self.spark, f"{self.path}/data", findable=True)
         self._last_listed[made] = commit.version
         folder, prefix = made.path.removeprefix(f"{self.path}/"), f"{_BUCKET}="
-        by_bucket = records.withColumns({_HASH: commit.key_hash, _BUCKET: commit.bucket}).hint("rebalance", _BUCKET)
+        per_bucket = max(1, int(self.spark.conf.get(SHUFFLE_PARTITIONS)) // len(commit.buckets))
+        places = {_HASH: commit.key_hash, _BUCKET: commit.bucket, _RANGE: commit.hash_range(per_bucket)}
+        by_bucket = records.withColumns(places).hint("rebalance", _RANGE).drop(_RANGE)
         writer = by_bucket.sortWithinPartitions(_BUCKET, _HASH).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.mode("append").partitionBy(_BUCKET).parquet(made.path)
         return [

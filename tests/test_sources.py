@@ -162,7 +162,8 @@ class TestStoredTable:
             return sum(counter.getBytesRead() for counter in counters)
 
         table = StoredTable(spark, str(tmp_path), n_buckets=8)
-        table.overwrite(rows(1), ["key"])
+        with configured({"spark.sql.shuffle.partitions": "24"}):
+            table.overwrite(rows(1), ["key"])
         with configured({"parquet.hadoop.vectored.io.enabled": "false"}):
             before = bytes_read()
             table.upsert(rows(180_000).withColumn("value", -F.col("value")))
