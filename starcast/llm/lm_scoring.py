@@ -95,7 +95,7 @@ class NgramModel:
         """
         rows = enclosed(docs, "text")
         probes = [Probe(self.vocabulary, _word_keys)] + [
-            Probe(table, lambda chunk, ids_of, *_, n=n: _Tokens.of(chunk, ids_of, len(self.tables)).gram_hashes()[n])
+            Probe(table, lambda chunk, ids_of, n=n: _Tokens.of(chunk, ids_of, len(self.tables)).gram_hashes()[n])
             for n, table in enumerate(self.tables)
         ]
         scored = map_with_lookups(rows, self._scored, schema_with(rows, _SCORES), probes)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields, replace
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from typing import Any, NamedTuple
 from urllib.parse import urlparse
@@ -16,25 +16,35 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.llm.arrays import from_binary, narrowed, run_offsets, to_binary
-from starcast.llm.frames import Batches, Columns, batch_builder, map_batches, map_groups, parts_for, text_chunks
+from starcast.llm.arrays import narrowed, run_offsets, to_binary
+from starcast.llm.frames import (
+    Batches,
+    Columns,
+    batch_builder,
+    columns_of,
+    map_batches,
+    map_groups,
+    parts_for,
+    text_chunks,
+)
 from starcast.llm.hash_arrays import SortedMap
+from starcast.llm.shelf import Shelf
 from starcast.operators.skew import union_all
 from starcast.sources.filesystem import Location
-from starcast.sources.scratch import materialize, scratch_path
+from starcast.sources.scratch import materialize
 
 # Maps of up to this many bytes in all are opened by every worker. The pages are shared on a machine.
 MAPPED_BYTES_SETTING = "spark.starcast.maxMappedBytes"
 DEFAULT_MAPPED_BYTES = 8 << 30
 
-# With larger maps, texts are gathered in blocks of about this size that send their hashes to the shards.
+# With larger maps, texts are put aside in blocks of up to this size that send their hashes to the shards.
 _BLOCK_BYTES = 8 << 20
+_MESSAGES = "block string, probe long, shard long, content binary"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -52,7 +62,7 @@ class ShardedMap:
     @classmethod
     def new(cls, spark: SparkSession, label: str, n_shards: int, shard_type: type, width: int) -> ShardedMap:
         """A map whose shards are yet to be written, every one of them, even if empty."""
-        return cls(Location(spark, scratch_path(spark, label)).qualified(), n_shards, shard_type, width)
+        return cls(Shelf.new(spark, label).folder, n_shards, shard_type, width)
 
     @classmethod
     def build(cls, rows: DataFrame, label: str, shard_type: type, n_rows: int, per_shard: int) -> ShardedMap:
@@ -96,22 +106,12 @@ class ShardedMap:
         return hashes.view(np.int64) % self.n_shards
 
     def write(self, shard: int, content: Any) -> None:
-        """Publish a shard by renaming, so that a repeated or lost task leaves nothing half written."""
-        arrays = {field.name: getattr(content, field.name) for field in fields(content)}
-        batch = pa.record_batch({name: _as_cell(array) for name, array in arrays.items()})
-        system, folder = self._place()
-        system.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write(batch)
-        system.move(draft, f"{folder}/{shard}.arrow")
+        cells = {field.name: _as_cell(getattr(content, field.name)) for field in fields(content)}
+        self._shelf().put(shard, pa.record_batch(cells))
 
     def read(self, shard: int) -> Any:
         """A shard whose arrays are mapped from its file, or read whole where that is on another machine."""
-        system, folder = self._place()
-        opened = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
-        with opened(f"{folder}/{shard}.arrow") as source:
-            batch = pa.ipc.open_file(source).get_batch(0)
+        (batch,) = self._shelf().get(shard).to_batches()
         return self.shard_type(**{name: _from_cell(batch[name]) for name in batch.column_names})
 
     def lookup(self) -> Lookup:
@@ -142,12 +142,8 @@ class ShardedMap:
     def _is_mounted(self) -> bool:
         return urlparse(self.folder).scheme == "file"
 
-    def _place(self) -> tuple[fs.FileSystem, str]:
-        if self.copied:
-            return fs.LocalFileSystem(), SparkFiles.get(self._name)
-        if self._is_mounted():
-            return fs.LocalFileSystem(), self.folder.removeprefix("file:")
-        return fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://"))
+    def _shelf(self) -> Shelf:
+        return Shelf(f"file:{SparkFiles.get(self._name)}" if self.copied else self.folder)
 
 
 def _as_cell(array: np.ndarray) -> pa.Array:
@@ -163,7 +159,10 @@ def _from_cell(cell: pa.Array) -> np.ndarray:
 
 
 class Probe(NamedTuple):
-    """A map that a kernel reads. ``hashes(chunk, *lookups of earlier probes)`` gives all it may ask for."""
+    """A map that a kernel reads. ``hashes(chunk)`` gives all it may ask for.
+
+    Later probes also get the lookup of the first as an argument.
+    """
 
     target: ShardedMap
     hashes: Callable[..., np.ndarray]
@@ -188,54 +187,89 @@ def map_with_lookups(
 def _map_with_fetched_values(
     docs: DataFrame, kernel: Callable[..., Iterable[Columns]], schema: str | StructType, probes: Sequence[Probe]
 ) -> DataFrame:
-    """No task holds more than one shard, or one block of texts with the values that it asked for."""
-    n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts_for(docs, n_bytes, _BLOCK_BYTES)))
-    blocks = materialize(docs.withColumn("_block", block), "blocks")
-    widths = [probe.target.width for probe in probes]
-    answers = docs.sparkSession.createDataFrame([], "_block long, hashes binary, values binary, probe int")
-
-    def per_block(step: Callable[..., Iterable[Columns]], output: str | StructType, n_answered: int) -> DataFrame:
+    """No task holds more than one shard, or one block of texts with the values that it asked for.
+
+    The texts are written once and never shuffled. A block's distinct hashes go to the shards, and only compressed
+    values come back, since the block can work out its questions again.
+    """
+    shelf = Shelf.new(docs.sparkSession, "blocks")
+
+    def put_aside(batches: Batches) -> Iterable[Columns]:
+        for block in text_chunks(batches, _BLOCK_BYTES):
+            shelf.put(name := uuid.uuid4().hex, block, compression="zstd")
+            yield {"block": [name]}
+
+    known = materialize(map_batches(docs, put_aside, "block string"), "block-names")
+    n_tasks = parts_for(docs, known.count(), 1)
+
+    def per_block(rows: DataFrame, step: Callable[[_Block], Iterable[Columns]], output: str | StructType) -> DataFrame:
         build = batch_builder(docs, output)
 
-        def run(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
-            lookups = [_fetched(known.filter(pc.field("probe") == n), widths[n]) for n in range(n_answered)]
-            chunks = text_chunks(texts.drop_columns("_block").to_batches())
-            batches = [build({"_block": key[0], **columns}) for columns in step(chunks, *lookups)]
+        def run(answers: pa.Table) -> pa.Table:
+            name = answers["block"][0]
+            block = _Block(name, list(text_chunks(shelf.get(name.as_py()).to_batches())), answers, probes)
+            batches = [build(columns) for columns in step(block)]
             return pa.Table.from_batches(batches) if batches else pa.table({})
 
-        return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(run, output)
+        return rows.repartition(n_tasks, "block").groupBy("block").applyInArrow(run, output)
+
+    def fetch(inputs: DataFrame, numbers: range) -> DataFrame:
+        questions = per_block(inputs, lambda block: map(block.questions, numbers), _MESSAGES)
+        n_shards = max(probes[number].target.n_shards for number in numbers)
+        by_shard = questions.repartition(n_shards, "shard").sortWithinPartitions("probe", "shard")
+        return map_batches(by_shard, _answering([probe.target for probe in probes]), _MESSAGES)
 
-    for number, probe in enumerate(probes):
-        questions = per_block(_asking(probe), "_block long, shard long, hashes binary", number)
-        by_shard = questions.repartition(probe.target.n_shards, "shard").sortWithinPartitions("shard")
-        answered = map_batches(by_shard, _answering(probe.target), "_block long, hashes binary, values binary")
-        answers = answers.unionByName(materialize(answered, "values").withColumn("probe", F.lit(number)))
-    return per_block(kernel, schema, len(probes))
+    known = union_all([known, fetch(known, range(1))])
+    if len(probes) > 1:
+        known = materialize(known, "values")
+        known = union_all([known, fetch(known, range(1, len(probes)))])
+    return per_block(known, lambda block: kernel(iter(block.chunks), *map(block.lookup, range(len(probes)))), schema)
 
 
-def _asking(probe: Probe) -> Callable[..., Iterable[Columns]]:
-    def ask(chunks: Batches, *lookups: Lookup) -> Iterable[Columns]:
-        hashes = np.unique(np.concatenate([probe.hashes(chunk, *lookups) for chunk in chunks]))
-        shards = probe.target.shard_of(hashes)
-        order = np.argsort(shards)
-        offsets = run_offsets(shards[order])
-        yield {"shard": shards[order[offsets[:-1]]], "hashes": to_binary(hashes[order], offsets)}
+class _Block:
+    """One block of texts, with the ``answers`` that the shards have given it so far."""
 
-    return ask
+    def __init__(self, name: pa.Scalar, chunks: Sequence[pa.RecordBatch], answers: pa.Table, probes: Sequence[Probe]):
+        self.chunks, self._name, self._answers, self._probes = chunks, name, answers, probes
+        self._lookups: dict[int, Lookup] = {}
 
+    def questions(self, probe: int) -> Columns:
+        hashes, offsets = self._hashes(probe)
+        shards, content = self._probes[probe].target.shard_of(hashes[offsets[:-1]]), to_binary(hashes, offsets)
+        return {"block": self._name, "probe": pa.scalar(probe), "shard": shards, "content": content}
+
+    def lookup(self, probe: int) -> Lookup:
+        if probe not in self._lookups:
+            (hashes, offsets), width = self._hashes(probe), self._probes[probe].target.width
+            values = np.empty((len(hashes), width), np.int64)
+            answers = self._answers.filter(pc.field("probe") == probe).sort_by("shard")["content"].to_pylist()
+            for content, (first, end) in zip(answers, pairwise(offsets), strict=True):
+                planes = values[first:end].view(np.uint8).T
+                planes[:] = np.frombuffer(pa.decompress(content, planes.size, "zstd"), np.uint8).reshape(planes.shape)
+            self._lookups[probe] = SortedMap.build(hashes, list(values.T)).get
+        return self._lookups[probe]
+
+    def _hashes(self, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes that a probe needs, in the order of their shards, and the offsets of those."""
+        (target, hashes_of), first = self._probes[probe], [self.lookup(0)] if probe else []
+        hashes = np.sort(np.concatenate([hashes_of(chunk, *first) for chunk in self.chunks]))
+        hashes = hashes[run_offsets(hashes)[:-1]]
+        hashes = hashes[np.argsort(narrowed(target.shard_of(hashes)), kind="stable")]
+        return hashes, run_offsets(target.shard_of(hashes))
+
+
+def _answering(targets: Sequence[ShardedMap]) -> Callable[[Batches], Iterable[Columns]]:
+    """Replace each message's hashes by their values. Those are small, so most planes of their bytes are zeros."""
 
-def _answering(target: ShardedMap) -> Callable[[Batches], Iterable[Columns]]:
     def answer(batches: Batches) -> Iterable[Columns]:
-        lookup = target.lookup()
-        for batch in batches:
-            hashes, offsets = from_binary(batch["hashes"], np.uint64)
-            values = to_binary(lookup(hashes).ravel(), offsets * target.width)
-            yield {"_block": batch["_block"], "hashes": batch["hashes"], "values": values}
+        read = lru_cache(maxsize=1)(lambda probe, shard: targets[probe].read(shard))
 
-    return answer
+        def packed_values(probe: int, shard: int, hashes: bytes) -> bytes:
+            values = np.ascontiguousarray(read(probe, shard).get(np.frombuffer(hashes, np.uint64)), np.int64)
+            return pa.compress(values.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
+        for batch in batches:
+            asked = (batch[name].to_pylist() for name in ("probe", "shard", "content"))
+            yield {**columns_of(batch), "content": list(map(packed_values, *asked))}
 
-def _fetched(answers: pa.Table, width: int) -> Lookup:
-    values = from_binary(answers["values"], np.int64)[0].reshape(-1, width)
-    return SortedMap.build(from_binary(answers["hashes"], np.uint64)[0], list(values.T)).get
+    return answer
