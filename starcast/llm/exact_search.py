@@ -4,7 +4,8 @@ For any pivot p, the distance from a query q to a vector x is at least |d(q, p)
 these bounds caps the score, since 2 q.x = |q|² + |x|² - d(q, x)². Candidates are scored from the highest
 cap down, and the search stops as soon as the next cap is below the k-th best score.
 
-The index is cut into blocks with pivots of their own, and each block of queries visits each of them.
+The index is cut into blocks with pivots of their own, which are stored once. A task reads them one after the
+other for its batch of queries, and each query's k-th best score so far is the bar in the next block.
 """
 
 from __future__ import annotations
@@ -14,16 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starcast.functions.validity import is_finite
 from starcast.llm.arrays import as_matrix, packed_rows, unpacked_rows
-from starcast.llm.frames import Columns, columns_of, map_groups, parts_for, schema_with
-from starcast.operators.skew import top_k, union_all
-from starcast.sources.scratch import materialize
+from starcast.llm.frames import Columns, columns_of, map_groups, parts_for
+from starcast.llm.shelf import Shelf
+from starcast.operators.skew import numbered, top_k
 
 # Distances are stored in single precision. Bounds give way by this share of the magnitudes involved.
 _ROUNDING = 1e-6
@@ -41,9 +41,8 @@ class PivotIndex:
     separate candidates, and other columns are ignored.
     """
 
-    rows: DataFrame
+    blocks: Shelf
     n_blocks: int
-    block_size: int
     number_type: str
 
     @classmethod
@@ -51,48 +50,62 @@ class PivotIndex:
         """Index all rows. ``n_pivots`` and ``block_size`` affect only speed and memory."""
         whole = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
         number_type = "long" if whole else "double"
-        usable = materialize(_usable(vectors, number_type), "vectors")
-        n_blocks = parts_for(usable, usable.count(), block_size)
-        blocks = usable.select("vec_id", "embedding", _block(n_blocks).alias("block"))
+        usable, n_rows = numbered(_usable(vectors, number_type), "place")
+        n_blocks = min(n_rows, parts_for(usable, n_rows, block_size))
+        blocks = Shelf.new(vectors.sparkSession, "pivot-table")
 
         def tabulate(rows: pa.Table) -> Columns:
+            rows = rows.sort_by([("vec_id", "ascending"), ("place", "ascending")])
             pivots, table = _farthest_first(as_matrix(rows["embedding"]).astype(np.float64), n_pivots)
             numbers = np.full(len(rows), -1, np.int32)
             numbers[pivots] = np.arange(len(pivots))
-            return {**columns_of(rows), "pivot": numbers, "distances": packed_rows(table.T.astype(np.float32))}
+            added = {"pivot": numbers, "distances": packed_rows(table.T.astype(np.float32))}
+            blocks.put(rows["block"][0].as_py(), pa.table(columns_of(rows.drop_columns(["place", "block"])) | added))
+            return {"block": rows["block"][:1]}
 
-        indexed = map_groups(blocks, ["block"], tabulate, schema_with(blocks, "pivot int, distances binary"), n_blocks)
-        return cls(materialize(indexed, "pivot-table"), n_blocks, block_size, number_type)
+        dealt = usable.withColumn("block", F.col("place") % n_blocks)
+        map_groups(dealt, ["block"], tabulate, "block long", n_blocks).count()
+        return cls(blocks, n_blocks, number_type)
 
-    def search(self, queries: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, skip_own_id: bool = False, batch_size: int = 1024) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` best rows for each ``vec_id, embedding`` of ``queries``.
 
         Ranks start at 1, ties go to the smaller ``vec_id``, and a query gets all rows if there are fewer.
         Queries with the same id share one list. Without queries or rows the result is empty.
         """
-        asked = materialize(_usable(queries, self.number_type, distinct=True), "queries")
-        n_batches = max(1, math.ceil(asked.count() / self.block_size))
-        visits = asked.select("vec_id", "embedding", _block(n_batches).alias("batch"), _each(self.n_blocks, "block"))
-        hosts = self.rows.select("*", _each(n_batches, "batch"))
-
-        def visit(rows: pa.Table) -> Columns:
-            rows = rows.sort_by("vec_id")
-            ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
-            indexed = pc.is_valid(rows["pivot"]).to_numpy()
-            found = {"query_id": [], "vec_id": [], "score": []}
-            if indexed.any():
-                block = PivotBlock.of(ids[indexed], vectors[indexed], rows.filter(indexed))
-                for query_id, query in zip(ids[~indexed].tolist(), vectors[~indexed]):
-                    places, scores, _ = block.best(query, k, query_id if skip_own_id else None)
-                    found["query_id"] += [query_id] * len(places)
-                    found["vec_id"] += block.ids[places].tolist()
-                    found["score"] += scores.tolist()
-            return found
+        asked, n_queries = numbered(_usable(queries, self.number_type).distinct(), "place")
+        n_batches = max(1, math.ceil(n_queries / batch_size))
+        # Too few batches would leave cores idle, so several tasks then share the blocks of one.
+        n_shares = -(-parts_for(asked, n_queries, batch_size) // n_batches)
+        share = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share")
+        visits = asked.select("vec_id", "embedding", (F.col("place") % n_batches).alias("batch"), share)
+
+        def visit(batch: pa.Table) -> Columns:
+            numbers = range(batch["share"][0].as_py(), self.n_blocks, n_shares)
+            lists = self._best_in_blocks(batch, numbers, k, skip_own_id)
+            return {
+                "query_id": np.repeat(batch["vec_id"].to_numpy(), [len(hits) for hits in lists]),
+                "vec_id": [vec_id for hits in lists for _, vec_id in hits],
+                "score": [score for hits in lists for score, _ in hits],
+            }
 
         schema = f"query_id long, vec_id long, score {self.number_type}"
-        best = map_groups(union_all([hosts, visits]), ["batch", "block"], visit, schema, n_batches * self.n_blocks)
+        best = map_groups(visits, ["batch", "share"], visit, schema, 2 * n_batches * n_shares)
         return top_k(best, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
+    def _best_in_blocks(self, batch: pa.Table, numbers: range, k: int, skip_own_id: bool) -> list[list[tuple]]:
+        """Each query's best ``score, vec_id`` in the numbered blocks, of which one at a time is in memory."""
+        lists = [[] for _ in range(len(batch))]
+        for rows in map(self.blocks.get, numbers):
+            vectors = as_matrix(pa.chunked_array([*batch["embedding"].chunks, *rows["embedding"].chunks]))
+            block = PivotBlock.of(rows["vec_id"].to_numpy(), vectors[len(batch) :], rows)
+            for hits, query_id, query in zip(lists, batch["vec_id"].to_pylist(), vectors):
+                bar = hits[-1][0] if len(hits) == k else -math.inf
+                places, scores, _ = block.best(query, k, query_id if skip_own_id else None, bar)
+                hits += zip(scores.tolist(), block.ids[places].tolist())
+                hits[:] = sorted(hits, key=lambda hit: (-hit[0], hit[1]))[:k]
+        return lists
+
 
 @dataclass(frozen=True)
 class PivotBlock:
@@ -110,11 +123,14 @@ class PivotBlock:
         pivots = vectors[np.argsort(rows["pivot"].to_numpy())[-len(table) :]].astype(np.float64)
         return cls(ids, vectors, np.square(vectors, dtype=np.float64).sum(axis=1), pivots, table)
 
-    def best(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The places and scores of the ``k`` best vectors, and how many had to be scored."""
+    def best(
+        self, query: np.ndarray, k: int, skipped_id: int | None, bar: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The places and scores of the ``k`` best vectors that may reach ``bar``, and how many had to be scored."""
         square = float(np.square(query, dtype=np.float64).sum())
         caps = self._score_caps(query, square)
-        waiting = np.argsort(-caps)
+        waiting = np.flatnonzero(~(caps < bar))
+        waiting = waiting[np.argsort(-caps[waiting])]
         waiting = waiting[self.ids[waiting] != skipped_id] if skipped_id is not None else waiting
         may_overflow = query.dtype.kind == "i" and square * self.squares.max() >= 2.0**124
 
@@ -153,16 +169,7 @@ def _farthest_first(vectors: np.ndarray, n_pivots: int) -> tuple[list[int], np.n
     return pivots, np.array(table)
 
 
-def _usable(vectors: DataFrame, number_type: str, distinct: bool = False) -> DataFrame:
-    """The rows that take part, each with a ``place`` of its own, so that even equal rows spread over blocks."""
+def _usable(vectors: DataFrame, number_type: str) -> DataFrame:
+    """The rows that take part."""
     rows = vectors.where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number_type}>"))
-    return (rows.distinct() if distinct else rows).withColumn("place", F.monotonically_increasing_id())
-
-
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("place"), F.lit(n_blocks)).cast("int")
-
-
-def _each(count: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+    return rows.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{number_type}>) AS embedding")

@@ -28,19 +28,23 @@ def brute_force(rows, queries, k):
 def test_matches_brute_force_over_many_blocks_of_rows_and_queries(spark, length, spread):
     rows = list(enumerate(np.random.default_rng(length).integers(-spread, spread, (900, length)).tolist()))
     index = PivotIndex.build(table(spark, rows), n_pivots=6, block_size=100)
-    found = index.search(table(spark, rows[::4]), k=5, skip_own_id=True)
+    found = index.search(table(spark, rows[::4]), k=5, skip_own_id=True, batch_size=60)
     assert sorted(found.collect()) == brute_force(rows, rows[::4], 5)
 
 
 def test_bounds_spare_most_scores_in_few_dimensions(spark):
     vectors = np.random.default_rng(1).normal(size=(16_000, 4))
     index = PivotIndex.build(table(spark, enumerate(vectors.tolist()), "double"))
-    rows = index.rows.where("block = 0").toArrow().sort_by("vec_id")
+    rows = index.blocks.get(0)
     block = PivotBlock.of(rows["vec_id"].to_numpy(), as_matrix(rows["embedding"]), rows)
+    n_alone = n_with_bar = 0
     for query in vectors[:20]:
         _, scores, n_scored = block.best(query, 5, None)
         assert scores == pytest.approx(np.sort(block.vectors @ query)[::-1][:5])
         assert n_scored < len(rows) / 2
+        n_alone += n_scored
+        n_with_bar += block.best(query, 5, None, bar=np.sort(vectors @ query)[-5])[2]
+    assert n_with_bar < n_alone
 
 
 def test_odd_rows(spark):
