@@ -4,11 +4,15 @@ Unit vectors with cosine t or more are within a squared distance of 2 - 2t. Cut
 at least one block must stay within its proportional share of that budget. So each block is range-joined
 on its own, in few dimensions, and the union of what they find is verified with the whole vectors. A
 random rotation comes first, which spreads any difference evenly and makes all blocks equally selective.
+
+Every vector is shuffled to one *tile* of its label. The tiles of a large label are stored, and a task reads the
+two that it joins, so the shuffle does not grow with the size of a label.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.validity import is_finite
-from starcast.llm.arrays import as_matrix, chained, packed_rows, unpacked_rows
-from starcast.llm.frames import Batches, Columns, enclosed, map_batches, restored
-from starcast.llm.neighbors import meet_in_cells, nearby_blocks, smallest_reachable
+from starcast.llm.arrays import as_matrix
+from starcast.llm.frames import Batches, Columns, enclosed, map_batches, map_groups, parts_for, restored
+from starcast.llm.neighbors import nearby_blocks, smallest_reachable
+from starcast.llm.shelf import Shelf
 from starcast.operators.graph import Forest
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize
@@ -29,10 +34,13 @@ from starcast.sources.scratch import materialize
 # Rotated coordinates are whole multiples of 1 / _SCALE, so every task computes the same block distances.
 _SCALE = 1 << 14
 
-_ALL_BLOCKS = -1
 _BLOCK_PAIRS = 1 << 18
-_MAX_HALVINGS_PER_AXIS = 2
-_PLACED_AT_ONCE = 512
+_MAX_TASKS = 100_000
+
+# Where more than this share of some pairs are candidates, as in a clump, one matrix product verifies them fastest.
+_DENSE_SHARE = 1 / 16
+
+_FOUND = "node long, other long, n_links long"
 
 
 def near_duplicate_vectors(
@@ -52,8 +60,6 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
-    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
-    join = _PigeonholeJoin(threshold, block_width, tile_size, np.float32 if single else np.float64)
     embedding = F.col("embedding")
     usable = F.col("label").isNotNull() & F.forall(embedding, is_finite) & F.exists(embedding, lambda x: x != 0)
     # Two hashes, so that no two vectors of any real table are mistaken for copies.
@@ -67,8 +73,8 @@ def near_duplicate_vectors(
     groups = nodes.groupBy("label", "length").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
     grouped = lookup(nodes, groups, ["label", "length"]).select("group", "group_size", "node", "copies", "embedding")
 
-    members = map_batches(grouped.where("group_size > 1"), join.place, join.MEMBERS)
-    found = materialize(meet_in_cells(members, ["group", "block", "cell"], tile_size, join.meet, join.FOUND), "links")
+    join, n_tasks = _PigeonholeJoin(threshold, block_width), 2 * parts_for(nodes, nodes.count(), tile_size)
+    found = materialize(_joined_tiles(grouped.where("group_size > 1"), join, tile_size, n_tasks), "links")
     components = smallest_reachable(nodes.select("node", "id", "digest", "copies"), found.select("node", "other"))
     counted = components.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
 
@@ -83,15 +89,36 @@ def near_duplicate_vectors(
     return restored(result.withColumn("kept", kept), vectors, "n_links", "component_id", "kept")
 
 
+def _joined_tiles(grouped: DataFrame, join: _PigeonholeJoin, tile_size: int, n_tasks: int) -> DataFrame:
+    """What the join finds within every tile, and between every two tiles of one group."""
+    shelf = Shelf.new(grouped.sparkSession, "tiles")
+    tiled = grouped.withColumn("tile", F.pmod(F.hash("node"), F.ceil(F.col("group_size") / tile_size)))
+
+    def within(rows: pa.Table) -> Columns:
+        name = uuid.uuid4().hex if rows["group_size"][0].as_py() > tile_size else None
+        if name:
+            shelf.put(name, rows.select(["node", "copies", "embedding"]))
+        found = pa.table(join.meet(rows)).to_struct_array().combine_chunks()
+        return {"group": rows["group"][:1], "name": [name], "found": pa.ListArray.from_arrays([0, len(found)], found)}
+
+    def between(batches: Batches) -> Iterable[Columns]:
+        for meeting in (meeting for batch in batches for meeting in batch.to_pylist()):
+            yield join.meet(shelf.get(meeting["name"]), shelf.get(meeting["partner"]))
+
+    schema = f"group long, name string, found array<struct<{_FOUND}>>"
+    tiles = materialize(map_groups(tiled, ["group", "tile"], within, schema, n_tasks), "tiles")
+    stored = tiles.select("group", "name").dropna()
+    meetings = stored.repartition(n_tasks).join(stored.toDF("group", "partner"), "group").where("name < partner")
+    found = tiles.select(F.inline("found"))
+    if n_meetings := meetings.count():
+        found = found.union(map_batches(meetings.repartition(min(n_meetings, _MAX_TASKS)), between, _FOUND))
+    return found
+
+
 @dataclass(frozen=True)
 class _PigeonholeJoin:
     threshold: float
     block_width: int
-    tile_size: int
-    dtype: type
-
-    MEMBERS = "group long, block int, cell long, home boolean, node long, copies long, vector binary, rotated binary"
-    FOUND = "node long, other long, n_links long"
 
     def blocks(self, length: int) -> list[tuple[slice, int]]:
         """The coordinates and the squared-distance budget of each block, with room for the rounding."""
@@ -99,54 +126,26 @@ class _PigeonholeJoin:
         spans = (slice(first, min(first + self.block_width, length)) for first in range(0, length, self.block_width))
         return [(span, math.ceil(radius**2 * (span.stop - span.start) / length)) for span in spans]
 
-    def place(self, batches: Batches) -> Iterable[Columns]:
-        """Send each vector, for each block, to its grid cell and to the later cells within the budget.
-
-        A group that fits one tile needs no grid, so its vectors travel once for all blocks.
-        """
-        for batch in batches:
-            groups = batch["group"].to_numpy()
-            order = np.argsort(groups)
-            breaks = np.union1d(np.flatnonzero(np.diff(groups[order])) + 1, np.arange(0, len(order), _PLACED_AT_ONCE))
-            for places in np.split(order, breaks[1:]):
-                yield from self._place_group(batch.take(places))
-
-    def _place_group(self, rows: pa.RecordBatch) -> Iterable[Columns]:
-        vectors = as_matrix(rows["embedding"]).astype(self.dtype)
-        scaled, norms = _scaled(vectors)
-        rotated = np.rint(scaled / norms[:, None] @ _rotation(vectors.shape[1]) * _SCALE).astype(np.int16)
-        halvings = math.ceil(math.log2(rows["group_size"][0].as_py() / self.tile_size))
-        blocks = dict(enumerate(self.blocks(vectors.shape[1]))) if halvings > 0 else {_ALL_BLOCKS: (slice(0), 0)}
-        for block, (span, budget) in blocks.items():
-            places, cells, home = _grid_cells(rotated[:, span], budget, halvings)
-            yield {
-                **{name: rows[name].take(places) for name in ("group", "node", "copies")},
-                "block": pa.scalar(block, pa.int32()),
-                "cell": cells.view(np.int64),
-                "home": home,
-                "vector": packed_rows(vectors[places]),
-                "rotated": packed_rows(rotated[places]),
-            }
-
-    def meet(self, rows: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> Columns:
-        """Each linked node's count of links and one node that it is connected to, never the pairs themselves.
+    def meet(self, tile: pa.Table, partner: pa.Table | None = None) -> Columns:
+        """Join a tile with another, or with itself.
 
+        Returns each linked node's count of links and one node that it is connected to, never the pairs themselves.
         A pair counts only in the first block that finds it, so the union holds it once.
         """
-        nodes, copies, home = (rows[name].to_numpy() for name in ("node", "copies", "home"))
-        vectors, norms = _scaled(unpacked_rows(rows["vector"], self.dtype))
-        rotated = unpacked_rows(rows["rotated"], np.int16)
-        blocks, only = self.blocks(vectors.shape[1]), rows["block"][0].as_py()
-        n_links, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
-
-        for number in range(len(blocks)) if only == _ALL_BLOCKS else [only]:
-            span, budget = blocks[number]
+        rows = tile if partner is None else pa.concat_tables([tile, partner])
+        hosts, guests = np.arange(len(tile)), np.arange(0 if partner is None else len(tile), len(rows))
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        vectors, norms = _scaled(as_matrix(rows["embedding"]))
+        rotated = np.rint(vectors / norms[:, None] @ _rotation(vectors.shape[1]) * _SCALE).astype(np.int16)
+        blocks, n_links, forest = self.blocks(vectors.shape[1]), np.zeros(len(rows), np.int64), Forest(len(rows))
+
+        for number, (span, budget) in enumerate(blocks):
             points = np.ascontiguousarray(rotated[:, span].T)
             for left, right in nearby_blocks(points, hosts, guests, math.isqrt(budget), _BLOCK_PAIRS):
-                left, right, pairs = _trimmed(left, right, _within(rotated, left, right, span, budget))
-                # Two vectors at home in this cell meet in both roles.
-                pairs &= (nodes[left][:, None] < nodes[right]) | ~home[right]
-                pairs &= vectors[left] @ vectors[right].T / (norms[left][:, None] * norms[right]) >= self.threshold
+                candidates = _within(rotated, left, right, span, budget) & (left[:, None] < right)
+                left, right, candidates = _trimmed(left, right, candidates)
+                pairs = np.zeros_like(candidates)
+                pairs[candidates] = _cosines(vectors, norms, left, right, candidates) >= self.threshold
                 for earlier in blocks[:number]:
                     if pairs.any():
                         left, right, pairs = _trimmed(left, right, pairs)
@@ -172,23 +171,16 @@ def _rotation(length: int) -> np.ndarray:
     return np.linalg.qr(np.random.RandomState(length).standard_normal((length, length)))[0]
 
 
-def _grid_cells(points: np.ndarray, budget: int, halvings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of a point's place, a cell's hash, and whether it is the point's own cell.
-
-    The others are the cells that come later in lexicographic order and that are within the budget of the
-    point. Axes are cut one after the other, and then more finely, until there are ``halvings`` cuts.
-    """
-    places, cells = np.arange(len(points)), np.zeros(len(points), np.uint64)
-    home, spent = np.ones(len(points), bool), np.zeros(len(points), np.int64)
-    for axis in range(min(halvings, points.shape[1])):
-        n_cuts = min(-(-(halvings - axis) // points.shape[1]), _MAX_HALVINGS_PER_AXIS)
-        width = (math.isqrt(budget) + 1) * 4 >> n_cuts
-        index, inside = np.divmod(points[places, axis].astype(np.int64), width)
-        costs = spent + np.stack([inside, 0 * inside, width - inside]) ** 2
-        steps, kept = np.nonzero((costs <= budget) & np.stack([~home, home | True, home | True]))
-        places, spent, home = places[kept], costs[steps, kept], home[kept] & (steps == 1)
-        cells = chained(cells[kept], index[kept] + steps - 1)
-    return places, cells, home
+def _cosines(
+    vectors: np.ndarray, norms: np.ndarray, left: np.ndarray, right: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """The cosine of each candidate pair, row by row."""
+    first, second = (side[places] for side, places in zip((left, right), np.nonzero(candidates)))
+    if len(first) > _DENSE_SHARE * candidates.size:
+        products = (vectors[left] @ vectors[right].T)[candidates]
+    else:
+        products = np.einsum("ij,ij->i", vectors[first], vectors[second])
+    return products / (norms[first] * norms[second])
 
 
 def _within(rotated: np.ndarray, left: np.ndarray, right: np.ndarray, span: slice, budget: int) -> np.ndarray:

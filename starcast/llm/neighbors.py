@@ -1,4 +1,4 @@
-"""What the two similarity joins share: bounded meetings of nearby points, and the groups that links form."""
+"""Parts of similarity joins: bounded meetings of nearby points, and the groups that links form."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ def clustered(length, noise, seed):
         (20, 0.27, 0.93, {"tile_size": 150}),
         (6, 0.1, 0.99, {"tile_size": 40, "block_width": 2}),
     ],
-    ids=["one tile", "grid and uneven blocks", "fine grid and hot cells"],
+    ids=["one tile", "tiles and uneven blocks", "many tiles and narrow blocks"],
 )
 def test_matches_brute_force(spark, length, noise, threshold, settings):
     vectors, labels = clustered(length, noise, seed=length)
