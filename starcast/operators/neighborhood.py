@@ -37,7 +37,7 @@ NEIGHBORS = 50
 # A request from a long history first tries this many candidates for each neighbour it needs.
 _HEAD_FACTOR = 8
 
-_REQUEST = ["item", "user"]
+REQUEST = ["item", "user"]
 
 
 @dataclass(frozen=True)
@@ -85,11 +85,11 @@ def targets_of(asked: DataFrame) -> DataFrame:
 
 def candidate_neighbors(matrix: RatingMatrix, asked: DataFrame, cells: DataFrame) -> DataFrame:
     """Each warm request against its user's ratings in ``cells``, the target too if it is among them."""
-    warm = asked.where(_is_warm()).select(*_REQUEST, "history", "raters", "distinct_mean", "rater_mean")
+    warm = asked.where(_is_warm()).select(*REQUEST, "history", "raters", "distinct_mean", "rater_mean")
     return matrix.with_pair(matrix.against_history(warm, cells))
 
 
-def _weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
+def weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
     """Add the moments of each candidate's ``pair`` and, for each kind in ``means``, ``<kind>_weight``.
 
     A business has weight 1 with itself. Other pairs that are missing from ``moments`` have no
@@ -108,13 +108,13 @@ def _weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, mean
 
 def _best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
     """Cut weighed candidates to the ``k`` best of each request, once for each kind in ``means``."""
-    columns = [*_REQUEST, "neighbor", "neighbor_stars"]
+    columns = [*REQUEST, "neighbor", "neighbor_stars"]
     if len(means) == 1:
         rows = weighed.selectExpr(*columns, f"{means[0]}_weight AS weight")
-        best = top_k_neighbors(rows, _REQUEST, k, small_groups=not matrix.has_long_histories)
+        best = top_k_neighbors(rows, REQUEST, k, small_groups=not matrix.has_long_histories)
         return best.withColumn("mean_kind", F.lit(means[0]))
     rows = weighed.unpivot(columns, [F.col(f"{m}_weight").alias(m) for m in means], "mean_kind", "weight")
-    return top_k_neighbors(rows, [*_REQUEST, "mean_kind"], k, small_groups=not matrix.has_long_histories)
+    return top_k_neighbors(rows, [*REQUEST, "mean_kind"], k, small_groups=not matrix.has_long_histories)
 
 
 def rank_neighbors(
@@ -132,7 +132,7 @@ def rank_neighbors(
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
         candidates = candidate_neighbors(histories, requests, cells)
         moments = evidence(NeededPairs(matrix, candidates, targets_of(requests), k, means, are_few))
-        return _best_neighbors(matrix, _weigh(matrix, candidates, moments, means), k, means)
+        return _best_neighbors(matrix, weigh(matrix, candidates, moments, means), k, means)
 
     if not matrix.long_histories_dominate:
         return best_among(asked, histories.cells)
@@ -143,9 +143,9 @@ def rank_neighbors(
     shortened = [rows.withColumn("history", F.lit(head_size)) for rows in (long_requests, heads)]
     first_try = materialize(best_among(*shortened), "neighbors")
     full_marks = first_try.where((F.col("rank") == k) & (F.col("weight") == MAX_WEIGHT))
-    settled = full_marks.groupBy(_REQUEST).count().where(F.col("count") == len(means))
-    open_requests = materialize(asked.join(settled, _REQUEST, "left_anti"), "requests")
-    return first_try.join(settled, _REQUEST, "left_semi").unionByName(best_among(open_requests, histories.cells))
+    settled = full_marks.groupBy(REQUEST).count().where(F.col("count") == len(means))
+    open_requests = materialize(asked.join(settled, REQUEST, "left_anti"), "requests")
+    return first_try.join(settled, REQUEST, "left_semi").unionByName(best_among(open_requests, histories.cells))
 
 
 def _prediction_columns(cf_score: Column) -> list[Column]:
@@ -156,7 +156,7 @@ def _prediction_columns(cf_score: Column) -> list[Column]:
 def predict_from_neighbors(asked: DataFrame, neighbors: DataFrame) -> DataFrame:
     """The coded requests with ``prediction`` and ``source``, from neighbours under one kind of mean."""
     score = weighted_rating(F.col("weight"), F.col("neighbor_stars"))
-    scored = asked.join(neighbors.groupBy(_REQUEST).agg(score.alias("cf_score")), _REQUEST, "left")
+    scored = asked.join(neighbors.groupBy(REQUEST).agg(score.alias("cf_score")), REQUEST, "left")
     return scored.select(*asked.columns, *_prediction_columns(F.col("cf_score")))
 
 
@@ -190,7 +190,7 @@ def predict_variants(matrix: RatingMatrix, requests: DataFrame, variants: Mappin
         weighted_rating(F.expr(f"if(mean_kind = '{mean}' AND rank <= {k}, weight, 0)"), F.col("neighbor_stars"))
         for mean, k in variants.values()
     ]
-    scored = asked.join(neighbors.groupBy(_REQUEST).agg(*scores).toDF(*_REQUEST, *variants), _REQUEST, "left")
+    scored = asked.join(neighbors.groupBy(REQUEST).agg(*scores).toDF(*REQUEST, *variants), REQUEST, "left")
     fallback, _ = _prediction_columns(F.lit(None))
     return scored.select(*PAIR, *(F.coalesce(name, fallback).alias(name) for name in variants))
 
