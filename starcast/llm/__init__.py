@@ -7,9 +7,12 @@
 ``simhash``          groups of nearly equal texts
 ``embedding_dedup``  groups of nearly parallel vectors
 ``exact_search``     the highest inner products of each query
+``whitening``        principal components of embeddings, scaled to unit variance
+``license_scan``     the licences that each text names or declares, and their terms
+``prefix_trie``      the openings that conversations share
 ``mixing``           how much of each document a weighted mix of sources takes
 ``sharding``         shards of nearly equal size that keep groups whole
 ``pieces``           SentencePiece encoding and decoding
 
-``queries`` applies each to a folder of tables. The other modules are their shared parts.
+``queries`` applies them to a folder of tables. The other modules are their shared parts.
 """

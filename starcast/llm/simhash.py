@@ -32,7 +32,7 @@ _BLOCK_PAIRS = 1 << 17
 _FIRST_PIVOTS = 8
 
 # The ids of up to so many rows to drop, some 100 MB, are broadcast. With more, the texts are joined by shuffle.
-_BROADCAST_IDS = 1_500_000
+_BROADCAST_IDS = 500_000
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = 3) -> np.ndarray:
