@@ -32,8 +32,10 @@ KEPT_VERSIONS = 10
 # The hashes of up to so many wanted keys are handed to the Parquet reader, which then skips all other pages.
 MAX_PUSHED_KEYS = 256
 
+# Small pages, with a short index: as rows are sorted by a hash, the extremes of a page's strings tell nothing.
+_PARQUET_OPTIONS = {"parquet.page.row.count.limit": 1024, "parquet.columnindex.truncate.length": 4}
+
 _KEYS_TO_HIT_A_BUCKET = 4
-_PAGE_ROWS = 1024
 _HASH_BITS = 31
 _HASH = "_hash"
 _BUCKET = "_bucket"
@@ -239,7 +241,7 @@ class StoredTable:
         per_bucket = max(1, int(self.spark.conf.get(SHUFFLE_PARTITIONS)) // len(commit.buckets))
         places = {_HASH: commit.key_hash, _BUCKET: commit.bucket, _RANGE: commit.hash_range(per_bucket)}
         by_bucket = records.withColumns(places).hint("rebalance", _RANGE).drop(_RANGE)
-        writer = by_bucket.sortWithinPartitions(_BUCKET, _HASH).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer = by_bucket.sortWithinPartitions(_BUCKET, _HASH).write.options(**_PARQUET_OPTIONS)
         writer.mode("append").partitionBy(_BUCKET).parquet(made.path)
         return [
             (int(name.removeprefix(prefix)), (f"{folder}/{name}", self._location(f"{folder}/{name}").size()))
@@ -257,7 +259,8 @@ class StoredTable:
         def scan(overlays: bool) -> DataFrame:
             paths = [f"{self.path}/{part.folder}" for part in parts if part.overlays == overlays]
             rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
-            return rows.where(condition)
+            # Only an overlay can hold a delete, so the others are spared reading that column.
+            return rows.where(condition).withColumn(_DELETED, F.col(_DELETED) & overlays)
 
         if not _any_overlay(parts):
             return scan(overlays=False)
