@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from starcast.llm.sharded_map import Lookup, Probe, ShardedMap, map_with_lookups
 from starcast.llm.tallies import PACKETS, Tally, TallyExchange
 from starcast.llm.text import Words
 from starcast.sources.filesystem import Location
+from starcast.sources.scratch import scratch_scope
 
 # The ids below those of the words. An absent hash reads as zeros, so an unknown word gets the first.
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
@@ -95,8 +97,8 @@ class NgramModel:
         """
         rows = enclosed(docs, "text")
         probes = [Probe(self.vocabulary, _word_keys)] + [
-            Probe(table, lambda chunk, ids_of, n=n: _Tokens.of(chunk, ids_of, len(self.tables)).gram_hashes()[n])
-            for n, table in enumerate(self.tables)
+            Probe(table, lambda chunk, ids_of, n=n: _Tokens.of(chunk, ids_of, len(self.tables)).gram_keys(n))
+            for n, table in enumerate(self.tables, start=1)
         ]
         scored = map_with_lookups(rows, self._scored, schema_with(rows, _SCORES), probes)
         return restored(scored, docs, *scored.columns[len(rows.columns) :])
@@ -178,6 +180,10 @@ class _Tokens:
             hashes.append(chained(hashes[-1][:-1], ids[n:]))
         return [of_types, *hashes[1:]]
 
+    def gram_keys(self, n: int) -> np.ndarray:
+        """The ``gram_hashes`` of one order as the keys of a ``Probe``."""
+        return sliding_window_view(self.types[self.codes], n) if n > 1 else row_hashes([self.types])
+
 
 def _word_keys(chunk: pa.RecordBatch) -> np.ndarray:
     return row_hashes([Words.of(chunk["text"], lower=True).hashes()])
@@ -222,10 +228,11 @@ def _count_grams(texts: DataFrame, vocabulary: ShardedMap, exchanges: Sequence[T
         return next(lower, {"shard": [], "n_rows": [], "planes": []})
 
     probes = [Probe(vocabulary, _word_keys)]
-    packets = map_with_lookups(texts, lambda *inputs: exchanges[-1].send(tallies(*inputs)), PACKETS, probes)
-    for n in range(order, 0, -1):
-        packets = exchanges[n - 1].receive(packets, lambda shard, tally, n=n: write(n, shard, tally), PACKETS)
-    packets.count()
+    with scratch_scope(texts.sparkSession):
+        packets = map_with_lookups(texts, lambda *inputs: exchanges[-1].send(tallies(*inputs)), PACKETS, probes)
+        for n in range(order, 0, -1):
+            packets = exchanges[n - 1].receive(packets, lambda shard, tally, n=n: write(n, shard, tally), PACKETS)
+        packets.count()
 
 
 def _one_order_down(gram: Sequence[np.ndarray], counts: np.ndarray, is_highest: bool) -> Tally:

@@ -5,6 +5,7 @@ A shard is a dataclass of NumPy arrays with a ``get(hashes)`` method, saved as o
 
 from __future__ import annotations
 
+import struct
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields, replace
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.llm.arrays import narrowed, run_offsets, to_binary
+from starcast.llm.arrays import factorized, narrowed, row_hashes, run_offsets
 from starcast.llm.frames import (
     Batches,
     Columns,
@@ -42,9 +43,10 @@ from starcast.sources.scratch import materialize
 MAPPED_BYTES_SETTING = "spark.starcast.maxMappedBytes"
 DEFAULT_MAPPED_BYTES = 8 << 30
 
-# With larger maps, texts are put aside in blocks of up to this size that send their hashes to the shards.
+# With larger maps, texts are put aside in blocks of up to this size that send their keys to the shards.
 _BLOCK_BYTES = 8 << 20
 _MESSAGES = "block string, probe long, shard long, content binary"
+_SHAPE = struct.Struct("<IH")
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -159,13 +161,14 @@ def _from_cell(cell: pa.Array) -> np.ndarray:
 
 
 class Probe(NamedTuple):
-    """A map that a kernel reads. ``hashes(chunk)`` gives all it may ask for.
+    """A map that a kernel reads. ``keys(chunk)`` gives all it may ask for.
 
+    Those are hashes, or rows of several ids that stand for their ``row_hashes``. Unlike hashes, small ids compress.
     Later probes also get the lookup of the first as an argument.
     """
 
     target: ShardedMap
-    hashes: Callable[..., np.ndarray]
+    keys: Callable[..., np.ndarray]
 
 
 def map_with_lookups(
@@ -174,7 +177,7 @@ def map_with_lookups(
     """Run ``kernel(chunks, *lookups)`` over rows with a ``text``, with one lookup function per probe.
 
     While the maps fit a machine, every task probes the files directly and nothing is shuffled. Beyond
-    that, the hashes travel to the shards and the values back. The results are the same.
+    that, the keys travel to the shards and the values back. The results are the same.
     """
     spark = docs.sparkSession
     limit = int(spark.conf.get(MAPPED_BYTES_SETTING, str(DEFAULT_MAPPED_BYTES)))
@@ -189,8 +192,8 @@ def _map_with_fetched_values(
 ) -> DataFrame:
     """No task holds more than one shard, or one block of texts with the values that it asked for.
 
-    The texts are written once and never shuffled. A block's distinct hashes go to the shards, and only compressed
-    values come back, since the block can work out its questions again.
+    The texts are written once and never shuffled. A block's distinct keys go to the shards, and only the values
+    come back, since the block can work out its questions again. Both travel compressed.
     """
     shelf = Shelf.new(docs.sparkSession, "blocks")
 
@@ -234,42 +237,72 @@ class _Block:
         self._lookups: dict[int, Lookup] = {}
 
     def questions(self, probe: int) -> Columns:
-        hashes, offsets = self._hashes(probe)
-        shards, content = self._probes[probe].target.shard_of(hashes[offsets[:-1]]), to_binary(hashes, offsets)
-        return {"block": self._name, "probe": pa.scalar(probe), "shard": shards, "content": content}
+        keys, shards = self._keys(probe)
+        offsets = run_offsets(shards)
+        content = [_packed_keys(keys[first:end]) for first, end in pairwise(offsets)]
+        return {"block": self._name, "probe": pa.scalar(probe), "shard": shards[offsets[:-1]], "content": content}
 
     def lookup(self, probe: int) -> Lookup:
         if probe not in self._lookups:
-            (hashes, offsets), width = self._hashes(probe), self._probes[probe].target.width
-            values = np.empty((len(hashes), width), np.int64)
+            (keys, _), width = self._keys(probe), self._probes[probe].target.width
             answers = self._answers.filter(pc.field("probe") == probe).sort_by("shard")["content"].to_pylist()
-            for content, (first, end) in zip(answers, pairwise(offsets), strict=True):
-                planes = values[first:end].view(np.uint8).T
-                planes[:] = np.frombuffer(pa.decompress(content, planes.size, "zstd"), np.uint8).reshape(planes.shape)
-            self._lookups[probe] = SortedMap.build(hashes, list(values.T)).get
+            values = np.concatenate([np.empty((0, width), np.uint64), *map(_unpacked, answers)])
+            values = values.view(np.int64).reshape(len(keys), width)
+            self._lookups[probe] = SortedMap.build(_hashes_of(keys), list(values.T)).get
         return self._lookups[probe]
 
-    def _hashes(self, probe: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes that a probe needs, in the order of their shards, and the offsets of those."""
-        (target, hashes_of), first = self._probes[probe], [self.lookup(0)] if probe else []
-        hashes = np.sort(np.concatenate([hashes_of(chunk, *first) for chunk in self.chunks]))
-        hashes = hashes[run_offsets(hashes)[:-1]]
-        hashes = hashes[np.argsort(narrowed(target.shard_of(hashes)), kind="stable")]
-        return hashes, run_offsets(target.shard_of(hashes))
+    def _keys(self, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys that a probe needs, as rows sorted by shard and then by value, and their shards."""
+        (target, keys_of), first = self._probes[probe], [self.lookup(0)] if probe else []
+        keys = np.concatenate([np.column_stack([keys_of(chunk, *first)]) for chunk in self.chunks])
+        hashes = _hashes_of(keys)
+        _, distinct = factorized(hashes)
+        keys, shards = keys[distinct], target.shard_of(hashes[distinct])
+        order = np.lexsort([*keys.T[::-1], narrowed(shards)])
+        return keys[order], shards[order]
 
 
 def _answering(targets: Sequence[ShardedMap]) -> Callable[[Batches], Iterable[Columns]]:
-    """Replace each message's hashes by their values. Those are small, so most planes of their bytes are zeros."""
+    """Replace each message's keys by their values."""
 
     def answer(batches: Batches) -> Iterable[Columns]:
         read = lru_cache(maxsize=1)(lambda probe, shard: targets[probe].read(shard))
 
-        def packed_values(probe: int, shard: int, hashes: bytes) -> bytes:
-            values = np.ascontiguousarray(read(probe, shard).get(np.frombuffer(hashes, np.uint64)), np.int64)
-            return pa.compress(values.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+        def packed_values(probe: int, shard: int, keys: bytes) -> bytes:
+            return _packed(read(probe, shard).get(_hashes_of(_unpacked_keys(keys))))
 
         for batch in batches:
             asked = (batch[name].to_pylist() for name in ("probe", "shard", "content"))
             yield {**columns_of(batch), "content": list(map(packed_values, *asked))}
 
     return answer
+
+
+def _hashes_of(keys: np.ndarray) -> np.ndarray:
+    return row_hashes(keys.T) if keys.shape[1] > 1 else keys.ravel()
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """A matrix of integers, compressed one plane of bytes after the other. With small values, most planes are zeros."""
+    planes = np.ascontiguousarray(rows, np.uint64).view(np.uint8).T
+    return _SHAPE.pack(*rows.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(content: bytes) -> np.ndarray:
+    rows = np.empty(_SHAPE.unpack_from(content), np.uint64)
+    planes, data = rows.view(np.uint8).T, pa.decompress(content[_SHAPE.size :], rows.nbytes, "zstd")
+    planes[:] = np.frombuffer(data, np.uint8).reshape(planes.shape)
+    return rows
+
+
+def _packed_keys(ascending: np.ndarray) -> bytes:
+    """Sorted keys, with the first column as differences."""
+    keys = ascending.astype(np.uint64)
+    keys[1:, 0] = np.diff(keys[:, 0])
+    return _packed(keys)
+
+
+def _unpacked_keys(content: bytes) -> np.ndarray:
+    keys = _unpacked(content)
+    keys[:, 0] = np.cumsum(keys[:, 0])
+    return keys

@@ -1,13 +1,34 @@
-"""What only happens on a cluster: lost shuffle output, and scratch space that workers cannot map."""
+"""What only happens on a cluster: lost shuffle output, and maps that workers cannot map."""
+
+import json
+import os
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.llm import queries, queries_sql
-from starcast.llm.sharded_map import ShardedMap
+from starcast.llm.sharded_map import MAPPED_BYTES_SETTING, ShardedMap
 from tests.compare import assert_same_rows, run_sql
 from tests.test_executor_loss import losing_shuffle_output
 
 
+@contextmanager
+def shuffling_at_most(spark, n_bytes):
+    """Fail if the stages run inside the block write more shuffle output, by Spark's event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    wait_for_events(60_000)
+    with log.open("rb") as events:
+        events.seek(0, os.SEEK_END)
+        yield
+        wait_for_events(60_000)
+        stages = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerStageCompleted"')]
+    metrics = [metric for stage in stages for metric in stage["Stage Info"]["Accumulables"]]
+    assert 0 < sum(metric["Value"] for metric in metrics if metric["Name"].endswith("write.bytesWritten")) <= n_bytes
+
+
 @pytest.mark.parametrize("query", [queries.lm_scores, queries.balanced_shards], ids=lambda query: query.__name__)
 def test_lost_shuffle_output_changes_no_result(spark, medium_dir, configured, query):
     expected = query(spark, medium_dir).toArrow()
@@ -20,3 +41,15 @@ def test_shards_in_a_remote_store_are_copied_to_the_workers(spark, small_dir, mo
     monkeypatch.setattr(ShardedMap, "_is_mounted", lambda _: False)
     assert_same_rows(queries.line_dedup(spark, small_dir), run_sql(queries_sql.DEDUPLICATED_LINES, small_dir))
     assert any("line-counts" in path for path in spark.sparkContext.listFiles)
+
+
+@pytest.mark.parametrize(
+    ("query", "times_the_text"),
+    [(queries.line_dedup, 0.5), (queries.suffix_array_dedup, 2), (queries.lm_scores, 4)],
+    ids=["lines", "passages", "n-grams"],
+)
+def test_unmapped_shards_change_no_result_and_shuffle_little(spark, medium_dir, configured, query, times_the_text):
+    (n_bytes,) = queries.read_documents(spark, medium_dir).agg(F.sum(F.octet_length("text"))).first()
+    with configured({MAPPED_BYTES_SETTING: 0}), shuffling_at_most(spark, times_the_text * n_bytes):
+        result = query(spark, medium_dir).toArrow()
+    assert_same_rows(result, query(spark, medium_dir).toArrow())
