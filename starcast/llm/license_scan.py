@@ -1,8 +1,8 @@
 """Which licences a text names or declares, where, and what they allow.
 
 Texts are reduced to their words, so that letter case, punctuation, comment signs and line breaks do not hide a
-phrase. One Aho-Corasick automaton then finds all names, notices and SPDX tags in one pass, and the expression
-after each tag is parsed with its punctuation. Nothing is shuffled.
+phrase. One Aho-Corasick automaton then finds all names, notices, SPDX tags and licence fields of manifests in one
+pass, and the expression after each tag or field is parsed with its punctuation. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from starcast.llm.license_terms import LICENSES, UNKNOWN, ExpressionParser, Lice
 from starcast.llm.text import Words
 
 # How sure each kind of finding makes it that the text is under a licence, rather than just speaks of one.
-CONFIDENCE = {"tag": 1.0, "notice": 0.9, "name": 0.6, "broken_tag": 0.3}
+CONFIDENCE = {"tag": 1.0, "field": 0.9, "notice": 0.9, "name": 0.6, "broken_tag": 0.3}
 
 _TAG = "spdx license identifier"
+_FIELDS = ("license", "license expression")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _AFTER_TAG = re.compile(rb"""["']?[ \t]*[:=][ \t]*["']?""")
+_AFTER_VALUE = re.compile(rb"""[ \t]*(?:["'\r\n]|\Z)""")
 _TOKEN = re.compile(rb"[ \t]*([()]|[0-9a-z]+(?:[.:-][0-9a-z]+)*+\+?)")
 _FINDINGS = (
     "array<struct<kind: string, phrase: string, labels: array<string>, terms: string, "
@@ -52,6 +54,8 @@ def scan_licenses(docs: DataFrame, licenses: Sequence[License] = LICENSES) -> Da
     of the text, overlapping ones too: its ``kind`` (see ``CONFIDENCE``), the ``phrase`` or a tag's expression in
     lower case, the ``labels`` and ``terms`` that follow from it, its first ``word`` from 0, its ``start`` and ``end``
     in UTF-8 bytes, and whether it lies ``in_tag``. A tag whose expression cannot be parsed has ``unknown`` terms.
+    A field, as in ``"license": "MIT OR Apache-2.0"``, is read like a tag. But as prose can look the same, it counts
+    only if its whole value is an expression over known licences.
 
     The document's ``labels`` are those of all findings, distinct and sorted, and its ``score`` is their highest
     confidence. Its ``terms`` name the strictest ``Terms`` among them, in lower case. A phrase within a tag leaves
@@ -105,6 +109,8 @@ class _Scanner:
     def __init__(self, licenses: Sequence[License]):
         self._parser, self._automaton = ExpressionParser(licenses), ahocorasick.Automaton()
         self._add(_TAG, "tag", UNKNOWN)
+        for field in _FIELDS:
+            self._add(field, "field", UNKNOWN)
         for own in licenses:
             for kind, phrases in (("name", own.names), ("notice", own.notices)):
                 for phrase in phrases:
@@ -133,14 +139,19 @@ class _Scanner:
         return [list(self._with_tags_read(own, text)) if own else own for own, text in zip(found, texts)]
 
     def _with_tags_read(self, found: list[_Finding], text: memoryview) -> Iterator[_Finding]:
-        """One text's findings in order. An expression ends before the next tag, so no byte is parsed twice."""
+        """One text's findings in order. An expression ends before the next of its kind, so parsing stays linear."""
+        found = [finding for finding in found if finding.kind != "field" or _AFTER_TAG.match(text, finding.end)]
         found.sort(key=lambda finding: (finding.start, finding.end))
-        limits = iter([*(finding.start for finding in found if finding.kind == "tag"), len(text)][1:])
+        starts = {kind: [finding.start for finding in found if finding.kind == kind] for kind in ("tag", "field")}
+        limits = {kind: iter([*own[1:], len(text)]) for kind, own in starts.items()}
         tag_end = 0
         for finding in found:
-            if finding.kind != "tag":
-                yield finding._replace(in_tag=finding.start < tag_end)
-            elif tag := self._read_tag(finding, text[: next(limits)]):
+            in_tag = finding.start < tag_end
+            if finding.kind not in limits:
+                yield finding._replace(in_tag=in_tag)
+                continue
+            tag = self._read_tag(finding, text[: next(limits[finding.kind])])
+            if tag and (finding.kind == "tag" or (not in_tag and _is_declaration(tag, text))):
                 tag_end = tag.end
                 yield tag
 
@@ -157,6 +168,11 @@ class _Scanner:
         return tag._replace(phrase=phrase, labels=expression.labels, terms=_name(expression.terms), end=end)
 
 
+def _is_declaration(field: _Finding, text: memoryview) -> bool:
+    """Whether a field that has been read names only known licences, up to a quote or the end of its line."""
+    return UNKNOWN.label not in field.labels and _AFTER_VALUE.match(text, field.end) is not None
+
+
 def _tokens(text: memoryview, start: int) -> Iterator[re.Match]:
     """The identifiers, operators and brackets from ``start`` up to the first other character or line end."""
     while token := _TOKEN.match(text, start):

@@ -115,6 +115,22 @@ def test_tags_notices_and_names_decide_the_terms(spark):
     assert (tag.phrase, rows[0].text[tag.start : tag.end]) == ("mit or cc-by-nc-4.0", f"{TAG} MIT OR CC-BY-NC-4.0")
 
 
+def test_a_field_counts_only_if_its_whole_value_is_an_expression_over_known_licences(spark):
+    expected = {
+        '{"name": "x", "license": "(MIT OR CC-BY-NC-4.0)"}': (["cc-by", "cc-by-nc", "mit"], "permissive", 0.9),
+        "[package]\nlicense = 'MIT AND GPL-3.0-only'": (["gpl", "mit"], "copyleft", 0.9),
+        "License-Expression: GPL-2.0 WITH Classpath-exception-2.0\r\n": (["gpl"], "weak_copyleft", 0.9),
+        "---\nlicence: apache-2.0 \nlicense: odbl": (["apache", "odbl"], "copyleft", 0.9),
+        f"{TAG} ISC OR DocumentRef-license:GPL-3.0": (["isc", "unknown"], "permissive", 1.0),
+        "License: MIT License": (["mit"], "permissive", 0.6),
+        "Licence: mit freundlicher Genehmigung": ([], None, 0.0),
+        "Driving license: none": ([], None, 0.0),
+        "license: MIT OR": ([], None, 0.0),
+        "license:" * 20_000: ([], None, 0.0),
+    }
+    assert {row.text: (row.labels, row.terms, row.score) for row in scanned(spark, expected)} == expected
+
+
 def test_very_long_texts_are_scanned_to_their_end(spark):
     prose, tags = scanned(spark, ["word " * 2_000_000 + "MIT License", f"{TAG} MIT AND " * 20_000 + "GPL-2.0"])
     assert (prose.n_words, [found.word for found in prose.findings]) == (2_000_002, [2_000_000])
