@@ -180,13 +180,19 @@ def map_with_lookups(
     that, the keys travel to the shards and the values back. The results are the same.
     """
     spark = docs.sparkSession
-    limit = int(spark.conf.get(MAPPED_BYTES_SETTING, str(DEFAULT_MAPPED_BYTES)))
-    if sum(Location(spark, probe.target.folder).size() for probe in probes) > limit:
+    if not _fit_a_machine(spark, [probe.target for probe in probes]):
         return _map_with_fetched_values(docs, kernel, schema, probes)
     targets = [probe.target.on_every_machine(spark) for probe in probes]
     return map_batches(docs, lambda batches: kernel(text_chunks(batches), *(t.lookup() for t in targets)), schema)
 
 
+def _fit_a_machine(spark: SparkSession, maps: Sequence[ShardedMap]) -> bool:
+    """Shards are of about equal size, so the first tells if a map is far too large, without listing all its files."""
+    limit = int(spark.conf.get(MAPPED_BYTES_SETTING, str(DEFAULT_MAPPED_BYTES)))
+    estimate = sum(stored.n_shards * Shelf(stored.folder).size(spark, 0) for stored in maps)
+    return estimate <= 2 * limit and sum(Location(spark, stored.folder).size() for stored in maps) <= limit
+
+
 def _map_with_fetched_values(
     docs: DataFrame, kernel: Callable[..., Iterable[Columns]], schema: str | StructType, probes: Sequence[Probe]
 ) -> DataFrame:

@@ -42,6 +42,10 @@ class Shelf:
         with opened(f"{folder}/{name}.arrow") as source:
             return pa.ipc.open_file(source).read_all()
 
+    def size(self, spark: SparkSession, name: str | int) -> int:
+        """The bytes of one block."""
+        return Location(spark, f"{self.folder}/{name}.arrow").size()
+
     def _place(self) -> tuple[fs.FileSystem, str]:
         if self.folder.startswith("file:"):
             return fs.LocalFileSystem(), self.folder.removeprefix("file:")
