@@ -20,7 +20,7 @@ from starcast.models.splitting import TreeSettings
 from starcast.operators.evaluation import rmse_table
 from starcast.operators.features import Profiles
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighborhood import NEIGHBORS, Evidence, NeededPairs, predict_item_cf, predict_variants
+from starcast.operators.neighborhood import NEIGHBORS, predict_item_cf, predict_variants
 from starcast.operators.ratings import usable_ratings
 from starcast.operators.recommend import LIST_SIZE, recommend_businesses
 from starcast.operators.skew import lookup
@@ -47,9 +47,9 @@ class Blender:
         return lookup(requests.where(has_ids()), self.blend(scored), PAIR)
 
 
-def cf_scores(matrix: RatingMatrix, requests: DataFrame, evidence: Evidence = NeededPairs.moments) -> DataFrame:
+def cf_scores(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """The neighbourhood half: ``cf_score`` and its ``source`` for each distinct requested pair."""
-    scored = predict_item_cf(matrix, requests, mean="rater", evidence=evidence)
+    scored = predict_item_cf(matrix, requests, mean="rater")
     return scored.withColumnRenamed("prediction", "cf_score")
 
 

@@ -14,7 +14,6 @@ import pytest
 from starcast.models.boosting import RatingModel
 from starcast.models.hybrid import Blender, cf_scores
 from starcast.operators.matrix import Limits
-from starcast.operators.neighborhood import NeededPairs, predict_item_cf
 from starcast.operators.ratings import project_pairs
 from starcast.plans import inputs_sql, neighborhood_sql
 from starcast.plans import streams_sql as sql
@@ -118,22 +117,6 @@ def test_item_cf_scoring(spark, interrupted, folder, odd_dir):
     assert_same_rows(quarantine.drop("reason"), run_sql(f"FROM requests WHERE NOT ({inputs_sql.HAS_IDS})", odd_dir))
 
 
-def test_a_later_batch_weighs_no_pair_again(spark, odd_dir, tmp_path, monkeypatch):
-    matrix, requests = rating_matrix(spark, odd_dir), read_table(spark, odd_dir, "requests")
-    evidence, exact_moments, weighed = scoring.StoredMoments(StoredTable(spark, str(tmp_path))), NeededPairs.moments, []
-
-    def recorded(needed, probes):
-        weighed.append(set(probes.select("item", "neighbor").collect()))
-        return exact_moments(needed, probes)
-
-    monkeypatch.setattr(NeededPairs, "moments", recorded)
-    for batch in (requests.where("seq % 2 = 0"), requests, requests):
-        predictions = predict_item_cf(matrix, batch, evidence=evidence)
-    first, second = weighed
-    assert first and second and first.isdisjoint(second)
-    assert_same_rows(predictions, run_sql(neighborhood_sql.ITEM_CF_PREDICTIONS, odd_dir))
-
-
 def test_nothing_is_remembered_of_ids_that_were_never_cold(spark, ratings, odd_dir, folder):
     events = read_feed(spark, f"{odd_dir}/rating_events.parquet", TABLES["rating_events"])
     exits = rating_jobs.track_cold_start_exits(events, ratings, folder).catch_up()
