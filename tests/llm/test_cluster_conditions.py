@@ -29,7 +29,20 @@ def shuffling_at_most(spark, n_bytes):
     assert 0 < sum(metric["Value"] for metric in metrics if metric["Name"].endswith("write.bytesWritten")) <= n_bytes
 
 
-@pytest.mark.parametrize("query", [queries.lm_scores, queries.balanced_shards], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.lm_scores,
+        queries.balanced_shards,
+        queries.exact_top_k,
+        queries.source_mix,
+        queries.line_dedup,
+        queries.simhash_near_dedup,
+        queries.embedding_near_dedup,
+        queries.suffix_array_dedup,
+    ],
+    ids=lambda query: query.__name__,
+)
 def test_lost_shuffle_output_changes_no_result(spark, medium_dir, configured, query):
     expected = query(spark, medium_dir).toArrow()
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}), losing_shuffle_output(spark):
