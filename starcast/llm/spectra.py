@@ -5,6 +5,7 @@ The method is that of Bunch, Nielsen and Sorensen (1978), with the stable eigenv
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,25 +28,61 @@ class Spectrum:
         return cls(0, np.zeros(width), np.zeros(width), np.eye(width))
 
     def with_rows(self, rows: np.ndarray) -> Spectrum:
-        """After one or more further vectors.
+        """After one or more further vectors."""
+        return self.with_blocks([rows])
 
-        They are centred and then rotated into at most as many rows as there are dimensions. That leaves
-        their scatter as it is, and bounds the number of updates.
+    def with_blocks(self, blocks: Iterable[np.ndarray]) -> Spectrum:
+        """After any number of matrices of further vectors, of which only one is held at a time.
+
+        About ``group_size`` vectors at a time are centred and then rotated into at most as many rows as there are
+        dimensions. That leaves their scatter as it is, and each of those rows is one update.
         """
-        mean = mean_of(rows)
-        return self._with_group(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+        spectrum, waiting = self, None
+        for group in map(_Group.of, blocks):
+            waiting = waiting.joined(group) if waiting else group
+            if waiting.count >= group_size(len(self.mean)):
+                spectrum, waiting = spectrum._with_group(waiting), None
+        return spectrum._with_group(waiting) if waiting else spectrum
 
     def merged(self, other: Spectrum) -> Spectrum:
         """The spectrum of both sets of vectors: each eigenpair of the other is one update."""
-        return self._with_group(other.count, other.mean, (other.axes * np.sqrt(other.values)).T)
+        return self._with_group(_Group(other.count, other.mean, (other.axes * np.sqrt(other.values)).T))
 
-    def _with_group(self, count: int, mean: np.ndarray, terms: np.ndarray) -> Spectrum:
-        """Add a group's own scatter, the outer products of ``terms``, and one more term for its mean."""
-        total, shift = self.count + count, mean - self.mean
+    def _with_group(self, group: _Group) -> Spectrum:
+        count, mean, between = _pooled(self, group)
         values, axes = self.values, self.axes
-        for term in (*terms, shift * np.sqrt(self.count * count / total)):
+        for term in (*group.terms, between):
             values, axes = rank_one_update(values, axes, term)
-        return Spectrum(total, self.mean + shift * (count / total), values, axes)
+        return Spectrum(count, mean, values, axes)
+
+
+@dataclass(frozen=True)
+class _Group:
+    """``count`` vectors whose scatter about their ``mean`` is the sum of the outer products of the ``terms``."""
+
+    count: int
+    mean: np.ndarray
+    terms: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> _Group:
+        mean = mean_of(rows)
+        return cls(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+
+    def joined(self, other: _Group) -> _Group:
+        count, mean, between = _pooled(self, other)
+        return _Group(count, mean, np.linalg.qr(np.vstack([self.terms, other.terms, between]), mode="r"))
+
+
+def group_size(width: int) -> int:
+    """How many vectors share one set of updates. With so many, the updates cost about as much as the rotation."""
+    return max(width * width, 1)
+
+
+def _pooled(first: Spectrum | _Group, second: _Group) -> tuple[int, np.ndarray, np.ndarray]:
+    """The count and the mean of two sets together, and the term that the gap between their means adds."""
+    count, shift = first.count + second.count, second.mean - first.mean
+    return count, first.mean + shift * (second.count / count), shift * np.sqrt(first.count * second.count / count)
 
 
 def mean_of(rows: np.ndarray) -> np.ndarray:

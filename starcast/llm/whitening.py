@@ -20,8 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import as_matrix
-from starcast.llm.frames import Batches, Columns, columns_of, enclosed, map_batches, map_groups, restored, schema_with
-from starcast.llm.spectra import EPSILON, Spectrum
+from starcast.llm.frames import (
+    Batches,
+    Columns,
+    columns_of,
+    enclosed,
+    map_batches,
+    map_groups,
+    parts_for,
+    restored,
+    schema_with,
+)
+from starcast.llm.spectra import EPSILON, Spectrum, group_size
 from starcast.sources.filesystem import Location
 
 # A spectrum holds the square of this many numbers: 128 MB.
@@ -61,10 +71,12 @@ class Whitener:
         """
         rows = vectors.select(F.col("embedding").alias("embedding"))
         shape = rows.select(F.array_size("embedding").alias("width"), F.spark_partition_id().alias("part"))
-        width, last_part = shape.agg(F.zeroifnull(F.max("width")), F.max("part")).first()
+        width, last_part, n_rows = shape.agg(F.max("width"), F.max("part"), F.count("*")).fillna(0).first()
         if width > MAX_DIMENSIONS:
             raise ValueError(f"Vectors of {width} dimensions are too long; the limit is {MAX_DIMENSIONS}")
-        spectrum = None if last_part is None else _merged(_partition_spectra(rows, width), last_part + 1)
+        # A spectrum costs as much for a few vectors as for a whole group, so wide vectors get fewer, longer tasks.
+        n_tasks = min(last_part + 1, parts_for(rows, n_rows, group_size(width)))
+        spectrum = _merged(_partition_spectra(rows.coalesce(n_tasks), width), n_tasks)
         if spectrum is None:
             return cls(0, np.zeros(width), np.zeros((width, 0)), np.zeros(0), 0.0)
 
@@ -140,7 +152,7 @@ def _partition_spectra(rows: DataFrame, width: int) -> DataFrame:
     """One spectrum for each partition with a usable vector."""
 
     def kernel(batches: Batches) -> Iterator[Columns]:
-        spectrum = reduce(Spectrum.with_rows, _matrices(batches, width), Spectrum.empty(width))
+        spectrum = Spectrum.empty(width).with_blocks(_matrices(batches, width))
         if spectrum.count:
             yield _as_row(0, spectrum)
 

@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from starcast.llm import whitening
+from starcast.llm import spectra, whitening
 from starcast.llm.spectra import Spectrum, rank_one_update
 from starcast.llm.whitening import Whitener
 from starcast.sources.tables import small_table
@@ -68,6 +68,32 @@ def test_single_rows_blocks_and_merged_spectra_agree():
         np.testing.assert_allclose(scatter / spectrum.count, np.cov(matrix.T, bias=True), atol=1e-8)
 
 
+def test_small_blocks_share_their_updates(monkeypatch):
+    matrix, terms = correlated(2000, offset=1e6) + np.arange(2000)[:, None] / 100, []
+
+    def counted(values, axes, term):
+        terms.append(term)
+        return rank_one_update(values, axes, term)
+
+    monkeypatch.setattr(spectra, "rank_one_update", counted)
+    spectrum = Spectrum.empty(SIZE).with_blocks(np.split(matrix, 100))
+    assert spectrum.count == 2000 and len(terms) == math.ceil(2000 / spectra.group_size(SIZE)) * (SIZE + 1)
+    scatter = (spectrum.axes * spectrum.values) @ spectrum.axes.T
+    np.testing.assert_allclose(scatter / spectrum.count, np.cov(matrix.T, bias=True), atol=1e-8)
+
+
+def test_many_small_partitions_share_spectra_that_merge_over_several_levels(spark, monkeypatch):
+    matrix, levels, merged = correlated(20 * spectra.group_size(SIZE)), [], whitening._merged
+
+    def counted(parts, n_parts):
+        levels.append(n_parts)
+        return merged(parts, n_parts)
+
+    monkeypatch.setattr(whitening, "_merged", counted)
+    assert_is_the_leading_spectrum(Whitener.fit(table_of(spark, matrix).repartition(200), 5), matrix)
+    assert len(levels) > 1 and levels[0] == max(20, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("n_partitions", [1, 70])
 def test_components_far_from_the_origin_are_found_in_any_partitioning(spark, configured, n_partitions):
     matrix = correlated(900, offset=1e6)
