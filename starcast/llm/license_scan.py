@@ -2,7 +2,8 @@
 
 Texts are reduced to their words, so that letter case, punctuation, comment signs and line breaks do not hide a
 phrase. One Aho-Corasick automaton then finds all names, notices, SPDX tags and licence fields of manifests in one
-pass, and the expression after each tag or field is parsed with its punctuation. Nothing is shuffled.
+pass. The expression after each tag or field is parsed with its punctuation, and so are names that prose joins by
+"and", "or" or "with". Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from starcast.llm.license_terms import LICENSES, UNKNOWN, ExpressionParser, Lice
 from starcast.llm.text import Words
 
 # How sure each kind of finding makes it that the text is under a licence, rather than just speaks of one.
-CONFIDENCE = {"tag": 1.0, "field": 0.9, "notice": 0.9, "name": 0.6, "broken_tag": 0.3}
+CONFIDENCE = {"tag": 1.0, "field": 0.9, "notice": 0.9, "statement": 0.7, "name": 0.6, "broken_tag": 0.3}
 
 _TAG = "spdx license identifier"
 _FIELDS = ("license", "license expression")
@@ -30,6 +31,13 @@ _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _AFTER_TAG = re.compile(rb"""["']?[ \t]*[:=][ \t]*["']?""")
 _AFTER_VALUE = re.compile(rb"""[ \t]*(?:["'\r\n]|\Z)""")
 _TOKEN = re.compile(rb"[ \t]*([()]|[0-9a-z]+(?:[.:-][0-9a-z]+)*+\+?)")
+
+# What prose may put around an operator: punctuation that ends no sentence, versions, and a few small words.
+_SMALL_WORDS = rb"version|only|or\s+later|international|licen[cs]e|under|the|terms|of|at\s+your\s+option"
+_FILLER = rb"""(?:[\s,()"'*#/+-]|v?\d+(?:\.\d+)*|(?:%s)\b)*+""" % _SMALL_WORDS
+_OPERATOR = re.compile(rb"%s(?:and/)?(and|or)\b%s" % (_FILLER, _FILLER))
+_EXCEPTION = re.compile(rb"%swith\b%s([a-z]++)[\s-]++exception\b" % (_FILLER, _FILLER))
+
 _FINDINGS = (
     "array<struct<kind: string, phrase: string, labels: array<string>, terms: string, "
     "word: long, start: long, end: long, in_tag: boolean>>"
@@ -55,7 +63,8 @@ def scan_licenses(docs: DataFrame, licenses: Sequence[License] = LICENSES) -> Da
     lower case, the ``labels`` and ``terms`` that follow from it, its first ``word`` from 0, its ``start`` and ``end``
     in UTF-8 bytes, and whether it lies ``in_tag``. A tag whose expression cannot be parsed has ``unknown`` terms.
     A field, as in ``"license": "MIT OR Apache-2.0"``, is read like a tag. But as prose can look the same, it counts
-    only if its whole value is an expression over known licences.
+    only if its whole value is an expression over known licences. A statement, as in "the MIT License or the GNU GPL,
+    version 2", is the expression that such names spell. They are listed too, as lying ``in_tag``.
 
     The document's ``labels`` are those of all findings, distinct and sorted, and its ``score`` is their highest
     confidence. Its ``terms`` name the strictest ``Terms`` among them, in lower case. A phrase within a tag leaves
@@ -136,7 +145,23 @@ class _Scanner:
                 start, end = int(words.starts[first] - origin), int(words.ends[last] - origin)
                 found[text].append(finding._replace(word=word, start=start, end=end))
         texts = (words.data[start:end].data for start, end in pairwise(words.text_starts))
-        return [list(self._with_tags_read(own, text)) if own else own for own, text in zip(found, texts)]
+        return [self._interpreted(own, text) if own else own for own, text in zip(found, texts)]
+
+    def _interpreted(self, found: list[_Finding], text: memoryview) -> list[_Finding]:
+        """One text's findings with its tags read, and each statement before the names that it is made of."""
+        found = list(self._with_tags_read(found, text))
+        statements = {run.start: self._statement(run, tokens) for run, tokens in _name_runs(found, text) if tokens[1:]}
+        interpreted, end = [], 0
+        for finding in found:
+            if statement := statements.pop(finding.start, None):
+                interpreted.append(statement)
+                end = statement.end
+            interpreted.append(finding._replace(in_tag=True) if finding.end <= end else finding)
+        return interpreted
+
+    def _statement(self, run: _Finding, tokens: list[str]) -> _Finding:
+        terms, labels, _ = self._parser.evaluate(tokens)
+        return run._replace(kind="statement", phrase=" ".join(tokens), labels=labels, terms=_name(terms))
 
     def _with_tags_read(self, found: list[_Finding], text: memoryview) -> Iterator[_Finding]:
         """One text's findings in order. An expression ends before the next of its kind, so parsing stays linear."""
@@ -168,6 +193,22 @@ class _Scanner:
         return tag._replace(phrase=phrase, labels=expression.labels, terms=_name(expression.terms), end=end)
 
 
+def _name_runs(found: list[_Finding], text: memoryview) -> list[tuple[_Finding, list[str]]]:
+    """Each run of names that only operators join: its first name, stretched to the run's end, and its tokens."""
+    longest = {name.start: name for name in found if name.kind == "name" and not name.in_tag}
+    runs = []
+    for name in longest.values():
+        run, tokens = name, []
+        if runs and (operator := _OPERATOR.fullmatch(text, runs[-1][0].end, name.start)):
+            run, tokens = runs.pop()
+            tokens.append(operator[1].decode())
+        tokens += name.labels
+        if exception := _EXCEPTION.match(text, name.end):
+            tokens += ["with", f"{exception[1].decode()}-exception"]
+        runs.append((run._replace(end=exception.end() if exception else name.end), tokens))
+    return runs
+
+
 def _is_declaration(field: _Finding, text: memoryview) -> bool:
     """Whether a field that has been read names only known licences, up to a quote or the end of its line."""
     return UNKNOWN.label not in field.labels and _AFTER_VALUE.match(text, field.end) is not None

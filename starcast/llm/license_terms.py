@@ -132,11 +132,13 @@ class ExpressionParser:
     """Evaluates licence expressions by the shunting-yard algorithm, in any letter case.
 
     ``WITH`` binds most tightly and ``OR`` least. ``OR`` lets the user choose the milder terms, ``AND`` imposes
-    the stricter, and a linking exception makes copyleft weak. An identifier of no known licence is ``unknown``.
+    the stricter, and a linking exception makes copyleft weak. A licence goes by its identifiers, and if prose has
+    a name for it, by its label. Anything else is ``unknown``.
     """
 
     def __init__(self, licenses: Sequence[License] = LICENSES):
         self._known = [(re.compile(f"(?:{own.identifiers}){_VERSION}"), own) for own in licenses if own.identifiers]
+        self._labelled = {own.label.lower(): own for own in licenses if own.names}
 
     def evaluate(self, tokens: Iterable[str]) -> Expression:
         """The expression that the tokens start with. It ends before a token that cannot continue it.
@@ -169,7 +171,8 @@ class ExpressionParser:
         return Expression(operands[0].terms, sorted(operands[0].labels), n_tokens)
 
     def _identified(self, name: str) -> _Operand:
-        found = next((own for pattern, own in self._known if pattern.fullmatch(name)), UNKNOWN)
+        matching = (own for pattern, own in self._known if pattern.fullmatch(name))
+        found = self._labelled.get(name) or next(matching, UNKNOWN)
         return _Operand(found.terms, frozenset([found.label]), name)
 
 

@@ -131,6 +131,30 @@ def test_a_field_counts_only_if_its_whole_value_is_an_expression_over_known_lice
     assert {row.text: (row.labels, row.terms, row.score) for row in scanned(spark, expected)} == expected
 
 
+def test_names_that_prose_joins_are_evaluated_as_one_expression(spark):
+    expected = {
+        "Use the MIT License or the GNU GPL, version 2.": (["mit or gpl"], "permissive"),
+        " * GNU GPL v2 or later, or (at your option)\n * the Apache License 2.0": (["gpl or apache"], "permissive"),
+        "CC BY-NC 4.0 and/or the Boost Software License": (["cc-by-nc or boost"], "permissive"),
+        "the MIT License and the terms of the GNU AGPL": (["mit and agpl"], "copyleft"),
+        "GNU GPL 2.0 with the Classpath Exception": (["gpl with classpath-exception"], "weak_copyleft"),
+        "GNU GPL with one exception or CC BY-ND": (["gpl with one-exception or cc-by-nd"], "copyleft"),
+        "ISC License or GNU GPL and CC BY-NC": (["isc or gpl and cc-by-nc"], "permissive"),
+        "MIT License or GNU GPL. Pictures: CC BY-NC": (["mit or gpl"], "restricted"),
+        "Not the MIT License. Or the GNU GPL?": ([], "copyleft"),
+        "MIT License, or so we thought, GNU GPL": ([], "copyleft"),
+        f"{TAG} CC-BY-4.0 OR CC-BY-NC-4.0": ([], "permissive"),
+        "GNU GPL or " * 20_000 + "MIT License": (["gpl or " * 20_000 + "mit"], "permissive"),
+    }
+    rows = scanned(spark, expected)
+    stated = [[found.phrase for found in row.findings if found.kind == "statement"] for row in rows]
+    assert {row.text: (own, row.terms) for row, own in zip(rows, stated)} == expected
+    statement, *names = rows[0].findings
+    assert rows[0].text[statement.start : statement.end] == "MIT License or the GNU GPL"
+    assert [(name.phrase, name.in_tag) for name in names] == [("mit license", True), ("gnu gpl", True)]
+    assert (rows[0].labels, rows[0].score) == (["gpl", "mit"], 0.7)
+
+
 def test_very_long_texts_are_scanned_to_their_end(spark):
     prose, tags = scanned(spark, ["word " * 2_000_000 + "MIT License", f"{TAG} MIT AND " * 20_000 + "GPL-2.0"])
     assert (prose.n_words, [found.word for found in prose.findings]) == (2_000_002, [2_000_000])
