@@ -9,7 +9,7 @@ from starcast.plans.inputs_sql import (
     USABLE_SCORES,
     last_rows,
 )
-from starcast.plans.neighborhood_sql import ITEM_CF_PREDICTIONS
+from starcast.plans.neighborhood_sql import ITEM_CF_PREDICTIONS, predictions, similarity_index
 
 _EVENT_DAY = "DATE '1970-01-01' + floor(epoch(event_time) / 86400)::INT"
 
@@ -47,6 +47,10 @@ FROM rated a JOIN rated b USING (user_id) WHERE a.business_id < b.business_id
 GROUP BY ALL HAVING n_common > old_common
 """
 
+CURRENT_SIMILAR_BUSINESSES = similarity_index(RATINGS_THEN_EVENTS)
+
+CURRENT_PREDICTIONS = predictions(RATINGS_THEN_EVENTS)
+
 COLD_START_EXITS = " UNION ALL ".join(
     f"""
     SELECT '{side}' AS side, {side}_id AS id, first(event_id ORDER BY event_time, event_id) AS first_event_id,

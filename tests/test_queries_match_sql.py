@@ -93,6 +93,8 @@ SQL_OF_QUERY = {
     streams.stream_latest_ratings: streams_sql.LATEST_EVENTS,
     streams.stream_business_means: streams_sql.CURRENT_BUSINESS_MEANS,
     streams.stream_co_rater_counts: streams_sql.GROWN_CO_RATER_COUNTS,
+    streams.stream_similar_businesses: streams_sql.CURRENT_SIMILAR_BUSINESSES,
+    streams.stream_current_predictions: streams_sql.CURRENT_PREDICTIONS,
     streams.stream_cold_start_exits: streams_sql.COLD_START_EXITS,
     streams.stream_business_trends: streams_sql.BUSINESS_TRENDS,
     streams.stream_live_accuracy: streams_sql.LIVE_ACCURACY,

@@ -21,7 +21,7 @@ from starcast.plans.inputs import profiles_of, rating_matrix
 from starcast.schemas import TABLES
 from starcast.sources.stored_table import StoredTable
 from starcast.sources.tables import read_table
-from starcast.streaming import co_raters, monitoring, scoring
+from starcast.streaming import co_raters, monitoring, neighborhood, scoring
 from starcast.streaming import ratings as rating_jobs
 from starcast.streaming.runner import read_feed
 from tests.compare import assert_same_rows, run_sql
@@ -91,6 +91,7 @@ def test_latest_ratings(interrupted, folder, odd_dir):
             sql.GROWN_CO_RATER_COUNTS,
             id="co-rater counts by probing",
         ),
+        pytest.param(neighborhood.track_similar_businesses, sql.CURRENT_SIMILAR_BUSINESSES, id="similar businesses"),
     ],
 )
 def test_jobs_that_start_from_stored_ratings(interrupted, ratings, folder, odd_dir, track, expected):
@@ -98,6 +99,12 @@ def test_jobs_that_start_from_stored_ratings(interrupted, ratings, folder, odd_d
     assert_same_rows(table, run_sql(expected, odd_dir))
 
 
+def test_predictions_follow_the_feed_while_histories_grow_long(spark, interrupted, ratings, folder, odd_dir):
+    inputs = ratings, read_table(spark, odd_dir, "requests"), folder, Limits(long_history=12)
+    table = interrupted(lambda events: neighborhood.track_predictions(events, *inputs), "rating_events")
+    assert_same_rows(table, run_sql(sql.CURRENT_PREDICTIONS, odd_dir))
+
+
 def test_business_trends(spark, interrupted, folder, odd_dir):
     profiles = read_table(spark, odd_dir, "business_profiles")
     table = interrupted(lambda events: monitoring.track_business_trends(events, profiles, folder), "rating_events")
