@@ -7,7 +7,8 @@ hash arrays, which the scoring workers memory-map.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,8 @@ _N_FIGURES = 5
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -228,13 +231,24 @@ def _count_grams(texts: DataFrame, vocabulary: ShardedMap, exchanges: Sequence[T
         return next(lower, {"shard": [], "n_rows": [], "planes": []})
 
     probes = [Probe(vocabulary, _word_keys)]
-    with scratch_scope(texts.sparkSession):
+    with scratch_scope(texts.sparkSession), _freeing_shuffles(texts.sparkSession):
         packets = map_with_lookups(texts, lambda *inputs: exchanges[-1].send(tallies(*inputs)), PACKETS, probes)
         for n in range(order, 0, -1):
             packets = exchanges[n - 1].receive(packets, lambda shard, tally, n=n: write(n, shard, tally), PACKETS)
         packets.count()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action as it ends. They would otherwise still lie there in scoring."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _one_order_down(gram: Sequence[np.ndarray], counts: np.ndarray, is_highest: bool) -> Tally:
     """Each counted n-gram adds 1 to the count of its suffix, and its share to the figures of its context.
 

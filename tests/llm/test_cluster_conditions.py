@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import queries, queries_sql
+from starcast.llm.lm_scoring import NgramModel
 from starcast.llm.sharded_map import MAPPED_BYTES_SETTING, ShardedMap
 from tests.compare import assert_same_rows, run_sql
 from tests.test_executor_loss import losing_shuffle_output
@@ -50,6 +52,22 @@ def test_lost_shuffle_output_changes_no_result(spark, medium_dir, configured, qu
     assert_same_rows(result, expected)
 
 
+def test_a_fit_gives_back_the_disk_of_its_shuffles_and_leaves_the_settings_alone(spark, medium_dir):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    docs, setting = queries.read_documents(spark, medium_dir), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    earlier = shuffle_files()
+    NgramModel.fit(docs)
+    # Spark removes the files in the background.
+    time.sleep(1)
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < 0.4 * n_bytes
+    assert spark.conf.get(setting) == "false"
+
+
 def test_shards_in_a_remote_store_are_copied_to_the_workers(spark, small_dir, monkeypatch):
     monkeypatch.setattr(ShardedMap, "_is_mounted", lambda _: False)
     assert_same_rows(queries.line_dedup(spark, small_dir), run_sql(queries_sql.DEDUPLICATED_LINES, small_dir))
