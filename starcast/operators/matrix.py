@@ -7,13 +7,14 @@ of string ids halves the run time.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import deviation
 from starcast.operators.ratings import MEAN_KINDS, counted_ratings, distinct_pairs, rating_stats
+from starcast.operators.shards import BLOCK, Shards, as_neighbors, visits_and_blocks
 from starcast.operators.skew import numbered
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.session import side_by_side
@@ -35,6 +36,9 @@ class Limits:
         cells_per_request: with at least so many ratings for each request, a larger matrix is first
             narrowed to the part that bears on the requests.
         packed_businesses: up to so many businesses, two codes fit in one 64-bit integer.
+        shard_pairs: a task holds about so many pairs of businesses at a time.
+        popular_business: the requests for a business with more raters are never handled by one task.
+        stored_co_ratings: a store that starts with more co-ratings keeps sums only for popular businesses.
     """
 
     long_history: int = 2000
@@ -43,6 +47,13 @@ class Limits:
     broadcast_cells: int = 500_000
     cells_per_request: int = 1000
     packed_businesses: int = 3_000_000_000
+    shard_pairs: int = 1_000_000
+    popular_business: int = 50_000
+    stored_co_ratings: int = 1_000_000
+
+    def shards(self, spark: SparkSession, n_pairs: float) -> Shards:
+        """The shards for work on so many pairs."""
+        return Shards.holding(spark, n_pairs, self.shard_pairs, self.history_block)
 
 
 @dataclass(frozen=True)
@@ -58,6 +69,7 @@ class RatingMatrix:
         has_long_histories: some user is over the limit.
         long_histories_dominate: most co-ratings come from such users.
         has_hot_business: some business is over the limit.
+        has_hot_pair: at least two are.
     """
 
     users: DataFrame
@@ -70,6 +82,7 @@ class RatingMatrix:
     long_histories_dominate: bool
     has_hot_business: bool
     limits: Limits
+    has_hot_pair: bool = True
 
     @classmethod
     def build(cls, ratings: DataFrame, limits: Limits = Limits()) -> RatingMatrix:
@@ -106,6 +119,7 @@ class RatingMatrix:
             f"count_if({is_long}) > 0 AS has_long_histories",
             f"zeroifnull(sum(if({is_long}, 1D, -1D) * history * history)) > 0 AS long_histories_dominate",
             f"count_if(raters > {limits.hot_business}) > 0 AS has_hot_business",
+            f"count_if(raters > {limits.hot_business}) > 1 AS has_hot_pair",
         )
         cells, facts = side_by_side(spark, lambda: materialize(joined.drop(*PAIR, "user_mean"), "cells"), shape.first)
         stars = F.col("stars")
@@ -123,6 +137,19 @@ class RatingMatrix:
             card.create_json({name: value for name, value in built.items() if name not in (*_TABLES, "limits")})
         return cls(*(spark.read.parquet(f"{path}/{name}") for name in _TABLES), **card.read_json(), limits=limits)
 
+    @cached_property
+    def n_co_ratings(self) -> float:
+        """How often a user rated two businesses."""
+        return self.users.selectExpr("zeroifnull(sum(history / 2 * (history - 1)))").first()[0]
+
+    def shards(self, n_pairs: float | None = None) -> Shards:
+        """The shards for work on so many pairs, or else on all co-ratings."""
+        return self.limits.shards(self.cells.sparkSession, self.n_co_ratings if n_pairs is None else n_pairs)
+
+    def named_cells(self) -> DataFrame:
+        """The cells with their ``business_id``. Pairs made of those need no join to get their ids."""
+        return self.cells.join(self.businesses.select("item", BUSINESS), "item", "left")
+
     def short_and_long(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Rows divided by whether their ``history`` is long."""
         is_long = F.col("history") > self.limits.long_history
@@ -195,20 +222,12 @@ class RatingMatrix:
         return against_history_blocks(rows, cells, self.limits.history_block)
 
 
-def as_neighbors(cells: DataFrame) -> DataFrame:
-    """Cells renamed for the far side of a join: ``item`` is ``neighbor``, the rest ``neighbor_*``."""
-    values = [f"{name} AS neighbor_{name}" for name in cells.columns if name not in ("user", "item", "history")]
-    return cells.selectExpr("user", "item AS neighbor", *values)
-
-
 def against_history_blocks(rows: DataFrame, cells: DataFrame, block_size: int) -> DataFrame:
     """``RatingMatrix.against_history`` for cells of any number.
 
     A history is hashed into blocks and the row is sent to each block. No row therefore fans out by
     much more than ``block_size``, and the work for a very active user spreads over the cluster.
     """
-    n_blocks = f"ceil(history / {block_size})"
-    visits = rows.selectExpr("*", f"explode(sequence(0L, {n_blocks} - 1)) AS neighbor_block")
-    blocks = as_neighbors(cells.selectExpr("*", f"pmod(xxhash64(item), {n_blocks}) AS block"))
+    visits, blocks = visits_and_blocks(rows, cells, block_size)
     # The planner's size estimate misses the repeated rows, so it must not choose to broadcast them.
-    return visits.join(blocks.hint("merge"), ["user", "neighbor_block"])
+    return visits.join(blocks.hint("merge"), BLOCK)

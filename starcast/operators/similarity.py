@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals
 from starcast.functions.weights import mean_ratio_weight, pearson_weight
-from starcast.operators.matrix import RatingMatrix, as_neighbors
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import MEAN_KINDS
+from starcast.operators.shards import SHARD, as_neighbors, is_more_rated
 from starcast.operators.skew import lookup, top_k
 from starcast.schemas import BUSINESS
 
@@ -38,11 +39,12 @@ def _paired(matrix: RatingMatrix, cells: DataFrame, targets: DataFrame | None) -
     return matched.where("item < neighbor OR neighbor_is_target IS NULL")
 
 
-def _as_co_ratings(matrix: RatingMatrix, matched: DataFrame) -> DataFrame:
+def _as_co_ratings(matrix: RatingMatrix, matched: DataFrame, *kept: str) -> DataFrame:
     values = ["stars", *(f"{kind}_deviation" for kind in MEAN_KINDS)]
     return matrix.with_pair(matched).selectExpr(
         "user",
         "pair",
+        *kept,
         *(f"if(item < neighbor, {name}, neighbor_{name}) AS low_{name}" for name in values),
         *(f"if(item < neighbor, neighbor_{name}, {name}) AS high_{name}" for name in values),
     )
@@ -86,21 +88,28 @@ def co_ratings(matrix: RatingMatrix, probes: DataFrame, targets: DataFrame) -> D
     return paired_co_ratings(matrix, short, targets).unionByName(probed_co_ratings(matrix, long, probes))
 
 
-def pair_moments(co_rated: DataFrame) -> DataFrame:
-    """Per ``pair``: ``n_common`` and, for each kind of mean, the dot product and both norms.
+def pair_moments(co_rated: DataFrame, keys: Sequence[str] = ("pair",), means: Sequence[str] = MEAN_KINDS) -> DataFrame:
+    """Per ``pair``, or other ``keys``: ``n_common`` and, for each kind of mean, the dot product and both norms.
 
     The columns are ``<kind>_dot``, ``<kind>_low_norm`` and ``<kind>_high_norm``. Spark computes
     only those that the caller goes on to use.
     """
     moments = ["count(*) AS n_common"]
-    for kind in MEAN_KINDS:
+    for kind in means:
         low, high = f"low_{kind}_deviation", f"high_{kind}_deviation"
         moments += [
             f"sum({low} * {high}) AS {kind}_dot",
             f"sqrt(sum({low} * {low})) AS {kind}_low_norm",
             f"sqrt(sum({high} * {high})) AS {kind}_high_norm",
         ]
-    return co_rated.groupBy("pair").agg(*map(F.expr, moments))
+    return co_rated.groupBy(*keys).agg(*map(F.expr, moments))
+
+
+def matched_moments(matched: DataFrame, keys: Sequence[str], means: Sequence[str]) -> DataFrame:
+    """``pair_moments`` of cells that were matched with their neighbours. The low side is the ``item``'s."""
+    sides = {"": "low_", "neighbor_": "high_"}
+    names = {f"{side}{kind}_deviation": f"{end}{kind}_deviation" for kind in means for side, end in sides.items()}
+    return pair_moments(matched.withColumnsRenamed(names), keys, means)
 
 
 def norms(kind: str) -> tuple[Column, Column]:
@@ -125,10 +134,30 @@ def overlapping_moments(matrix: RatingMatrix, min_common: int, targets: DataFram
     """
     cells = matrix.cells.where(f"raters >= {min_common} AND history > 1")
     if matrix.long_histories_dominate and min_common > 1:
-        co_rated = _sparing_long_histories(matrix, cells, min_common, targets)
+        moments = pair_moments(_sparing_long_histories(matrix, cells, min_common, targets))
+    elif targets is not None:
+        moments = pair_moments(paired_co_ratings(matrix, cells, targets))
     else:
-        co_rated = paired_co_ratings(matrix, cells, targets)
-    return matrix.with_ends(pair_moments(co_rated).where(F.col("n_common") >= min_common))
+        moments = _all_moments(matrix, cells, {})
+    return matrix.with_ends(moments.where(F.col("n_common") >= min_common))
+
+
+def _all_moments(matrix: RatingMatrix, cells: DataFrame, labels: dict[str, Column]) -> DataFrame:
+    """The ``pair_moments`` within ``cells``, with ``labels`` that are equal in all co-ratings of a pair.
+
+    A pair is summed in the shard of its less rated business. Two hot businesses would overload that, so their
+    co-ratings are first summed wherever their raters are.
+    """
+
+    def summed(matched: DataFrame, *keys: str) -> DataFrame:
+        return pair_moments(_as_co_ratings(matrix, matched.withColumns(labels), *keys), [*keys, "pair"])
+
+    is_hot = (F.col("raters") > matrix.limits.hot_business) & matrix.has_hot_pair
+    matched = matrix.shards().against_history(cells.where(~is_hot), cells, is_more_rated)
+    moments = summed(matched, SHARD, *labels).drop(SHARD)
+    if not matrix.has_hot_pair:
+        return moments
+    return moments.unionByName(summed(_paired(matrix, cells.where(is_hot), None), *labels))
 
 
 def _sparing_long_histories(
@@ -150,7 +179,10 @@ def _sparing_long_histories(
 def co_rating_moments(matrix: RatingMatrix) -> DataFrame:
     """Overlap, dot product and norms, around the rater means, of all businesses that share a rater."""
     low_norm, high_norm = norms("rater")
-    return matrix.with_ids(overlapping_moments(matrix, 1)).select(
+    ends = BUSINESS, f"neighbor_{BUSINESS}"
+    ids = {"low_id": F.least(*ends), "high_id": F.greatest(*ends)}
+    moments = _all_moments(matrix, matrix.named_cells().where("history > 1"), ids)
+    return moments.withColumnsRenamed(dict(zip(ids, INDEX_KEYS))).select(
         *INDEX_KEYS,
         "n_common",
         nine_decimals(F.col("rater_dot")).alias("dot"),

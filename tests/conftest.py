@@ -106,6 +106,24 @@ def without_slow_paths(spark):
     return watch
 
 
+@pytest.fixture(scope="session")
+def shuffled_rows(spark):
+    """A context manager whose list ends up with the rows that each stage run inside it wrote to a shuffle."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    @contextmanager
+    def watch():
+        wait_for_events, counts = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, []
+        wait_for_events(60_000)
+        with log.open("rb") as events:
+            events.seek(0, os.SEEK_END)
+            yield counts
+            wait_for_events(60_000)
+            counts.extend(map(int, re.findall(rb'shuffle\.write\.recordsWritten","Value":(\d+)', events.read())))
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
