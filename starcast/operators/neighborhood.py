@@ -13,22 +13,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import nine_decimals
+from starcast.functions.numbers import nine_decimals, total
 from starcast.functions.scores import NEUTRAL_STARS, weighted_rating
 from starcast.functions.weights import MAX_WEIGHT
 from starcast.operators.coldstart import first_available
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import MEAN_KINDS
+from starcast.operators.shards import LOCAL_PAIR, SHARD, Shards, in_memory
 from starcast.operators.similarity import (
     as_probes,
     co_ratings,
+    matched_moments,
     moment_weight,
     pair_moments,
     top_k_neighbors,
     weight_by_means,
 )
-from starcast.operators.skew import EARLY_CUT_LIMIT, lookup, top_k
-from starcast.schemas import PAIR
+from starcast.operators.skew import EARLY_CUT_LIMIT, lookup, top_k, union_all
+from starcast.schemas import BUSINESS, PAIR
 from starcast.sources.scratch import materialize
 
 # How many neighbours a prediction rests on.
@@ -68,6 +70,65 @@ class NeededPairs:
 Evidence = Callable[[NeededPairs], DataFrame]
 
 
+@dataclass(frozen=True)
+class ShardedRequests:
+    """Warm coded ``requests`` that are answered in the shard of their business, with no shuffle of pairs.
+
+    If they have a ``HOME`` column, that names their business instead of ``item``.
+    """
+
+    matrix: RatingMatrix
+    requests: DataFrame
+    shards: Shards
+
+    def candidates(self, cells: DataFrame) -> DataFrame:
+        """Each request against its user's ``cells``, the target too if it is among them."""
+        return self.shards.against_history(self.requests, cells)
+
+    def co_ratings(self, own: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each of the ``own`` cells of a requested business against its user's ``cells``, itself included."""
+        return self.shards.against_history(lookup(own, targets_of(self.requests), "item", "left_semi"), cells)
+
+    def needed(self, co_rated: DataFrame) -> DataFrame:
+        """The ``co_ratings`` of the pairs that have a candidate."""
+        pairs = self.candidates(self.matrix.cells.select("user", "item", "history")).select(LOCAL_PAIR)
+        return co_rated.join(in_memory(pairs), LOCAL_PAIR, "left_semi")
+
+    def moments(self, means: Sequence[str] = MEAN_KINDS) -> DataFrame:
+        """The ``pair_moments`` of the needed pairs by ``LOCAL_PAIR``."""
+        cells = self.matrix.cells.select("user", "item", "history", *(f"{kind}_deviation" for kind in means))
+        return matched_moments(self.needed(self.co_ratings(cells, cells)), LOCAL_PAIR, means)
+
+
+# Finds the evidence for sharded requests, by ``LOCAL_PAIR``.
+LocalEvidence = Callable[[ShardedRequests], DataFrame]
+
+
+def by_popularity(
+    matrix: RatingMatrix,
+    asked: DataFrame,
+    in_shards: Callable[[ShardedRequests], DataFrame],
+    by_pair: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The rows of ``in_shards`` for the coded requests whose business fits a shard, and of ``by_pair`` for the rest.
+
+    A business does not fit if it has too many raters or too many candidates. Shuffling ``by_pair`` spreads those
+    over all tasks. It also serves a matrix whose long histories must be probed.
+    """
+    if matrix.long_histories_dominate:
+        return by_pair(asked)
+    warm, limits = asked.where(_is_warm()), matrix.limits
+    loads = warm.groupBy("item", "raters").agg(F.sum("history").alias("n_candidates"))
+    fits = (F.col("raters") <= limits.popular_business) & (F.col("n_candidates") <= limits.shard_pairs)
+    n_candidates, n_popular = loads.agg(total(F.when(fits, F.col("n_candidates"))), F.count_if(~fits)).first()
+    shards = matrix.shards(n_candidates)
+    if not n_popular:
+        return in_shards(ShardedRequests(matrix, warm, shards))
+    popular = materialize(loads.where(~fits).select("item"), "popular")
+    ordinary = in_shards(ShardedRequests(matrix, warm.join(popular, "item", "left_anti"), shards))
+    return union_all([ordinary, by_pair(materialize(warm.join(popular, "item", "left_semi"), "requests"))])
+
+
 def coded_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """``RatingMatrix.code`` in a scratch table, since a prediction reads the requests three times."""
     return materialize(matrix.code(requests), "requests")
@@ -83,50 +144,103 @@ def targets_of(asked: DataFrame) -> DataFrame:
     return asked.where(_is_warm()).select("item").distinct()
 
 
-def candidate_neighbors(matrix: RatingMatrix, asked: DataFrame, cells: DataFrame) -> DataFrame:
+def candidate_neighbors(matrix: RatingMatrix, asked: DataFrame, cells: DataFrame, *kept: str) -> DataFrame:
     """Each warm request against its user's ratings in ``cells``, the target too if it is among them."""
-    warm = asked.where(_is_warm()).select(*REQUEST, "history", "raters", "distinct_mean", "rater_mean")
+    warm = asked.where(_is_warm()).select(*REQUEST, "history", "raters", "distinct_mean", "rater_mean", *kept)
     return matrix.with_pair(matrix.against_history(warm, cells))
 
 
+def named_candidates(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
+    """The ``candidate_neighbors`` of the requests as ``user_id, business_id, neighbor_id, neighbor_stars``."""
+    candidates = candidate_neighbors(matrix, matrix.code(requests), matrix.named_cells(), *PAIR)
+    return candidates.selectExpr(*PAIR, f"neighbor_{BUSINESS} AS neighbor_id", "neighbor_stars")
+
+
 def weigh(matrix: RatingMatrix, candidates: DataFrame, moments: DataFrame, means: Sequence[str]) -> DataFrame:
     """Add the moments of each candidate's ``pair`` and, for each kind in ``means``, ``<kind>_weight``.
 
     A business has weight 1 with itself. Other pairs that are missing from ``moments`` have no
     common rater and are weighed by their means.
     """
-    if unknown := set(means) - set(MEAN_KINDS):
-        raise ValueError(f"Unknown kind of mean {sorted(unknown)}; choose from {MEAN_KINDS}")
     names = {kind: f"{kind}_weight" for kind in means}
     itself = F.when(F.expr("item = neighbor"), MAX_WEIGHT)
     known = moments.withColumns({name: moment_weight(kind) for kind, name in names.items()})
-    # A plain join reuses the partitioning of the moments, but cannot split a hot pair.
-    rows = lookup(candidates, known, "pair") if matrix.has_hot_business else candidates.join(known, "pair", "left")
+    if SHARD in moments.columns:
+        rows = candidates.join(in_memory(known), LOCAL_PAIR, "left")
+    else:
+        # A plain join reuses the partitioning of the moments, but cannot split a hot pair.
+        rows = lookup(candidates, known, "pair") if matrix.has_hot_business else candidates.join(known, "pair", "left")
     rows = rows.withColumns({name: F.coalesce(itself, name, weight_by_means(kind)) for kind, name in names.items()})
     return rows.withColumns({name: nine_decimals(F.col(name)) for name in names.values()})
 
 
-def _best_neighbors(matrix: RatingMatrix, weighed: DataFrame, k: int, means: Sequence[str]) -> DataFrame:
+def _check_kinds(means: Sequence[str]) -> None:
+    if unknown := set(means) - set(MEAN_KINDS):
+        raise ValueError(f"Unknown kind of mean {sorted(unknown)}; choose from {MEAN_KINDS}")
+
+
+def _best_neighbors(
+    matrix: RatingMatrix,
+    weighed: DataFrame,
+    k: int,
+    means: Sequence[str],
+    keys: Sequence[str] = tuple(REQUEST),
+    kept: Sequence[str] = (),
+) -> DataFrame:
     """Cut weighed candidates to the ``k`` best of each request, once for each kind in ``means``."""
-    columns = [*REQUEST, "neighbor", "neighbor_stars"]
+    columns = [*keys, "neighbor", "neighbor_stars", *kept]
+    small_groups = SHARD in keys or not matrix.has_long_histories
     if len(means) == 1:
         rows = weighed.selectExpr(*columns, f"{means[0]}_weight AS weight")
-        best = top_k_neighbors(rows, REQUEST, k, small_groups=not matrix.has_long_histories)
-        return best.withColumn("mean_kind", F.lit(means[0]))
-    rows = weighed.unpivot(columns, [F.col(f"{m}_weight").alias(m) for m in means], "mean_kind", "weight")
-    return top_k_neighbors(rows, [*REQUEST, "mean_kind"], k, small_groups=not matrix.has_long_histories)
+        return top_k_neighbors(rows, keys, k, small_groups=small_groups).withColumn("mean_kind", F.lit(means[0]))
+    kinds = ", ".join(f"struct('{kind}' AS mean_kind, {kind}_weight AS weight)" for kind in means)
+    rows = weighed.selectExpr(*columns, f"inline(array({kinds}))")
+    return top_k_neighbors(rows, [*keys, "mean_kind"], k, small_groups=small_groups)
 
 
 def rank_neighbors(
-    matrix: RatingMatrix, asked: DataFrame, k: int, means: Sequence[str], evidence: Evidence = NeededPairs.moments
+    matrix: RatingMatrix,
+    asked: DataFrame,
+    k: int,
+    means: Sequence[str],
+    evidence: Evidence | None = None,
+    local_evidence: LocalEvidence | None = None,
+    named: bool = False,
 ) -> DataFrame:
     """``item, user, mean_kind, neighbor, neighbor_stars, weight, rank`` for the coded requests.
 
+    Weights rest on the matrix's own co-ratings, unless other ``evidence`` is given. Then requests are sharded only
+    if ``local_evidence`` finds the same there. If ``named``, the rows also have the ids behind their three codes.
+    """
+    _check_kinds(means)
+    are_few = matrix.dwarfs(asked)
+
+    def by_pair(requests: DataFrame) -> DataFrame:
+        ranked = _rank_by_pair(matrix, requests, k, means, evidence or NeededPairs.moments, are_few)
+        return matrix.with_ids(ranked) if named else ranked
+
+    def in_shards(sharded: ShardedRequests) -> DataFrame:
+        columns = "user", "item", "history", "stars", *(f"{kind}_mean" for kind in means)
+        cells = matrix.named_cells().selectExpr(*columns, f"{BUSINESS} AS id") if named else matrix.cells[columns]
+        moments = local_evidence(sharded) if local_evidence else sharded.moments(means)
+        weighed = weigh(matrix, sharded.candidates(cells), moments, means)
+        ids = [*PAIR, "neighbor_id"] if named else []
+        return _best_neighbors(matrix, weighed, k, means, ["user", "item", SHARD], ids).drop(SHARD)
+
+    if are_few or (evidence and not local_evidence):
+        return by_pair(asked)
+    return by_popularity(matrix, asked, in_shards, by_pair)
+
+
+def _rank_by_pair(
+    matrix: RatingMatrix, asked: DataFrame, k: int, means: Sequence[str], evidence: Evidence, are_few: bool
+) -> DataFrame:
+    """``rank_neighbors`` by a shuffle of the candidates to their pairs, and another back to their requests.
+
     A user with a long history and many requests would need their product in weights. But no weight
     exceeds 1 and ties go to the lowest ids, so a request that finds ``k`` weights of 1 among its
     user's lowest ids is settled. Only the other requests go through the whole history.
     """
-    are_few = matrix.dwarfs(asked)
     histories = matrix.of_users(asked.where(_is_warm())) if are_few else matrix
 
     def best_among(requests: DataFrame, cells: DataFrame) -> DataFrame:
@@ -165,7 +279,7 @@ def predict_item_cf(
     requests: DataFrame,
     k: int = NEIGHBORS,
     mean: str = "distinct",
-    evidence: Evidence = NeededPairs.moments,
+    evidence: Evidence | None = None,
 ) -> DataFrame:
     """``user_id, business_id, prediction, source`` for each distinct requested pair.
 
@@ -199,5 +313,5 @@ def top_neighbors(
     matrix: RatingMatrix, requests: DataFrame, k: int = NEIGHBORS, mean: str = "distinct"
 ) -> DataFrame:
     """The ratings that each prediction rests on, with their rank and weight."""
-    neighbors = rank_neighbors(matrix, coded_requests(matrix, requests), k, [mean])
-    return matrix.with_ids(neighbors).select(*PAIR, "neighbor_id", "rank", "weight", "neighbor_stars")
+    neighbors = rank_neighbors(matrix, coded_requests(matrix, requests), k, [mean], named=True)
+    return neighbors.select(*PAIR, "neighbor_id", "rank", "weight", "neighbor_stars")

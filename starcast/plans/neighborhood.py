@@ -7,7 +7,6 @@ from starcast.operators.overlap import overlapping_businesses
 from starcast.operators.ratings import distinct_pairs
 from starcast.operators.sampled_similarity import PanelEvidence
 from starcast.plans.inputs import rating_matrix
-from starcast.schemas import PAIR
 from starcast.sources.scratch import scratch_path
 from starcast.sources.stored_table import StoredTable
 from starcast.sources.tables import read_table, read_tables
@@ -45,10 +44,8 @@ def known_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating that could speak for a request, before any is weighed or cut."""
-    matrix = rating_matrix(spark, data_dir)
-    asked = matrix.code(read_table(spark, data_dir, "requests"))
-    candidates = neighborhood.candidate_neighbors(matrix, asked, matrix.cells)
-    return matrix.with_ids(candidates).select(*PAIR, "neighbor_id", "neighbor_stars")
+    requests = read_table(spark, data_dir, "requests")
+    return neighborhood.named_candidates(rating_matrix(spark, data_dir), requests)
 
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,18 @@ def check(folder, shuffled_rows, configured):
     return run
 
 
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        pytest.param(neighborhood.predict_item_cf, sql.ITEM_CF_PREDICTIONS, id="predictions"),
+        pytest.param(neighborhood.top_neighbors, sql.TOP_NEIGHBORS, id="neighbours"),
+        pytest.param(neighborhood.named_candidates, sql.CANDIDATE_NEIGHBORS, id="candidates"),
+    ],
+)
+def test_requests_are_answered_in_place(spark, folder, matrix, check, operator, expected):
+    check(lambda: operator(matrix, read_table(spark, folder, "requests")), expected)
+
+
 def test_all_moments_are_summed_in_place(matrix, check):
     check(lambda: similarity.co_rating_moments(matrix), sql.CO_RATING_MOMENTS)
     check(lambda: similarity.similar_businesses(matrix), sql.SIMILAR_BUSINESSES)
