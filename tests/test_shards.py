@@ -78,6 +78,11 @@ def test_all_moments_are_summed_in_place(matrix, check):
     check(lambda: similarity.similar_businesses(matrix), sql.SIMILAR_BUSINESSES)
 
 
+def test_the_backtest_shuffles_only_the_sums_that_it_needs(spark, folder, check):
+    tables = read_tables(spark, folder, "ratings", "rating_events")
+    check(lambda: validation.backtest_weekly_refresh(*tables, LIMITS), sql.WEEKLY_REFRESH_BACKTEST)
+
+
 @pytest.fixture
 def feed(spark, folder):
     return read_feed(spark, table_path(folder, "rating_events"), TABLES["rating_events"])
