@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import nine_decimals
 from starcast.functions.weights import has_zero_norm
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighborhood import candidate_neighbors, coded_requests, targets_of
+from starcast.operators.neighborhood import (
+    ShardedRequests,
+    by_popularity,
+    candidate_neighbors,
+    coded_requests,
+    targets_of,
+)
 from starcast.operators.ratings import BLOCK_SIZE, MEAN_KINDS
+from starcast.operators.shards import LOCAL_PAIR, in_memory
 from starcast.operators.similarity import (
     INDEX_KEYS,
     as_probes,
@@ -27,10 +34,33 @@ from starcast.operators.skew import in_blocks, lookup, whole_lists
 from starcast.schemas import BUSINESS, USER
 from starcast.sources.scratch import materialize
 
+_CELL = ["user", "item", "history"]
+
+
+def _local_comparisons(sharded: ShardedRequests, *facts: str) -> DataFrame:
+    """Each ``LOCAL_PAIR`` that the requests bring together, once, with the ids and ``facts`` of both businesses."""
+    candidates = sharded.candidates(sharded.matrix.named_cells().selectExpr(*_CELL, f"{BUSINESS} AS id", *facts))
+    return candidates.select(*LOCAL_PAIR, *INDEX_KEYS, *facts, *(f"neighbor_{name}" for name in facts)).distinct()
+
+
+def _local_co_ratings(sharded: ShardedRequests, *values: str) -> DataFrame:
+    """The co-ratings of the requested businesses with all others, with the ``user_id`` and both cells' ``values``."""
+    cells = sharded.matrix.cells.select(*_CELL, *values)
+    own = cells.join(sharded.matrix.users.select("user", USER), "user", "left")
+    return sharded.co_ratings(own, cells).where("item != neighbor")
+
 
-def _comparisons(matrix: RatingMatrix, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``item`` and ``neighbor`` that the requests bring together, once, and their co-ratings."""
-    asked = coded_requests(matrix, requests)
+def _local_rater_lists(sharded: ShardedRequests) -> DataFrame:
+    """``common_raters`` within shards. No list is longer than the raters of a business that fits one."""
+    shared = sharded.needed(_local_co_ratings(sharded))
+    lists = shared.groupBy(LOCAL_PAIR[::-1]).agg(F.sort_array(F.collect_list(USER)).alias("user_ids"))
+    rows = _local_comparisons(sharded).where("item != neighbor").join(lists.hint("merge"), LOCAL_PAIR[::-1], "left")
+    columns = "coalesce(user_ids, array()) AS user_ids", "zeroifnull(bigint(array_size(user_ids))) AS n_common"
+    return rows.selectExpr(*INDEX_KEYS, *columns)
+
+
+def _comparisons(matrix: RatingMatrix, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``item`` and ``neighbor`` that the coded requests bring together, once, and their co-ratings."""
     candidates = candidate_neighbors(matrix, asked, matrix.cells)
     # Grouping by the pair alone leaves the rows partitioned for the join with the co-ratings.
     ways = candidates.groupBy("pair").agg(
@@ -44,11 +74,24 @@ def _comparisons(matrix: RatingMatrix, requests: DataFrame) -> tuple[DataFrame,
 
 def item_similarity(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """Weight and rule, under both kinds of mean, of all businesses that the requests need compared."""
-    compared, co_rated = _comparisons(matrix, requests)
-    moments = pair_moments(co_rated.unionByName(own_co_ratings(matrix)))
-    targets = matrix.businesses.select("item", BUSINESS, "distinct_mean", "rater_mean")
-    neighbors = targets.toDF("neighbor", "neighbor_id", "neighbor_distinct_mean", "neighbor_rater_mean")
-    rows = compared.join(moments, "pair", "left").join(targets, "item", "left").join(neighbors, "neighbor", "left")
+
+    def in_shards(sharded: ShardedRequests) -> DataFrame:
+        compared = _local_comparisons(sharded, "distinct_mean", "rater_mean")
+        return _verdicts(compared.join(in_memory(sharded.moments()), LOCAL_PAIR, "left"))
+
+    def by_pair(asked: DataFrame) -> DataFrame:
+        compared, co_rated = _comparisons(matrix, asked)
+        moments = pair_moments(co_rated.unionByName(own_co_ratings(matrix)))
+        targets = matrix.businesses.select("item", BUSINESS, "distinct_mean", "rater_mean")
+        neighbors = targets.toDF("neighbor", "neighbor_id", "neighbor_distinct_mean", "neighbor_rater_mean")
+        rows = compared.join(moments, "pair", "left").join(targets, "item", "left")
+        return _verdicts(rows.join(neighbors, "neighbor", "left"))
+
+    return by_popularity(matrix, coded_requests(matrix, requests), in_shards, by_pair)
+
+
+def _verdicts(rows: DataFrame) -> DataFrame:
+    """The weights and rules of comparisons that have both ids, all means, and their moments or nulls."""
     verdicts = []
     for kind in MEAN_KINDS:
         rule = F.when(F.isnull("n_common"), "mean_ratio").when(has_zero_norm(*norms(kind)), "zero_norm")
@@ -62,13 +105,21 @@ def item_similarity(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
 
 def requested_co_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """Both ratings of every common rater, for the different businesses that the requests need compared."""
-    compared, co_rated = _comparisons(matrix, requests)
-    return matrix.with_ids(lookup(co_rated, compared, "pair", "inner")).selectExpr(
-        *INDEX_KEYS,
-        USER,
-        "if(item < neighbor, low_stars, high_stars) AS stars",
-        "if(item < neighbor, high_stars, low_stars) AS neighbor_stars",
-    )
+
+    def in_shards(sharded: ShardedRequests) -> DataFrame:
+        rows = _local_co_ratings(sharded, "stars").join(in_memory(_local_comparisons(sharded)), LOCAL_PAIR)
+        return rows.select(*INDEX_KEYS, USER, "stars", "neighbor_stars")
+
+    def by_pair(asked: DataFrame) -> DataFrame:
+        compared, co_rated = _comparisons(matrix, asked)
+        return matrix.with_ids(lookup(co_rated, compared, "pair", "inner")).selectExpr(
+            *INDEX_KEYS,
+            USER,
+            "if(item < neighbor, low_stars, high_stars) AS stars",
+            "if(item < neighbor, high_stars, low_stars) AS neighbor_stars",
+        )
+
+    return by_popularity(matrix, coded_requests(matrix, requests), in_shards, by_pair)
 
 
 def common_raters(matrix: RatingMatrix, requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -76,21 +127,36 @@ def common_raters(matrix: RatingMatrix, requests: DataFrame, block_size: int = B
 
     A hot pair is matched and sorted in many tasks, but its row is as long as its overlap.
     """
-    compared, blocks = _rater_blocks(matrix, requests, block_size)
-    lists = matrix.with_ids(compared.join(whole_lists(blocks), "pair", "left"))
-    return lists.selectExpr(*INDEX_KEYS, "coalesce(user_ids, array()) AS user_ids", "zeroifnull(n_common) AS n_common")
+
+    def by_pair(asked: DataFrame) -> DataFrame:
+        compared, blocks = _rater_blocks(matrix, asked, block_size)
+        lists = matrix.with_ids(compared.join(whole_lists(blocks), "pair", "left"))
+        columns = "coalesce(user_ids, array()) AS user_ids", "zeroifnull(n_common) AS n_common"
+        return lists.selectExpr(*INDEX_KEYS, *columns)
+
+    return by_popularity(matrix, coded_requests(matrix, requests), _local_rater_lists, by_pair)
 
 
 def common_rater_blocks(matrix: RatingMatrix, requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The lists of ``common_raters`` in blocks, so that no record is huge. An empty list has none."""
-    compared, blocks = _rater_blocks(matrix, requests, block_size)
-    named = matrix.with_ids(lookup(blocks, compared, "pair", "inner"))
-    return named.select(*INDEX_KEYS, "block_no", "user_ids", "n_common")
+
+    def in_shards(sharded: ShardedRequests) -> DataFrame:
+        lists = _local_rater_lists(sharded).where("n_common > 0")
+        blocks = lists.selectExpr("*", f"explode(sequence(0L, (n_common - 1) div {block_size})) AS block_no")
+        user_ids = f"slice(user_ids, int(block_no * {block_size} + 1), {block_size}) AS user_ids"
+        return blocks.selectExpr(*INDEX_KEYS, "block_no", user_ids, "n_common")
+
+    def by_pair(asked: DataFrame) -> DataFrame:
+        compared, blocks = _rater_blocks(matrix, asked, block_size)
+        named = matrix.with_ids(lookup(blocks, compared, "pair", "inner"))
+        return named.select(*INDEX_KEYS, "block_no", "user_ids", "n_common")
+
+    return by_popularity(matrix, coded_requests(matrix, requests), in_shards, by_pair)
 
 
-def _rater_blocks(matrix: RatingMatrix, requests: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+def _rater_blocks(matrix: RatingMatrix, asked: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
     """The comparisons of different businesses, and the blocks of each ``pair``, which both directions share."""
-    compared, co_rated = _comparisons(matrix, requests)
+    compared, co_rated = _comparisons(matrix, asked)
     compared = materialize(compared.where("item != neighbor"), "compared")
     wanted = lookup(co_rated.select("user", "pair"), compared, "pair", "left_semi")
     shared = materialize(matrix.with_ids(wanted).drop("user"), "co-ratings")

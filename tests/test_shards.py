@@ -83,6 +83,19 @@ def test_the_backtest_shuffles_only_the_sums_that_it_needs(spark, folder, check)
     check(lambda: validation.backtest_weekly_refresh(*tables, LIMITS), sql.WEEKLY_REFRESH_BACKTEST)
 
 
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        pytest.param(comparisons.item_similarity, sql.ITEM_SIMILARITY, id="weights"),
+        pytest.param(comparisons.requested_co_ratings, sql.CO_RATINGS, id="co-ratings"),
+        pytest.param(comparisons.common_raters, sql.COMMON_RATERS, id="raters"),
+        pytest.param(comparisons.common_rater_blocks, sql.COMMON_RATER_BLOCKS, id="blocks"),
+    ],
+)
+def test_comparisons_are_made_in_place(spark, folder, matrix, check, operator, expected):
+    check(lambda: operator(matrix, read_table(spark, folder, "requests")), expected)
+
+
 @pytest.fixture
 def feed(spark, folder):
     return read_feed(spark, table_path(folder, "rating_events"), TABLES["rating_events"])
