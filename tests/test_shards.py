@@ -96,6 +96,10 @@ def test_comparisons_are_made_in_place(spark, folder, matrix, check, operator, e
     check(lambda: operator(matrix, read_table(spark, folder, "requests")), expected)
 
 
+def test_cross_validation_predicts_in_place(spark, folder, check):
+    check(lambda: validation.cross_validate(read_table(spark, folder, "ratings")), sql.CROSS_VALIDATION)
+
+
 @pytest.fixture
 def feed(spark, folder):
     return read_feed(spark, table_path(folder, "rating_events"), TABLES["rating_events"])
