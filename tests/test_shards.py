@@ -103,3 +103,10 @@ def test_cross_validation_predicts_in_place(spark, folder, check):
 @pytest.fixture
 def feed(spark, folder):
     return read_feed(spark, table_path(folder, "rating_events"), TABLES["rating_events"])
+
+
+def test_a_large_store_keeps_the_index_current_with_sums_of_popular_businesses(spark, folder, feed, check, tmp_path):
+    inputs = feed, read_table(spark, folder, "ratings"), str(tmp_path), LIMITS
+    check(lambda: track_similar_businesses(*inputs).catch_up(), streams_sql.CURRENT_SIMILAR_BUSINESSES)
+    sums = CoRatingStore(spark, f"{tmp_path}/ratings", LIMITS).sums.read()
+    assert sums.select("business_id").distinct().collect() == [("popular",)]
