@@ -110,3 +110,12 @@ def test_a_large_store_keeps_the_index_current_with_sums_of_popular_businesses(s
     check(lambda: track_similar_businesses(*inputs).catch_up(), streams_sql.CURRENT_SIMILAR_BUSINESSES)
     sums = CoRatingStore(spark, f"{tmp_path}/ratings", LIMITS).sums.read()
     assert sums.select("business_id").distinct().collect() == [("popular",)]
+
+
+def test_a_large_store_keeps_predictions_current(spark, folder, feed, check, tmp_path):
+    ratings, requests = read_tables(spark, folder, "ratings", "requests")
+    inputs = feed, ratings, requests, str(tmp_path), LIMITS
+    check(lambda: track_predictions(*inputs).catch_up(), streams_sql.CURRENT_PREDICTIONS)
+    store = CoRatingStore(spark, f"{tmp_path}/ratings", LIMITS)
+    from_evidence = neighborhood.predict_item_cf(store.matrix_of(requests), requests, evidence=store.moments)
+    assert_same_rows(from_evidence, run_sql(streams_sql.CURRENT_PREDICTIONS, folder))
