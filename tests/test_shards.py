@@ -105,6 +105,11 @@ def feed(spark, folder):
     return read_feed(spark, table_path(folder, "rating_events"), TABLES["rating_events"])
 
 
+def test_streamed_counts_are_made_in_place(spark, folder, feed, check, tmp_path):
+    job = track_co_rater_counts(feed, read_table(spark, folder, "ratings"), str(tmp_path), LIMITS)
+    check(job.catch_up, streams_sql.GROWN_CO_RATER_COUNTS)
+
+
 def test_a_large_store_keeps_the_index_current_with_sums_of_popular_businesses(spark, folder, feed, check, tmp_path):
     inputs = feed, read_table(spark, folder, "ratings"), str(tmp_path), LIMITS
     check(lambda: track_similar_businesses(*inputs).catch_up(), streams_sql.CURRENT_SIMILAR_BUSINESSES)
