@@ -70,6 +70,6 @@ def binned_points(points: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFr
     return rows.mapInArrow(kernel, "bins long, weight double, label double").groupBy("bins").agg(*sums)
 
 
-def bin_of(bins: np.ndarray, feature: int | np.ndarray) -> np.ndarray:
-    """Each point's bin in one feature, or in a feature of its own."""
-    return (bins >> feature * BIN_BITS) & MAX_BINS
+def unpacked_bins(bins: np.ndarray) -> np.ndarray:
+    """The points' bin numbers, in a row for each feature."""
+    return np.array([(bins >> feature * BIN_BITS) & MAX_BINS for feature in range(len(FEATURES))], np.uint16)

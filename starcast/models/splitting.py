@@ -5,20 +5,43 @@ A histogram has three planes, each by feature and bin: the number of points, the
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
-from starcast.models.binning import MAX_BINS, MISSING, bin_of
+from starcast.models.binning import MAX_BINS, MISSING
 from starcast.models.trees import EMPTY_LEAF, LEAF, NODE, Tree, left_children
 from starcast.operators.features import FEATURES
 
-# A point stands for ``weight`` training rows in the same ``bins``, whose residuals add up to ``residual``.
-POINT = np.dtype([("bins", "i8"), ("weight", "f8"), ("residual", "f8")])
-
 # Gains within this share of each other are equal, so that the order of a sum cannot decide between two splits.
 _TIE_TOLERANCE = 1e-9
 
+# A node's points are marked in a mask until they are under one in so many, and are then copied out.
+_SPARSEST_MASK = 8
+
+# Nodes with fewer points are not worth a step of their own, and are walked all together.
+_FEWEST_MASKED = 1024
+
+
+class Points(NamedTuple):
+    """Each point stands for ``weight`` training rows in the same bins, whose residuals add up to ``residual``.
+
+    ``bins`` has a row for each feature, so a split reads just two bytes of a point.
+    """
+
+    bins: np.ndarray
+    weight: np.ndarray
+    residual: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable[Points]) -> Points:
+        return cls(*(np.concatenate(columns, axis=-1) for columns in zip(*parts)))
+
+    def take(self, rows: np.ndarray) -> Points:
+        return Points(*(column.take(rows, axis=-1) for column in self))
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -51,12 +74,14 @@ class Growth:
 
     Attributes:
         open: the nodes that are yet to be decided, with their numbers of points.
+        parents: the histograms of the splits whose children are open.
         taken: by feature and bin, what the leaves so far take from the residuals.
     """
 
     settings: TreeSettings
     nodes: dict[str, tuple] = field(default_factory=dict)
     open: dict[str, float] = field(default_factory=dict)
+    parents: dict[str, np.ndarray] = field(default_factory=dict)
     taken: np.ndarray | float = 0.0
 
     def decide(self, path: str, histogram: np.ndarray) -> None:
@@ -76,19 +101,38 @@ class Growth:
             missing_left = with_missing if weights[feature, MISSING] else 2 * n_left[best] >= n_rows
             self.nodes[path] = feature, cut + 1, missing_left, 0.0, n_rows, gains[best]
             self.open |= {f"{path}L": points_left, f"{path}R": n_points - points_left}
+            self.parents[path] = histogram
         else:
             step = self.settings.learning_rate * residual / n_rows
             self.nodes[path] = LEAF, 0, False, step, n_rows, 0.0
             self.taken += weights * step
 
-    def finish(self, path: str, points: np.ndarray) -> None:
+    def smaller_child(self, parent: str) -> str:
+        """Of two open siblings, the one with fewer points. Only its histogram needs counting."""
+        return min(f"{parent}L", f"{parent}R", key=self.open.get)
+
+    def decide_siblings(self, path: str, histogram: np.ndarray) -> None:
+        """Decide an open node, and its sibling from the rest of their parent's histogram."""
+        sibling = path[:-1] + ("R" if path.endswith("L") else "L")
+        rest = self.parents.pop(path[:-1]) - histogram
+        # Rounding must leave no residual in a bin without points.
+        rest[-1, rest[0] == 0] = 0
+        for child, own in ((path, histogram), (sibling, rest)):
+            del self.open[child]
+            self.decide(child, own)
+
+    def finish(self, path: str, points: Points) -> None:
         """Decide a node and everything under it from all its points."""
         self.decide(path, histogram_of(points, self.settings))
-        if (node := np.array(self.nodes[path], NODE))["feature"] != LEAF:
-            right = _turns_right(node, points["bins"])
-            for child, own in ((f"{path}L", ~right), (f"{path}R", right)):
-                del self.open[child]
-                self.finish(child, points.compress(own))
+        splits = [(path, points)] if path in self.parents else []
+        while splits:
+            parent, points = splits.pop()
+            feature, threshold, missing_left, *_ = self.nodes[parent]
+            right = _turns_right(points.bins[feature], threshold, missing_left)
+            rows = {f"{parent}L": np.flatnonzero(~right), f"{parent}R": np.flatnonzero(right)}
+            smaller = self.smaller_child(parent)
+            self.decide_siblings(smaller, histogram_of(points.take(rows[smaller]), self.settings))
+            splits += [(child, points.take(own)) for child, own in rows.items() if child in self.parents]
 
     def absorb(self, part: Growth) -> None:
         self.nodes |= part.nodes
@@ -99,34 +143,60 @@ class Growth:
         """The finished tree."""
         return np.array([self.nodes[path] for path in sorted(self.nodes, key=_level_order)], NODE)
 
-    def routes(self) -> tuple[Tree, list[str]]:
-        """The least tree that tells the open nodes apart, and the paths of its nodes."""
-        splits = {path[:depth] for path in self.open for depth in range(len(path))}
+    def routes(self, wanted: Iterable[str]) -> tuple[Tree, list[str]]:
+        """The least tree that leads to some open nodes, and the paths of its nodes."""
+        splits = {path[:depth] for path in wanted for depth in range(len(path))}
         order = sorted({"", *(split + turn for split in splits for turn in "LR")}, key=_level_order)
         return np.array([self.nodes[path] if path in splits else EMPTY_LEAF for path in order], NODE), order
 
 
-def histogram_of(points: np.ndarray, settings: TreeSettings) -> np.ndarray:
+def histogram_of(points: Points, settings: TreeSettings) -> np.ndarray:
     histogram = np.empty(settings.histogram_shape)
-    bins, *values = (points[name].copy() for name in POINT.names)
-    for feature in range(len(FEATURES)):
-        own = bin_of(bins, feature)
-        histogram[:, feature] = [np.bincount(own, terms, histogram.shape[-1]) for terms in (None, *values)]
+    planes = None, points.weight.astype(np.float64), points.residual
+    for feature, bins in enumerate(points.bins):
+        own = bins.astype(np.intp)
+        histogram[:, feature] = [np.bincount(own, terms, histogram.shape[-1]) for terms in planes]
     return histogram
 
 
+def divide(tree: Tree, bins: np.ndarray, fewest: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Deal points to the leaves of a tree whose thresholds are bin numbers, stopping at nodes with under ``fewest``.
+
+    Gives each such node's place, some points' numbers, and a mask of those among them that reach it.
+    """
+    left, n_points = left_children(tree), bins.shape[1]
+    pending = [(0, bins, np.arange(n_points), np.ones(n_points, bool))]
+    while pending:
+        place, bins, rows, here = pending.pop()
+        if left[place] == LEAF or (n_here := np.count_nonzero(here)) < fewest:
+            yield place, rows, here
+            continue
+        if n_here * _SPARSEST_MASK < len(here):
+            own = np.flatnonzero(here)
+            bins, rows, here = bins.take(own, axis=1), rows.take(own), np.ones(n_here, bool)
+        split = tree[place]
+        right = here & _turns_right(bins[split["feature"]], split["threshold"], split["missing_left"])
+        pending += [(left[place], bins, rows, here ^ right), (left[place] + 1, bins, rows, right)]
+
+
 def descend(tree: Tree, bins: np.ndarray) -> np.ndarray:
     """The leaf that each point reaches in a tree whose thresholds are bin numbers."""
-    left, places, moving = left_children(tree), np.zeros(len(bins), np.int64), np.arange(len(bins))
-    while len(moving := moving[left[places[moving]] != LEAF]):
-        here = places[moving]
-        places[moving] = left[here] + _turns_right(tree.take(here), bins[moving])
+    left, places = left_children(tree), np.empty(bins.shape[1], np.intp)
+    for place, rows, here in divide(tree, bins, _FEWEST_MASKED):
+        places[rows.compress(here)] = place
+    moving = np.flatnonzero((left != LEAF).take(places))
+    while len(moving):
+        splits = tree.take(places[moving])
+        own = bins[splits["feature"], moving]
+        right = np.where(own == MISSING, ~splits["missing_left"], own > splits["threshold"])
+        places[moving] = left[places[moving]] + right
+        moving = moving[left[places[moving]] != LEAF]
     return places
 
 
-def _turns_right(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    own = bin_of(bins, splits["feature"])
-    return np.where(own == MISSING, ~splits["missing_left"], own > splits["threshold"])
+def _turns_right(bins: np.ndarray, threshold: float, missing_left: bool) -> np.ndarray:
+    above = bins > int(threshold)
+    return above if missing_left else above | (bins == MISSING)
 
 
 def _on_the_left(plane: np.ndarray) -> np.ndarray:

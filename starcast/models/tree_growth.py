@@ -1,9 +1,9 @@
 """Gradient boosting on squared error (Friedman, 2001) as a series of shuffles by tree node (Panda et al., 2009).
 
-In each *pass*, tasks walk their points down the growing tree and send a packet for each open node. Of a large node
-they send only a histogram, and the task that adds those up splits it once. Of a small node they send the points,
-and the task that gathers them grows the whole subtree. So no task holds more than a fixed number of points, and
-the passes of a tree grow with the logarithm of the data.
+In each *pass*, tasks walk their cached points down the growing tree. While some nodes are large, tasks send only
+histograms, and only of the smaller of two siblings: the other has the rest of their parent's. In a tree's last pass
+they send the points of all small nodes, and the task that gathers one grows its whole subtree. So no task holds more
+than a fixed number of points, and a point is shuffled at most once for each tree.
 
 A tree's leaves also tell the histogram of the next root. So a root costs no pass, and once no split is left to
 make, neither do the remaining trees.
@@ -13,30 +13,34 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import TypeVar
+from itertools import islice
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
-from starcast.models.binning import binned_points
-from starcast.models.splitting import POINT, Growth, TreeSettings, descend, histogram_of
+from starcast.models.binning import binned_points, unpacked_bins
+from starcast.models.splitting import Growth, Points, TreeSettings, descend, divide, histogram_of
 from starcast.models.trees import Tree
 from starcast.session import ship_package
 from starcast.sources.scratch import Passes
 
-_PACKET = pa.schema({"slot": pa.int32(), "is_histogram": pa.bool_(), "content": pa.binary()})
-_OUTCOME = pa.schema({"content": pa.binary()})
+_BLOCKS = "content binary"
 
-_Result = TypeVar("_Result")
+# A row of the scratch table holds at most so many points.
+_BLOCK_POINTS = 10_000
 
-# The path of each node that one task is dealt, with that node's packets.
-_Received = Iterable[tuple[str, Iterable[dict]]]
+# So many of those rows are cached as one set of arrays, which is still small enough for a processor's cache.
+_JOINED_BLOCKS = 16
+
+# Up to so many histograms, of some 40 KB each, are collected without adding them up in tasks first.
+_COLLECTED_HISTOGRAMS = 48
 
 
 @dataclass(frozen=True)
@@ -45,10 +49,11 @@ class GrowthLimits:
 
     Attributes:
         fewest_task_points: more tasks are not worth starting for fewer points each.
-        most_task_points: a task walks at most about so many points, of 24 bytes, at a time.
+        most_task_points: a task walks at most about so many points, of some 24 bytes, at a time.
         gathered_points: a node with at most so many points is small.
-        replayed_points: residuals are stored anew once a task would walk more points down finished trees.
+        replayed_points: residuals are cached anew once a task would walk more points down finished trees.
         max_nodes: trees are sent to every executor, so a larger model is refused.
+        unwritten_steps: residuals are written to scratch space after being cached anew so many times.
     """
 
     fewest_task_points: int = 50_000
@@ -56,6 +61,7 @@ class GrowthLimits:
     gathered_points: int = 250_000
     replayed_points: int = 400_000
     max_nodes: int = 10_000_000
+    unwritten_steps: int = 32
 
 
 def boost(
@@ -80,25 +86,27 @@ def boost(
 
 
 class _Residuals:
-    """The points in a cached scratch table, and the finished trees that it does not reflect yet.
+    """The points as cached arrays, and the finished trees that those do not reflect yet.
 
-    A lost executor's share is read from the table again, so no lineage builds up.
+    A lost executor's share is made again from a scratch table, which is renewed before much lineage builds up.
     """
 
     def __init__(self, points: DataFrame, n_points: int, settings: TreeSettings, limits: GrowthLimits):
-        spark, self._settings, self._limits = points.sparkSession, settings, limits
-        n_busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_points / limits.fewest_task_points))
-        self._n_tasks = max(n_busy, math.ceil(n_points / limits.most_task_points))
+        self._spark, self._settings, self._limits = points.sparkSession, settings, limits
+        n_busy = min(self._spark.sparkContext.defaultParallelism, math.ceil(n_points / limits.fewest_task_points))
+        self._n_tasks = n_busy * math.ceil(n_points / limits.most_task_points / n_busy)
         self._most_replayed = limits.replayed_points * self._n_tasks // n_points
-        self._passes, self._finished = Passes(spark, "residuals"), []
-        self._points = points.repartition(self._n_tasks, "bins")
+        self._passes, self._finished = Passes(self._spark, "residuals"), []
+        self._first_blocks = points.repartition(self._n_tasks, "bins").mapInArrow(_rows_as_blocks, _BLOCKS)
+        self._superseded: list[RDD] = []
 
     def __enter__(self) -> _Residuals:
-        self._store(self._points)
+        self._store(self._first_blocks)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._points.unpersist()
+        self._superseded.append(self._points)
+        self._release()
         self._passes.__exit__(*error)
 
     def subtract(self, tree: Tree) -> None:
@@ -106,107 +114,111 @@ class _Residuals:
 
     def histogram(self) -> np.ndarray:
         """The histogram of all points."""
-        settings = self._settings
-
-        def add_up(received: _Received) -> np.ndarray:
-            return sum(_summed(packets, settings) for _, packets in received)
-
-        return sum(self._pass(Growth(settings, open={"": math.inf}), add_up))
+        return self._histograms(Growth(self._settings), [""])[""]
 
     def extend(self, growth: Growth) -> None:
-        """Decide all open nodes in one pass."""
-        settings = self._settings
-        small = {path for path, n_points in growth.open.items() if n_points <= self._limits.gathered_points}
-
-        def grow(received: _Received) -> Growth:
-            part = Growth(settings)
-            for path, packets in received:
-                if path in small:
-                    part.finish(path, np.frombuffer(b"".join(sorted(packet["content"] for packet in packets)), POINT))
-                else:
-                    part.decide(path, _summed(packets, settings))
-            return part
-
-        parts, growth.open = self._pass(growth, grow), {}
-        for part in parts:
-            growth.absorb(part)
-
-    def _pass(self, growth: Growth, receive: Callable[[_Received], _Result]) -> list[_Result]:
-        """Deal the open nodes to tasks, send them their packets, and collect what each task makes of them."""
+        """In one pass, decide the large open nodes and their siblings. If there are none, finish the tree."""
+        parents = {path[:-1] for path, n_points in growth.open.items() if n_points > self._limits.gathered_points}
+        growth.parents = {path: growth.parents[path] for path in parents}
+        if parents:
+            for path, histogram in self._histograms(growth, sorted(map(growth.smaller_child, parents))).items():
+                growth.decide_siblings(path, histogram)
+        else:
+            parts, growth.open = self._subtrees(growth), {}
+            for part in parts:
+                growth.absorb(part)
+        self._release()
+
+    def _histograms(self, growth: Growth, wanted: Sequence[str]) -> dict[str, np.ndarray]:
+        settings, sums = self._settings, dict.fromkeys(wanted, 0.0)
+        parts = self._by_node(growth, wanted).mapValues(lambda points: histogram_of(points, settings))
+        if (n_parts := len(wanted) * self._n_tasks) > _COLLECTED_HISTOGRAMS:
+            parts = parts.reduceByKey(add, min(len(wanted), self._n_tasks, n_parts // _COLLECTED_HISTOGRAMS))
+        for path, histogram in parts.collect():
+            sums[path] += histogram
+        return sums
+
+    def _subtrees(self, growth: Growth) -> list[Growth]:
+        """Deal the open nodes to tasks by size, send them their points, and collect what each task grows."""
+        settings, n_tasks = self._settings, min(len(growth.open), self._n_tasks)
+        slots = {path: slot for slot, path in enumerate(sorted(growth.open, key=growth.open.get))}
+
+        def signed(sender: int, packets: Iterable[tuple[str, Points]]) -> Iterator[tuple]:
+            return ((path, (sender, points)) for path, points in packets)
+
+        def grow(packets: Iterable[tuple]) -> Iterator[Growth]:
+            part, received = Growth(settings), defaultdict(list)
+            for path, packet in packets:
+                received[path].append(packet)
+            for path in sorted(received):
+                part.finish(path, Points.joined(own for _, own in sorted(received.pop(path), key=itemgetter(0))))
+            yield part
+
+        packets = self._by_node(growth, list(slots)).mapPartitionsWithIndex(signed)
+        return packets.partitionBy(n_tasks, slots.get).mapPartitions(grow).collect()
+
+    def _by_node(self, growth: Growth, wanted: Sequence[str]) -> RDD:
+        """The path of each wanted node with the points that a task has of it."""
         if len(self._finished) > self._most_replayed:
             self._catch_up()
-        sender = _Sender(self._settings, self._limits, self._finished, *growth.routes(), growth.open)
-        paths = list(growth.open)
+        finished, (routes, paths), wanted = self._finished, growth.routes(wanted), set(wanted)
 
-        def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            by_node = groupby((packet for batch in batches for packet in batch.to_pylist()), itemgetter("slot"))
-            outcome = receive((paths[slot], packets) for slot, packets in by_node)
-            yield pa.record_batch([[pickle.dumps(outcome)]], _OUTCOME)
+        def packets(cached: Iterable[Points]) -> Iterator[tuple[str, Points]]:
+            parts = defaultdict(list)
+            for points in (_after(own, finished) for own in cached):
+                for place, rows, here in divide(routes, points.bins):
+                    if paths[place] in wanted and here.any():
+                        parts[paths[place]].append(points.take(rows.compress(here)))
+            return ((path, Points.joined(parts.pop(path))) for path in list(parts))
 
-        packets = self._points.mapInArrow(sender.packets, from_arrow_schema(_PACKET))
-        dealt = packets.repartitionById(min(len(paths), self._n_tasks), "slot").sortWithinPartitions("slot")
-        return [pickle.loads(content) for (content,) in dealt.mapInArrow(kernel, from_arrow_schema(_OUTCOME)).collect()]
+        return self._points.mapPartitions(packets)
 
     def _catch_up(self) -> None:
         finished, self._finished = self._finished, []
+        self._superseded.append(self._points)
+        points = self._points.map(lambda own: _after(own, finished))
+        if self._n_unwritten < self._limits.unwritten_steps:
+            self._cache(points, self._n_unwritten + 1)
+        else:
+            self._store(self._spark.createDataFrame(points.flatMap(_points_as_blocks), _BLOCKS))
 
-        def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch([*batch.columns[:2], _after(batch, finished)["residual"]], batch.schema)
+    def _store(self, blocks: DataFrame) -> None:
+        stored = self._passes.advance(blocks.withColumn("task", F.spark_partition_id()))
+        self._cache(stored.repartitionById(self._n_tasks, "task").rdd.mapPartitions(_blocks_as_points), 0)
 
-        self._store(self._points.mapInArrow(kernel, self._points.schema))
+    def _cache(self, points: RDD, n_unwritten: int) -> None:
+        self._points, self._n_unwritten = points.persist(StorageLevel.MEMORY_AND_DISK_DESER), n_unwritten
 
-    def _store(self, points: DataFrame) -> None:
-        stored = self._passes.advance(points)
-        self._points.unpersist()
-        self._points = stored.persist()
+    def _release(self) -> None:
+        """Drop the earlier caches, once a pass has filled the current one from them."""
+        while self._superseded:
+            self._superseded.pop().unpersist()
 
 
-@dataclass(frozen=True)
-class _Sender:
-    """The sending side of one pass."""
-
-    settings: TreeSettings
-    limits: GrowthLimits
-    finished: Sequence[Tree]
-    routes: Tree
-    paths: Sequence[str]
-    open: dict[str, float]
-
-    def packets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each open node, its points here, or their histogram if the node is large and that is shorter."""
-        slots = {path: slot for slot, path in enumerate(self.open)}
-        histogram_bytes = np.empty(self.settings.histogram_shape).nbytes
-        for first in batches:
-            chunk = pa.concat_batches([first, *islice(batches, self.limits.most_task_points // len(first))])
-            rows = []
-            for path, own in self._by_open_node(_after(chunk, self.finished)):
-                is_histogram = bool(self.open[path] > self.limits.gathered_points and own.nbytes > histogram_bytes)
-                content = histogram_of(own, self.settings) if is_histogram else own
-                rows.append({"slot": slots[path], "is_histogram": is_histogram, "content": content.tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, _PACKET)
-
-    def _by_open_node(self, points: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-        places = descend(self.routes, points["bins"])
-        groups = np.split(points.take(np.argsort(places, kind="stable")), np.cumsum(np.bincount(places))[:-1])
-        return ((path, own) for path, own in zip(self.paths, groups) if len(own) and path in self.open)
-
-
-def _summed(packets: Iterable[dict], settings: TreeSettings) -> np.ndarray:
-    """The histogram of one node."""
-    return sum(
-        np.frombuffer(packet["content"]).reshape(settings.histogram_shape)
-        if packet["is_histogram"]
-        else histogram_of(np.frombuffer(packet["content"], POINT), settings)
-        for packet in packets
-    )
-
-
-def _after(batch: pa.RecordBatch, trees: Sequence[Tree]) -> np.ndarray:
+def _rows_as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bins, weight, residual = (batch[name].to_numpy() for name in Points._fields)
+        points = Points(unpacked_bins(bins), weight.astype(np.min_scalar_type(int(weight.max(initial=0)))), residual)
+        yield pa.record_batch({"content": [pickle.dumps(points)]})
+
+
+def _points_as_blocks(points: Points) -> Iterator[tuple[bytes]]:
+    for start in range(0, len(points.weight), _BLOCK_POINTS):
+        yield (pickle.dumps(Points(*(column[..., start : start + _BLOCK_POINTS] for column in points))),)
+
+
+def _blocks_as_points(rows: Iterable) -> Iterator[Points]:
+    blocks = (pickle.loads(row.content) for row in rows)
+    while some := list(islice(blocks, _JOINED_BLOCKS)):
+        yield Points.joined(some)
+
+
+def _after(points: Points, trees: Sequence[Tree]) -> Points:
     """The points with the residuals that the trees leave."""
-    bins, weights, residuals = (batch[name].to_numpy() for name in POINT.names)
-    scores = sum(tree["value"][descend(tree, bins)] for tree in trees)
-    return np.asarray(np.rec.fromarrays([bins, weights, residuals - weights * scores], POINT))
+    if not trees:
+        return points
+    scores = sum(tree["value"].take(descend(tree, points.bins)) for tree in trees)
+    return points._replace(residual=points.residual - points.weight * scores)
 
 
 def _with_real_thresholds(tree: Tree, thresholds: Sequence[np.ndarray]) -> Tree:

@@ -11,9 +11,9 @@ from pyspark.ml.regression import GBTRegressionModel
 from starcast.models import hybrid, inspection, tree_growth
 from starcast.models.binning import ValueTally
 from starcast.models.boosting import RatingModel, TrainingSet
-from starcast.models.splitting import TreeSettings
+from starcast.models.splitting import Growth, Points, TreeSettings, descend
 from starcast.models.tree_growth import GrowthLimits
-from starcast.models.trees import with_feature_vector
+from starcast.models.trees import is_split, with_feature_vector
 from starcast.operators.features import FEATURES, Profiles
 from starcast.schemas import BUSINESS_PROFILES, USER_PROFILES
 from starcast.sources.tables import small_table
@@ -117,6 +117,37 @@ def test_lost_cached_points_are_read_again(spark, sample, training, monkeypatch)
     assert_is_plain_boosting(spark, fitted, *sample)
 
 
+def test_large_nodes_count_one_of_two_siblings_and_points_move_once_a_tree(spark, sample, training, monkeypatch):
+    calls = {"_histograms": [], "_subtrees": [], "_store": []}
+    for name, seen in calls.items():
+        step = getattr(tree_growth._Residuals, name)
+        monkeypatch.setattr(tree_growth._Residuals, name, lambda *given, s=step, c=seen: c.append(given) or s(*given))
+    fitted = training.fit(FEW_TREES, GrowthLimits(most_task_points=500, gathered_points=150, replayed_points=0))
+    assert_is_plain_boosting(spark, fitted, *sample)
+    assert len(calls["_histograms"]) > 1 + FEW_TREES.n_trees
+    assert all(len({path[:-1] for path in paths}) == len(paths) for *_, paths in calls["_histograms"])
+    assert (len(calls["_subtrees"]), len(calls["_store"])) == (FEW_TREES.n_trees, 1)
+
+
+def test_rewritten_residuals_and_histograms_added_up_in_tasks_give_the_same_trees(spark, sample, training, monkeypatch):
+    monkeypatch.setattr(tree_growth, "_COLLECTED_HISTOGRAMS", 1)
+    limits = GrowthLimits(most_task_points=500, gathered_points=250, replayed_points=0, unwritten_steps=1)
+    assert_is_plain_boosting(spark, training.fit(replace(FEW_TREES, n_trees=5), limits), *sample)
+
+
+def test_many_points_reach_by_masks_the_leaves_that_they_were_grown_into():
+    draw = np.random.default_rng(7)
+    bins = draw.integers(0, 40, (len(FEATURES), 60_000)).astype(np.uint16)
+    residuals = bins[0] / 10 + (bins[1] == 0) * 2 + np.sin(bins[2] / 5) + draw.normal(0, 0.5, 60_000)
+    growth = Growth(TreeSettings())
+    growth.finish("", Points(bins, np.ones(60_000, np.uint8), residuals))
+    tree, places = growth.tree(), descend(growth.tree(), bins)
+    leaves = ~is_split(tree)
+    assert leaves.sum() > 50
+    np.testing.assert_equal(np.bincount(places)[leaves], tree["n_rows"][leaves])
+    np.testing.assert_allclose(0.2 * np.bincount(places, residuals)[leaves], (tree["value"] * tree["n_rows"])[leaves])
+
+
 @pytest.mark.parametrize(("n_each", "n_nodes"), [(2, 1), (3, 3)])
 def test_only_the_summed_gain_decides_however_few_the_rows(spark, n_each, n_nodes):
     features, labels = np.repeat([[0.0] * 6, [1.0] * 6], n_each, axis=0), np.repeat([1.0, 5.0], n_each)
