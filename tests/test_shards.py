@@ -100,6 +100,11 @@ def test_cross_validation_predicts_in_place(spark, folder, check):
     check(lambda: validation.cross_validate(read_table(spark, folder, "ratings")), sql.CROSS_VALIDATION)
 
 
+def test_audiences_are_the_same_whether_or_not_a_business_is_crowded(matrix, check):
+    crowded = replace(matrix, limits=replace(LIMITS, shard_pairs=1000))
+    check(lambda: recommend.business_audiences(crowded), recommendations_sql.BUSINESS_AUDIENCES)
+
+
 @pytest.fixture
 def feed(spark, folder):
     return read_feed(spark, table_path(folder, "rating_events"), TABLES["rating_events"])
