@@ -130,12 +130,13 @@ def weight_by_means(kind: str) -> Column:
 def overlapping_moments(matrix: RatingMatrix, min_common: int, targets: DataFrame | None = None) -> DataFrame:
     """``item < neighbor`` and their moments, for all businesses with at least ``min_common`` common raters.
 
-    With ``targets``, only the pairs that involve one of these ``item`` codes.
+    With ``targets``, only the pairs that involve one of these ``item`` codes. Co-ratings too few to fill a shard
+    are not worth packing.
     """
     cells = matrix.cells.where(f"raters >= {min_common} AND history > 1")
     if matrix.long_histories_dominate and min_common > 1:
         moments = pair_moments(_sparing_long_histories(matrix, cells, min_common, targets))
-    elif targets is not None:
+    elif targets is not None or matrix.n_co_ratings <= matrix.limits.shard_pairs:
         moments = pair_moments(paired_co_ratings(matrix, cells, targets))
     else:
         moments = _all_moments(matrix, cells, {})
