@@ -5,7 +5,7 @@ A request compares its business with every business that its user rated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals
@@ -19,7 +19,7 @@ from starcast.operators.neighborhood import (
     targets_of,
 )
 from starcast.operators.ratings import BLOCK_SIZE, MEAN_KINDS
-from starcast.operators.shards import LOCAL_PAIR, in_memory
+from starcast.operators.shards import LOCAL_PAIR, SHARD, in_memory
 from starcast.operators.similarity import (
     INDEX_KEYS,
     as_probes,
@@ -50,6 +50,16 @@ def _local_co_ratings(sharded: ShardedRequests, *values: str) -> DataFrame:
     return sharded.co_ratings(own, cells).where("item != neighbor")
 
 
+def _named_overlaps(sharded: ShardedRequests, co_rated: DataFrame, *summaries: Column) -> DataFrame:
+    """Both ids, and ``summaries`` of the local co-ratings, of each needed pair that has any.
+
+    Most candidates have no common rater. So they travel as bare codes, and only the others get an id afterwards.
+    """
+    overlaps = sharded.needed(co_rated).groupBy(LOCAL_PAIR[::-1]).agg(*summaries)
+    targets = sharded.shards.deal(sharded.requests.select("item", BUSINESS).distinct())
+    return sharded.matrix.with_ids(overlaps.join(in_memory(targets), [SHARD, "item"]).drop(SHARD, "item"))
+
+
 def _local_rater_lists(sharded: ShardedRequests) -> DataFrame:
     """``common_raters`` within shards. No list is longer than the raters of a business that fits one."""
     shared = sharded.needed(_local_co_ratings(sharded))
@@ -141,7 +151,8 @@ def common_rater_blocks(matrix: RatingMatrix, requests: DataFrame, block_size: i
     """The lists of ``common_raters`` in blocks, so that no record is huge. An empty list has none."""
 
     def in_shards(sharded: ShardedRequests) -> DataFrame:
-        lists = _local_rater_lists(sharded).where("n_common > 0")
+        raters = F.sort_array(F.collect_list(USER)).alias("user_ids"), F.count("*").alias("n_common")
+        lists = _named_overlaps(sharded, _local_co_ratings(sharded), *raters)
         blocks = lists.selectExpr("*", f"explode(sequence(0L, (n_common - 1) div {block_size})) AS block_no")
         user_ids = f"slice(user_ids, int(block_no * {block_size} + 1), {block_size}) AS user_ids"
         return blocks.selectExpr(*INDEX_KEYS, "block_no", user_ids, "n_common")

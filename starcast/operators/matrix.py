@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import deviation
-from starcast.operators.ratings import MEAN_KINDS, counted_ratings, distinct_pairs, rating_stats
-from starcast.operators.shards import BLOCK, Shards, as_neighbors, visits_and_blocks
+from starcast.operators.ratings import MEAN_KINDS, distinct_pairs, rating_stats, ratings_by_user
+from starcast.operators.shards import BLOCK, Packing, Shards, as_neighbors, visits_and_blocks
 from starcast.operators.skew import numbered
 from starcast.schemas import BUSINESS, PAIR, USER
 from starcast.session import side_by_side
@@ -87,7 +87,8 @@ class RatingMatrix:
     @classmethod
     def build(cls, ratings: DataFrame, limits: Limits = Limits()) -> RatingMatrix:
         """Clean, summarise and code ``seq, user_id, business_id, stars`` rows."""
-        return cls.from_counted(materialize(counted_ratings(ratings), "counted"), ratings, limits)
+        rows = materialize(ratings_by_user(ratings).drop("seq"), "ratings")
+        return cls.from_counted(rows.where("is_counted"), rows.where("NOT is_counted"), limits)
 
     @classmethod
     def from_counted(
@@ -95,7 +96,7 @@ class RatingMatrix:
     ) -> RatingMatrix:
         """From usable ratings, one per pair, that are cheap to read.
 
-        ``ratings`` are the rows they were chosen from, if any were overwritten.
+        ``ratings`` hold the rows that they overwrote, if any, and may hold them too.
         """
         counted = counted.select(*PAIR, "stars")
         ratings = counted.limit(0) if ratings is None else ratings
@@ -112,7 +113,7 @@ class RatingMatrix:
         (users, n_users), (businesses, n_businesses) = side_by_side(
             spark, lambda: numbered(user_facts, "user"), lambda: numbered(business_facts, "item")
         )
-        joined = counted.join(businesses, BUSINESS, "left").join(users, USER, "left")
+        joined = counted.join(users, USER, "left").join(businesses, BUSINESS, "left")
         is_long = f"history > {limits.long_history}"
         shape = users.unionByName(businesses, allowMissingColumns=True).selectExpr(
             "zeroifnull(sum(history)) AS n_cells",
@@ -142,6 +143,11 @@ class RatingMatrix:
         """How often a user rated two businesses."""
         return self.users.selectExpr("zeroifnull(sum(history / 2 * (history - 1)))").first()[0]
 
+    @cached_property
+    def packing(self) -> Packing:
+        """The narrowest form in which the cells can travel."""
+        return Packing.of(self.cells)
+
     def shards(self, n_pairs: float | None = None) -> Shards:
         """The shards for work on so many pairs, or else on all co-ratings."""
         return self.limits.shards(self.cells.sparkSession, self.n_co_ratings if n_pairs is None else n_pairs)

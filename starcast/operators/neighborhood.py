@@ -83,11 +83,12 @@ class ShardedRequests:
 
     def candidates(self, cells: DataFrame) -> DataFrame:
         """Each request against its user's ``cells``, the target too if it is among them."""
-        return self.shards.against_history(self.requests, cells)
+        return self.shards.against_history(self.requests, cells, packing=self.matrix.packing)
 
     def co_ratings(self, own: DataFrame, cells: DataFrame) -> DataFrame:
         """Each of the ``own`` cells of a requested business against its user's ``cells``, itself included."""
-        return self.shards.against_history(lookup(own, targets_of(self.requests), "item", "left_semi"), cells)
+        requested = lookup(own, targets_of(self.requests), "item", "left_semi")
+        return self.shards.against_history(requested, cells, packing=self.matrix.packing)
 
     def needed(self, co_rated: DataFrame) -> DataFrame:
         """The ``co_ratings`` of the pairs that have a candidate."""

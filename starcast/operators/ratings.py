@@ -8,7 +8,7 @@ values, overwritten ones included: ratings of 5, 5 and 2 make 4 and 3.5.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals
@@ -68,6 +68,16 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
     return latest_ratings(ratings).select(*PAIR, "stars")
 
 
+def ratings_by_user(ratings: DataFrame) -> DataFrame:
+    """The usable ratings in the order of their pairs, and whether each ``is_counted``.
+
+    In that order a user's id is stored, shuffled and summed up about once, not once for each rating. A long history
+    is still cut into several tasks.
+    """
+    rows = usable_ratings(ratings).select("seq", *PAIR, "stars").repartitionByRange(*PAIR)
+    return rows.withColumn("is_counted", F.row_number().over(Window.partitionBy(PAIR).orderBy(F.desc("seq"))) == 1)
+
+
 def by_side(rows: DataFrame, *columns: str) -> DataFrame:
     """Every row twice, as ``side`` and ``id``: once for its user and once for its business."""
     sides = [F.struct(F.lit(side).alias("side"), F.col(key).alias("id")) for side, key in SIDES.items()]

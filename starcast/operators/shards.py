@@ -24,6 +24,9 @@ HOME = "home"
 # More tasks are not worth starting for fewer rows each.
 _FEWEST_ROWS = 50_000
 
+# The place of a star value among so many fits in a byte.
+_MOST_STAR_VALUES = 127
+
 
 def as_neighbors(cells: DataFrame) -> DataFrame:
     """Cells renamed for the far side of a join: ``item`` is ``neighbor``, the rest ``neighbor_*``."""
@@ -52,6 +55,41 @@ def in_memory(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash")
 
 
+@dataclass(frozen=True)
+class Packing:
+    """How neighbours are narrowed, without loss, while they travel. By default they are not.
+
+    Attributes:
+        short_codes: all codes fit in four bytes.
+        star_values: all stars that occur, if they are few enough to travel as their place in this list.
+    """
+
+    short_codes: bool = False
+    star_values: tuple[float, ...] = ()
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> Packing:
+        """The narrowest packing that holds all the cells."""
+        values = cells.groupBy("stars").agg(F.max(F.greatest("user", "item")).alias("code"))
+        some = values.orderBy(F.desc("code")).take(_MOST_STAR_VALUES + 1)
+        star_values = sorted(row.stars for row in some) if len(some) <= _MOST_STAR_VALUES else ()
+        return cls(all(row.code < 2**31 for row in some), tuple(star_values))
+
+    def pack(self, neighbors: DataFrame) -> DataFrame:
+        """Narrow ``neighbor``, and ``neighbor_stars`` if the rows have them."""
+        if self.star_values and "neighbor_stars" in neighbors.columns:
+            place = F.array_position(F.lit(list(self.star_values)), F.col("neighbor_stars"))
+            neighbors = neighbors.withColumn("neighbor_stars", place.cast("tinyint"))
+        return neighbors.withColumn("neighbor", F.col("neighbor").cast("int")) if self.short_codes else neighbors
+
+    def unpack(self, neighbors: DataFrame) -> DataFrame:
+        """Undo ``pack``."""
+        if self.star_values and "neighbor_stars" in neighbors.columns:
+            stars = F.get(F.lit(list(self.star_values)), F.col("neighbor_stars") - 1)
+            neighbors = neighbors.withColumn("neighbor_stars", stars)
+        return neighbors.withColumn("neighbor", F.col("neighbor").cast("bigint")) if self.short_codes else neighbors
+
+
 @dataclass(frozen=True)
 class Shards:
     """``count`` shards, to which histories travel in blocks of about ``block_size`` ratings."""
@@ -71,15 +109,20 @@ class Shards:
         return rows.withColumn(SHARD, shard).repartitionById(self.count, SHARD)
 
     def against_history(
-        self, rows: DataFrame, cells: DataFrame, keep: Callable[[Column], Column] | None = None
+        self,
+        rows: DataFrame,
+        cells: DataFrame,
+        keep: Callable[[Column], Column] | None = None,
+        packing: Packing = Packing(),
     ) -> DataFrame:
         """Match each row with its user's ``cells`` as neighbours, in the ``shard`` of the row's ``item``.
 
-        ``keep`` sees each neighbour as a struct, and chooses those that are sent.
+        ``keep`` sees each neighbour as a struct, and chooses those that are sent. The ``packing`` must hold the cells.
         """
         visits, blocks = visits_and_blocks(rows, cells, self.block_size)
         own, far = rows.columns, blocks.drop(*BLOCK).columns
-        packed = blocks.repartition(*BLOCK).groupBy(BLOCK).agg(F.collect_list(F.struct(*far)).alias("entries"))
+        entries = F.collect_list(F.struct(*far)).alias("entries")
+        packed = packing.pack(blocks).repartition(*BLOCK).groupBy(BLOCK).agg(entries)
         met = visits.join(packed.hint("merge"), BLOCK)
         if keep:
             # As a plain column, the filter would be evaluated again for each test of its result.
@@ -87,4 +130,4 @@ class Shards:
         lists = self.deal(met.selectExpr(*own, *(f"entries.{name} AS all_{name}" for name in far)))
         values = (f"get(all_{name}, place) AS {name}" for name in far if name != "neighbor")
         unpacked = lists.selectExpr("*", "posexplode(all_neighbor) AS (place, neighbor)")
-        return unpacked.selectExpr(SHARD, *own, "neighbor", *values)
+        return packing.unpack(unpacked.selectExpr(SHARD, *own, "neighbor", *values))

@@ -108,18 +108,22 @@ def without_slow_paths(spark):
 
 @pytest.fixture(scope="session")
 def shuffled_rows(spark):
-    """A context manager whose list ends up with the rows that each stage run inside it wrote to a shuffle."""
+    """A context manager whose list ends up with the rows that each stage run inside it wrote to a shuffle.
+
+    With the unit ``bytes``, it has their size instead.
+    """
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
 
     @contextmanager
-    def watch():
+    def watch(unit="records"):
         wait_for_events, counts = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, []
         wait_for_events(60_000)
         with log.open("rb") as events:
             events.seek(0, os.SEEK_END)
             yield counts
             wait_for_events(60_000)
-            counts.extend(map(int, re.findall(rb'shuffle\.write\.recordsWritten","Value":(\d+)', events.read())))
+            written = rf'shuffle\.write\.{unit}Written","Value":(\d+)'.encode()
+            counts.extend(map(int, re.findall(written, events.read())))
 
     return watch
 
