@@ -59,6 +59,11 @@ def test_packing_loses_nothing(spark, n_values, top_code):
     assert (restored.dtypes, restored.collect()) == (neighbors.dtypes, rows)
 
 
+def test_a_vote_takes_few_bytes(spark, shuffled_bytes):
+    matrix = RatingMatrix.build(made_up_ratings(spark, 200, 300, 50), Limits(shard_pairs=5000))
+    assert max(shuffled_bytes(lambda: recommend.recommend_businesses(matrix).toArrow())) < 4_000_000
+
+
 def test_building_a_matrix_shuffles_the_ids_few_times(spark, shuffled_bytes):
     ratings = made_up_ratings(spark, 5000, 5000, 8)
     assert sum(shuffled_bytes(lambda: RatingMatrix.build(ratings))) < 20_000_000
