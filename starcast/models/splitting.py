@@ -185,12 +185,15 @@ def descend(tree: Tree, bins: np.ndarray) -> np.ndarray:
     for place, rows, here in divide(tree, bins, _FEWEST_MASKED):
         places[rows.compress(here)] = place
     moving = np.flatnonzero((left != LEAF).take(places))
+    at, flat, starts = places.take(moving), bins.ravel(), tree["feature"] * np.intp(bins.shape[1])
+    # Where missing values turn right, bins count from one lower, which wraps their bin around to the highest number.
+    shifts = (~tree["missing_left"]).astype(np.uint16)
+    bounds = tree["threshold"].astype(np.uint16) - shifts
     while len(moving):
-        splits = tree.take(places[moving])
-        own = bins[splits["feature"], moving]
-        right = np.where(own == MISSING, ~splits["missing_left"], own > splits["threshold"])
-        places[moving] = left[places[moving]] + right
-        moving = moving[left[places[moving]] != LEAF]
+        right = flat.take(starts.take(at) + moving) - shifts.take(at) > bounds.take(at)
+        places[moving] = at = left.take(at) + right
+        onward = np.flatnonzero(left.take(at) != LEAF)
+        moving, at = moving.take(onward), at.take(onward)
     return places
 
 

@@ -11,10 +11,11 @@ make, neither do the remaining trees.
 
 from __future__ import annotations
 
+import heapq
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from operator import add, itemgetter
@@ -42,6 +43,9 @@ _JOINED_BLOCKS = 16
 # Up to so many histograms, of some 40 KB each, are collected without adding them up in tasks first.
 _COLLECTED_HISTOGRAMS = 48
 
+# One task grows the subtree of so many points in about the time that it takes to start a pass.
+_ALWAYS_GATHERED = 250_000
+
 
 @dataclass(frozen=True)
 class GrowthLimits:
@@ -50,7 +54,7 @@ class GrowthLimits:
     Attributes:
         fewest_task_points: more tasks are not worth starting for fewer points each.
         most_task_points: a task walks at most about so many points, of some 24 bytes, at a time.
-        gathered_points: a node with at most so many points is small.
+        gathered_points: a node with at most so many points is small. By default, that is a task's share of them.
         replayed_points: residuals are cached anew once a task would walk more points down finished trees.
         max_nodes: trees are sent to every executor, so a larger model is refused.
         unwritten_steps: residuals are written to scratch space after being cached anew so many times.
@@ -58,7 +62,7 @@ class GrowthLimits:
 
     fewest_task_points: int = 50_000
     most_task_points: int = 2_000_000
-    gathered_points: int = 250_000
+    gathered_points: int | None = None
     replayed_points: int = 400_000
     max_nodes: int = 10_000_000
     unwritten_steps: int = 32
@@ -95,6 +99,8 @@ class _Residuals:
         self._spark, self._settings, self._limits = points.sparkSession, settings, limits
         n_busy = min(self._spark.sparkContext.defaultParallelism, math.ceil(n_points / limits.fewest_task_points))
         self._n_tasks = n_busy * math.ceil(n_points / limits.most_task_points / n_busy)
+        share = max(_ALWAYS_GATHERED, n_points // self._n_tasks)
+        self._most_gathered = share if limits.gathered_points is None else limits.gathered_points
         self._most_replayed = limits.replayed_points * self._n_tasks // n_points
         self._passes, self._finished = Passes(self._spark, "residuals"), []
         self._first_blocks = points.repartition(self._n_tasks, "bins").mapInArrow(_rows_as_blocks, _BLOCKS)
@@ -118,7 +124,7 @@ class _Residuals:
 
     def extend(self, growth: Growth) -> None:
         """In one pass, decide the large open nodes and their siblings. If there are none, finish the tree."""
-        parents = {path[:-1] for path, n_points in growth.open.items() if n_points > self._limits.gathered_points}
+        parents = {path[:-1] for path, n_points in growth.open.items() if n_points > self._most_gathered}
         growth.parents = {path: growth.parents[path] for path in parents}
         if parents:
             for path, histogram in self._histograms(growth, sorted(map(growth.smaller_child, parents))).items():
@@ -141,7 +147,7 @@ class _Residuals:
     def _subtrees(self, growth: Growth) -> list[Growth]:
         """Deal the open nodes to tasks by size, send them their points, and collect what each task grows."""
         settings, n_tasks = self._settings, min(len(growth.open), self._n_tasks)
-        slots = {path: slot for slot, path in enumerate(sorted(growth.open, key=growth.open.get))}
+        slots = _balanced_slots(growth.open, n_tasks)
 
         def signed(sender: int, packets: Iterable[tuple[str, Points]]) -> Iterator[tuple]:
             return ((path, (sender, points)) for path, points in packets)
@@ -155,7 +161,11 @@ class _Residuals:
             yield part
 
         packets = self._by_node(growth, list(slots)).mapPartitionsWithIndex(signed)
-        return packets.partitionBy(n_tasks, slots.get).mapPartitions(grow).collect()
+        gathered = packets.partitionBy(n_tasks, slots.get)
+        parts = gathered.mapPartitions(grow).collect()
+        # Otherwise every tree leaves a copy of the points on disk until the driver happens to collect garbage.
+        gathered.cleanShuffleDependencies()
+        return parts
 
     def _by_node(self, growth: Growth, wanted: Sequence[str]) -> RDD:
         """The path of each wanted node with the points that a task has of it."""
@@ -195,6 +205,15 @@ class _Residuals:
             self._superseded.pop().unpersist()
 
 
+def _balanced_slots(sizes: Mapping[str, float], n_tasks: int) -> dict[str, int]:
+    """The task of each node: from the largest down, the one that has the fewest points so far (Graham, 1969)."""
+    loads, slots = [(0.0, slot) for slot in range(n_tasks)], {}
+    for path in sorted(sizes, key=sizes.get, reverse=True):
+        load, slots[path] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[path], slots[path]))
+    return slots
+
+
 def _rows_as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bins, weight, residual = (batch[name].to_numpy() for name in Points._fields)

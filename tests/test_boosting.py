@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressionModel
 
 from starcast.models import hybrid, inspection, tree_growth
@@ -210,3 +211,28 @@ def test_a_signal_in_the_top_two_percent_of_fans_reaches_model_and_blend(spark):
     blended = hybrid.predict_hybrid(ratings, requests, profiles).toPandas()
     assert np.sqrt(np.mean((blended.model_score - blended.stars) ** 2)) == pytest.approx(errors["model"])
     np.testing.assert_allclose(blended.prediction, 0.01 * blended.cf_score + 0.99 * blended.model_score)
+
+
+def test_nodes_within_a_task_s_share_of_the_points_take_no_pass_of_their_own(spark, monkeypatch):
+    features = (f"double(pmod(xxhash64(id, {number}), 200)) AS {name}" for number, name in enumerate(FEATURES))
+    label = f"{FEATURES[0]} / 50 + sin({FEATURES[1]} / 30) AS label"
+    training = TrainingSet.of(spark.range(600_000).selectExpr(*features).selectExpr("*", label))
+    by_histograms = training.fit(FEW_TREES, GrowthLimits(gathered_points=100_000))
+    passes, extend = [], tree_growth._Residuals.extend
+    monkeypatch.setattr(tree_growth._Residuals, "extend", lambda *given: passes.append(extend(*given)))
+    fitted = training.fit(FEW_TREES, GrowthLimits(fewest_task_points=600_000))
+    assert len(passes) == FEW_TREES.n_trees
+    assert list(inspection.tree_nodes(fitted)) == list(map(pytest.approx, inspection.tree_nodes(by_histograms)))
+
+
+def test_gathered_nodes_are_dealt_evenly():
+    sizes = {"LL": 100, "LRL": 20, "LRR": 30, "RL": 25, "RR": 25}
+    slots = tree_growth._balanced_slots(sizes, 2)
+    assert [sum(size for path, size in sizes.items() if slots[path] == slot) for slot in range(2)] == [100, 100]
+
+
+def test_gathered_points_are_dropped_from_disk_after_each_tree(training, monkeypatch):
+    dropped, drop = [], RDD.cleanShuffleDependencies
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda *given: dropped.append(drop(*given)))
+    fitted = training.fit(replace(FEW_TREES, n_trees=4))
+    assert len(dropped) == sum(len(tree) > 1 for tree in fitted.trees) > 1
