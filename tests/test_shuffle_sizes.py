@@ -67,3 +67,18 @@ def test_a_vote_takes_few_bytes(spark, shuffled_bytes):
 def test_building_a_matrix_shuffles_the_ids_few_times(spark, shuffled_bytes):
     ratings = made_up_ratings(spark, 5000, 5000, 8)
     assert sum(shuffled_bytes(lambda: RatingMatrix.build(ratings))) < 20_000_000
+
+
+def test_a_refreshed_index_leaves_few_shuffle_files_behind(spark, shuffled_bytes, tmp_path):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    ratings = made_up_ratings(spark, 40, 30, 10)
+    events = [(*row[1:3], 2.0, None, datetime(2024, 3, 4, tzinfo=UTC)) for row in ratings.take(20)]
+    pq.write_table(in_order(spark, events, TABLES["rating_events"]).toArrow(), tmp_path / "events.parquet")
+    feed, earlier = read_feed(spark, str(tmp_path / "events.parquet"), TABLES["rating_events"]), shuffle_files()
+    sizes = shuffled_bytes(lambda: track_similar_businesses(feed, ratings, str(tmp_path / "job")).catch_up())
+    left = {path.name.split("_")[1] for path in shuffle_files() - earlier}
+    assert len(left) < sum(map(bool, sizes)) / 10
