@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import nine_decimals, total
 from starcast.functions.scores import NEUTRAL_STARS, weighted_rating
-from starcast.functions.weights import MAX_WEIGHT
+from starcast.functions.weights import MAX_WEIGHT, deviation
 from starcast.operators.coldstart import first_available
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import MEAN_KINDS
@@ -96,9 +96,20 @@ class ShardedRequests:
         return co_rated.join(in_memory(pairs), LOCAL_PAIR, "left_semi")
 
     def moments(self, means: Sequence[str] = MEAN_KINDS) -> DataFrame:
-        """The ``pair_moments`` of the needed pairs by ``LOCAL_PAIR``."""
-        cells = self.matrix.cells.select("user", "item", "history", *(f"{kind}_deviation" for kind in means))
-        return matched_moments(self.needed(self.co_ratings(cells, cells)), LOCAL_PAIR, means)
+        """The ``pair_moments`` of the needed pairs by ``LOCAL_PAIR``.
+
+        There are several co-ratings for each candidate. So they bring only their stars, and the candidates the means.
+        """
+
+        def cells(*values: str) -> DataFrame:
+            return self.matrix.cells.select("user", "item", "history", *values)
+
+        centres = {f"neighbor_{kind}_deviation": f"neighbor_{kind}_mean" for kind in means}
+        pairs = self.candidates(cells(*(f"{kind}_mean" for kind in means))).select(*LOCAL_PAIR, *centres.values())
+        co_rated = self.co_ratings(cells(*(f"{kind}_deviation" for kind in means)), cells("stars"))
+        deviations = {name: deviation(F.col("neighbor_stars"), F.col(centre)) for name, centre in centres.items()}
+        needed = co_rated.join(in_memory(pairs.distinct()), LOCAL_PAIR)
+        return matched_moments(needed.withColumns(deviations), LOCAL_PAIR, means)
 
 
 # Finds the evidence for sharded requests, by ``LOCAL_PAIR``.

@@ -49,6 +49,11 @@ def test_candidates_without_common_raters_travel_without_ids(sparse, shuffled_by
     assert max(shuffled_bytes(lambda: comparisons.common_rater_blocks(*sparse).toArrow())) < 2_500_000
 
 
+def test_co_ratings_travel_without_their_deviations(sparse, shuffled_bytes):
+    variants = {"distinct": ("distinct", 50), "rater": ("rater", 50)}
+    assert max(shuffled_bytes(lambda: neighborhood.predict_variants(*sparse, variants).toArrow())) < 1_500_000
+
+
 @pytest.mark.parametrize("n_values", [0, 127, 128])
 @pytest.mark.parametrize("top_code", [2**31 - 1, 2**31])
 def test_packing_loses_nothing(spark, n_values, top_code):
