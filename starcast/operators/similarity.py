@@ -154,7 +154,8 @@ def _all_moments(matrix: RatingMatrix, cells: DataFrame, labels: dict[str, Colum
         return pair_moments(_as_co_ratings(matrix, matched.withColumns(labels), *keys), [*keys, "pair"])
 
     is_hot = (F.col("raters") > matrix.limits.hot_business) & matrix.has_hot_pair
-    matched = matrix.shards().against_history(cells.where(~is_hot), cells, is_more_rated)
+    neighbors = cells.drop(*(f"{kind}_mean" for kind in MEAN_KINDS))
+    matched = matrix.shards().against_history(cells.where(~is_hot), neighbors, is_more_rated, matrix.packing)
     moments = summed(matched, SHARD, *labels).drop(SHARD)
     if not matrix.has_hot_pair:
         return moments
