@@ -19,6 +19,9 @@ from starcast.session import ship_package
 # A kernel sees about this much text at a time, or one longer text, which bounds its memory.
 CHUNK_BYTES = 1 << 21
 
+# The same for a kernel that holds several numbers for each character.
+SMALL_CHUNK_BYTES = 1 << 20
+
 _CARRIED = "_carried_"
 
 Columns = Mapping[str, Any]
@@ -97,7 +100,18 @@ def _as_column(value: Any, n_rows: int) -> Any:
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Run a kernel over each partition's batches. It yields its output as dicts of columns."""
     build = batch_builder(rows, schema)
-    return rows.mapInArrow(lambda batches: map(build, kernel(batches)), schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from map(build, kernel(batches))
+        _release_unused_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _release_unused_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Otherwise a reused worker stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_groups(

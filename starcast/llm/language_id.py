@@ -29,7 +29,17 @@ from starcast.llm.arrays import (
     segment_sums,
     unpacked_rows,
 )
-from starcast.llm.frames import Batches, Columns, columns_of, enclosed, map_batches, restored, schema_with, text_chunks
+from starcast.llm.frames import (
+    SMALL_CHUNK_BYTES,
+    Batches,
+    Columns,
+    columns_of,
+    enclosed,
+    map_batches,
+    restored,
+    schema_with,
+    text_chunks,
+)
 from starcast.llm.hash_arrays import SortedMap
 from starcast.llm.kneser_ney import context_figures, counts_of_counts, estimate_discounts, interpolated
 from starcast.llm.sharded_map import ShardedMap
@@ -213,7 +223,7 @@ class LanguageIdentifier:
     def _cross_entropies(self, batches: Batches) -> Iterable[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Each chunk with its texts' numbers of characters, and their bits per character by language."""
         models = [self.models.read(shard) for shard in range(len(self.languages))]
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, SMALL_CHUNK_BYTES):
             lengths, bits = np.zeros(len(chunk), np.int64), np.zeros((len(models), len(chunk)))
             for windows, codes, offsets in _windows(chunk["text"], self.order):
                 levels = _levels(windows)
@@ -241,7 +251,7 @@ def _write_models(sample: DataFrame, models: ShardedMap, order: int) -> None:
     """Spark counts the windows. One task then smooths each language, whose size the sample bounds."""
 
     def counted(batches: Batches) -> Iterable[Columns]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, SMALL_CHUNK_BYTES):
             for windows, codes, offsets in _windows(chunk["text"], order):
                 keys = codes * models.n_shards + chunk["shard"].to_numpy()[owners(offsets)]
                 keys, counts = np.unique(keys, return_counts=True)

@@ -24,7 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from starcast.llm.arrays import GOLDEN, from_binary, offsets_of, ranges, to_binary
-from starcast.llm.frames import Batches, Columns, columns_of, enclosed, map_batches, restored, schema_with, text_chunks
+from starcast.llm.frames import (
+    SMALL_CHUNK_BYTES,
+    Batches,
+    Columns,
+    columns_of,
+    enclosed,
+    map_batches,
+    restored,
+    schema_with,
+    text_chunks,
+)
 from starcast.llm.hash_arrays import SortedHashes
 from starcast.llm.text import as_strings, code_points
 from starcast.sources.filesystem import Location
@@ -76,7 +86,7 @@ class PieceTokenizer:
 
         def encoded(batches: Batches) -> Iterable[Columns]:
             encoder = Encoder(self.tables.value)
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, SMALL_CHUNK_BYTES):
                 columns = {**columns_of(chunk), "token_ids": encoder.encode(chunk["text"])}
                 if verify:
                     decoded = self.tables.value.decode(columns["token_ids"])
