@@ -24,6 +24,9 @@ _SPARSEST_MASK = 8
 # Nodes with fewer points are not worth a step of their own, and are walked all together.
 _FEWEST_MASKED = 1024
 
+# Many points are counted in runs of fewer than this, whose arrays stay in a processor's cache.
+_RUN = 2**15
+
 
 class Points(NamedTuple):
     """Each point stands for ``weight`` training rows in the same bins, whose residuals add up to ``residual``.
@@ -151,6 +154,28 @@ class Growth:
 
 
 def histogram_of(points: Points, settings: TreeSettings) -> np.ndarray:
+    """The histogram of some points. Both ways of counting give the same, to the last bit."""
+    pays = 4 * len(points.weight) > _RUN and points.weight.sum() < 2**52 // _RUN
+    return (_all_planes_at_once if pays else _plane_by_plane)(points, settings)
+
+
+def _all_planes_at_once(points: Points, settings: TreeSettings) -> np.ndarray:
+    """One complex sum for each bin. Its real part is a run's weight, with the count as an exact binary fraction."""
+    histogram, sums = np.zeros(settings.histogram_shape), np.zeros(settings.histogram_shape[1:], complex)
+    for start in range(0, len(points.weight), _RUN - 1):
+        run = Points(*(column[..., start : start + _RUN - 1] for column in points))
+        terms = np.empty(len(run.weight), complex)
+        terms.real, terms.imag = run.weight.astype(np.float64) + 1 / _RUN, run.residual
+        for own, bins in zip(sums, run.bins):
+            np.add.at(own, bins.astype(np.intp), terms)
+        fractions, weights = np.modf(sums.real)
+        histogram[:2] += fractions * _RUN, weights
+        sums.real = 0
+    histogram[2] = sums.imag
+    return histogram
+
+
+def _plane_by_plane(points: Points, settings: TreeSettings) -> np.ndarray:
     histogram = np.empty(settings.histogram_shape)
     planes = None, points.weight.astype(np.float64), points.residual
     for feature, bins in enumerate(points.bins):

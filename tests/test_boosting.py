@@ -1,6 +1,7 @@
 """The distributed fit against plain boosting on rows in memory, and what the fitted trees must achieve."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from starcast.models import hybrid, inspection, tree_growth
 from starcast.models.binning import ValueTally
 from starcast.models.boosting import RatingModel, TrainingSet
-from starcast.models.splitting import Growth, Points, TreeSettings, descend
+from starcast.models.splitting import Growth, Points, TreeSettings, descend, histogram_of
 from starcast.models.tree_growth import GrowthLimits
 from starcast.models.trees import is_split, with_feature_vector
 from starcast.operators.features import FEATURES, Profiles
@@ -236,3 +237,23 @@ def test_gathered_points_are_dropped_from_disk_after_each_tree(training, monkeyp
     monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda *given: dropped.append(drop(*given)))
     fitted = training.fit(replace(FEW_TREES, n_trees=4))
     assert len(dropped) == sum(len(tree) > 1 for tree in fitted.trees) > 1
+
+
+@pytest.mark.parametrize("heaviest", [3, 2**18])
+def test_a_large_node_is_counted_exactly_and_in_little_memory(heaviest):
+    draw, n_points = np.random.default_rng(11), 500_000
+    bins = draw.integers(0, [[1], [2], [9], [50], [257], [257]], (len(FEATURES), n_points)).astype(np.uint16)
+    points = Points(bins, draw.integers(1, heaviest, n_points), draw.normal(size=n_points))
+    tracemalloc.start()
+    counts, weights, residuals = histogram_of(points, TreeSettings())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(counts, [np.bincount(own, None, 257) for own in bins])
+    np.testing.assert_array_equal(weights, [np.bincount(own, points.weight, 257) for own in bins])
+    np.testing.assert_allclose(residuals, [np.bincount(own, points.residual, 257) for own in bins], atol=1e-9)
+    assert peak < 2_000_000
+
+
+def test_points_are_counted_exactly_however_heavy():
+    points = Points(np.ones((len(FEATURES), 20_001), np.uint16), np.full(20_001, 2**30), np.zeros(20_001))
+    assert histogram_of(points, TreeSettings())[:, 0, 1].tolist() == [20_001, 20_001 * 2**30, 0]
