@@ -8,12 +8,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.models.boosting import RatingModel, TrainingSet
+from starcast.models.boosting import RatingModel, TrainingSet, evaluate_together
 from starcast.models.inspection import node_table
 from starcast.models.splitting import TreeSettings
 from starcast.operators.events import unique_events
-from starcast.operators.features import Profiles, labelled_features
+from starcast.operators.features import FEATURES, Profiles, labelled_features
 from starcast.operators.ratings import distinct_pairs, usable_ratings
 from starcast.operators.skew import lookup
 from starcast.schemas import PAIR
@@ -33,7 +34,6 @@ class _Trial(NamedTuple):
     name: str
     model: RatingModel
     train_rmse: float | None
-    n_valid: int
     valid_rmse: float | None
 
 
@@ -48,18 +48,18 @@ def tune(
     spark = ratings.sparkSession
     training, validation = side_by_side(
         spark,
-        lambda: TrainingSet.of(labelled_features(ratings, profiles)),
-        lambda: materialize(labelled_features(requests, profiles), "validation"),
+        lambda: TrainingSet.of(labelled_features(ratings, profiles)).binned_for(candidates.values()),
+        lambda: materialize(labelled_features(requests, profiles).select(*FEATURES, "label"), "validation"),
     )
-
-    def trial(name: str) -> _Trial:
-        model = training.fit(candidates[name])
-        return _Trial(name, model, model.training_rmse(training), *model.evaluate(validation))
-
-    trials = side_by_side(spark, *(partial(trial, name) for name in sorted(candidates)))
+    names = sorted(candidates)
+    models = side_by_side(spark, *(partial(training.fit, candidates[name]) for name in names))
+    _, train_errors = evaluate_together(models, training.points)
+    single_rows = validation.withColumns({"weight": F.lit(1), "variance": F.lit(0.0)})
+    n_valid, valid_errors = evaluate_together(models, single_rows)
+    trials = list(map(_Trial, names, models, train_errors, valid_errors))
     best = min(trials, key=lambda tried: _or_worst(tried.valid_rmse))
     best.model.save(model_path)
-    lines = [(t.name, training.n_rows, t.n_valid, t.train_rmse, t.valid_rmse, t is best) for t in trials]
+    lines = [(t.name, training.n_rows, n_valid, t.train_rmse, t.valid_rmse, t is best) for t in trials]
     schema = "setting string, n_train long, n_valid long, train_rmse double, valid_rmse double, is_best boolean"
     return small_table(spark, lines, schema)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import rmse, total
 from starcast.functions.scores import NEUTRAL_STARS, clamp_rating
-from starcast.models.binning import ValueTally, tally_values
+from starcast.models.binning import ValueTally, binned_points, tally_values
 from starcast.models.splitting import TreeSettings
 from starcast.models.tree_growth import GrowthLimits, boost
 from starcast.models.trees import EMPTY_LEAF, NODE, Tree, is_split, read_trees, with_feature_vector, write_ensemble
@@ -45,6 +46,7 @@ class TrainingSet:
     n_points: int
     n_rows: int
     mean_label: float
+    stored_bins: Mapping[int, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, labelled: DataFrame) -> TrainingSet:
@@ -55,15 +57,28 @@ class TrainingSet:
         tallies, figures = side_by_side(points.sparkSession, lambda: tally_values(points), sums.first)
         return cls(points, tallies, *figures)
 
+    def binned_for(self, candidates: Iterable[TreeSettings]) -> TrainingSet:
+        """The same set with its binned points in scratch tables, which the fits with equal ``max_bins`` share."""
+        sizes = {settings.max_bins for settings in candidates}
+        return replace(self, stored_bins={size: materialize(self._binned(size), "binned") for size in sizes})
+
+    def _thresholds(self, max_bins: int) -> list[np.ndarray]:
+        return [tally.thresholds(max_bins) for tally in self.tallies]
+
+    def _binned(self, max_bins: int) -> DataFrame:
+        if max_bins in self.stored_bins:
+            return self.stored_bins[max_bins]
+        centred = self.points.withColumn("label", F.col("label") - self.mean_label)
+        return binned_points(centred, self._thresholds(max_bins))
+
     def fit(self, settings: TreeSettings = TreeSettings(), limits: GrowthLimits = GrowthLimits()) -> RatingModel:
         """Fit all trees of a model. Scores start from the mean label, which the leaves of the first tree include.
 
         Without any row, the model predicts the neutral rating.
         """
         if self.n_rows:
-            centred = self.points.withColumn("label", F.col("label") - self.mean_label)
-            thresholds = [tally.thresholds(settings.max_bins) for tally in self.tallies]
-            trees = boost(centred, self.n_points, thresholds, settings, limits)
+            binned, thresholds = self._binned(settings.max_bins), self._thresholds(settings.max_bins)
+            trees = boost(binned, self.n_points, thresholds, settings, limits)
         else:
             trees = [np.array([EMPTY_LEAF], NODE) for _ in range(settings.n_trees)]
         trees[0]["value"][~is_split(trees[0])] += self.mean_label
@@ -112,9 +127,8 @@ class RatingModel:
 
     def training_rmse(self, training: TrainingSet) -> float | None:
         """The RMSE of the clamped scores on the rows behind the points that the model was fitted on."""
-        miss = F.col("model_score") - F.col("label")
-        squares = F.sum(F.col("weight") * (miss * miss + F.col("variance")))
-        return self.score(training.points).agg(F.sqrt(squares / F.sum("weight"))).first()[0]
+        _, (error,) = evaluate_together([self], training.points)
+        return error
 
     def save(self, path: str) -> None:
         """Write a new model folder. ``model.json`` comes last, so a partial folder cannot be loaded."""
@@ -129,3 +143,14 @@ class RatingModel:
         if (card["features"], card["missing_values"]) != (FEATURES, _MISSING_VALUES):
             raise ValueError(f"The model at {path} has other features, or treats missing ones otherwise: {card}")
         return cls(spark, TreeSettings(**card["settings"]), read_trees(spark, f"{path}/trees"))
+
+
+def evaluate_together(models: Sequence[RatingModel], points: DataFrame) -> tuple[int, list[float | None]]:
+    """The number of rows behind weighted points, and each model's clamped RMSE on those rows, all in one pass."""
+    scored, errors = with_feature_vector(points), []
+    for number, model in enumerate(models):
+        scored = model.ensemble.transform(scored).withColumnRenamed("raw_score", f"score_{number}")
+        miss = clamp_rating(F.col(f"score_{number}")) - F.col("label")
+        errors.append(F.sqrt(F.sum(F.col("weight") * (miss * miss + F.col("variance"))) / F.sum("weight")))
+    n_rows, *figures = scored.agg(total(F.col("weight")), *errors).first()
+    return n_rows, figures

@@ -26,7 +26,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.binning import binned_points, unpacked_bins
+from starcast.models.binning import unpacked_bins
 from starcast.models.splitting import Growth, Points, TreeSettings, descend, divide, histogram_of
 from starcast.models.trees import Tree
 from starcast.session import ship_package
@@ -69,12 +69,12 @@ class GrowthLimits:
 
 
 def boost(
-    points: DataFrame, n_points: int, thresholds: Sequence[np.ndarray], settings: TreeSettings, limits: GrowthLimits
+    binned: DataFrame, n_points: int, thresholds: Sequence[np.ndarray], settings: TreeSettings, limits: GrowthLimits
 ) -> list[Tree]:
-    """Fit trees to points with the six features, a ``weight`` and a mean ``label``, from scores of 0."""
-    ship_package(points.sparkSession.sparkContext)
+    """Fit trees, from scores of 0, to the ``binned_points`` that ``n_points`` make between the thresholds."""
+    ship_package(binned.sparkSession.sparkContext)
     trees = []
-    with _Residuals(binned_points(points, thresholds), n_points, settings, limits) as residuals:
+    with _Residuals(binned, n_points, settings, limits) as residuals:
         root = residuals.histogram()
         for _ in range(settings.n_trees):
             growth = Growth(settings)

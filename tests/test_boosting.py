@@ -10,13 +10,14 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.regression import GBTRegressionModel
 
-from starcast.models import hybrid, inspection, tree_growth
+from starcast.jobs.training import tune
+from starcast.models import boosting, hybrid, inspection, tree_growth
 from starcast.models.binning import ValueTally
 from starcast.models.boosting import RatingModel, TrainingSet
 from starcast.models.splitting import Growth, Points, TreeSettings, descend, histogram_of
 from starcast.models.tree_growth import GrowthLimits
 from starcast.models.trees import is_split, with_feature_vector
-from starcast.operators.features import FEATURES, Profiles
+from starcast.operators.features import FEATURES, Profiles, labelled_features
 from starcast.schemas import BUSINESS_PROFILES, USER_PROFILES
 from starcast.sources.tables import small_table
 from tests.helpers import by_key, in_order, physical_plan
@@ -257,3 +258,21 @@ def test_a_large_node_is_counted_exactly_and_in_little_memory(heaviest):
 def test_points_are_counted_exactly_however_heavy():
     points = Points(np.ones((len(FEATURES), 20_001), np.uint16), np.full(20_001, 2**30), np.zeros(20_001))
     assert histogram_of(points, TreeSettings())[:, 0, 1].tolist() == [20_001, 20_001 * 2**30, 0]
+
+
+def test_tuning_bins_once_and_scores_all_candidates_together(spark, tmp_path, monkeypatch):
+    rows = [(f"u{n % 20}", f"b{n}", 1.0 + n % 20 // 6 + n % 3 / 2) for n in range(300)]
+    ratings, requests = in_order(spark, rows[:200]), in_order(spark, rows[200:])
+    users = in_order(spark, [(f"u{n}", n, 3.0, 0, 0) for n in range(20)], USER_PROFILES)
+    profiles = Profiles.current(users, in_order(spark, [], BUSINESS_PROFILES))
+    candidates, calls = {"longer": FEW_TREES, "one": replace(FEW_TREES, n_trees=1)}, []
+    for name in ("binned_points", "with_feature_vector"):
+        step = getattr(boosting, name)
+        monkeypatch.setattr(boosting, name, lambda *given, s=step: calls.append(s.__name__) or s(*given))
+    table = tune(ratings, requests, profiles, str(tmp_path / "model"), candidates).collect()
+    assert calls == ["binned_points", "with_feature_vector", "with_feature_vector"]
+    assert [(line.setting, line.is_best) for line in table] == [("longer", True), ("one", False)]
+    for line in table:
+        alone = RatingModel.fit(ratings, profiles, candidates[line.setting])
+        assert (line.n_train, line.train_rmse) == pytest.approx(alone.evaluate(labelled_features(ratings, profiles)))
+        assert (line.n_valid, line.valid_rmse) == pytest.approx(alone.evaluate(labelled_features(requests, profiles)))
