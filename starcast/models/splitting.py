@@ -116,26 +116,29 @@ class Growth:
 
     def decide_siblings(self, path: str, histogram: np.ndarray) -> None:
         """Decide an open node, and its sibling from the rest of their parent's histogram."""
-        sibling = path[:-1] + ("R" if path.endswith("L") else "L")
         rest = self.parents.pop(path[:-1]) - histogram
         # Rounding must leave no residual in a bin without points.
         rest[-1, rest[0] == 0] = 0
-        for child, own in ((path, histogram), (sibling, rest)):
+        for child, own in ((path, histogram), (_sibling(path), rest)):
             del self.open[child]
             self.decide(child, own)
 
     def finish(self, path: str, points: Points) -> None:
-        """Decide a node and everything under it from all its points."""
+        """Decide a node and everything under it from all its points. Only smaller siblings are copied out."""
         self.decide(path, histogram_of(points, self.settings))
-        splits = [(path, points)] if path in self.parents else []
+        splits = [(path, points, np.arange(len(points.weight)))] if path in self.parents else []
         while splits:
-            parent, points = splits.pop()
+            parent, points, rows = splits.pop()
             feature, threshold, missing_left, *_ = self.nodes[parent]
-            right = _turns_right(points.bins[feature], threshold, missing_left)
-            rows = {f"{parent}L": np.flatnonzero(~right), f"{parent}R": np.flatnonzero(right)}
             smaller = self.smaller_child(parent)
-            self.decide_siblings(smaller, histogram_of(points.take(rows[smaller]), self.settings))
-            splits += [(child, points.take(own)) for child, own in rows.items() if child in self.parents]
+            leaving = _turns_right(points.bins[feature].take(rows), threshold, missing_left) == smaller.endswith("R")
+            copied = points.take(rows.compress(leaving))
+            self.decide_siblings(smaller, histogram_of(copied, self.settings))
+            for child in sorted(self.parents.keys() & {smaller, _sibling(smaller)}):
+                if child == smaller:
+                    splits.append((child, copied, np.arange(len(copied.weight))))
+                else:
+                    splits.append((child, points, rows.compress(~leaving)))
 
     def absorb(self, part: Growth) -> None:
         self.nodes |= part.nodes
@@ -233,5 +236,9 @@ def _on_the_left(plane: np.ndarray) -> np.ndarray:
     return np.stack([present, present + plane[:, [MISSING]]], axis=-1)
 
 
+def _sibling(path: str) -> str:
+    return path[:-1] + ("R" if path.endswith("L") else "L")
+
+
 def _level_order(path: str) -> tuple[int, str]:
     return len(path), path

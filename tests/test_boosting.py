@@ -276,3 +276,16 @@ def test_tuning_bins_once_and_scores_all_candidates_together(spark, tmp_path, mo
         alone = RatingModel.fit(ratings, profiles, candidates[line.setting])
         assert (line.n_train, line.train_rmse) == pytest.approx(alone.evaluate(labelled_features(ratings, profiles)))
         assert (line.n_valid, line.valid_rmse) == pytest.approx(alone.evaluate(labelled_features(requests, profiles)))
+
+
+def test_lopsided_splits_do_not_copy_the_points_that_stay_together(monkeypatch):
+    bins = np.ones((len(FEATURES), 10_000), np.uint16)
+    for feature, own in enumerate(bins):
+        own[100 * feature : 100 * (feature + 1)] = 2
+    copied, take = [], Points.take
+    monkeypatch.setattr(Points, "take", lambda points, rows: copied.append(len(rows)) or take(points, rows))
+    growth = Growth(TreeSettings())
+    growth.finish("", Points(bins, np.ones(10_000, np.uint8), 2.0 * bins.max(axis=0)))
+    tree = growth.tree()
+    assert sorted(tree["n_rows"][~is_split(tree)]) == [100] * 6 + [9400]
+    assert sum(copied) == 600
