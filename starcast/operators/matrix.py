@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import deviation
+from starcast.operators.communities import business_communities
 from starcast.operators.ratings import MEAN_KINDS, distinct_pairs, rating_stats, ratings_by_user
 from starcast.operators.shards import BLOCK, Packing, Shards, as_neighbors, visits_and_blocks
 from starcast.operators.skew import numbered
@@ -39,6 +40,7 @@ class Limits:
         shard_pairs: a task holds about so many pairs of businesses at a time.
         popular_business: the requests for a business with more raters are never handled by one task.
         stored_co_ratings: a store that starts with more co-ratings keeps sums only for popular businesses.
+        hashed_shards: work that fills more shards is dealt to them by community.
     """
 
     long_history: int = 2000
@@ -50,6 +52,11 @@ class Limits:
     shard_pairs: int = 1_000_000
     popular_business: int = 50_000
     stored_co_ratings: int = 1_000_000
+    hashed_shards: int = 16
+
+    def needs_communities(self, n_pairs: float) -> bool:
+        """True if a hash would scatter the histories behind so many pairs over too many shards."""
+        return n_pairs > self.hashed_shards * self.shard_pairs
 
     def shards(self, spark: SparkSession, n_pairs: float) -> Shards:
         """The shards for work on so many pairs."""
@@ -70,6 +77,7 @@ class RatingMatrix:
         long_histories_dominate: most co-ratings come from such users.
         has_hot_business: some business is over the limit.
         has_hot_pair: at least two are.
+        communities: the ``business_communities``, if they have been found.
     """
 
     users: DataFrame
@@ -83,6 +91,7 @@ class RatingMatrix:
     has_hot_business: bool
     limits: Limits
     has_hot_pair: bool = True
+    communities: DataFrame | None = None
 
     @classmethod
     def build(cls, ratings: DataFrame, limits: Limits = Limits()) -> RatingMatrix:
@@ -152,6 +161,16 @@ class RatingMatrix:
         """The shards for work on so many pairs, or else on all co-ratings."""
         return self.limits.shards(self.cells.sparkSession, self.n_co_ratings if n_pairs is None else n_pairs)
 
+    def with_communities(self) -> RatingMatrix:
+        """The matrix with its ``communities``. New ones last only as long as the current scratch scope."""
+        return self if self.communities is not None else replace(self, communities=business_communities(self.cells))
+
+    def shards_for(self, loads: DataFrame, n_pairs: float) -> Shards:
+        """The shards for so many pairs of the businesses in ``item, load`` rows, by community if they are many."""
+        if not self.limits.needs_communities(n_pairs):
+            return self.shards(n_pairs)
+        return self.shards(n_pairs).by_community(loads, self.with_communities().communities)
+
     def named_cells(self) -> DataFrame:
         """The cells with their ``business_id``. Pairs made of those need no join to get their ids."""
         return self.cells.join(self.businesses.select("item", BUSINESS), "item", "left")

@@ -19,7 +19,7 @@ from starcast.functions.weights import MAX_WEIGHT, deviation
 from starcast.operators.coldstart import first_available
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import MEAN_KINDS
-from starcast.operators.shards import LOCAL_PAIR, SHARD, Shards, in_memory
+from starcast.operators.shards import HOME, LOCAL_PAIR, SHARD, Shards, in_memory
 from starcast.operators.similarity import (
     as_probes,
     co_ratings,
@@ -74,7 +74,8 @@ Evidence = Callable[[NeededPairs], DataFrame]
 class ShardedRequests:
     """Warm coded ``requests`` that are answered in the shard of their business, with no shuffle of pairs.
 
-    If they have a ``HOME`` column, that names their business instead of ``item``.
+    If they have a ``HOME`` column, that names their business instead of ``item``. If the ``shards`` have an
+    assignment, it holds just the requested businesses.
     """
 
     matrix: RatingMatrix
@@ -87,8 +88,9 @@ class ShardedRequests:
 
     def co_ratings(self, own: DataFrame, cells: DataFrame) -> DataFrame:
         """Each of the ``own`` cells of a requested business against its user's ``cells``, itself included."""
-        requested = lookup(own, targets_of(self.requests), "item", "left_semi")
-        return self.shards.against_history(requested, cells, packing=self.matrix.packing)
+        if self.shards.assignment is None:
+            own = lookup(own, targets_of(self.requests), "item", "left_semi")
+        return self.shards.against_history(own, cells, packing=self.matrix.packing)
 
     def needed(self, co_rated: DataFrame) -> DataFrame:
         """The ``co_ratings`` of the pairs that have a candidate."""
@@ -133,7 +135,8 @@ def by_popularity(
     loads = warm.groupBy("item", "raters").agg(F.sum("history").alias("n_candidates"))
     fits = (F.col("raters") <= limits.popular_business) & (F.col("n_candidates") <= limits.shard_pairs)
     n_candidates, n_popular = loads.agg(total(F.when(fits, F.col("n_candidates"))), F.count_if(~fits)).first()
-    shards = matrix.shards(n_candidates)
+    fitting = loads.where(fits).withColumnRenamed("n_candidates", "load")
+    shards = matrix.shards(n_candidates) if HOME in asked.columns else matrix.shards_for(fitting, n_candidates)
     if not n_popular:
         return in_shards(ShardedRequests(matrix, warm, shards))
     popular = materialize(loads.where(~fits).select("item"), "popular")

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.skew import lookup, running_totals
+from starcast.sources.scratch import materialize
+
 SHARD = "shard"
 LOCAL_PAIR = [SHARD, "item", "neighbor"]
 BLOCK = ["user", "neighbor_block"]
@@ -21,6 +24,9 @@ BLOCK = ["user", "neighbor_block"]
 # In rows that have this column, it stands for the business when the shard is chosen.
 HOME = "home"
 
+COMMUNITY = "community"
+_ASSIGNED = "assigned_shard"
+
 # More tasks are not worth starting for fewer rows each.
 _FEWEST_ROWS = 50_000
 
@@ -92,10 +98,15 @@ class Packing:
 
 @dataclass(frozen=True)
 class Shards:
-    """``count`` shards, to which histories travel in blocks of about ``block_size`` ratings."""
+    """``count`` shards, to which histories travel in blocks of about ``block_size`` ratings.
+
+    Attributes:
+        assignment: the shard of each key, in place of a hash. Rows with any other key are not sent.
+    """
 
     count: int
     block_size: int
+    assignment: DataFrame | None = None
 
     @classmethod
     def holding(cls, spark: SparkSession, n_rows: float, most_rows: int, block_size: int) -> Shards:
@@ -103,8 +114,25 @@ class Shards:
         n_busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS))
         return cls(max(2, n_busy, math.ceil(n_rows / most_rows)), block_size)
 
+    def by_community(self, loads: DataFrame, communities: DataFrame, key: str = "item") -> Shards:
+        """The same shards with the keys in ``loads`` assigned: ordered by community, and cut into equal ``load``."""
+        members = materialize(loads.select(key, "load").join(communities, key, "left"), "members")
+        share = members.agg(F.zeroifnull(F.sum("load"))).first()[0] // self.count + 1
+        in_line = members.withColumn("line", F.lit(0))
+        placed = running_totals(in_line, ["line"], [COMMUNITY, key], {"earlier": F.col("load")})
+        assignment = placed.selectExpr(key, f"int(earlier div {share}) AS {_ASSIGNED}")
+        return replace(self, assignment=materialize(assignment, "assignment"))
+
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their assigned shard, if any. That takes a join, which costs least while they are narrow."""
+        if self.assignment is None or _ASSIGNED in rows.columns:
+            return rows
+        return lookup(rows, self.assignment, self.assignment.columns[0], "inner")
+
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Send each row to the ``shard`` of its ``item``."""
+        """Send each row to its assigned ``shard``, or else to that of its ``item``."""
+        if self.assignment is not None:
+            return self.addressed(rows).withColumnRenamed(_ASSIGNED, SHARD).repartitionById(self.count, SHARD)
         shard = F.pmod(F.xxhash64(HOME if HOME in rows.columns else "item"), self.count).cast("int")
         return rows.withColumn(SHARD, shard).repartitionById(self.count, SHARD)
 
@@ -119,15 +147,16 @@ class Shards:
 
         ``keep`` sees each neighbour as a struct, and chooses those that are sent. The ``packing`` must hold the cells.
         """
+        own, rows = rows.columns, self.addressed(rows)
         visits, blocks = visits_and_blocks(rows, cells, self.block_size)
-        own, far = rows.columns, blocks.drop(*BLOCK).columns
+        far = blocks.drop(*BLOCK).columns
         entries = F.collect_list(F.struct(*far)).alias("entries")
         packed = packing.pack(blocks).repartition(*BLOCK).groupBy(BLOCK).agg(entries)
         met = visits.join(packed.hint("merge"), BLOCK)
         if keep:
             # As a plain column, the filter would be evaluated again for each test of its result.
-            met = met.select(*own, F.explode(F.array(F.filter("entries", keep))).alias("entries"))
-        lists = self.deal(met.selectExpr(*own, *(f"entries.{name} AS all_{name}" for name in far)))
+            met = met.select(*rows.columns, F.explode(F.array(F.filter("entries", keep))).alias("entries"))
+        lists = self.deal(met.selectExpr(*rows.columns, *(f"entries.{name} AS all_{name}" for name in far)))
         values = (f"get(all_{name}, place) AS {name}" for name in far if name != "neighbor")
         unpacked = lists.selectExpr("*", "posexplode(all_neighbor) AS (place, neighbor)")
         return packing.unpack(unpacked.selectExpr(SHARD, *own, "neighbor", *values))
