@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from starcast.operators import comparisons, neighborhood
+from starcast.operators import comparisons, neighborhood, recommend
 from starcast.operators.matrix import Limits, RatingMatrix
 from starcast.operators.shards import SHARD, Shards
 from tests.compare import assert_same_rows
@@ -66,3 +66,8 @@ def test_one_large_community_is_cut_evenly_and_businesses_without_one_are_kept(s
     shards = Shards(4, 128).by_community(loads, spark.range(350).selectExpr("id AS item", "7L AS community"))
     sizes = dict(shards.deal(loads).groupBy(SHARD).count().collect())
     assert sorted(sizes) == [0, 1, 2, 3] and sum(sizes.values()) == 400 and max(sizes.values()) <= 101
+
+
+def test_the_index_and_its_ballots_send_fewer_bytes(largest_shuffles):
+    by_hash, by_community = largest_shuffles(recommend.recommend_businesses)
+    assert by_community < 0.8 * by_hash
