@@ -87,3 +87,8 @@ def test_a_refreshed_index_leaves_few_shuffle_files_behind(spark, shuffled_bytes
     sizes = shuffled_bytes(lambda: track_similar_businesses(feed, ratings, str(tmp_path / "job")).catch_up())
     left = {path.name.split("_")[1] for path in shuffle_files() - earlier}
     assert len(left) < sum(map(bool, sizes)) / 10
+
+
+def test_the_hit_rate_shuffles_the_ids_few_times(spark, shuffled_bytes):
+    ratings = made_up_ratings(spark, 2000, 2000, 8)
+    assert sum(shuffled_bytes(lambda: recommend.recommendation_hit_rate(ratings).toArrow())) < 13_000_000
