@@ -31,6 +31,8 @@ def score_in_batches(
 
     run_no = progress["run_no"] + 1
     due = range(progress["n_done"], n_batches)[:stop_after]
+    if len(due) > 1 and matrix.limits.needs_communities(matrix.n_co_ratings / n_batches):
+        matrix = matrix.with_communities()
     for batch_no in due:
         batch = requests.where(F.pmod(F.xxhash64(BUSINESS), n_batches) == batch_no)
         with scratch_scope(output.spark):

@@ -5,9 +5,12 @@ from dataclasses import replace
 
 import pytest
 
+from starcast.jobs.resume import score_in_batches
 from starcast.operators import comparisons, neighborhood, recommend
+from starcast.operators.communities import business_communities
 from starcast.operators.matrix import Limits, RatingMatrix
 from starcast.operators.shards import SHARD, Shards
+from starcast.sources.stored_table import StoredTable
 from tests.compare import assert_same_rows
 from tests.helpers import in_order
 
@@ -71,3 +74,11 @@ def test_one_large_community_is_cut_evenly_and_businesses_without_one_are_kept(s
 def test_the_index_and_its_ballots_send_fewer_bytes(largest_shuffles):
     by_hash, by_community = largest_shuffles(recommend.recommend_businesses)
     assert by_community < 0.8 * by_hash
+
+
+def test_the_batches_of_a_run_share_their_communities(spark, matrix, requests, tmp_path, monkeypatch):
+    calls, name = [], "starcast.operators.matrix.business_communities"
+    monkeypatch.setattr(name, lambda cells: calls.append(cells) or business_communities(cells))
+    output = StoredTable(spark, str(tmp_path / "scored"))
+    assert score_in_batches(output, matrix, requests, n_batches=2) == 2
+    assert (len(calls), output.read().count()) == (1, requests.count())
