@@ -134,27 +134,34 @@ def feature_importance(model: RatingModel, validation: DataFrame, seed: int = 42
     """Each feature's share of the split gains, and the RMSE after shuffling it alone among the rows.
 
     The rows, which need a unique ``seq``, are put in a ring in hash order, and each takes the value
-    of the next. That is a random permutation, made with one join for all features.
+    of the next. That is a random permutation, made with one join for all features. A row is scored again
+    only for the features that the trees split on and whose value the permutation changed.
     """
+    shares = gain_shares(model)
     rows = validation.select("seq", *FEATURES, "label")
     ring, n_rows = numbered(rows, "place", [F.xxhash64("seq", F.lit(seed))])
     donors = ring.select(F.pmod(F.col("place") - 1, max(n_rows, 1)).alias("place"), F.struct(FEATURES).alias("donor"))
-    shuffled = F.col("shuffled")
-    trials = ring.join(donors, "place").withColumn("shuffled", F.explode(F.lit(["none", *FEATURES])))
-    swaps = {name: F.when(shuffled == name, F.col("donor")[name]).otherwise(F.col(name)) for name in FEATURES}
+    # Rows that are alike in the main features take the same branches, so they score faster side by side.
+    paired = ring.join(donors, "place").sortWithinPartitions(*sorted(FEATURES, key=shares.get, reverse=True)[:2])
+    shuffled, donor = F.col("shuffled"), F.col("donor")
+    differs = {name: F.lit(shares[name] != 0) & ~donor[name].eqNullSafe(F.col(name)) for name in FEATURES}
+    changed = F.array_compact(F.array(*(F.when(differs[name], name) for name in FEATURES)))
+    trials = paired.withColumn("changed", changed).withColumn("shuffled", F.explode(F.array_prepend("changed", "none")))
+    swaps = {name: F.when(shuffled == name, donor[name]).otherwise(F.col(name)) for name in FEATURES}
 
     def trial_rmse(name: str) -> Column:
-        return rmse(F.when(shuffled == name, F.col("model_score") - F.col("label")))
+        trial = F.when(F.array_contains("changed", name), name).otherwise("none")
+        return rmse(F.when(shuffled == trial, F.col("model_score") - F.col("label")))
 
     lines = (
         {
             "feature": name,
-            "n_valid": F.count_if(shuffled == name),
+            "n_valid": F.count_if(shuffled == "none"),
             "gain_share": share,
             "base_rmse": trial_rmse("none"),
             "shuffled_rmse": trial_rmse(name),
         }
-        for name, share in gain_shares(model).items()
+        for name, share in shares.items()
     )
     return report(model.score(trials.withColumns(swaps)), lines)
 

@@ -289,3 +289,16 @@ def test_lopsided_splits_do_not_copy_the_points_that_stay_together(monkeypatch):
     tree = growth.tree()
     assert sorted(tree["n_rows"][~is_split(tree)]) == [100] * 6 + [9400]
     assert sum(copied) == 600
+
+
+def test_importance_scores_a_row_again_only_where_its_score_can_change(spark, sample, model, monkeypatch):
+    rows = labelled_rows(spark, *sample).selectExpr("*", "monotonically_increasing_id() AS seq")
+    ring = rows.selectExpr("*", "xxhash64(seq, 42) AS place").orderBy("place").toPandas()
+    scored, score = [], RatingModel.score
+    monkeypatch.setattr(RatingModel, "score", lambda own, trials: scored.append(trials) or score(own, trials))
+    table = inspection.feature_importance(model, rows).collect()
+    assert scored[0].count() < 5 * len(ring)
+    for line in table:
+        permuted = ring[FEATURES].assign(**{line.feature: np.roll(ring[line.feature], -1)})
+        expected = model.evaluate(labelled_rows(spark, permuted, ring.label))
+        assert (line.n_valid, line.shuffled_rmse) == pytest.approx(expected, abs=1e-12)
