@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.binning import unpacked_bins
 from starcast.models.splitting import Growth, Points, TreeSettings, descend, divide, histogram_of
-from starcast.models.trees import Tree
+from starcast.models.trees import Tree, depth_first_ranks
 from starcast.session import ship_package
 from starcast.sources.scratch import Passes
 
@@ -105,6 +105,7 @@ class _Residuals:
         self._passes, self._finished = Passes(self._spark, "residuals"), []
         self._first_blocks = points.repartition(self._n_tasks, "bins").mapInArrow(_rows_as_blocks, _BLOCKS)
         self._superseded: list[RDD] = []
+        self._is_arranged = False
 
     def __enter__(self) -> _Residuals:
         self._store(self._first_blocks)
@@ -187,6 +188,8 @@ class _Residuals:
         finished, self._finished = self._finished, []
         self._superseded.append(self._points)
         points = self._points.map(lambda own: _after(own, finished))
+        if not self._is_arranged:
+            points, self._is_arranged = points.mapPartitions(lambda own: _in_leaf_order(own, finished[0])), True
         if self._n_unwritten < self._limits.unwritten_steps:
             self._cache(points, self._n_unwritten + 1)
         else:
@@ -232,6 +235,19 @@ def _blocks_as_points(rows: Iterable) -> Iterator[Points]:
         yield Points.joined(some)
 
 
+def _in_leaf_order(cached: Iterable[Points], tree: Tree) -> Iterable[Points]:
+    """A task's sets of points, if it has several, dealt anew so that each covers a few neighbouring leaves.
+
+    Later trees cut along much the same features. So a set then meets few of their nodes, and is read in long runs.
+    """
+    sets = list(cached)
+    if len(sets) < 2:
+        return sets
+    points = Points.joined(sets)
+    ranks = depth_first_ranks(tree).take(np.concatenate([descend(tree, own.bins) for own in sets]))
+    return map(points.take, np.array_split(np.argsort(ranks, kind="stable"), len(sets)))
+
+
 def _after(points: Points, trees: Sequence[Tree]) -> Points:
     """The points with the residuals that the trees leave."""
     if not trees:

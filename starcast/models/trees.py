@@ -47,6 +47,11 @@ def paths(tree: Tree) -> list[str]:
     return found
 
 
+def depth_first_ranks(tree: Tree) -> np.ndarray:
+    """Each node's number in an order that keeps every subtree together."""
+    return np.argsort(np.argsort(paths(tree))).astype(np.min_scalar_type(len(tree)))
+
+
 def with_feature_vector(featured: DataFrame) -> DataFrame:
     """Add ``features``, the vector that a model from ``write_ensemble`` reads.
 

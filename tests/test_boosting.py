@@ -302,3 +302,17 @@ def test_importance_scores_a_row_again_only_where_its_score_can_change(spark, sa
         permuted = ring[FEATURES].assign(**{line.feature: np.roll(ring[line.feature], -1)})
         expected = model.evaluate(labelled_rows(spark, permuted, ring.label))
         assert (line.n_valid, line.shuffled_rmse) == pytest.approx(expected, abs=1e-12)
+
+
+def test_cached_points_are_dealt_anew_by_leaf():
+    bins = np.tile(np.array([1, 2], np.uint16), (len(FEATURES), 100))
+    points, growth = Points(bins, np.ones(200, np.uint8), 3.0 * bins[0]), Growth(TreeSettings())
+    growth.finish("", points)
+    arranged = tree_growth._in_leaf_order([points, points], growth.tree())
+    assert [(own.bins[0].tolist(), own.residual.sum()) for own in arranged] == [([1] * 200, 600), ([2] * 200, 1200)]
+
+
+def test_many_sets_of_points_in_a_task_give_the_same_trees(spark, sample, training, configured):
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        fitted = training.fit(FEW_TREES, GrowthLimits(gathered_points=200, replayed_points=0))
+    assert_is_plain_boosting(spark, fitted, *sample)
