@@ -82,7 +82,7 @@ class TrainingSet:
         else:
             trees = [np.array([EMPTY_LEAF], NODE) for _ in range(settings.n_trees)]
         trees[0]["value"][~is_split(trees[0])] += self.mean_label
-        return RatingModel(self.points.sparkSession, settings, trees)
+        return RatingModel(self.points.sparkSession, settings, trees, fitted_on=self)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,6 +92,7 @@ class RatingModel:
     spark: SparkSession
     settings: TreeSettings
     trees: list[Tree] = field(repr=False)
+    fitted_on: TrainingSet | None = field(default=None, repr=False)
 
     @classmethod
     def fit(cls, ratings: DataFrame, profiles: Profiles, settings: TreeSettings = TreeSettings()) -> RatingModel:

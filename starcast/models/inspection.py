@@ -30,6 +30,9 @@ _CURVE = (
     "train_rmse double, valid_rmse double"
 )
 
+# A squared error under this share of the first one has lost too many digits if it was found by subtraction.
+_LEAST_ERROR_SHARE = 1e-4
+
 
 class TreeNode(NamedTuple):
     """A split or a leaf, reached from the root of its tree by the turns ``L`` and ``R`` in ``path``.
@@ -76,7 +79,7 @@ def learning_curve(model: RatingModel, training: TrainingSet, validation: DataFr
     spark, ensemble = validation.sparkSession, model.ensemble
     (n_train, train_errors), (n_valid, valid_errors) = side_by_side(
         spark,
-        lambda: _staged_rmse(ensemble, training.points),
+        lambda: _training_curve(model, training),
         lambda: _staged_rmse(ensemble, materialize(distinct_points(validation), "points")),
     )
     shapes = ((len(paths(tree)[-1]), (len(tree) + 1) // 2) for tree in model.trees)
@@ -85,6 +88,24 @@ def learning_curve(model: RatingModel, training: TrainingSet, validation: DataFr
     return small_table(spark, lines, _CURVE)
 
 
+def _training_curve(model: RatingModel, training: TrainingSet) -> tuple[int, list[float | None]]:
+    """``_staged_rmse`` of the training points, which need no scoring if the model was fitted on them.
+
+    A leaf moves its rows by ``step``, the learning rate's share of their mean residual. That lowers their summed
+    squared error by exactly ``n_rows * step ** 2 * (2 / rate - 1)``.
+    """
+    rate = model.settings.learning_rate
+    if model.fitted_on is training and training.n_rows and rate:
+        squares = F.col("weight") * ((F.col("label") - training.mean_label) ** 2 + F.col("variance"))
+        (at_start,) = training.points.agg(F.sum(squares)).first()
+        leaves = [tree[~is_split(tree)] for tree in model.trees]
+        leaves[0]["value"] -= training.mean_label
+        left = at_start - (2 / rate - 1) * np.cumsum([own["n_rows"] @ own["value"] ** 2 for own in leaves])
+        if left.min() > at_start * _LEAST_ERROR_SHARE:
+            return training.n_rows, np.sqrt(left / training.n_rows).tolist()
+    return _staged_rmse(model.ensemble, training.points)
+
+
 def _staged_rmse(ensemble: GBTRegressionModel, points: DataFrame) -> tuple[int, list[float | None]]:
     """The rows behind the points, and their RMSE after each tree: error of the means plus variance."""
     n_rows, spread = points.agg(total(F.col("weight")), F.sum(F.col("weight") * F.col("variance"))).first()

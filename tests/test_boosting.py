@@ -316,3 +316,19 @@ def test_many_sets_of_points_in_a_task_give_the_same_trees(spark, sample, traini
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         fitted = training.fit(FEW_TREES, GrowthLimits(gathered_points=200, replayed_points=0))
     assert_is_plain_boosting(spark, fitted, *sample)
+
+
+def test_the_training_curve_is_exact_without_scoring_the_training_points(spark, sample, training, monkeypatch):
+    fitted, rows = training.fit(replace(FEW_TREES, learning_rate=0.4)), labelled_rows(spark, *sample)
+    scored, staged = [], inspection._staged_rmse
+    monkeypatch.setattr(inspection, "_staged_rmse", lambda *given: scored.append(given) or staged(*given))
+    curve = inspection.learning_curve(fitted, training, rows).toPandas()
+    assert len(scored) == 1 and curve.n_train.tolist() == [1500] * 3
+    np.testing.assert_allclose(curve.train_rmse, curve.valid_rmse, rtol=1e-12)
+
+
+def test_the_training_curve_keeps_its_digits_when_almost_no_error_is_left(spark):
+    rows = labelled_rows(spark, np.repeat([[0.0] * 6, [1.0] * 6], 2, axis=0), [1.0, 2.0, 1e9, 1e9 + 1])
+    training = TrainingSet.of(rows)
+    curve = inspection.learning_curve(training.fit(TreeSettings(n_trees=1, learning_rate=1)), training, rows)
+    assert curve.first().train_rmse == pytest.approx(0.5)
