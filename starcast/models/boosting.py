@@ -16,7 +16,16 @@ from starcast.functions.scores import NEUTRAL_STARS, clamp_rating
 from starcast.models.binning import ValueTally, binned_points, tally_values
 from starcast.models.splitting import TreeSettings
 from starcast.models.tree_growth import GrowthLimits, boost
-from starcast.models.trees import EMPTY_LEAF, NODE, Tree, is_split, read_trees, with_feature_vector, write_ensemble
+from starcast.models.trees import (
+    EMPTY_LEAF,
+    NODE,
+    Tree,
+    is_split,
+    read_trees,
+    with_constants_merged,
+    with_feature_vector,
+    write_ensemble,
+)
 from starcast.operators.features import FEATURES, Profiles, labelled_features
 from starcast.operators.ratings import project_pairs
 from starcast.schemas import PAIR
@@ -106,15 +115,23 @@ class RatingModel:
     @cached_property
     def ensemble(self) -> GBTRegressionModel:
         """The trees as an MLlib model over ``with_feature_vector``, which scores without a Python worker."""
+        return self._as_ensemble(self.trees)
+
+    @cached_property
+    def scorer(self) -> GBTRegressionModel:
+        """The ``ensemble`` with its single leaves, which are often most of its trees, merged into one."""
+        return self._as_ensemble(with_constants_merged(self.trees))
+
+    def _as_ensemble(self, trees: Sequence[Tree]) -> GBTRegressionModel:
         with scratch_scope(self.spark):
             path = scratch_path(self.spark, "ensemble")
-            write_ensemble(self.spark, self.trees, path)
+            write_ensemble(self.spark, trees, path)
             ensemble = GBTRegressionModel.load(path)
         return ensemble.copy({ensemble.predictionCol: "raw_score", ensemble.weightCol: "weight"})
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Replace the rows' features, which may be null, by ``raw_score`` and the clamped ``model_score``."""
-        scored = self.ensemble.transform(with_feature_vector(featured)).drop("features", *FEATURES)
+        scored = self.scorer.transform(with_feature_vector(featured)).drop("features", *FEATURES)
         return scored.withColumn("model_score", clamp_rating(F.col("raw_score")))
 
     def predict(self, requests: DataFrame, profiles: Profiles) -> DataFrame:
@@ -150,7 +167,7 @@ def evaluate_together(models: Sequence[RatingModel], points: DataFrame) -> tuple
     """The number of rows behind weighted points, and each model's clamped RMSE on those rows, all in one pass."""
     scored, errors = with_feature_vector(points), []
     for number, model in enumerate(models):
-        scored = model.ensemble.transform(scored).withColumnRenamed("raw_score", f"score_{number}")
+        scored = model.scorer.transform(scored).withColumnRenamed("raw_score", f"score_{number}")
         miss = clamp_rating(F.col(f"score_{number}")) - F.col("label")
         errors.append(F.sqrt(F.sum(F.col("weight") * (miss * miss + F.col("variance"))) / F.sum("weight")))
     n_rows, *figures = scored.agg(total(F.col("weight")), *errors).first()

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,19 +52,25 @@ def depth_first_ranks(tree: Tree) -> np.ndarray:
     return np.argsort(np.argsort(paths(tree))).astype(np.min_scalar_type(len(tree)))
 
 
+def with_constants_merged(trees: Sequence[Tree]) -> list[Tree]:
+    """Trees that give the same scores: those that split, and one leaf for all that do not."""
+    constant = np.array([EMPTY_LEAF], NODE)
+    constant["value"] = sum(tree["value"][0] for tree in trees if len(tree) == 1)
+    return [*(tree for tree in trees if len(tree) > 1), constant]
+
+
 def with_feature_vector(featured: DataFrame) -> DataFrame:
     """Add ``features``, the vector that a model from ``write_ensemble`` reads.
 
     MLlib's splits know no missing values. So the vector holds every feature twice, first with the highest double
     for a missing value and then with the lowest, and each split reads the copy that sends those rows its way.
     """
-    filled = {
-        f"{name}_or_{side}": F.coalesce(finite_or_null(F.col(name).cast("double")), F.lit(fill))
-        for side, fill in (("high", sys.float_info.max), ("low", -sys.float_info.max))
+    filled = (
+        F.coalesce(finite_or_null(F.col(name).cast("double")), F.lit(fill))
+        for fill in (sys.float_info.max, -sys.float_info.max)
         for name in FEATURES
-    }
-    assembler = VectorAssembler(inputCols=list(filled), outputCol="features")
-    return assembler.transform(featured.withColumns(filled)).drop(*filled)
+    )
+    return featured.withColumn("features", array_to_vector(F.array(*filled)))
 
 
 def write_ensemble(spark: SparkSession, trees: Sequence[Tree], path: str) -> None:

@@ -332,3 +332,12 @@ def test_the_training_curve_keeps_its_digits_when_almost_no_error_is_left(spark)
     training = TrainingSet.of(rows)
     curve = inspection.learning_curve(training.fit(TreeSettings(n_trees=1, learning_rate=1)), training, rows)
     assert curve.first().train_rmse == pytest.approx(0.5)
+
+
+def test_scoring_walks_only_the_trees_that_split(spark, sample, model):
+    leaf = model.trees[-1][-1:]
+    padded = RatingModel(spark, model.settings, [leaf, *model.trees, *[leaf] * 20])
+    rows = labelled_rows(spark, *sample)
+    assert (padded.scorer.getNumTrees, padded.ensemble.getNumTrees) == (4, 24)
+    whole = padded.ensemble.transform(with_feature_vector(rows)).select("raw_score")
+    np.testing.assert_allclose(padded.score(rows).toPandas().raw_score, whole.toPandas().raw_score, atol=1e-12)
