@@ -138,7 +138,7 @@ class _Residuals:
 
     def _histograms(self, growth: Growth, wanted: Sequence[str]) -> dict[str, np.ndarray]:
         settings, sums = self._settings, dict.fromkeys(wanted, 0.0)
-        parts = self._by_node(growth, wanted).mapValues(lambda points: histogram_of(points, settings))
+        parts = self._by_node(growth, wanted).mapPartitions(lambda packets: _summed_histograms(packets, settings))
         if (n_parts := len(wanted) * self._n_tasks) > _COLLECTED_HISTOGRAMS:
             parts = parts.reduceByKey(add, min(len(wanted), self._n_tasks, n_parts // _COLLECTED_HISTOGRAMS))
         for path, histogram in parts.collect():
@@ -151,7 +151,7 @@ class _Residuals:
         slots = _balanced_slots(growth.open, n_tasks)
 
         def signed(sender: int, packets: Iterable[tuple[str, Points]]) -> Iterator[tuple]:
-            return ((path, (sender, points)) for path, points in packets)
+            return ((path, ((sender, number), points)) for number, (path, points) in enumerate(packets))
 
         def grow(packets: Iterable[tuple]) -> Iterator[Growth]:
             part, received = Growth(settings), defaultdict(list)
@@ -169,18 +169,16 @@ class _Residuals:
         return parts
 
     def _by_node(self, growth: Growth, wanted: Sequence[str]) -> RDD:
-        """The path of each wanted node with the points that a task has of it."""
+        """The path of each wanted node with its points, in a packet for each cached set that has some."""
         if len(self._finished) > self._most_replayed:
             self._catch_up()
         finished, (routes, paths), wanted = self._finished, growth.routes(wanted), set(wanted)
 
         def packets(cached: Iterable[Points]) -> Iterator[tuple[str, Points]]:
-            parts = defaultdict(list)
             for points in (_after(own, finished) for own in cached):
                 for place, rows, here in divide(routes, points.bins):
                     if paths[place] in wanted and here.any():
-                        parts[paths[place]].append(points.take(rows.compress(here)))
-            return ((path, Points.joined(parts.pop(path))) for path in list(parts))
+                        yield paths[place], points.take(rows.compress(here))
 
         return self._points.mapPartitions(packets)
 
@@ -208,6 +206,14 @@ class _Residuals:
             self._superseded.pop().unpersist()
 
 
+def _summed_histograms(packets: Iterable[tuple[str, Points]], settings: TreeSettings) -> Iterable[tuple]:
+    """Each node's histogram. A packet is counted while it is still in the processor's cache, and is not kept."""
+    sums = defaultdict(float)
+    for path, points in packets:
+        sums[path] += histogram_of(points, settings)
+    return sums.items()
+
+
 def _balanced_slots(sizes: Mapping[str, float], n_tasks: int) -> dict[str, int]:
     """The task of each node: from the largest down, the one that has the fewest points so far (Graham, 1969)."""
     loads, slots = [(0.0, slot) for slot in range(n_tasks)], {}

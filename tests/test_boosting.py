@@ -341,3 +341,15 @@ def test_scoring_walks_only_the_trees_that_split(spark, sample, model):
     assert (padded.scorer.getNumTrees, padded.ensemble.getNumTrees) == (4, 24)
     whole = padded.ensemble.transform(with_feature_vector(rows)).select("raw_score")
     np.testing.assert_allclose(padded.score(rows).toPandas().raw_score, whole.toPandas().raw_score, atol=1e-12)
+
+
+def test_a_task_counts_a_node_without_holding_its_points():
+    def packet():
+        return "L", Points(np.ones((len(FEATURES), 20_000), np.uint16), np.ones(20_000, np.uint8), np.full(20_000, 0.5))
+
+    tracemalloc.start()
+    sums = dict(tree_growth._summed_histograms((packet() for _ in range(50)), TreeSettings()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sums["L"][:, 0, 1].tolist() == [1_000_000, 1_000_000, 500_000]
+    assert peak < 3_000_000
