@@ -50,7 +50,7 @@ def run_model(
 ) -> DataFrame:
     """Fit the tree model on a data folder, and write a prediction for each pair line, in their order."""
     delivery = _receive(spark, {**names.paths(folder), "pairs": pairs_file}, output, strict)
-    profiles = _profiles(delivery)
+    profiles = _profiles(delivery).stored()
     model = RatingModel.fit(delivery.accepted("ratings"), profiles, settings)
     predictions = model.predict(delivery.accepted("pairs"), profiles)
     return _publish(materialize(predictions, "predictions"), output)
@@ -69,7 +69,8 @@ def run_hybrid(
     """Write a blended prediction for each pair line, in their order. The result also has both parts."""
     delivery = _receive(spark, {**names.paths(folder), "pairs": pairs_file}, output, strict)
     ratings, requests = delivery.accepted("ratings"), project_pairs(delivery.accepted("pairs"))
-    predictions = materialize(predict_hybrid(ratings, requests, _profiles(delivery), settings, alpha), "predictions")
+    profiles = _profiles(delivery).stored()
+    predictions = materialize(predict_hybrid(ratings, requests, profiles, settings, alpha), "predictions")
     write_predictions(predictions, output)
     return predictions.select(*PAIR, "cf_score", "model_score", "prediction")
 

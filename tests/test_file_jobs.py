@@ -8,13 +8,16 @@ import pytest
 
 from starcast import cli
 from starcast.jobs.ingest import RejectedLineError, load_dataset
+from starcast.jobs.predict import run_hybrid, run_model
 from starcast.jobs.publish import publish_scores
+from starcast.models.splitting import TreeSettings
+from starcast.operators.features import Profiles
 from starcast.plans import files, files_sql, neighborhood_sql
 from starcast.plans.inputs_sql import last_rows
 from starcast.sources.predictions import HEADER
 from starcast.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import by_key, written_parts
+from tests.helpers import by_key, physical_plan, written_parts
 
 FILES = {
     "rating_lines": "train.csv",
@@ -119,3 +122,12 @@ def test_publishing_drops_retired_predictors_and_quarantines_what_csv_cannot_hol
     assert written_parts(tmp_path / "out" / "predictor=new") == [[HEADER, "u,b,5.0"]]
     reasons = spark.read.parquet(str(tmp_path / "out.rejected")).select("predictor", "reason")
     assert by_key(reasons, 1) == {"new": "unwritable_id", "": "empty_predictor"}
+
+
+@pytest.mark.parametrize("job", [run_hybrid, run_model])
+def test_fitting_and_scoring_share_the_last_profiles(spark, folder, tmp_path, monkeypatch, job):
+    used, attach = [], Profiles.attach
+    monkeypatch.setattr(Profiles, "attach", lambda own, *given: used.append(own) or attach(own, *given))
+    job(spark, str(folder), str(folder / "pairs.csv"), str(tmp_path / "out"), settings=TreeSettings(n_trees=1))
+    assert len(used) == 2
+    assert not any("max_by" in physical_plan(table) for own in used for table in (own.users, own.businesses))
