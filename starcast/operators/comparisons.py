@@ -5,6 +5,8 @@ A request compares its business with every business that its user rated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starcast.operators.neighborhood import (
     by_popularity,
     candidate_neighbors,
     coded_requests,
+    neighbor_means,
     targets_of,
 )
 from starcast.operators.ratings import BLOCK_SIZE, MEAN_KINDS
@@ -37,10 +40,22 @@ from starcast.sources.scratch import materialize
 _CELL = ["user", "item", "history"]
 
 
-def _local_comparisons(sharded: ShardedRequests, *facts: str) -> DataFrame:
-    """Each ``LOCAL_PAIR`` that the requests bring together, once, with the ids and ``facts`` of both businesses."""
-    candidates = sharded.candidates(sharded.matrix.named_cells().selectExpr(*_CELL, f"{BUSINESS} AS id", *facts))
-    return candidates.select(*LOCAL_PAIR, *INDEX_KEYS, *facts, *(f"neighbor_{name}" for name in facts)).distinct()
+def _described(
+    sharded: ShardedRequests, rows: DataFrame, means: Sequence[str] = (), by_neighbor: bool = False
+) -> DataFrame:
+    """Add the ids and ``means`` of both businesses to rows with a needed ``LOCAL_PAIR``.
+
+    A shard has too many neighbours for a Parquet dictionary, so rows that are sorted ``by_neighbor`` store smaller.
+    """
+    facts = {BUSINESS: "neighbor_id", **neighbor_means(means)}
+    rows = sharded.described(rows, "neighbor", facts, in_order=by_neighbor)
+    return sharded.described(rows, "item", {name: name for name in facts})
+
+
+def _local_comparisons(sharded: ShardedRequests) -> DataFrame:
+    """Each ``LOCAL_PAIR`` that the requests bring together, once, with the ids of both businesses."""
+    candidates = sharded.candidates(sharded.matrix.named_cells().selectExpr(*_CELL, f"{BUSINESS} AS id"))
+    return candidates.select(*LOCAL_PAIR, *INDEX_KEYS).distinct()
 
 
 def _local_co_ratings(sharded: ShardedRequests, *values: str) -> DataFrame:
@@ -86,8 +101,8 @@ def item_similarity(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     """Weight and rule, under both kinds of mean, of all businesses that the requests need compared."""
 
     def in_shards(sharded: ShardedRequests) -> DataFrame:
-        compared = _local_comparisons(sharded, "distinct_mean", "rater_mean")
-        return _verdicts(compared.join(in_memory(sharded.moments()), LOCAL_PAIR, "left"))
+        compared = sharded.pairs().distinct().join(in_memory(sharded.moments(by_directory=True)), LOCAL_PAIR, "left")
+        return _verdicts(_described(sharded, compared, MEAN_KINDS, by_neighbor=True))
 
     def by_pair(asked: DataFrame) -> DataFrame:
         compared, co_rated = _comparisons(matrix, asked)

@@ -70,6 +70,11 @@ class NeededPairs:
 Evidence = Callable[[NeededPairs], DataFrame]
 
 
+def neighbor_means(means: Sequence[str]) -> dict[str, str]:
+    """The column of each kind of mean, and its name for a neighbour."""
+    return {f"{kind}_mean": f"neighbor_{kind}_mean" for kind in means}
+
+
 @dataclass(frozen=True)
 class ShardedRequests:
     """Warm coded ``requests`` that are answered in the shard of their business, with no shuffle of pairs.
@@ -92,25 +97,43 @@ class ShardedRequests:
             own = lookup(own, targets_of(self.requests), "item", "left_semi")
         return self.shards.against_history(own, cells, packing=self.matrix.packing)
 
+    def pairs(self) -> DataFrame:
+        """The ``LOCAL_PAIR`` of each candidate, for which only codes travel."""
+        return self.candidates(self.matrix.cells.select("user", "item", "history")).select(LOCAL_PAIR)
+
+    def described(self, rows: DataFrame, end: str, facts: Mapping[str, str], in_order: bool = False) -> DataFrame:
+        """Add to needed pairs some columns of the business at one ``end``, under the names that ``facts`` gives them.
+
+        They come from the shard's *directory*, to which a business is sent once, however many pairs it is in there.
+        If ``in_order``, a shard's rows come out sorted by that end.
+        """
+        ends = self.pairs().select(SHARD, F.explode(F.array("item", "neighbor")).alias("item")).distinct()
+        listed = ends.join(self.matrix.businesses, "item", "left").select(SHARD, "item", *facts)
+        directory = listed.repartitionById(self.shards.count, SHARD).toDF(SHARD, end, *facts.values())
+        return rows.join(directory.hint("merge") if in_order else in_memory(directory), [end, SHARD])
+
     def needed(self, co_rated: DataFrame) -> DataFrame:
         """The ``co_ratings`` of the pairs that have a candidate."""
-        pairs = self.candidates(self.matrix.cells.select("user", "item", "history")).select(LOCAL_PAIR)
-        return co_rated.join(in_memory(pairs), LOCAL_PAIR, "left_semi")
+        return co_rated.join(in_memory(self.pairs()), LOCAL_PAIR, "left_semi")
 
-    def moments(self, means: Sequence[str] = MEAN_KINDS) -> DataFrame:
+    def moments(self, means: Sequence[str] = MEAN_KINDS, by_directory: bool = False) -> DataFrame:
         """The ``pair_moments`` of the needed pairs by ``LOCAL_PAIR``.
 
-        There are several co-ratings for each candidate. So they bring only their stars, and the candidates the means.
+        There are several co-ratings for each candidate. So they bring only their stars. The means come with the
+        candidates, or else ``by_directory``.
         """
 
         def cells(*values: str) -> DataFrame:
             return self.matrix.cells.select("user", "item", "history", *values)
 
         centres = {f"neighbor_{kind}_deviation": f"neighbor_{kind}_mean" for kind in means}
-        pairs = self.candidates(cells(*(f"{kind}_mean" for kind in means))).select(*LOCAL_PAIR, *centres.values())
+        if by_directory:
+            pairs = self.described(self.pairs().distinct(), "neighbor", neighbor_means(means))
+        else:
+            pairs = self.candidates(cells(*neighbor_means(means))).select(*LOCAL_PAIR, *centres.values()).distinct()
         co_rated = self.co_ratings(cells(*(f"{kind}_deviation" for kind in means)), cells("stars"))
         deviations = {name: deviation(F.col("neighbor_stars"), F.col(centre)) for name, centre in centres.items()}
-        needed = co_rated.join(in_memory(pairs.distinct()), LOCAL_PAIR)
+        needed = co_rated.join(in_memory(pairs), LOCAL_PAIR)
         return matched_moments(needed.withColumns(deviations), LOCAL_PAIR, means)
 
 

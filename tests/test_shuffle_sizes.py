@@ -92,3 +92,13 @@ def test_a_refreshed_index_leaves_few_shuffle_files_behind(spark, shuffled_bytes
 def test_the_hit_rate_shuffles_the_ids_few_times(spark, shuffled_bytes):
     ratings = made_up_ratings(spark, 2000, 2000, 8)
     assert sum(shuffled_bytes(lambda: recommend.recommendation_hit_rate(ratings).toArrow())) < 13_000_000
+
+
+@pytest.fixture(scope="module")
+def dense(spark):
+    """A matrix and requests with some 100,000 candidates among few businesses."""
+    return RatingMatrix.build(made_up_ratings(spark, 100, 500, 100)), made_up_ratings(spark, 100, 500, 10, seed=2)
+
+
+def test_compared_businesses_send_their_ids_and_means_once_a_shard(dense, shuffled_bytes):
+    assert max(shuffled_bytes(lambda: comparisons.item_similarity(*dense).toArrow())) < 600_000
