@@ -19,7 +19,7 @@ from starcast.sources.predictions import HEADER, read_predictions, write_predict
 from starcast.sources.scratch import materialize, scratch_scope, shared_folder
 from starcast.sources.stored_table import StoredTable
 from starcast.sources.tables import small_table
-from tests.helpers import by_key, in_order, written_parts
+from tests.helpers import by_key, in_order, physical_plan, written_parts
 from tests.odd_rows import IDS
 
 PREDICTIONS = "seq bigint, user_id string, business_id string, prediction double"
@@ -224,3 +224,10 @@ class TestScratch:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_lines_are_numbered_only_for_a_reader_that_uses_the_numbers(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a\nb\n")
+    lines = read_lines(spark, str(tmp_path / "lines.txt"))
+    assert sorted(lines.collect()) == [(1, "a"), (2, "b")]
+    assert "BroadcastHashJoin" in physical_plan(lines) and "Join" not in physical_plan(lines.select("line"))
