@@ -258,12 +258,15 @@ def rank_neighbors(
         return matrix.with_ids(ranked) if named else ranked
 
     def in_shards(sharded: ShardedRequests) -> DataFrame:
-        columns = "user", "item", "history", "stars", *(f"{kind}_mean" for kind in means)
-        cells = matrix.named_cells().selectExpr(*columns, f"{BUSINESS} AS id") if named else matrix.cells[columns]
-        moments = local_evidence(sharded) if local_evidence else sharded.moments(means)
-        weighed = weigh(matrix, sharded.candidates(cells), moments, means)
-        ids = [*PAIR, "neighbor_id"] if named else []
-        return _best_neighbors(matrix, weighed, k, means, ["user", "item", SHARD], ids).drop(SHARD)
+        columns, centres = ["user", "item", "history", "stars"], neighbor_means(means)
+        if named:
+            candidates = sharded.described(sharded.candidates(matrix.cells.select(columns)), "neighbor", centres)
+        else:
+            candidates = sharded.candidates(matrix.cells.select(*columns, *centres))
+        moments = local_evidence(sharded) if local_evidence else sharded.moments(means, by_directory=named)
+        weighed = weigh(matrix, candidates, moments, means)
+        best = _best_neighbors(matrix, weighed, k, means, ["user", "item", SHARD], PAIR if named else ())
+        return (sharded.described(best, "neighbor", {BUSINESS: "neighbor_id"}) if named else best).drop(SHARD)
 
     if are_few or (evidence and not local_evidence):
         return by_pair(asked)

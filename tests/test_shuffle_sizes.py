@@ -102,3 +102,7 @@ def dense(spark):
 
 def test_compared_businesses_send_their_ids_and_means_once_a_shard(dense, shuffled_bytes):
     assert max(shuffled_bytes(lambda: comparisons.item_similarity(*dense).toArrow())) < 600_000
+
+
+def test_neighbors_get_their_ids_after_the_cut(dense, shuffled_bytes):
+    assert max(shuffled_bytes(lambda: neighborhood.top_neighbors(*dense).toArrow())) < 600_000
