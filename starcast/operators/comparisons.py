@@ -52,12 +52,6 @@ def _described(
     return sharded.described(rows, "item", {name: name for name in facts})
 
 
-def _local_comparisons(sharded: ShardedRequests) -> DataFrame:
-    """Each ``LOCAL_PAIR`` that the requests bring together, once, with the ids of both businesses."""
-    candidates = sharded.candidates(sharded.matrix.named_cells().selectExpr(*_CELL, f"{BUSINESS} AS id"))
-    return candidates.select(*LOCAL_PAIR, *INDEX_KEYS).distinct()
-
-
 def _local_co_ratings(sharded: ShardedRequests, *values: str) -> DataFrame:
     """The co-ratings of the requested businesses with all others, with the ``user_id`` and both cells' ``values``."""
     cells = sharded.matrix.cells.select(*_CELL, *values)
@@ -79,9 +73,9 @@ def _local_rater_lists(sharded: ShardedRequests) -> DataFrame:
     """``common_raters`` within shards. No list is longer than the raters of a business that fits one."""
     shared = sharded.needed(_local_co_ratings(sharded))
     lists = shared.groupBy(LOCAL_PAIR[::-1]).agg(F.sort_array(F.collect_list(USER)).alias("user_ids"))
-    rows = _local_comparisons(sharded).where("item != neighbor").join(lists.hint("merge"), LOCAL_PAIR[::-1], "left")
+    rows = sharded.pairs().distinct().where("item != neighbor").join(lists.hint("merge"), LOCAL_PAIR[::-1], "left")
     columns = "coalesce(user_ids, array()) AS user_ids", "zeroifnull(bigint(array_size(user_ids))) AS n_common"
-    return rows.selectExpr(*INDEX_KEYS, *columns)
+    return _described(sharded, rows).selectExpr(*INDEX_KEYS, *columns)
 
 
 def _comparisons(matrix: RatingMatrix, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +126,7 @@ def requested_co_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame
     """Both ratings of every common rater, for the different businesses that the requests need compared."""
 
     def in_shards(sharded: ShardedRequests) -> DataFrame:
-        rows = _local_co_ratings(sharded, "stars").join(in_memory(_local_comparisons(sharded)), LOCAL_PAIR)
+        rows = _described(sharded, sharded.needed(_local_co_ratings(sharded, "stars")))
         return rows.select(*INDEX_KEYS, USER, "stars", "neighbor_stars")
 
     def by_pair(asked: DataFrame) -> DataFrame:

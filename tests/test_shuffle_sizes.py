@@ -106,3 +106,7 @@ def test_compared_businesses_send_their_ids_and_means_once_a_shard(dense, shuffl
 
 def test_neighbors_get_their_ids_after_the_cut(dense, shuffled_bytes):
     assert max(shuffled_bytes(lambda: neighborhood.top_neighbors(*dense).toArrow())) < 600_000
+
+
+def test_co_ratings_get_their_business_ids_in_their_shard(dense, shuffled_bytes):
+    assert max(shuffled_bytes(lambda: comparisons.requested_co_ratings(*dense).toArrow())) < 600_000
