@@ -53,9 +53,12 @@ def depth_first_ranks(tree: Tree) -> np.ndarray:
 
 
 def with_constants_merged(trees: Sequence[Tree]) -> list[Tree]:
-    """Trees that give the same scores: those that split, and one leaf for all that do not."""
+    """Trees that give the same scores up to rounding: those that split, and one leaf for all that do not."""
+    values = [tree["value"][0] for tree in trees if len(tree) == 1]
+    if len(values) < 2:
+        return list(trees)
     constant = np.array([EMPTY_LEAF], NODE)
-    constant["value"] = sum(tree["value"][0] for tree in trees if len(tree) == 1)
+    constant["value"] = sum(values)
     return [*(tree for tree in trees if len(tree) > 1), constant]
 
 
